@@ -1,6 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ def before(day: date, timestamp: str = "event_timestamp") -> Column:
     return F.expr(f"{timestamp} < TIMESTAMP '{day} 00:00:00Z'")
 
 
-def monday(day: str) -> Column:
-    """The Monday of the week that holds the date ``day``."""
-    return F.expr(f"date_sub({day}, weekday({day}))")
+def until_end_of(day: date, timestamp: str = "event_timestamp") -> Column:
+    """True until the end of ``day``."""
+    return before(day + timedelta(1), timestamp)
+
+
+def between_days(first: date, last: date, timestamp: str = "event_timestamp") -> Column:
+    """True from the start of ``first`` to the end of ``last``."""
+    return on_or_after(first, timestamp) & until_end_of(last, timestamp)
+
+
+def day_range(first: date, last: date) -> list[str]:
+    """The dates from ``first`` to ``last``, as the text that day partitions are named by."""
+    if last < first:
+        raise ValueError(f"The last day, {last}, is before the first, {first}")
+    return [str(first + timedelta(days)) for days in range((last - first).days + 1)]
+
+
+def shifted_days(days: Iterable[str], *offsets: int) -> set[str]:
+    """The day partitions that lie any of ``offsets`` days from one of ``days``."""
+    numbers = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
+    return {str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal()}

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.events import pooled
+from keelson.operators.events import constant_rows, pooled
 
 
 def totals_by_table(
@@ -20,7 +20,7 @@ def totals_by_table(
     """
     spark = next(iter(tables.values())).sparkSession
     names = ", ".join(repr(name) for name in tables)
-    blanks = spark.range(0, 1, 1, 1).selectExpr(f"explode(array({names})) AS {label}")
+    blanks = constant_rows(spark, f"explode(array({names})) AS {label}")
     rows = (
         table.selectExpr(f"{name!r} AS {label}", "true AS present", *columns)
         for name, table in tables.items()

@@ -1,9 +1,9 @@
 """Selecting and pooling events."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
@@ -14,6 +14,11 @@ def attributable(events: DataFrame) -> DataFrame:
     return events.where("user_id IS NOT NULL AND event_timestamp IS NOT NULL")
 
 
+def in_session(events: DataFrame) -> DataFrame:
+    """The events that have both of the ids that name a session."""
+    return events.where("session_id IS NOT NULL AND user_id IS NOT NULL")
+
+
 def each_once(events: DataFrame, *columns: str | Column) -> DataFrame:
     """The given columns of each event once, with its ``event_id``.
 
@@ -23,21 +28,42 @@ def each_once(events: DataFrame, *columns: str | Column) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def whole_events_once(events: DataFrame) -> DataFrame:
+    """One whole row for each ``event_id``, without comparing or hashing the other columns.
+
+    Spark applies the limit on the row number before the shuffle too, so each task passes on at most
+    one copy of an event.
+    """
+    numbered = "row_number() OVER (PARTITION BY event_id ORDER BY event_id) AS _copy"
+    return events.selectExpr("*", numbered).where("_copy = 1").drop("_copy")
+
+
+def latest_values(column_names: Iterable[str], recency: str) -> list[Column]:
+    """Aggregates: for each column, its non-null value in the row with the highest ``recency``."""
+    return [
+        F.expr(f"max_by({name}, {recency}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in column_names
+    ]
+
+
+def contributions(events: DataFrame, by: Sequence[str | Column], *values: str) -> DataFrame:
+    """One row per event with the columns ``by`` and the SQL ``values``, ready to be pooled."""
+    return each_once(events, *by, *map(F.expr, values)).drop("event_id")
+
+
 def user_ids(events: DataFrame) -> DataFrame:
     """Each non-null ``user_id`` in ``events`` once."""
     return events.select("user_id").where("user_id IS NOT NULL").distinct()
 
 
-def events_per_user_day(events: DataFrame, *measures: Column) -> DataFrame:
-    """Per ``user_id`` and ``event_date``: the number of distinct ``events``, and ``measures``.
+def events_per_user_day(events: DataFrame) -> DataFrame:
+    """The number of distinct ``events`` per ``user_id`` and ``event_date``.
 
     This leaves even the busiest account a row per day, so the result can be joined or windowed by
     user.
     """
     days = attributable(events).withColumn("event_date", utc_date())
-    return days.groupBy("user_id", "event_date").agg(
-        F.count_distinct("event_id").alias("events"), *measures
-    )
+    return days.groupBy("user_id", "event_date").agg(F.count_distinct("event_id").alias("events"))
 
 
 def first_day_per_user(events: DataFrame, name: str) -> DataFrame:
@@ -52,3 +78,8 @@ def pooled(frames: Iterable[DataFrame]) -> DataFrame:
     Pooling tables and grouping once takes one shuffle, where joining them takes one for each.
     """
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def constant_rows(spark: SparkSession, generator: str) -> DataFrame:
+    """The rows of a SQL generator. Pooled with events, they give empty groups a row in a report."""
+    return spark.range(0, 1, 1, 1).selectExpr(generator)

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.events import pooled
-from keelson.operators.skew import MAX_HOT_KEYS, ROWS_PER_SLICE, scatter
-from keelson.session import checkpointed
+from keelson.operators.skew import MAX_SLICES, heaviest, rows_per_slice, scatter
 
 
 class Side(NamedTuple):
@@ -26,20 +25,22 @@ class Side(NamedTuple):
     row_id: str
 
 
-def fan_out_join(
-    parent: Side, children: Sequence[Side], rows_per_cell: int = ROWS_PER_SLICE
-) -> DataFrame:
+def fan_out_join(parent: Side, children: Sequence[Side]) -> DataFrame:
     """Left-join ``parent`` to each of ``children``. Column names must differ between the sides."""
     sides = [parent, *children]
-    grid = checkpointed(_slices_of_hot_keys(sides, rows_per_cell))
-    if grid.isEmpty():
+    spark = parent.rows.sparkSession
+    grid = _slices_of_hot_keys(sides, rows_per_slice(spark))
+    if grid is None:
         return reduce(
             lambda joined, child: joined.join(child.rows, _same(parent.key, child.key), "left"),
             children,
             parent.rows,
         )
 
-    joined = _in_cells(sides, 0, grid)
+    # Cells are small going in and large coming out. Left to itself, Spark would merge them into a
+    # few tasks, or broadcast the other sides and never move them at all.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    joined = _in_cells(sides, 0, grid).repartition(tasks, parent.key, "_cell_0")
     for index, child in enumerate(children, start=1):
         cells = _in_cells(sides, index, grid).selectExpr(*child.rows.columns, f"_cell_{index}")
         same_cell = _same(parent.key, child.key) & _same("_cell_0", f"_cell_{index}")
@@ -51,7 +52,7 @@ def fan_out_join(
     return joined.selectExpr(*(column for side in sides for column in side.rows.columns))
 
 
-def _slices_of_hot_keys(sides: Sequence[Side], rows_per_cell: int) -> DataFrame:
+def _slices_of_hot_keys(sides: Sequence[Side], rows_per_cell: int) -> DataFrame | None:
     """The keys with the most output, and into how many slices to cut each of their sides.
 
     Raising every side's size to the same power gives about one cell per ``rows_per_cell`` rows and
@@ -65,14 +66,9 @@ def _slices_of_hot_keys(sides: Sequence[Side], rows_per_cell: int) -> DataFrame:
     sizes = keys.groupBy("_key").agg(*(F.expr(f"count_if(side = {i}) AS n{i}") for i in indexes))
     output = " * ".join(f"double(greatest(n{i}, 1))" for i in indexes)
     hot = sizes.selectExpr("*", f"{output} AS output").where(f"output > {rows_per_cell}")
-    power = f"1 - ln({rows_per_cell}) / ln(output)"
-    return (
-        hot.orderBy(F.desc("output"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            "_key", *(f"ceil(pow(greatest(n{i}, 1), {power})) AS _slices_{i}" for i in indexes)
-        )
-    )
+    power = f"ln(least(output / {rows_per_cell}, {MAX_SLICES})) / ln(output)"
+    slices = (f"ceil(pow(greatest(n{i}, 1), {power})) AS _slices_{i}" for i in indexes)
+    return heaviest(hot.selectExpr("_key", "output AS _output", *slices), "_output")
 
 
 def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
@@ -88,7 +84,7 @@ def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
     others = " * ".join(["1", *slices[:index], *slices[index + 1 :]])
     rows = side.rows if index == 0 else side.rows.where(f"{side.key} IS NOT NULL")
     return (
-        rows.join(F.broadcast(grid), F.expr(f"{side.key} <=> _key"), "left")
+        rows.join(grid, F.expr(f"{side.key} <=> _key"), "left")
         .fillna(1, slices)
         .withColumn("_digit", scatter([side.row_id], own))
         .selectExpr("*", f"explode(sequence(0L, {others} - 1)) AS _copy")
@@ -101,5 +97,5 @@ def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
     )
 
 
-def _same(left: str, right: str):
+def _same(left: str, right: str) -> Column:
     return F.expr(f"{left} = {right}")

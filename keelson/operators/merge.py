@@ -5,7 +5,7 @@ Each function evaluates the new rows more than once, so they should be cheap or
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from keelson.sources.tables import StoredTable
 
@@ -38,7 +38,7 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTab
     replaced = table.read().join(rows.select(*key), key, "semi")
     touched = table.partitions_of(rows.unionByName(replaced))
     kept = table.read(touched).join(rows.select(*key), key, "anti")
-    return table.replace_partitions(rows.unionByName(kept), touched)
+    return table.replace(rows.unionByName(kept), touched)
 
 
 def fold_into(
@@ -57,4 +57,11 @@ def fold_into(
     if not table.exists():
         return table.append(fold(rows), batch)
     touched = table.partitions_of(rows)
-    return table.replace_partitions(fold(table.read(touched).unionByName(rows)), touched, batch)
+    return table.replace(fold(table.read(touched).unionByName(rows)), touched, batch)
+
+
+def replace_where(table: StoredTable, rows: DataFrame, condition: Column) -> StoredTable:
+    """Put ``rows`` in place of those that meet ``condition``, in a table too small to partition."""
+    if table.exists():
+        rows = rows.unionByName(table.read().where(~condition.eqNullSafe(True)))
+    return table.replace(rows)

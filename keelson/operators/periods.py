@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import on_or_after
-from keelson.operators.events import pooled
+from keelson.functions.dates import between_days, on_or_after
+from keelson.operators.events import constant_rows, pooled
 
 # How many days before the reporting day each period starts. The reporting day itself is usually
 # incomplete, so the daily period holds two dates, the weekly 8 and the monthly 31.
@@ -45,8 +45,12 @@ class Periods:
         Every period receives one row of nulls, so ``measures`` must skip nulls: count a column,
         not ``*``.
         """
-        blanks = rows.sparkSession.range(0, 1, 1, 1).select(F.expr(self._table()))
-        return pooled([self.label(rows, day), blanks]).groupBy(self.column).agg(*measures)
+        labelled = pooled([self.label(rows, day), self.blanks(rows.sparkSession)])
+        return labelled.groupBy(self.column).agg(*measures)
+
+    def blanks(self, spark: SparkSession) -> DataFrame:
+        """A row for every period, to pool with rows that may leave one empty."""
+        return constant_rows(spark, self._table())
 
     def _table(self) -> str:
         rows = (
@@ -54,3 +58,37 @@ class Periods:
             for label, start in self._starts.items()
         )
         return f"inline(array({', '.join(rows)}))"
+
+
+class History:
+    """The periods of every reporting day in a range. Unlike ``Periods``, each ends on its day."""
+
+    def __init__(self, first_day: date, last_day: date):
+        if last_day < first_day:
+            raise ValueError(f"The last day, {last_day}, is before the first, {first_day}")
+        self.earliest = first_day - timedelta(max(LOOKBACK_DAYS.values()))
+        self._first_day = first_day
+        self._last_day = last_day
+
+    def covered(self, events: DataFrame) -> DataFrame:
+        """The events that lie in any of the periods. The filter reaches the scan."""
+        return events.where(between_days(self.earliest, self._last_day))
+
+    def label(self, rows: DataFrame, day: str) -> DataFrame:
+        """Each row once for every ``as_of`` and ``period`` that holds its ``day``.
+
+        That is up to 41 copies, so ``rows`` should already be totals per day.
+        """
+        periods = ", ".join(f"'{name}', {days}" for name, days in LOOKBACK_DAYS.items())
+        return (
+            rows.selectExpr("*", f"explode(map({periods})) AS (period, lookback)")
+            .selectExpr("*", f"explode(sequence({day}, date_add({day}, lookback))) AS as_of")
+            .where(F.col("as_of").between(self._first_day, self._last_day))
+        )
+
+    def blanks(self, spark: SparkSession) -> DataFrame:
+        """A row for every ``as_of`` and ``period``, to pool with totals that may have gaps."""
+        days = f"sequence(DATE '{self._first_day}', DATE '{self._last_day}')"
+        return constant_rows(spark, f"explode({days}) AS as_of").withColumn(
+            "period", F.explode(F.lit(list(LOOKBACK_DAYS)))
+        )

@@ -1,4 +1,4 @@
-"""Joins that split a hot key over many tasks.
+"""Finding hot keys, and joins that split them over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which a
 side that was just aggregated does not, and it never splits the right side of a left join. The joins
@@ -7,56 +7,92 @@ here salt the hot keys themselves. Salting only decides where a row is joined, n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 1_000_000
+# A key with more rows than this setting is hot, and is cut into slices of about that size.
+SLICE_SETTING = "spark.keelson.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 100_000
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list is joined unsalted and
-# holds at most a ten-thousandth of the rows.
+# More slices than a stage has tasks would spread a key no further.
+MAX_SLICES = 100_000
+
+# Bounds the list of hot keys, which is broadcast. A key that misses the list is handled unsalted
+# and holds at most a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given."""
+    return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
+    """The ``MAX_HOT_KEYS`` heaviest of ``keys``, computed now and broadcast; None without any."""
+    found = keys.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).collect()
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found else None
+
+
 def scatter(columns: Sequence[str], slices: str) -> Column:
     """A row's slice, from 0 to ``slices - 1``.
 
     The row's partition is hashed along with its values so that exact copies scatter too. Unlike a
     random number, both come out the same when a lost task is run again.
     """
-    return F.expr(f"pmod(xxhash64(spark_partition_id(), {', '.join(columns)}), {slices})")
+    spread = f"pmod(xxhash64(spark_partition_id(), {', '.join(columns)}), {slices})"
+    return F.expr(f"if({slices} > 1, {spread}, 0)")
+
 
+class HotKeys:
+    """The keys of ``rows`` that exceed one slice, null included.
+
+    Finding them takes one pass over the key columns, with counts combined before the shuffle. Where
+    there are none, every method falls back on the plain operation.
+    """
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The most frequent keys that exceed one slice, with the number of ``_slices`` they need."""
-    counts = rows.groupBy(*on).count().where(f"count > {rows_per_slice}")
-    hottest = counts.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
-    return hottest.selectExpr(*on, f"ceil(count / {rows_per_slice}) AS _slices")
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        size = rows_per_slice(rows.sparkSession)
+        counts = rows.groupBy(*self.on).count().where(f"count > {size}")
+        keys = counts.selectExpr(
+            *(f"{column} AS _hot_{column}" for column in self.on),
+            f"ceil(count / {size}) AS _slices",
+        )
+        self._keys = heaviest(keys, "_slices")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self._keys is None:
+            return rows, None
+        ordinary, hot = (rows.join(self._keys, self._is_hot(), how) for how in ("anti", "semi"))
+        return ordinary, hot
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to ``lookup``, which has few rows for each key.
+
+        The rows of a hot key are cut into slices, and its lookup rows are copied to each slice.
+        ``how`` is inner, left, semi or anti. It may be right if the result is then aggregated by
+        key, since a lookup row comes out unmatched once for each slice without a partner.
+        """
+        if self._keys is None:
+            return rows.join(lookup, self.on, how)
+        sliced = self._with_slices(rows).withColumn("_slice", scatter(rows.columns, "_slices"))
+        copied = self._with_slices(lookup).selectExpr(
+            *lookup.columns, "explode(sequence(0L, _slices - 1)) AS _slice"
+        )
+        return sliced.drop("_slices").join(copied, [*self.on, "_slice"], how).drop("_slice")
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._is_hot(), "left").selectExpr(
+            *rows.columns, f"least(coalesce(_slices, 1), {MAX_SLICES}) AS _slices"
+        )
+
+    def _is_hot(self) -> Column:
+        return F.expr(" AND ".join(f"{column} <=> _hot_{column}" for column in self.on))
 
 
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to ``lookup``, which has few rows for each key.
-
-    The rows of a hot key are cut into slices, and its lookup rows are copied to each slice. Rows
-    with a null key match nothing and are scattered as well. ``how`` is inner, left, semi or anti.
-    """
-    on = list(on)
-    hot = F.broadcast(hot_keys(rows, on, rows_per_slice))
-    keyless = " OR ".join(f"{column} IS NULL" for column in on)
-    sliced = (
-        rows.join(hot, on, "left")
-        .withColumn("_slices", F.expr(f"if({keyless}, {MAX_HOT_KEYS}, _slices)"))
-        .withColumn("_slice", F.when(F.expr("_slices > 1"), scatter(rows.columns, "_slices")))
-        .selectExpr(*rows.columns, "coalesce(_slice, 0) AS _slice")
-    )
-    copied = lookup.join(hot, on, "left").selectExpr(
-        *lookup.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
-    )
-    joined = sliced.join(copied, [*on, "_slice"], how)
-    added = [column for column in joined.columns if column not in (*rows.columns, "_slice")]
-    return joined.selectExpr(*rows.columns, *added)
+    """Join ``rows``, which may have hot keys, to ``lookup``, which has few rows for each key."""
+    return HotKeys(rows, on).join(rows, lookup, how)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date, utc_date_sql
+from keelson.operators.events import in_session
 from keelson.operators.periods import Periods
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
@@ -24,8 +25,7 @@ _SESSION_KEY = f"coalesce({_EVENT_KEY}, concat_ws('', '-', user_id))"
 
 def per_key(events: DataFrame, *measures: Column, by: Sequence[Column] = ()) -> DataFrame:
     """Aggregate events per ``match_key``, the column that the folded fact is joined on."""
-    keyed = events.where("session_id IS NOT NULL AND user_id IS NOT NULL")
-    return keyed.groupBy(F.expr(f"{_EVENT_KEY} AS match_key"), *by).agg(*measures)
+    return in_session(events).groupBy(F.expr(f"{_EVENT_KEY} AS match_key"), *by).agg(*measures)
 
 
 def folded_fact(

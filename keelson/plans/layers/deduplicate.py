@@ -33,7 +33,7 @@ def event_tables_dedup(spark: SparkSession, source: Source, output: Output = Non
         name: deduplicated(slimmed(rows, name, also=["event_uuid"]))
         for name, rows in read_all_checked(spark, source).items()
     }
-    stored = open_warehouse(spark, output).publish(DEDUPLICATED, tables)
+    stored = open_warehouse(spark, output).store_all(DEDUPLICATED, tables)
     return pooled(
         rows.selectExpr(
             f"'{name}' AS table_name",

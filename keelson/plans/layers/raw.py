@@ -16,7 +16,8 @@ def build_raw_layer(warehouse: Warehouse, source: Source) -> dict[str, DataFrame
     event time for Parquet's statistics to skip old data.
     """
     events = read_all_checked(warehouse.spark, source)
-    return warehouse.publish(RAW, {name: rows.select("*", join_key()) for name, rows in events.items()})
+    keyed = {name: rows.select("*", join_key()) for name, rows in events.items()}
+    return warehouse.store_all(RAW, keyed)
 
 
 def raw_layer_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -13,6 +13,7 @@ from keelson.plans.layers.raw import build_raw_layer
 from keelson.plans.layers.slim import USERS, build_warehouse_layer
 from keelson.plans.layers.star import DIMENSIONS, FACT, FACT_SOURCES, build_dimensions, build_fact
 from keelson.plans.layers.views import build_kpi_layer
+from keelson.session import side_by_side
 from keelson.sources.inputs import Source
 from keelson.sources.schemas import EVENT_TABLES
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Output, Warehouse, open_warehouse
@@ -48,7 +49,7 @@ def run_refresh(
         "warehouse": lambda: build_warehouse_layer(warehouse, warehouse.layer(RAW, EVENT_TABLES)),
         "dimensions": lambda: build_dimensions(warehouse, warehouse.layer(WAREHOUSE, DIMENSIONS)),
         "fact": lambda: build_fact(warehouse, warehouse.layer(WAREHOUSE, FACT_SOURCES)),
-        "views": lambda: build_kpi_layer(warehouse, as_of),
+        "views": lambda: publish_to_catalog(warehouse, as_of),
     }
     if stop_before is not None and stop_before not in steps:
         raise ValueError(f"No step {stop_before!r}; the steps are {', '.join(steps)}")
@@ -72,6 +73,16 @@ def run_refresh(
         _remove_unfinished_writes(warehouse)
 
 
+def publish_to_catalog(warehouse: Warehouse, as_of: date | None) -> None:
+    """Name the tables of the three layers in the session's catalog, then the KPI views.
+
+    No data is read or written, so this also attaches a session to a warehouse built by another.
+    """
+    tables = [(layer, name) for layer, names in LAYER_TABLES.items() for name in names]
+    side_by_side(warehouse.spark, lambda table: warehouse.register(*table), tables)
+    build_kpi_layer(warehouse, as_of)
+
+
 def finished_in(warehouse: Warehouse) -> dict[str, int]:
     """The attempt that completed each stage of the warehouse's run, for those that are complete."""
     records = warehouse.run_records()

@@ -41,7 +41,7 @@ def build_warehouse_layer(warehouse: Warehouse, raw: Source) -> dict[str, DataFr
     events = read_all_checked(warehouse.spark, raw)
     tables = {name: slimmed(rows, name) for name, rows in events.items()}
     users = unregistered_users(tables[SESSIONS], tables[REGISTRATIONS])
-    return warehouse.publish(WAREHOUSE, {USERS: users, **tables})
+    return warehouse.store_all(WAREHOUSE, {USERS: users, **tables})
 
 
 def warehouse_layer_build(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

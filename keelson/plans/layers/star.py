@@ -78,14 +78,14 @@ def wide_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_dimensions(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the dimension of each of the given warehouse tables."""
-    return warehouse.publish(
+    return warehouse.store_all(
         BI, {DIMENSIONS[table].name: as_dimension(rows, table) for table, rows in tables.items()}
     )
 
 
 def build_fact(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the fact with that of the given warehouse tables."""
-    return warehouse.publish(BI, {FACT: wide_fact(tables)}, partition_by=FACT_DAY)[FACT]
+    return warehouse.store(BI, FACT, wide_fact(tables), partition_by=FACT_DAY)
 
 
 def warehouse_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:

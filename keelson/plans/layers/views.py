@@ -43,8 +43,10 @@ _BUYING_BOUNDS = f"""
 """
 
 
-def kpi_view_definitions(fact_table: str, new_user_table: str, as_of: date | None) -> dict[str, str]:
-    """The SQL of every KPI view, by name. Without ``as_of`` they report on the day they are read."""
+def kpi_view_definitions(
+    fact_table: str, new_user_table: str, as_of: date | None
+) -> dict[str, str]:
+    """The SQL of every KPI view, by name. Without ``as_of`` they report on the day of reading."""
     fact = f"IDENTIFIER({sql_text(fact_table)})"
     registrations = f"IDENTIFIER({sql_text(new_user_table)})"
     today = f"DATE '{as_of}'" if as_of else utc_date_sql("current_timestamp()")

@@ -1,17 +1,12 @@
-"""The Spark session, the shared folder that it names, and running jobs side by side in it."""
+"""The Spark session, and running jobs side by side in it."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from keelson.sources.files import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SIDE_BY_SIDE_JOBS = 8
 
 SETTINGS = {
@@ -23,9 +18,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, listing a few hundred folders directly is faster than starting a job for it.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # On one machine, listing a few hundred folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
@@ -33,44 +28,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the library's settings. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("keelson").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-        if _is_local(master):
+        if is_local(master):
             builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=settings or {}).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder. On a cluster that would be lost
-    with its machine, so there the setting is required.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_local(context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="keelson-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder under the shared folder. It lasts as long as the application."""
-    folder = Folder(spark, shared_folder(spark)) / f"scratch_{uuid.uuid4().hex}"
-    folder.create_until_exit()
-    return folder
 
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def is_local(master: str) -> bool:
+    """Whether ``master`` runs all of Spark in one process."""
+    return master == "local" or master.startswith("local[")
 
 
 def side_by_side(
@@ -83,7 +55,3 @@ def side_by_side(
     with ThreadPoolExecutor(SIDE_BY_SIDE_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
-
-
-def _is_local(master: str) -> bool:
-    return master == "local" or master.startswith("local[")

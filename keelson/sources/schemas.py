@@ -14,6 +14,10 @@ PURCHASES = "in_app_purchase"
 SHIP_TRANSACTIONS = "ship_transaction"
 FEED = "landing_feed"
 
+# When the collector received an event, and when the erasure of its account was granted.
+COLLECTED_AT = "collect_inserted_timestamp"
+ERASED_AT = "gdpr_processed_ts"
+
 _TYPES = {
     "string": T.StringType(),
     "bigint": T.LongType(),
@@ -26,7 +30,8 @@ _TYPES = {
 
 def _schema(*groups: str) -> T.StructType:
     columns = (column.partition(":") for group in groups for column in group.split())
-    return T.StructType([T.StructField(name, _TYPES[kind or "string"]) for name, _, kind in columns])
+    fields = [T.StructField(name, _TYPES[kind or "string"]) for name, _, kind in columns]
+    return T.StructType(fields)
 
 
 _ENVELOPE = """
@@ -40,8 +45,8 @@ _CLIENT_EVENT = f"""
     user_server user_score:bigint user_xp:bigint
 """
 _SPENDING = "user_is_spender:boolean user_is_premium:boolean"
-_COLLECTED = "collect_inserted_timestamp:timestamp"
-_ERASURE = "gdpr_processed_ts:timestamp"
+_COLLECTED = f"{COLLECTED_AT}:timestamp"
+_ERASURE = f"{ERASED_AT}:timestamp"
 _STANDING = "player_type user_ltv:bigint"
 _SHIP = """
     ship_id ship_name ship_nation ship_type ship_tier:bigint ship_premium:boolean

@@ -1,7 +1,7 @@
 """Parquet tables that change in one step.
 
 Overwriting Parquet in place deletes the old rows before the new ones exist, and cannot read the
-table that it replaces. So every change is written to a new folder, and a small commit record then
+table that it replaces. So Spark writes every change to a new folder, and a small commit record then
 names the folders that make up the table::
 
     <table>/write=<run>-<id>/[<partition column>=<value>/]part-*.parquet
@@ -12,7 +12,8 @@ has one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from keelson.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Some of a table's partitions, by the values that their folders are named for. None is all of them.
+Partitions = Collection[str] | None
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,9 +47,16 @@ class StoredTable:
     again; a table that already holds that batch ignores it.
     """
 
-    def __init__(self, folder: Folder, run_id: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        run_id: str,
+        partition_by: str | None = None,
+        on_change: Callable[[], object] = lambda: None,
+    ):
         self.folder = folder
         self._run_id = run_id
+        self._on_change = on_change
         self._commits = folder / "_commits"
         self._commit = Commit()
         self.partition_by = partition_by or self.current().partition_by
@@ -67,45 +78,76 @@ class StoredTable:
         """Whether ``batch`` is the last micro-batch that changed the table."""
         return batch is not None and self.current().batch == batch
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as they are now, or only those of ``partitions``. Later changes do not show."""
-        folders = self.current().folders
-        if partitions is not None:
-            folders = [folder for folder in folders if partition_value(folder) in partitions]
-        return self._read(folders)
+        return self._read([name for name in self.current().folders if _is_in(name, partitions)])
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the last micro-batch wrote."""
         return self._read(self.current().batch_folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
+    def last_batch_partitions(self) -> set[str]:
+        """The partitions that the last micro-batch wrote to."""
+        return {_partition_value(name) for name in self.current().batch_folders}
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong to: one value for each day or bucket."""
+        if not self.partition_by:
+            return None
         values = rows.select(self.partition_by).distinct()
         text = values.selectExpr(f"coalesce(string({self.partition_by}), '{NULL_PARTITION}')")
         return {row[0] for row in text.collect()}
 
-    def replace(self, rows: DataFrame) -> "StoredTable":
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._change(rows, self.current(), kept=[], batch=None)
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
-        """Add ``rows`` without rewriting any file."""
-        return self.replace_partitions(rows, (), batch)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch: str | None = None
+    def replace(
+        self, rows: DataFrame, partitions: Partitions = None, batch: str | None = None
     ) -> "StoredTable":
-        """Drop ``partitions`` and add ``rows`` in one step; other partitions keep their files."""
+        """Drop ``partitions`` and add ``rows`` in one step; other partitions keep their files.
+
+        The rows may be computed from the table itself.
+        """
+        if self.holds(batch):
+            return self
         base = self.current()
-        if base.version and base.partition_by != self.partition_by:
+        kept = [name for name in base.folders if not _is_in(name, partitions)]
+        if kept and base.partition_by != self.partition_by:
             raise ValueError(f"{self.folder.path} is not laid out by {self.partition_by}")
-        kept = [folder for folder in base.folders if partition_value(folder) not in partitions]
-        return self if self.holds(batch) else self._change(rows, base, kept, batch)
+        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(base.schema)):
+            raise ValueError(f"The rows do not have the columns of {self.folder.path}")
+        write_id = uuid.uuid4().hex[:12]
+        written = self._write(rows, f"write={self._run_id}-{write_id}")
+        commit = Commit(
+            version=base.version + 1,
+            write_id=write_id,
+            schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + written,
+            batch=batch or base.batch,
+            batch_folders=written if batch else base.batch_folders,
+        )
+        self._commits.add_record(_record_name(commit.version), asdict(commit))
+        self._commit = commit
+        self._on_change()
+        return self
 
-    def superseded(self) -> list[str]:
-        """Folders that are no longer part of the table: replaced rows and unfinished writes."""
-        live = set(self.current().folders)
-        live_writes = {folder.split("/")[0] for folder in live}
+    def append(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
+        """Add ``rows`` without rewriting any file."""
+        return self.replace(rows, (), batch)
+
+    def compact(self, max_writes: int = 1) -> "StoredTable":
+        """Rewrite each partition that is spread over more than ``max_writes`` appends."""
+        writes = Counter(map(_partition_value, self.current().folders))
+        scattered = [value for value, count in writes.items() if count > max_writes]
+        return self.replace(self.read(scattered), scattered) if scattered else self
+
+    def superseded(self, versions_kept: int = 1) -> list[str]:
+        """Folders that the latest versions do not use: replaced rows and unfinished writes."""
+        latest = self.current().version
+        live = {
+            name
+            for version in range(max(latest - versions_kept, 0) + 1, latest + 1)
+            for name in self._commits.read_record(_record_name(version))["folders"]
+        }
+        live_writes = {name.split("/")[0] for name in live}
         found = []
         for write in self.folder.names():
             if write not in live_writes:
@@ -113,64 +155,52 @@ class StoredTable:
             elif write not in live:
                 parts = (f"{write}/{part}" for part in (self.folder / write).names())
                 found.extend(part for part in parts if part not in live)
-        return [f"{self.folder.path}/{folder}" for folder in found]
+        return [f"{self.folder.path}/{name}" for name in found]
 
-    def remove_superseded(self) -> list[str]:
+    def remove_superseded(self, versions_kept: int = 1) -> list[str]:
         """Remove the superseded folders that this run wrote, and return those of other runs."""
         own = f"{self.folder.path}/write={self._run_id}-"
         others = []
-        for path in self.superseded():
+        for path in self.superseded(versions_kept):
             if path.startswith(own):
                 Folder(self.spark, path).remove()
             else:
                 others.append(path)
         return others
 
-    def _change(
-        self, rows: DataFrame, base: Commit, kept: list[str], batch: str | None
-    ) -> "StoredTable":
-        write_id = uuid.uuid4().hex[:12]
-        write = f"write={self._run_id}-{write_id}"
-        target = self.folder / write
-        if self.partition_by:
-            # Rebalancing merges small days into few files and splits a large day over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target.path)
-            written = [f"{write}/{part}" for part in target.names()]
-        else:
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        target = self.folder / name
+        if not self.partition_by:
             rows.write.parquet(target.path)
-            written = [write]
-        commit = Commit(
-            version=base.version + 1,
-            write_id=write_id,
-            schema=rows.schema.toNullable().jsonValue(),
-            partition_by=self.partition_by,
-            folders=kept + written,
-            batch=batch or base.batch,
-            batch_folders=written if batch else base.batch_folders,
-        )
-        self._commits.add_record(_record_name(commit.version), asdict(commit))
-        self._commit = commit
-        return self
+            return [name]
+        # Rebalancing merges small days into few files and splits a large day over many tasks.
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(target.path)
+        return [f"{name}/{part}" for part in target.names()]
 
     def _read(self, folders: list[str]) -> DataFrame:
         commit = self._commit
         if not commit.version:
             raise FileNotFoundError(f"No table has been stored in {self.folder.path}")
         schema = StructType.fromJson(commit.schema)
-        if not folders:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-            return self.spark.range(0).selectExpr(*nulls)
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        paths = [f"{self.folder.path}/{name}" for name in folders]
         reader = self.spark.read.schema(schema)
-        if not commit.partition_by:
+        if not (commit.partition_by and paths):
             return reader.parquet(*paths)
         return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*schema.names)
 
 
-def partition_value(folder: str) -> str:
-    """The value that a partition's folder is named for."""
-    return folder.rpartition("=")[2]
+def _partition_value(folder: str) -> str:
+    """The value that a partition's folder is named for; empty in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _is_in(folder: str, partitions: Partitions) -> bool:
+    return partitions is None or _partition_value(folder) in partitions
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
 
 
 def _record_name(version: int) -> str:

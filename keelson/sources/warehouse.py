@@ -8,20 +8,23 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keelson.session import scratch_folder, side_by_side
+from keelson.session import side_by_side
 from keelson.sources.files import Folder
-from keelson.sources.tables import NULL_PARTITION, StoredTable, partition_value
+from keelson.sources.scratch import Scratch
+from keelson.sources.tables import NULL_PARTITION, StoredTable
 
 # The layers of the daily refresh.
 RAW = "raw"
 WAREHOUSE = "warehouse"
 BI = "bi"
-# Tables that other jobs own.
-FEED_LAYER = "feed"
+# The layers that other jobs own.
+LANDED = "landed"
 DEDUPLICATED = "deduplicated"
 NORMALIZED = "normalized"
 INCREMENTAL = "incremental"
+RETAINED = "retained"
 MARTS = "marts"
+MODELS = "models"
 STREAMS = "streams"
 
 
@@ -47,7 +50,9 @@ class Warehouse:
             raise ValueError(f"A run id holds only letters, digits and underscores: {run_id!r}")
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.root / layer / name, self.run_id, partition_by)
+        """The table ``name`` of ``layer``, whether or not it has been stored yet."""
+        folder = self.root / layer / name
+        return StoredTable(folder, self.run_id, partition_by, lambda: self._follow(layer, name))
 
     def tables(self, layer: str) -> dict[str, StoredTable]:
         """The tables that have been stored in ``layer``, by name."""
@@ -58,68 +63,65 @@ class Warehouse:
         """The current rows of a layer's tables, or of some of them; usable as a job's source."""
         return {name: self.table(layer, name).read() for name in names or self.tables(layer)}
 
-    def publish(
-        self, layer: str, tables: Mapping[str, DataFrame], partition_by: str | None = None
-    ) -> dict[str, DataFrame]:
-        """Replace ``tables`` side by side, register them, and return their stored rows."""
+    def store(
+        self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Replace a table and return its stored rows."""
+        return self.table(layer, name, partition_by).replace(rows).read()
 
-        def publish_one(name: str) -> DataFrame:
-            table = self.table(layer, name, partition_by).replace(tables[name])
-            self.register(layer, name)
-            return table.read()
-
-        return dict(zip(tables, side_by_side(self.spark, publish_one, tables)))
+    def store_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace ``tables`` side by side and return their stored rows."""
+        rows = side_by_side(self.spark, lambda name: self.store(layer, name, tables[name]), tables)
+        return dict(zip(tables, rows))
 
     def run_records(self) -> Folder:
         """Where this run notes its progress."""
         return self.root / "_runs" / self.run_id
 
     def namespace(self, layer: str) -> str:
-        """The catalog database of ``layer``, created if need be."""
-        namespace = f"{self.name}_{layer}"
-        if not self.spark.catalog.databaseExists(namespace):
-            location = sql_text((self.root / layer).qualified_path())
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        return namespace
+        """The catalog database of ``layer``."""
+        return f"{self.name}_{layer}"
 
     def register(self, layer: str, name: str) -> str:
-        """Make a table's current rows readable from SQL, and return the name to read them by.
+        """Make a table readable from SQL, now and after later changes, and return its name there.
 
         The name is a view of an external table that is pinned to one commit. Repointing the view
         switches all partitions at once, and every view built on it follows.
         """
         table = self.table(layer, name)
-        commit = table.current()
         namespace = self.namespace(layer)
-        pinned = f"{name}__{commit.write_id}"
-        entries = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__*'").collect()
+        pinned = f"{name}__{table.current().write_id}"
+        location = sql_text((self.root / layer).qualified_path())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+        earlier = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__*'").collect()
         self._create_external_table(f"{namespace}.{pinned}", table)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {namespace}.{pinned}"
+            f"CREATE OR REPLACE VIEW {namespace}.{name} "
+            f"AS SELECT * EXCEPT (write) FROM {namespace}.{pinned}"
         )
-        for entry in entries:
+        for entry in earlier:
             if entry.tableName != pinned and not entry.isTemporary:
                 self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{entry.tableName}")
         return f"{namespace}.{name}"
 
+    def _follow(self, layer: str, name: str) -> None:
+        catalog, namespace = self.spark.catalog, self.namespace(layer)
+        if catalog.databaseExists(namespace) and catalog.tableExists(f"{namespace}.{name}"):
+            self.register(layer, name)
+
     def _create_external_table(self, name: str, table: StoredTable) -> None:
         commit = table.current()
         base = table.folder.qualified_path()
         schema = StructType.fromJson(commit.schema)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        create = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-        if not commit.partition_by:
-            (folder,) = commit.folders
-            self.spark.sql(f"{create} LOCATION {sql_text(f'{base}/{folder}')}")
-            return
-        folders = {partition_value(folder): folder for folder in commit.folders}
-        if len(folders) < len(commit.folders):
-            raise ValueError(f"{base} has appended partitions; replace it by itself to merge them")
-        self.spark.sql(f"{create} PARTITIONED BY ({commit.partition_by}) LOCATION {sql_text(base)}")
+        layout = ", ".join(filter(None, ["write", commit.partition_by]))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, write string) USING parquet "
+            f"PARTITIONED BY ({layout}) LOCATION {sql_text(base)}"
+        )
         partitions = " ".join(
-            f"PARTITION ({commit.partition_by} = {_partition_literal(value)}) "
-            f"LOCATION {sql_text(f'{base}/{folder}')}"
-            for value, folder in folders.items()
+            f"PARTITION ({_partition_spec(folder)}) LOCATION {sql_text(f'{base}/{folder}')}"
+            for folder in commit.folders
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
@@ -133,7 +135,7 @@ def open_warehouse(spark: SparkSession, output: Output) -> Warehouse:
     """The warehouse that ``output`` stands for. A scratch one lasts as long as the application."""
     if isinstance(output, Warehouse):
         return output
-    return Warehouse(spark, output or scratch_folder(spark).path)
+    return Warehouse(spark, output or Scratch(spark).folder.path)
 
 
 def sql_text(text: str) -> str:
@@ -141,5 +143,9 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_literal(value: str) -> str:
-    return "NULL" if value == NULL_PARTITION else sql_text(value)
+def _partition_spec(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    return ", ".join(
+        f"{column} = {'NULL' if value == NULL_PARTITION else sql_text(value)}"
+        for column, value in levels
+    )

@@ -31,7 +31,8 @@ def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     owners, items = holdings.agg(*map(F.approx_count_distinct, ["owner", "item"])).first()
     tiles = max(math.ceil(items / tile_items), 1)
     shards = max(math.ceil(owners / rows_per_slice(holdings.sparkSession)), 1)
-    baskets = holdings.groupBy("owner", F.expr(f"pmod(xxhash64(item), {tiles}) AS tile_a")).agg(
+    tile = f"pmod(xxhash64({{}}), {tiles})"
+    baskets = holdings.groupBy("owner", F.expr(f"{tile.format('item')} AS tile_a")).agg(
         F.expr("collect_set(item) AS items_a")
     )
     as_b = ["tile_a AS tile_b", "items_a AS items_b"]
@@ -44,6 +45,7 @@ def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
         .drop("owner")
         .groupBy("tile_a", "tile_b", "shard")
         .applyInArrow(shared_owners, "item_a string, item_b string, owners bigint")
+        .where(f"item_a <= item_b OR {tile.format('item_a')} != {tile.format('item_b')}")
         .groupBy(
             F.expr("least(item_a, item_b) AS item_a"), F.expr("greatest(item_a, item_b) AS item_b")
         )

@@ -14,7 +14,7 @@ from keelson.sources.schemas import EVENT_TABLES, SCHEMAS
 Source = str | PathLike | Mapping[str, DataFrame]
 
 # Bounds a micro-batch, so that a stream that starts on years of files commits as it catches up.
-MAX_BYTES_PER_TRIGGER = "256g"
+MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
 
 class SchemaError(ValueError):

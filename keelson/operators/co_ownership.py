@@ -1,7 +1,7 @@
 """Which items have the same owners, and which items to offer an owner next.
 
 Both are products with the matrix of who owns what. Multiplying it block by block inside tasks
-shuffles one row per owner, where joining each owner's items to themselves would make a row per pair.
+shuffles one row per owner, where a self-join of each owner's items would make a row per pair.
 """
 
 import math
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.keys import hash_bucket
 from keelson.operators.events import pooled
 from keelson.operators.kernels import BLOCK_ROWS, best_unowned, shared_owners
 from keelson.operators.skew import rows_per_slice, spread_join
@@ -31,8 +32,7 @@ def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     owners, items = holdings.agg(*map(F.approx_count_distinct, ["owner", "item"])).first()
     tiles = max(math.ceil(items / tile_items), 1)
     shards = max(math.ceil(owners / rows_per_slice(holdings.sparkSession)), 1)
-    tile = f"pmod(xxhash64({{}}), {tiles})"
-    baskets = holdings.groupBy("owner", F.expr(f"{tile.format('item')} AS tile_a")).agg(
+    baskets = holdings.groupBy("owner", hash_bucket("item", tiles).alias("tile_a")).agg(
         F.expr("collect_set(item) AS items_a")
     )
     as_b = ["tile_a AS tile_b", "items_a AS items_b"]
@@ -41,11 +41,10 @@ def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     else:
         blocks = baskets.join(baskets.selectExpr("owner", *as_b), "owner").where("tile_a <= tile_b")
     return (
-        blocks.withColumn("shard", F.expr(f"pmod(xxhash64(owner), {shards})"))
+        blocks.withColumn("shard", hash_bucket("owner", shards))
         .drop("owner")
         .groupBy("tile_a", "tile_b", "shard")
         .applyInArrow(shared_owners, "item_a string, item_b string, owners bigint")
-        .where(f"item_a <= item_b OR {tile.format('item_a')} != {tile.format('item_b')}")
         .groupBy(
             F.expr("least(item_a, item_b) AS item_a"), F.expr("greatest(item_a, item_b) AS item_b")
         )

@@ -22,7 +22,10 @@ def incidence(baskets: pa.ListArray, items: pa.Array, dtype: type) -> np.ndarray
 
 
 def shared_owners(block: pa.Table) -> pa.Table:
-    """For each item of ``items_a`` and each of ``items_b``, the number of rows that hold both."""
+    """For each item of ``items_a`` and each of ``items_b``, the number of rows that hold both.
+
+    Where ``tile_a`` is ``tile_b`` the two lists are the same, and a pair comes in one order only.
+    """
     left, right = (block[column].combine_chunks() for column in ("items_a", "items_b"))
     items_a, items_b = left.flatten().unique(), right.flatten().unique()
     counts = np.zeros((len(items_a), len(items_b)), np.int64)
@@ -31,7 +34,10 @@ def shared_owners(block: pa.Table) -> pa.Table:
         b = incidence(right.slice(start, BLOCK_ROWS), items_b, np.float32)
         counts += (a.T @ b).astype(np.int64)
     i, j = counts.nonzero()
-    return pa.table({"item_a": items_a.take(i), "item_b": items_b.take(j), "owners": counts[i, j]})
+    pairs = pa.table({"item_a": items_a.take(i), "item_b": items_b.take(j), "owners": counts[i, j]})
+    if block["tile_a"][0] == block["tile_b"][0]:
+        return pairs.filter(pc.less_equal(pairs["item_a"], pairs["item_b"]))
+    return pairs
 
 
 def best_unowned(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.functions.dates import utc_date
 from keelson.operators.fan_out import Side, fan_out_join
 from keelson.plans.layers.slim import USERS, slimmed, unregistered_users
-from keelson.sources.inputs import Source, read_checked
+from keelson.sources.inputs import Source, read_all_checked
 from keelson.sources.schemas import (
     BATTLES,
     LOGINS,
@@ -90,7 +90,8 @@ def build_fact(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFra
 
 def warehouse_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
     """The warehouse form of some event tables, straight from ``source``."""
-    return {name: slimmed(read_checked(spark, source, name), name) for name in names}
+    events = read_all_checked(spark, source, names)
+    return {name: slimmed(rows, name) for name, rows in events.items()}
 
 
 def star_fact(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -1,41 +1,62 @@
 """A profile of every column of the event tables."""
 
+from collections.abc import Mapping, Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from keelson.operators.events import pooled
+from keelson.operators.events import constant_rows, pooled
 from keelson.sources.inputs import Source, read_all_checked
 
 # Sketches of 2^13 registers take 4 KB and have a standard error of about 1.2%.
 SKETCH_BITS = 13
 
+# Parquet is read by the column, so scanning a wide table in narrow strips reads nothing twice, and
+# it keeps each scan's generated code small enough for the JVM to compile.
+COLUMNS_PER_SCAN = 16
+
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """For each column: exact counts of rows, nulls and blank text, and about how many values.
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table and column: exact counts of rows, nulls and blanks, and about how many values.
 
-    It takes one scan, and each task passes on a single row of counts and sketches.
+    Each task passes on one row of counts and one sketch for each column that it read.
     """
-    profiles = ", ".join(map(_profile, rows.schema))
-    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+    spark = next(iter(tables.values())).sparkSession
+    labels, strips = [], []
+    for table, rows in tables.items():
+        for columns in batched(rows.schema, COLUMNS_PER_SCAN):
+            strips.append(_cells(rows, columns, first_place=len(labels)))
+            labels += [f"array('{table}', '{column.name}')" for column in columns]
+    every_place = constant_rows(spark, f"explode(sequence(0, {len(labels) - 1})) AS place")
+    return (
+        pooled([*strips, every_place])
+        .groupBy("place")
+        .agg(
+            F.expr("count(is_blank) AS row_count"),
+            F.expr("count(is_blank) - count(hash) AS null_count"),
+            F.expr("count_if(is_blank) AS blank_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS)).alias("distinct_estimate"),
+        )
+        .withColumn("label", F.expr(f"array({', '.join(labels)})[place]"))
+        .selectExpr("label[0] AS table_name", "label[1] AS column_name", "* EXCEPT (place, label)")
+    )
 
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Check the six event tables against their schemas and profile all their columns."""
-    return pooled(
-        column_profile(rows).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in read_all_checked(spark, source).items()
-    )
+    return column_profiles(read_all_checked(spark, source))
+
 
+def _cells(rows: DataFrame, columns: Sequence[StructField], first_place: int) -> DataFrame:
+    """A row for every value of ``columns``: its column's ``place``, its ``hash``, and ``is_blank``.
 
-def _profile(column: StructField) -> str:
-    # Values are hashed first because the sketch takes only some types and skips empty text.
-    name = f"`{column.name}`"
-    hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
-    blanks = f"count_if(ltrim({name}) = '')" if column.dataType == StringType() else "0L"
-    return f"""named_struct(
-        'column_name', '{column.name}',
-        'row_count', count(*),
-        'null_count', count(*) - count({name}),
-        'blank_count', {blanks},
-        'distinct_estimate', hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))
-    )"""
+    Values are hashed because the sketch takes only some types and skips empty text.
+    """
+    cells = []
+    for place, column in enumerate(columns, first_place):
+        name = f"`{column.name}`"
+        is_blank = f"ltrim({name}) <=> ''" if column.dataType == StringType() else "false"
+        cells.append(f"{place}, if({name} IS NULL, NULL, xxhash64({name})), {is_blank}")
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, hash, is_blank)")

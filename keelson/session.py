@@ -41,14 +41,14 @@ def build_session(
 
 
 def is_local(master: str) -> bool:
-    """Whether ``master`` runs all of Spark in one process."""
-    return master == "local" or master.startswith("local[")
+    """Whether ``master`` runs all of Spark on this machine."""
+    return master.startswith("local")
 
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run an action for each item at the same time, so one table's last tasks idle no cluster.
+    """Run an action for each item at the same time, so the cluster never waits on one small job.
 
     All actions end before the first failure, if any, is raised.
     """

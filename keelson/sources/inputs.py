@@ -1,6 +1,6 @@
 """Reading the input tables by their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +41,12 @@ def read_checked(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_table(spark, source, name)
 
 
-def read_all_checked(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The six event tables by name, all checked against their declared schemas."""
-    tables = side_by_side(spark, lambda name: read_checked(spark, source, name), EVENT_TABLES)
-    return dict(zip(EVENT_TABLES, tables))
+def read_all_checked(
+    spark: SparkSession, source: Source, names: Sequence[str] = EVENT_TABLES
+) -> dict[str, DataFrame]:
+    """The event tables, or some of them, by name, all checked against their declared schemas."""
+    tables = side_by_side(spark, lambda name: read_checked(spark, source, name), names)
+    return dict(zip(names, tables))
 
 
 def check_schema(name: str, found: StructType, declared: StructType) -> None:

@@ -9,7 +9,7 @@ from keelson.operators.skew import SLICE_SETTING
 from keelson.session import build_session
 from keelson.sources.warehouse import Warehouse
 from tests.odd_events import odd_tables
-from tests.support import settings, write_source
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny plans run too briefly to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -27,6 +31,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session that takes the plans of large data, and whose time zone is far from UTC.
+
+    A dozen rows make a key hot in it, and nothing is broadcast for being small.
+    """
+    session = spark.newSession()
+    session.conf.set(SLICE_SETTING, "12")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_source():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -50,17 +67,3 @@ def empty_source(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path_factory):
     return Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
-
-
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Take the plans of large data, with hot keys and no automatic broadcast, far from UTC."""
-    with settings(
-        spark,
-        {
-            SLICE_SETTING: "12",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    ):
-        yield

@@ -1,7 +1,6 @@
 """Building small inputs, and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keelson.definitions import plain_sql
 from keelson.sources.schemas import FEED, PURCHASES, SCHEMAS
@@ -46,6 +46,18 @@ def write_source(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """``rows`` as a DataFrame with ``columns`` such as "id int, name string"."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """Every Parquet file under ``folder``, whether or not a table still uses it."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of ``result`` in a fixed order, with times in UTC."""
     return ordered(zip(*(column.to_pylist() for column in result.toArrow().columns)))
@@ -87,24 +99,23 @@ def query(source: str, sql: str) -> list[tuple]:
         return ordered(connection.sql(sql).fetchall())
 
 
-def assert_matches_definition(result: DataFrame, job, source: str) -> None:
+def assert_matches_definition(result: DataFrame, job: Callable, source: str) -> None:
     """Check the names, types and rows of ``result`` against the plain SQL of ``job``."""
+    assert_matches_sql(result, plain_sql(job), source)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
+    """Check the names, types and rows of ``result``, repeats included, against a DuckDB query."""
     with connect(source) as connection:
-        expected = connection.sql(plain_sql(job))
+        connection.execute(f"CREATE TABLE expected AS {sql}")
+        expected = connection.sql("FROM expected")
         types = [str(kind).lower() for kind in expected.types]
         columns = [(n, _SPARK_TYPE_NAMES.get(t, t)) for n, t in zip(expected.columns, types)]
         assert result.dtypes == columns, f"{result.dtypes} are not {columns}"
-        assert_same_rows(rows_of(result), ordered(expected.fetchall()))
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change settings of the session for the length of a block."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        if "double" in types:
+            assert_same_rows(rows_of(result), ordered(expected.fetchall()))
+            return
+        connection.register("found", result.toArrow())
+        for one, other in (("found", "expected"), ("expected", "found")):
+            only = connection.sql(f"FROM {one} EXCEPT ALL FROM {other} LIMIT 3").fetchall()
+            assert not only, f"Rows {one} but not {other}: {only}"

@@ -57,7 +57,8 @@ def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable)
         return tables[name].remove_superseded()
 
     left = [folder for folders in side_by_side(spark, purge, tables) for folder in folders]
-    left += pending.replace(erased.where("false")).remove_superseded()
+    old_notes = pending.replace(erased.where("false")).remove_superseded()
+    left += [note for note in old_notes if spark.read.schema(erased.schema).parquet(note).count()]
     if left:
         raise FilesLeftError(left)
     after = row_counts({name: table.read() for name, table in tables.items()})

@@ -73,14 +73,16 @@ def run_refresh(
         _remove_unfinished_writes(warehouse)
 
 
-def publish_to_catalog(warehouse: Warehouse, as_of: date | None) -> None:
+def publish_to_catalog(warehouse: Warehouse, as_of: date | None) -> str:
     """Name the tables of the three layers in the session's catalog, then the KPI views.
 
     No data is read or written, so this also attaches a session to a warehouse built by another.
+    Returns the database that holds the star and the views.
     """
     tables = [(layer, name) for layer, names in LAYER_TABLES.items() for name in names]
     side_by_side(warehouse.spark, lambda table: warehouse.register(*table), tables)
     build_kpi_layer(warehouse, as_of)
+    return warehouse.namespace(BI)
 
 
 def finished_in(warehouse: Warehouse) -> dict[str, int]:

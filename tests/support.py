@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from keelson.definitions import plain_sql
 from keelson.sources.schemas import FEED, PURCHASES, SCHEMAS
+from keelson.sources.tables import StoredTable
 
 _SPARK_TYPE_NAMES = {
     "varchar": "string",
@@ -119,3 +121,18 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
         for one, other in (("found", "expected"), ("expected", "found")):
             only = connection.sql(f"FROM {one} EXCEPT ALL FROM {other} LIMIT 3").fetchall()
             assert not only, f"Rows {one} but not {other}: {only}"
+
+
+@contextmanager
+def crash_on_writing(table_name: str):
+    """Expect the block to fail, as in a power cut, when it comes to change the named table."""
+    replace = StoredTable.replace
+
+    def replace_or_crash(table, *arguments):
+        if table.folder.name == table_name:
+            raise OSError("power cut")
+        return replace(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut") as error:
+        patch.setattr(StoredTable, "replace", replace_or_crash)
+        yield error

@@ -1,7 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,39 +10,40 @@ from pyspark.sql import functions as F
 REPORTING_DAY = date(2024, 1, 30)
 REPORTING_MONTH_START = REPORTING_DAY.replace(day=1)
 
+# Lengths of time, in seconds.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def slot_sql(timestamp: str, seconds: int) -> str:
-    """SQL for the number of whole slots of ``seconds`` between the epoch and ``timestamp``."""
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+def slot(timestamp: Column | str, seconds: int) -> Column:
+    """The number of the slot of ``seconds`` that holds ``timestamp``, counted from the epoch."""
+    return F.floor(F.unix_seconds(timestamp) / seconds)
 
 
-def utc_date_sql(timestamp: str) -> str:
-    """SQL for the UTC date of ``timestamp``."""
-    return f"date_from_unix_date(CAST({slot_sql(timestamp, DAY)} AS INT))"
+def utc_date(timestamp: Column | str = "event_timestamp") -> Column:
+    """The UTC date of ``timestamp``."""
+    return F.date_from_unix_date(slot(timestamp, DAY).cast("int"))
 
 
-def slot(timestamp: str, seconds: int) -> Column:
-    """The number of the slot of ``seconds`` that holds ``timestamp``, counted from the epoch."""
-    return F.expr(slot_sql(timestamp, seconds))
+def utc_date_sql(timestamp: str) -> str:
+    """``utc_date`` as SQL text, for views."""
+    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / {DAY}) AS INT))"
 
 
-def utc_date(timestamp: str = "event_timestamp") -> Column:
-    """The UTC date of ``timestamp``."""
-    return F.expr(utc_date_sql(timestamp))
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The seconds from ``start`` to ``end``, with the microseconds as a fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
 
 
 def on_or_after(day: date, timestamp: str = "event_timestamp") -> Column:
     """True from the start of ``day``. It compares the bare column, so Parquet can skip on it."""
-    return F.expr(f"{timestamp} >= TIMESTAMP '{day} 00:00:00Z'")
+    return F.col(timestamp) >= datetime.combine(day, time(), UTC)
 
 
 def before(day: date, timestamp: str = "event_timestamp") -> Column:
     """True until the start of ``day``. It compares the bare column, so Parquet can skip on it."""
-    return F.expr(f"{timestamp} < TIMESTAMP '{day} 00:00:00Z'")
+    return F.col(timestamp) < datetime.combine(day, time(), UTC)
 
 
 def until_end_of(day: date, timestamp: str = "event_timestamp") -> Column:

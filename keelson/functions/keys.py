@@ -1,4 +1,6 @@
-"""Keys derived from an event's ids."""
+"""Keys derived from an event's ids and values."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +12,23 @@ def join_key() -> Column:
     It is null if either id is. It has no separator, so (1, 23) and (12, 3) share a key; the star
     and its KPIs are defined on it all the same, and ``join_key_collisions`` lists such cases.
     """
-    return F.expr("concat(session_id, user_id) AS join_key")
+    return F.concat("session_id", "user_id").alias("join_key")
 
 
 def hash_bucket(column: str, buckets: int) -> Column:
-    """A stable number from 0 to ``buckets - 1``, for laying out tables that have no time axis."""
-    return F.expr(f"CAST(pmod(xxhash64({column}), {buckets}) AS INT)")
+    """A stable number from 0 to ``buckets - 1``, for dividing rows that have no time axis."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def content_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of a row's non-null values in ``columns``, and of which column holds each."""
+    parts = (f"nvl2(`{name}`, '{name}', NULL), `{name}`" for name in columns)
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def key_or_stand_in(key: Column, stand_in: Column | str) -> Column:
+    """``key``, or where that is null ``stand_in``, marked so that it equals no row's real key.
+
+    It matches what ``key`` would, but a shuffle on it does not send all keyless rows to one task.
+    """
+    return F.coalesce(F.concat(F.lit("+"), key), F.concat_ws("", F.lit("-"), stand_in))

@@ -7,25 +7,25 @@ TOTAL_TYPE = "decimal(28,2)"
 RATIO_TYPE = "decimal(36,2)"
 
 
-def total(amount: str) -> Column:
+def total(amount: Column | str) -> Column:
     """Aggregate: the sum of ``amount``, null if every amount is."""
-    return F.expr(f"CAST(sum({amount}) AS {TOTAL_TYPE})")
+    return F.sum(amount).cast(TOTAL_TYPE)
 
 
-def total_or_zero(amount: str) -> Column:
+def total_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of ``amount``, 0 if every amount is null."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})")
+    return F.zeroifnull(F.sum(amount)).cast(TOTAL_TYPE)
 
 
-def ratio_sql(numerator: str, count: str) -> str:
-    """SQL for ``numerator / count`` to 2 places, ties away from zero, null if the count is 0.
+def ratio(numerator: str, count: str) -> Column:
+    """``numerator / count`` to 2 places, ties away from zero, null if the count is 0.
 
     Narrowing the numerator makes Spark keep 12 places in the quotient; at full precision it keeps
     only 6, which can turn a near tie into a tie.
     """
-    return f"CAST(round(try_divide(CAST({numerator} AS {TOTAL_TYPE}), {count}), 2) AS {RATIO_TYPE})"
+    return F.round(F.try_divide(F.col(numerator).cast(TOTAL_TYPE), count), 2).cast(RATIO_TYPE)
 
 
-def ratio(numerator: str, count: str) -> Column:
-    """``numerator / count`` to 2 places, ties away from zero, null if the count is 0."""
-    return F.expr(ratio_sql(numerator, count))
+def ratio_sql(numerator: str, count: str) -> str:
+    """``ratio`` as SQL text, for views."""
+    return f"CAST(round(try_divide(CAST({numerator} AS {TOTAL_TYPE}), {count}), 2) AS {RATIO_TYPE})"

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag
 from keelson.functions.keys import hash_bucket
 from keelson.operators.events import pooled
 from keelson.operators.kernels import BLOCK_ROWS, best_unowned, shared_owners
@@ -29,26 +30,25 @@ def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataF
     ``holdings`` has a non-null ``owner`` and a non-null string ``item``, and is read twice. Each
     pair comes once, with ``item_a <= item_b``; an item paired with itself has all its owners.
     """
-    owners, items = holdings.agg(*map(F.approx_count_distinct, ["owner", "item"])).first()
+    rows, items = holdings.agg(F.count("*"), F.approx_count_distinct("item")).first()
     tiles = max(math.ceil(items / tile_items), 1)
-    shards = max(math.ceil(owners / rows_per_slice(holdings.sparkSession)), 1)
+    shards = max(math.ceil(rows / rows_per_slice(holdings.sparkSession)), 1)
     baskets = holdings.groupBy("owner", hash_bucket("item", tiles).alias("tile_a")).agg(
-        F.expr("collect_set(item) AS items_a")
+        F.collect_set("item").alias("items_a")
     )
     as_b = ["tile_a AS tile_b", "items_a AS items_b"]
     if tiles == 1:
         blocks = baskets.selectExpr("*", *as_b)
     else:
         blocks = baskets.join(baskets.selectExpr("owner", *as_b), "owner").where("tile_a <= tile_b")
+    pair = ["item_a", "item_b"]
     return (
         blocks.withColumn("shard", hash_bucket("owner", shards))
         .drop("owner")
         .groupBy("tile_a", "tile_b", "shard")
         .applyInArrow(shared_owners, "item_a string, item_b string, owners bigint")
-        .groupBy(
-            F.expr("least(item_a, item_b) AS item_a"), F.expr("greatest(item_a, item_b) AS item_b")
-        )
-        .agg(F.expr("sum(owners) AS owners"))
+        .groupBy(F.least(*pair).alias("item_a"), F.greatest(*pair).alias("item_b"))
+        .agg(F.sum("owners").alias("owners"))
     )
 
 
@@ -78,13 +78,14 @@ def recommended_items(holdings: DataFrame, count: int, tile_items: int = TILE_IT
         "ceil(1e6 * owners / sqrt(double(a_owners) * b_owners)) AS weight",
     )
     rank = _rank_by_matrix if catalogue.count() <= tile_items else _rank_by_joins
-    return rank(holdings, catalogue.orderBy(F.desc("owners"), "item"), similar, count)
+    return rank(holdings, catalogue, similar, count)
 
 
 def _rank_by_matrix(
     holdings: DataFrame, catalogue: DataFrame, similar: DataFrame, count: int
 ) -> DataFrame:
-    items = catalogue.toArrow()["item"].combine_chunks()
+    by_popularity = catalogue.toArrow().sort_by([("owners", "descending"), ("item", "ascending")])
+    items = by_popularity["item"].combine_chunks()
     entries = similar.toArrow()
     weights = np.zeros((len(items), len(items)))
     i, j = (pc.index_in(entries[column], items).to_numpy() for column in ("item", "other"))
@@ -100,9 +101,9 @@ def _rank_by_matrix(
 
     return (
         holdings.groupBy("owner")
-        .agg(F.expr("collect_list(item) AS items"))
+        .agg(F.collect_list("item").alias("items"))
         .mapInArrow(offer, "owner string, items array<string>")
-        .selectExpr("owner", "posexplode(items) AS (place, item)")
+        .select("owner", F.posexplode("items").alias("place", "item"))
         .selectExpr("owner", "place + 1 AS rank", "item")
     )
 
@@ -112,27 +113,25 @@ def _rank_by_joins(
 ) -> DataFrame:
     """Score the items that are similar to an owner's, and fill up with the most popular.
 
-    Among the ``count + n`` most popular items, an owner of n lacks at least ``count``.
+    Among the ``count + n`` most popular items, an owner of n lacks at least ``count``. Numbering
+    them sorts one row per item, however many owners there are.
     """
-    places = staged(
-        catalogue.selectExpr("item", "row_number() OVER (ORDER BY owners DESC, item) AS place")
-    )
+    by_popularity = Window.orderBy(F.desc("owners"), "item")
+    places = staged(catalogue.select("item", F.row_number().over(by_popularity).alias("place")))
     offers = similar.join(places.withColumnRenamed("item", "other"), "other").drop("other")
-    owned = places.selectExpr("item", "place", "true AS owned")
-    related = spread_join(holdings, pooled([offers, owned]), ["item"])
+    related = spread_join(holdings, pooled([offers, places.select("*", flag("owned"))]), ["item"])
     popular = (
         holdings.groupBy("owner")
-        .count()
-        .selectExpr("owner", f"explode(sequence(1, int(count) + {count})) AS place", "0L AS weight")
+        .agg(F.sequence(F.lit(1), F.count("*").cast("int") + count).alias("places"))
+        .select("owner", F.explode("places").alias("place"), F.lit(0).alias("weight"))
     )
+    by_score = Window.partitionBy("owner").orderBy(F.desc("score"), "place")
     best = (
         pooled([related, popular])
         .groupBy("owner", "place")
-        .agg(F.expr("sum(weight) AS score"), F.expr("count(owned) > 0 AS owned"))
-        .where("NOT owned")
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY owner ORDER BY score DESC, place) AS rank"
-        )
-        .where(f"rank <= {count}")
+        .agg(F.sum("weight").alias("score"), F.count("owned").alias("owned"))
+        .where("owned = 0")
+        .withColumn("rank", F.row_number().over(by_score))
+        .where(F.col("rank") <= count)
     )
     return spread_join(staged(best), places, ["place"]).select("owner", "rank", "item")

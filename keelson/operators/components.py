@@ -1,8 +1,9 @@
 """Connected components by randomized contraction.
 
-In each pass every node takes the label of its neighbour with the lowest hash, which removes a
+In each pass every node takes the label of its neighbour with the lowest hash. That removes a
 constant share of the nodes whatever the graph's shape, so even a long chain needs only a
-logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
+logarithmic number of passes: see Bögeholz, Brand and Todor, "In-database connected component
+analysis".
 """
 
 from pyspark.sql import DataFrame
@@ -28,18 +29,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = scratch.stage(_contracted(edges, leaders))
             contractions.append(leaders)
 
-        remainder = edges.groupBy(F.lit("all"))
+        remainder = edges.groupBy(F.lit("remainder"))
         roots = remainder.applyInArrow(component_roots, "node string, root string")
         for leaders in reversed(contractions):
             later = scratch.stage(roots).withColumnRenamed("node", "leader")
-            roots = spread_join(leaders, later, ["leader"], "left").selectExpr(
-                "node", "coalesce(root, leader) AS root"
+            roots = spread_join(leaders, later, ["leader"], "left").select(
+                "node", F.coalesce("root", "leader").alias("root")
             )
         return staged(roots)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    """Each edge once, and none from a node to itself."""
+    ends = ["node", "other"]
+    ordered = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
     return ordered.where("node != other").distinct()
 
 
@@ -49,10 +52,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower = f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node)"
-    candidates = _both_ways(edges).selectExpr("node", f"{lower} AS leader")
-    return candidates.groupBy("node").agg(
-        F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    return (
+        _both_ways(edges)
+        .select("node", F.explode(F.array("node", "other")).alias("candidate"))
+        .groupBy("node")
+        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))
     )
 
 

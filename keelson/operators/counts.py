@@ -5,29 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag
 from keelson.operators.events import constant_rows, pooled
 
 
 def totals_by_table(
-    tables: Mapping[str, DataFrame],
-    columns: Sequence[str],
-    *measures: Column,
-    label: str = "table_name",
+    tables: Mapping[str, DataFrame], columns: Sequence[Column | str] = (), *measures: Column
 ) -> DataFrame:
-    """Aggregate ``columns`` of each table in one job. An empty table gets its row too.
+    """Each ``table_name`` with its ``row_count`` and any ``measures`` of its ``columns``.
 
-    ``measures`` must skip nulls; ``count(present)`` is the number of a table's rows.
+    All tables are read in one job. An empty table gets its row too, by way of a row of nulls that
+    ``measures`` must skip. Without columns, Parquet answers from its footers.
     """
     spark = next(iter(tables.values())).sparkSession
-    names = ", ".join(repr(name) for name in tables)
-    blanks = constant_rows(spark, f"explode(array({names})) AS {label}")
+    blanks = constant_rows(spark, F.explode(F.lit(list(tables))).alias("table_name"))
+    present = flag("present")
     rows = (
-        table.selectExpr(f"{name!r} AS {label}", "true AS present", *columns)
+        table.select(F.lit(name).alias("table_name"), present, *columns)
         for name, table in tables.items()
     )
-    return pooled([*rows, blanks]).groupBy(label).agg(*measures)
-
-
-def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """The ``row_count`` of each table, which Parquet answers from its footers."""
-    return totals_by_table(tables, [], F.count("present").alias("row_count"), label=label)
+    return (
+        pooled([*rows, blanks])
+        .groupBy("table_name")
+        .agg(F.count("present").alias("row_count"), *measures)
+    )

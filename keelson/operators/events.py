@@ -1,9 +1,9 @@
 """Selecting and pooling events."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
@@ -19,13 +19,13 @@ def in_session(events: DataFrame) -> DataFrame:
     return events.where("session_id IS NOT NULL AND user_id IS NOT NULL")
 
 
-def each_once(events: DataFrame, *columns: str | Column) -> DataFrame:
-    """The given columns of each event once, with its ``event_id``.
+def each_once(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of each event once, however often its row was loaded.
 
-    Rows that share an event id are equal throughout. So a plain ``distinct`` on the few columns
-    needed is enough, and it drops copies before the shuffle, however many one event has.
+    Rows that share an event id are equal throughout. So a plain ``distinct`` on the id and the few
+    columns needed is enough, and it drops copies before the shuffle, however many one event has.
     """
-    return events.select("event_id", *columns).distinct()
+    return events.select(F.col("event_id").alias("_event"), *columns).distinct().drop("_event")
 
 
 def whole_events_once(events: DataFrame) -> DataFrame:
@@ -34,21 +34,13 @@ def whole_events_once(events: DataFrame) -> DataFrame:
     Spark applies the limit on the row number before the shuffle too, so each task passes on at most
     one copy of an event.
     """
-    numbered = "row_number() OVER (PARTITION BY event_id ORDER BY event_id) AS _copy"
-    return events.selectExpr("*", numbered).where("_copy = 1").drop("_copy")
+    copy = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
+    return events.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
-def latest_values(column_names: Iterable[str], recency: str) -> list[Column]:
+def latest_values(columns: Iterable[str], recency: Column) -> list[Column]:
     """Aggregates: for each column, its non-null value in the row with the highest ``recency``."""
-    return [
-        F.expr(f"max_by({name}, {recency}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-        for name in column_names
-    ]
-
-
-def contributions(events: DataFrame, by: Sequence[str | Column], *values: str) -> DataFrame:
-    """One row per event with the columns ``by`` and the SQL ``values``, ready to be pooled."""
-    return each_once(events, *by, *map(F.expr, values)).drop("event_id")
+    return [F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name) for name in columns]
 
 
 def user_ids(events: DataFrame) -> DataFrame:
@@ -68,8 +60,8 @@ def events_per_user_day(events: DataFrame) -> DataFrame:
 
 def first_day_per_user(events: DataFrame, name: str) -> DataFrame:
     """Each user's earliest UTC date in ``events``, in a column called ``name``."""
-    first = attributable(events).groupBy("user_id").agg(F.min("event_timestamp").alias("first_at"))
-    return first.select("user_id", utc_date("first_at").alias(name))
+    first_day = utc_date(F.min("event_timestamp"))
+    return attributable(events).groupBy("user_id").agg(first_day.alias(name))
 
 
 def pooled(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,6 +72,6 @@ def pooled(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def constant_rows(spark: SparkSession, generator: str) -> DataFrame:
-    """The rows of a SQL generator. Pooled with events, they give empty groups a row in a report."""
-    return spark.range(0, 1, 1, 1).selectExpr(generator)
+def constant_rows(spark: SparkSession, generator: Column) -> DataFrame:
+    """The rows of an exploded constant. Pooled with events, they give empty groups their row."""
+    return spark.range(0, 1, numPartitions=1).select(generator)

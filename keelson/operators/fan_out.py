@@ -6,15 +6,16 @@ first. Each of their sides is cut into slices, and each combination of slices is
 its own: the "shares" scheme of Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment".
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.events import pooled
 from keelson.operators.skew import MAX_SLICES, heaviest, rows_per_slice, scatter
+from keelson.session import shuffle_partitions
 
 
 class Side(NamedTuple):
@@ -27,75 +28,77 @@ class Side(NamedTuple):
 
 def fan_out_join(parent: Side, children: Sequence[Side]) -> DataFrame:
     """Left-join ``parent`` to each of ``children``. Column names must differ between the sides."""
-    sides = [parent, *children]
-    spark = parent.rows.sparkSession
-    grid = _slices_of_hot_keys(sides, rows_per_slice(spark))
-    if grid is None:
-        return reduce(
-            lambda joined, child: joined.join(child.rows, _same(parent.key, child.key), "left"),
-            children,
-            parent.rows,
-        )
+    keyed = [child._replace(rows=child.rows.where(F.isnotnull(child.key))) for child in children]
+    grid = _slices_of_hot_keys([parent, *keyed])
+    if grid is not None:
+        return _join_in_cells([parent, *keyed], grid)
+    joined = parent.rows
+    for child in keyed:
+        joined = joined.join(child.rows, F.col(parent.key) == F.col(child.key), "left")
+    return joined
 
+
+def _slices_of_hot_keys(sides: Sequence[Side]) -> DataFrame | None:
+    """The keys with the most output, and into how many slices to cut each of their sides.
+
+    Raising every side's size to the same power gives about one cell per slice of output rows, and
+    cuts the largest side most.
+    """
+    rows_per_cell = rows_per_slice(sides[0].rows.sparkSession)
+    sizes = [f"rows_{index}" for index in range(len(sides))]
+    keys = pooled(
+        side.rows.select(F.col(side.key).alias("_key"), F.lit(1.0).alias(size))
+        for side, size in zip(sides, sizes)
+    )
+    output = F.col("_output")
+    hot = (
+        keys.groupBy("_key")
+        .agg(*(F.coalesce(F.sum(size), F.lit(1.0)).alias(size) for size in sizes))
+        .withColumn("_output", math.prod(map(F.col, sizes)))
+        .where(output > rows_per_cell)
+    )
+    power = F.log(F.least(output / rows_per_cell, F.lit(MAX_SLICES))) / F.log(output)
+    slices = (F.ceil(F.pow(size, power)).alias(f"_slices_{i}") for i, size in enumerate(sizes))
+    return heaviest(hot.select("_key", output, *slices), "_output")
+
+
+def _join_in_cells(sides: Sequence[Side], grid: DataFrame) -> DataFrame:
+    parent, *children = sides
     # Cells are small going in and large coming out. Left to itself, Spark would merge them into a
     # few tasks, or broadcast the other sides and never move them at all.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(parent.rows.sparkSession)
     joined = _in_cells(sides, 0, grid).repartition(tasks, parent.key, "_cell_0")
     for index, child in enumerate(children, start=1):
-        cells = _in_cells(sides, index, grid).selectExpr(*child.rows.columns, f"_cell_{index}")
-        same_cell = _same(parent.key, child.key) & _same("_cell_0", f"_cell_{index}")
+        cells = _in_cells(sides, index, grid).drop(*grid.columns)
+        same_cell = [
+            F.col(parent.key) == F.col(child.key),
+            F.col("_cell_0") == F.col(f"_cell_{index}"),
+        ]
         # A side that was sliced has rows for the key. Where a slice happens to be empty, the left
         # join's row of nulls stands for nothing.
-        joined = joined.join(cells, same_cell, "left").where(
-            f"{child.key} IS NOT NULL OR _slices_{index} = 1"
-        )
-    return joined.selectExpr(*(column for side in sides for column in side.rows.columns))
-
-
-def _slices_of_hot_keys(sides: Sequence[Side], rows_per_cell: int) -> DataFrame | None:
-    """The keys with the most output, and into how many slices to cut each of their sides.
-
-    Raising every side's size to the same power gives about one cell per ``rows_per_cell`` rows and
-    cuts the largest side most. Null keys never match, so only the parent's count.
-    """
-    keys = pooled(
-        side.rows.selectExpr(f"{side.key} AS _key", f"{index} AS side")
-        for index, side in enumerate(sides)
-    ).where("_key IS NOT NULL OR side = 0")
-    indexes = range(len(sides))
-    sizes = keys.groupBy("_key").agg(*(F.expr(f"count_if(side = {i}) AS n{i}") for i in indexes))
-    output = " * ".join(f"double(greatest(n{i}, 1))" for i in indexes)
-    hot = sizes.selectExpr("*", f"{output} AS output").where(f"output > {rows_per_cell}")
-    power = f"ln(least(output / {rows_per_cell}, {MAX_SLICES})) / ln(output)"
-    slices = (f"ceil(pow(greatest(n{i}, 1), {power})) AS _slices_{i}" for i in indexes)
-    return heaviest(hot.selectExpr("_key", "output AS _output", *slices), "_output")
+        genuine = F.isnotnull(child.key) | (F.col(f"_slices_{index}") == 1)
+        joined = joined.join(cells, same_cell, "left").where(genuine)
+    return joined.select(*(column for side in sides for column in side.rows.columns))
 
 
 def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
     """The rows of one side, copied to every cell that holds their slice.
 
     A cell's number has one digit for each side. A row fixes its own side's digit, and its copies
-    run through all values of the other digits.
+    run through all values of the digits below and above that.
     """
     side = sides[index]
-    slices = [f"_slices_{i}" for i in range(len(sides))]
-    own = slices[index]
-    lower = " * ".join(["1", *slices[:index]])
-    others = " * ".join(["1", *slices[:index], *slices[index + 1 :]])
-    rows = side.rows if index == 0 else side.rows.where(f"{side.key} IS NOT NULL")
+    names = [f"_slices_{i}" for i in range(len(sides))]
+    own = F.col(names[index])
+    below = math.prod(map(F.col, names[:index]), start=F.lit(1))
+    above = math.prod(map(F.col, names[index + 1 :]), start=F.lit(1))
+    cell = F.col("_below") + below * (F.col("_own") + own * F.col("_above"))
     return (
-        rows.join(grid, F.expr(f"{side.key} <=> _key"), "left")
-        .fillna(1, slices)
-        .withColumn("_digit", scatter([side.row_id], own))
-        .selectExpr("*", f"explode(sequence(0L, {others} - 1)) AS _copy")
-        .selectExpr(
-            *side.rows.columns,
-            *slices,
-            f"_copy % ({lower}) + ({lower}) * (_digit + {own} * (_copy DIV ({lower})))"
-            f" AS _cell_{index}",
-        )
+        side.rows.join(grid, F.equal_null(side.key, "_key"), "left")
+        .fillna(1, names)
+        .withColumn("_own", scatter([side.row_id], own))
+        .withColumn("_below", F.explode(F.sequence(F.lit(0), below - 1)))
+        .withColumn("_above", F.explode(F.sequence(F.lit(0), above - 1)))
+        .withColumn(f"_cell_{index}", cell)
+        .drop("_own", "_below", "_above")
     )
-
-
-def _same(left: str, right: str) -> Column:
-    return F.expr(f"{left} = {right}")

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import constant_map
 from keelson.functions.dates import between_days, on_or_after
 from keelson.operators.events import constant_rows, pooled
 
@@ -23,21 +25,23 @@ class Periods:
         lookback: Mapping[str, int] | Mapping[int, int] = LOOKBACK_DAYS,
         column: str = "period",
     ):
-        self.column = column
-        self._starts = {label: as_of - timedelta(days) for label, days in lookback.items()}
+        starts = {label: as_of - timedelta(days) for label, days in lookback.items()}
+        self._column = column
+        self._earliest = min(starts.values())
+        self._each_period = F.explode(constant_map(starts)).alias(column, "period_start")
 
     @classmethod
-    def of_days(cls, as_of: date, days: Iterable[int]) -> "Periods":
+    def of_days(cls, as_of: date, days: Iterable[int]) -> Self:
         """Periods that are labelled, in a column ``days``, by how far they look back."""
         return cls(as_of, {count: count for count in days}, "days")
 
     def recent(self, events: DataFrame) -> DataFrame:
         """The events that lie in any of the periods. The filter reaches the scan."""
-        return events.where(on_or_after(min(self._starts.values())))
+        return events.where(on_or_after(self._earliest))
 
     def label(self, rows: DataFrame, day: str) -> DataFrame:
         """Each row once for every period that holds its ``day``, with that ``period_start``."""
-        return rows.selectExpr("*", self._table()).where(f"{day} >= period_start")
+        return rows.select("*", self._each_period).where(F.col(day) >= F.col("period_start"))
 
     def totals(self, rows: DataFrame, day: str, *measures: Column) -> DataFrame:
         """Aggregate the rows of each period. An empty period gets its row too.
@@ -46,18 +50,11 @@ class Periods:
         not ``*``.
         """
         labelled = pooled([self.label(rows, day), self.blanks(rows.sparkSession)])
-        return labelled.groupBy(self.column).agg(*measures)
+        return labelled.groupBy(self._column).agg(*measures)
 
     def blanks(self, spark: SparkSession) -> DataFrame:
         """A row for every period, to pool with rows that may leave one empty."""
-        return constant_rows(spark, self._table())
-
-    def _table(self) -> str:
-        rows = (
-            f"named_struct('{self.column}', {label!r}, 'period_start', DATE '{start}')"
-            for label, start in self._starts.items()
-        )
-        return f"inline(array({', '.join(rows)}))"
+        return constant_rows(spark, self._each_period)
 
 
 class History:
@@ -79,16 +76,15 @@ class History:
 
         That is up to 41 copies, so ``rows`` should already be totals per day.
         """
-        periods = ", ".join(f"'{name}', {days}" for name, days in LOOKBACK_DAYS.items())
         return (
-            rows.selectExpr("*", f"explode(map({periods})) AS (period, lookback)")
-            .selectExpr("*", f"explode(sequence({day}, date_add({day}, lookback))) AS as_of")
+            rows.select("*", F.explode(constant_map(LOOKBACK_DAYS)).alias("period", "lookback"))
+            .withColumn("as_of", F.explode(F.sequence(day, F.date_add(day, "lookback"))))
             .where(F.col("as_of").between(self._first_day, self._last_day))
         )
 
     def blanks(self, spark: SparkSession) -> DataFrame:
         """A row for every ``as_of`` and ``period``, to pool with totals that may have gaps."""
-        days = f"sequence(DATE '{self._first_day}', DATE '{self._last_day}')"
-        return constant_rows(spark, f"explode({days}) AS as_of").withColumn(
+        days = F.sequence(F.lit(self._first_day), F.lit(self._last_day))
+        return constant_rows(spark, F.explode(days).alias("as_of")).withColumn(
             "period", F.explode(F.lit(list(LOOKBACK_DAYS)))
         )

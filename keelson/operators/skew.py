@@ -5,7 +5,9 @@ side that was just aggregated does not, and it never splits the right side of a
 here salt the hot keys themselves. Salting only decides where a row is joined, never whether.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from pyspark.sql import functions as F
 SLICE_SETTING = "spark.keelson.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
+# A stored lookup table that measures no more than this setting is broadcast.
+BROADCAST_SETTING = "spark.keelson.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+
 # More slices than a stage has tasks would spread a key no further.
 MAX_SLICES = 100_000
 
@@ -33,14 +39,14 @@ def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
     return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found else None
 
 
-def scatter(columns: Sequence[str], slices: str) -> Column:
+def scatter(columns: Sequence[str], slices: Column) -> Column:
     """A row's slice, from 0 to ``slices - 1``.
 
     The row's partition is hashed along with its values so that exact copies scatter too. Unlike a
     random number, both come out the same when a lost task is run again.
     """
-    spread = f"pmod(xxhash64(spark_partition_id(), {', '.join(columns)}), {slices})"
-    return F.expr(f"if({slices} > 1, {spread}, 0)")
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), slices)
+    return F.when(slices > 1, spread).otherwise(0)
 
 
 class HotKeys:
@@ -52,13 +58,9 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        size = rows_per_slice(rows.sparkSession)
-        counts = rows.groupBy(*self.on).count().where(f"count > {size}")
-        keys = counts.selectExpr(
-            *(f"{column} AS _hot_{column}" for column in self.on),
-            f"ceil(count / {size}) AS _slices",
-        )
-        self._keys = heaviest(keys, "_slices")
+        slices = F.ceil(F.count("*") / rows_per_slice(rows.sparkSession))
+        keys = rows.groupBy(*(F.col(column).alias(f"_hot_{column}") for column in self.on))
+        self._keys = heaviest(keys.agg(slices.alias("_slices")).where("_slices > 1"), "_slices")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -76,19 +78,17 @@ class HotKeys:
         """
         if self._keys is None:
             return rows.join(lookup, self.on, how)
-        sliced = self._with_slices(rows).withColumn("_slice", scatter(rows.columns, "_slices"))
-        copied = self._with_slices(lookup).selectExpr(
-            *lookup.columns, "explode(sequence(0L, _slices - 1)) AS _slice"
-        )
-        return sliced.drop("_slices").join(copied, [*self.on, "_slice"], how).drop("_slice")
+        slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
+        sliced = self._with_slice(rows, scatter(rows.columns, slices))
+        copied = self._with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return sliced.join(copied, [*self.on, "_slice"], how).drop("_slice")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._keys, self._is_hot(), "left").selectExpr(
-            *rows.columns, f"least(coalesce(_slices, 1), {MAX_SLICES}) AS _slices"
-        )
+    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+        with_slice_counts = rows.join(self._keys, self._is_hot(), "left")
+        return with_slice_counts.select(*rows.columns, number.alias("_slice"))
 
     def _is_hot(self) -> Column:
-        return F.expr(" AND ".join(f"{column} <=> _hot_{column}" for column in self.on))
+        return reduce(operator.and_, (F.equal_null(name, f"_hot_{name}") for name in self.on))
 
 
 def spread_join(
@@ -96,3 +96,35 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``lookup``, which has few rows for each key."""
     return HotKeys(rows, on).join(rows, lookup, how)
+
+
+class KeySet:
+    """Distinct, stored text keys by which wide tables are filtered.
+
+    The keys are measured once. Within the broadcast limit a table is filtered where it lies, with
+    no shuffle. Beyond it the table is shuffled, with its hot keys salted.
+    """
+
+    _BYTES_PER_ROW = 32
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        (self._column,) = keys.columns
+        size = keys.agg(F.sum(F.octet_length(self._column) + self._BYTES_PER_ROW)).first()[0] or 0
+        limit = keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+        self._fits_broadcast = size <= int(limit)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._filter(rows, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not in the set."""
+        return self._filter(rows, "anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._fits_broadcast:
+            kept = rows.join(F.broadcast(self._keys), self._column, how)
+        else:
+            kept = spread_join(rows, self._keys, [self._column], how)
+        return kept.selectExpr(*rows.columns)

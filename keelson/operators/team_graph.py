@@ -5,7 +5,7 @@ its links would grow with the square of its size. Scores pass through a crowd as
 members are counted with bitmaps. Both ways are exact, so the bound affects only the cost.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.events import pooled
@@ -25,7 +25,7 @@ def team_page_rank(seats: DataFrame, iterations: int, max_roster: int = MAX_ROST
     """
     with Scratch(seats.sparkSession) as scratch:
         seats = scratch.stage(seats.distinct())
-        large = seats.groupBy("match").count().where(f"count > {max_roster}").select("match")
+        large = seats.groupBy("match").count().where(F.col("count") > max_roster).select("match")
         crowds = None
         if not large.isEmpty():
             large, matches = scratch.stage(large), HotKeys(seats, ["match"])
@@ -40,7 +40,7 @@ def team_page_rank(seats: DataFrame, iterations: int, max_roster: int = MAX_ROST
         members = scratch.stage(
             pooled(contacts)
             .groupBy("member")
-            .agg(F.expr("sum(mates) AS mates"), F.expr("sum(weight) AS strength"))
+            .agg(F.sum("mates").alias("mates"), F.sum("weight").alias("strength"))
             .where("mates > 0")
         )
 
@@ -113,21 +113,20 @@ class _Crowds:
         them as the union of those sides' bitmaps.
         """
         circles = self._scratch.stage(
-            self._fingerprints(["member"], "circle").selectExpr(
-                "*", "monotonically_increasing_id() + 1 AS number"
+            self._fingerprints(["member"], "circle").withColumn(
+                "number", F.monotonically_increasing_id() + 1
             )
         )
         seats = self._scratch.stage(spread_join(self._seats, circles, ["member"]))
-        rosters = seats.groupBy(
-            "match", "side", F.expr("bitmap_bucket_number(number) AS chunk")
-        ).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(number)) AS bits"))
+        chunks = seats.groupBy("match", "side", F.bitmap_bucket_number("number").alias("chunk"))
+        rosters = chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
         sides = seats.select("circle", "match", "side").distinct()
         reach = (
             spread_join(sides, rosters, ["match", "side"])
             .groupBy("circle", "chunk")
-            .agg(F.expr("bitmap_count(bitmap_or_agg(bits)) AS members"))
+            .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("members"))
             .groupBy("circle")
-            .agg(F.expr("sum(members) - 1 AS mates"))
+            .agg((F.sum("members") - 1).alias("mates"))
         )
         as_mates = self._seats.withColumnRenamed("member", "mate")
         also_linked = (
@@ -141,21 +140,25 @@ class _Crowds:
 
     def _fingerprints(self, by: list[str], name: str) -> DataFrame:
         """A 128-bit name for each group's set of sides, found without collecting the set."""
-        halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, match, side)))" for seed in (1, 2))
-        return self._seats.groupBy(*by).agg(F.expr(f"concat_ws('-', {halves}) AS {name}"))
+        halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "match", "side"))) for seed in (1, 2))
+        return self._seats.groupBy(*by).agg(F.concat_ws("-", *halves).alias(name))
 
 
 def _links(seats: DataFrame) -> DataFrame:
     """The ``weight`` of each ``member`` and ``mate``, from matches whose size has been checked."""
-    mates = "filter(roster, b -> b.side = a.side AND b.member != a.member)"
-    pairs = f"transform({mates}, b -> named_struct('member', a.member, 'mate', b.member))"
+
+    def links_from(seat: Column) -> Column:
+        mates = F.filter("roster", lambda s: (s.side == seat.side) & (s.member != seat.member))
+        return F.transform(mates, lambda mate: F.struct(seat.member, mate.member.alias("mate")))
+
+    links = F.array_distinct(F.flatten(F.transform("roster", links_from)))
     return (
         seats.groupBy("match")
-        .agg(F.expr("collect_list(struct(member, side)) AS roster"))
+        .agg(F.collect_list(F.struct("member", "side")).alias("roster"))
         .where("size(roster) > 1")
-        .selectExpr(f"inline(array_distinct(flatten(transform(roster, a -> {pairs}))))")
+        .select(F.inline(links).alias("member", "mate"))
         .groupBy("member", "mate")
-        .agg(F.expr("count(*) AS weight"))
+        .agg(F.count("*").alias("weight"))
     )
 
 
@@ -171,12 +174,7 @@ def _passed_on(scores: DataFrame, routes: list[list[_Flow]]) -> DataFrame:
     for first, *others in routes:
         parts = first.carry(scores)
         for flow in others:
-            parts = flow.carry(_added_up(parts))
+            parts = flow.carry(parts.groupBy("node").agg(F.sum("score").alias("score")))
         received.append(parts)
-    return _added_up(pooled(received)).selectExpr(
-        "node", f"1 - {DAMPING} + {DAMPING} * score AS score"
-    )
-
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("node").agg(F.expr("sum(score) AS score"))
+    damped = 1 - DAMPING + DAMPING * F.sum("score")
+    return pooled(received).groupBy("node").agg(damped.alias("score"))

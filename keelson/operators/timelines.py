@@ -9,18 +9,18 @@ instant, which bounds a minute however many copies arrive.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import MINUTE, slot
+from keelson.functions.dates import MINUTE, seconds_between, slot
 from keelson.operators.events import pooled
 from keelson.operators.skew import HotKeys, spread_join
 
 # How two partial results of an aggregate combine.
 _COMBINE = {
-    "max": "greatest({}, {})",
-    "min": "least({}, {})",
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    F.max: F.greatest,
+    F.min: F.least,
+    F.sum: lambda first, second: F.zeroifnull(first) + F.zeroifnull(second),
 }
 
 
@@ -32,26 +32,28 @@ class _Timeline(NamedTuple):
     by_minute: bool
 
     def preceding(
-        self, rows: DataFrame, name: str, function: str, value: str, order: str = "ASC"
+        self,
+        rows: DataFrame,
+        name: str,
+        aggregate: Callable[[Column | str], Column],
+        value: Column | str,
+        order: Callable[[str], Column] = F.asc,
     ) -> DataFrame:
-        """Add ``name``: ``function`` of ``value`` over the key's rows before this in ``order``."""
-        frame = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-        def over(value: str, partition: str, time: str) -> str:
-            return f"{function}({value}) OVER (PARTITION BY {partition} ORDER BY {time} {frame})"
-
+        """Add ``name``: ``aggregate`` of ``value`` over the key's earlier rows in ``order``."""
         if not self.by_minute:
-            return rows.selectExpr("*", f"{over(value, self.key, self.time)} AS {name}")
+            earlier = _earlier_rows([self.key], order(self.time))
+            return rows.withColumn(name, aggregate(value).over(earlier))
+        minute = [self.key, "_minute"]
         sliced = rows.withColumn("_minute", slot(self.time, MINUTE))
+        earlier_minutes = _earlier_rows([self.key], order("_minute"))
         carried = (
-            sliced.groupBy(self.key, "_minute")
-            .agg(F.expr(f"{function}({value}) AS _total"))
-            .selectExpr(self.key, "_minute", f"{over('_total', self.key, '_minute')} AS _carried")
-        )
-        within = over(value, f"{self.key}, _minute", self.time)
-        return sliced.join(carried, [self.key, "_minute"]).selectExpr(
-            *rows.columns, f"{_COMBINE[function].format(within, '_carried')} AS {name}"
+            sliced.groupBy(minute)
+            .agg(aggregate(value).alias("_total"))
+            .select(*minute, aggregate("_total").over(earlier_minutes).alias("_carried"))
         )
+        within = aggregate(value).over(_earlier_rows(minute, order(self.time)))
+        combined = _COMBINE[aggregate](within, "_carried")
+        return sliced.join(carried, minute).select(*rows.columns, combined.alias(name))
 
 
 def as_of_join(
@@ -62,34 +64,34 @@ def as_of_join(
     The event comes as a struct called ``name``, null if there is none or the probe lacks a key or
     time. Of simultaneous events, that with the highest ``tie`` wins. No pairs are formed.
     """
-    placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
-    fields = dict.fromkeys([time, tie, *events.drop(key).columns])
+    placed = F.isnotnull(key) & F.isnotnull(time)
+    event = F.struct(time, tie, *events.drop(key, time, tie).columns)
     rows = pooled(
         [
-            events.where(placed).selectExpr(key, time, f"struct({', '.join(fields)}) AS _event"),
-            probes.where(placed).selectExpr(key, time, "struct(*) AS _probe"),
+            events.where(placed).select(key, time, event.alias("_event")),
+            probes.where(placed).select(key, time, F.struct("*").alias("_probe")),
         ]
     )
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        latest = f"max(_event) OVER (PARTITION BY {key} ORDER BY {time}) AS {name}"
-        return rows.selectExpr("_probe", latest).where("_probe IS NOT NULL")
+        latest = F.max("_event").over(Window.partitionBy(key).orderBy(time))
+        return rows.select("_probe", latest.alias(name)).where("_probe IS NOT NULL")
 
     def hot(rows: DataFrame) -> DataFrame:
         instants = rows.groupBy(key, time).agg(
-            F.expr("max(_event) AS _event"), F.expr("count(_probe) > 0 AS _asked")
+            F.max("_event").alias("_event"), F.count("_probe").alias("_probes")
         )
         answers = (
             _Timeline(key, time, by_minute=True)
-            .preceding(instants, "_earlier", "max", "_event")
-            .where("_asked")
-            .selectExpr(key, time, f"greatest(_event, _earlier) AS {name}")
+            .preceding(instants, "_earlier", F.max, "_event")
+            .where("_probes > 0")
+            .select(key, time, F.greatest("_event", "_earlier").alias(name))
         )
         asking = rows.where("_probe IS NOT NULL").drop("_event")
         return spread_join(asking, answers, [key, time]).select("_probe", name)
 
     matched = _by_heat(rows, key, ordinary, hot).select("_probe.*", name)
-    return pooled([matched, probes.where(f"NOT ({placed})")])
+    return pooled([matched, probes.where(~placed)])
 
 
 def versions(rows: DataFrame, key: str, time: str, tie: str, state: Sequence[str]) -> DataFrame:
@@ -100,22 +102,20 @@ def versions(rows: DataFrame, key: str, time: str, tie: str, state: Sequence[str
     """
 
     def stretches(rows: DataFrame, timeline: _Timeline) -> DataFrame:
-        instants = rows.groupBy(key, time).agg(
-            F.expr(f"max_by(struct({', '.join(state)}), {tie}) AS _state")
-        )
-        compared = timeline.preceding(instants, "_last", "max", f"struct({time}, _state)")
-        changes = compared.where("NOT _last._state <=> _state").drop("_last")
-        numbered = timeline.preceding(changes, "_older", "sum", "1")
-        return timeline.preceding(numbered, "valid_to", "min", time, "DESC").selectExpr(
+        instants = rows.groupBy(key, time).agg(F.max_by(F.struct(*state), tie).alias("_state"))
+        compared = timeline.preceding(instants, "_last", F.max, F.struct(time, "_state"))
+        changes = compared.where("_state IS DISTINCT FROM _last._state").drop("_last")
+        numbered = timeline.preceding(changes, "_older", F.sum, F.lit(1))
+        return timeline.preceding(numbered, "valid_to", F.min, time, F.desc).select(
             key,
-            "int(coalesce(_older, 0) + 1) AS version",
-            f"{time} AS valid_from",
+            (F.zeroifnull("_older") + 1).cast("int").alias("version"),
+            F.col(time).alias("valid_from"),
             "valid_to",
             "_state.*",
         )
 
     return _by_heat(
-        rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL").select(key, time, tie, *state),
+        rows.where(F.isnotnull(key) & F.isnotnull(time)).select(key, time, tie, *state),
         key,
         lambda rows: stretches(rows.repartition(key), _Timeline(key, time, by_minute=False)),
         lambda rows: stretches(rows, _Timeline(key, time, by_minute=True)),
@@ -130,18 +130,21 @@ def merged_intervals(
     Events that share a slot of the gap's length always end up together, so callers reduce them to
     one interval per slot first. The calendar then bounds a key's rows, not its activity.
     """
-    window = f"OVER (PARTITION BY {key} ORDER BY {start}, {end}"
-    reach = f"max({end}) {window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    gap = f"unix_micros({start}) - unix_micros({reach})"
+    reach = F.max(end).over(_earlier_rows([key], start, end))
+    opens = F.when(seconds_between(reach, start) <= gap_seconds, 0).otherwise(1)
     return (
-        intervals.selectExpr("*", f"if({gap} <= {gap_seconds * 1_000_000}, 0, 1) AS _opens")
-        .selectExpr("*", f"sum(_opens) {window}) AS _number")
+        intervals.withColumn("_opens", opens)
+        .withColumn("_number", F.sum("_opens").over(Window.partitionBy(key).orderBy(start, end)))
         .groupBy(key, "_number")
         .agg(F.min(start).alias(start), F.max(end).alias(end), *measures)
         .drop("_number")
     )
 
 
+def _earlier_rows(partition: list[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _by_heat(
     rows: DataFrame,
     key: str,

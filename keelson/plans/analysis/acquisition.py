@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, until_end_of, utc_date
 from keelson.functions.money import ratio, total_or_zero
 from keelson.operators.events import attributable, each_once, first_day_per_user
@@ -17,13 +18,13 @@ from keelson.sources.schemas import BATTLES, PURCHASES, REGISTRATIONS, SESSIONS,
 COHORT_DAYS = 30
 PAYBACK_DAYS = (1, 7, 30)
 
-# The steps after registering: each one's name, its table, and which of the table's events count.
-FUNNEL = (
-    ("session", SESSIONS, "true"),
-    ("battle", BATTLES, "true"),
-    ("ship_bought", SHIP_TRANSACTIONS, "sc_amount < 0"),
-    ("purchase", PURCHASES, "true"),
-)
+# The steps after registering: each one's table, and which of the table's events count.
+FUNNEL = {
+    "session": (SESSIONS, "true"),
+    "battle": (BATTLES, "true"),
+    "ship_bought": (SHIP_TRANSACTIONS, "sc_amount < 0"),
+    "purchase": (PURCHASES, "true"),
+}
 
 
 def cohort_retention(
@@ -41,24 +42,19 @@ def cohort_retention(
     )
     returns = (
         cohorts.join(visits, "user_id")
-        .selectExpr("cohort_day", "datediff(day, cohort_day) AS day_offset")
-        .where(f"day_offset BETWEEN 0 AND {days}")
+        .withColumn("day_offset", F.datediff("day", "cohort_day"))
+        .where(F.col("day_offset").between(0, days))
         .groupBy("cohort_day", "day_offset")
-        .count()
+        .agg(F.count("*").alias("returned_users"))
     )
-    offsets = f"sequence(0, least({days}, datediff(DATE '{as_of}', cohort_day)))"
+    last_offset = F.least(F.lit(days), F.datediff(F.lit(as_of), "cohort_day"))
     return (
         cohorts.groupBy("cohort_day")
-        .agg(F.expr("count(*) AS cohort_size"))
-        .selectExpr("*", f"explode({offsets}) AS day_offset")
+        .agg(F.count("*").alias("cohort_size"))
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(0), last_offset)))
         .join(returns, ["cohort_day", "day_offset"], "left")
-        .selectExpr(
-            "cohort_day",
-            "day_offset",
-            "cohort_size",
-            "coalesce(count, 0) AS returned_users",
-            "returned_users / cohort_size AS retention",
-        )
+        .fillna({"returned_users": 0})
+        .withColumn("retention", F.col("returned_users") / F.col("cohort_size"))
     )
 
 
@@ -75,30 +71,31 @@ def campaign_revenue_per_user(
     users = (
         _known_by(spark, source, REGISTRATIONS, as_of)
         .groupBy("user_id")
-        .agg(F.expr("min(struct(event_timestamp, event_id, campaign_instance)) AS first"))
+        .agg(F.min(F.struct("event_timestamp", "event_id", "campaign_instance")).alias("first"))
         .select(
             "user_id",
             "first.campaign_instance",
             utc_date("first.event_timestamp").alias("first_day"),
             F.explode(F.lit(list(days))).alias("days"),
         )
-        .where(f"date_add(first_day, days - 1) <= DATE '{as_of}'")
+        .withColumn("last_day", F.date_add("first_day", F.col("days") - 1))
+        .where(F.col("last_day") <= as_of)
     )
     purchases = _known_by(spark, source, PURCHASES, as_of)
     spending = (
         each_once(purchases, "user_id", "usd_cost", utc_date().alias("day"))
-        .groupBy(F.expr("user_id AS buyer_id"), "day")
-        .agg(F.expr("sum(usd_cost) AS usd_cost"))
+        .groupBy(F.col("user_id").alias("buyer_id"), "day")
+        .agg(F.sum("usd_cost").alias("usd_cost"))
     )
-    in_window = F.expr("user_id = buyer_id AND datediff(day, first_day) BETWEEN 0 AND days - 1")
+    in_window = F.expr("user_id = buyer_id AND day BETWEEN first_day AND last_day")
     return (
         users.join(spending, in_window, "left")
         .groupBy("user_id", "campaign_instance", "days")
-        .agg(F.expr("count(day) > 0 AS paying"), F.expr("sum(usd_cost) AS usd_cost"))
+        .agg(F.min("day").alias("paid_on"), F.sum("usd_cost").alias("usd_cost"))
         .groupBy("campaign_instance", "days")
         .agg(
-            F.expr("count(*) AS user_count"),
-            F.expr("count_if(paying) AS paying_users"),
+            F.count("*").alias("user_count"),
+            F.count("paid_on").alias("paying_users"),
             total_or_zero("usd_cost").alias("revenue"),
         )
         .withColumn("revenue_per_user", ratio("revenue", "user_count"))
@@ -106,47 +103,46 @@ def campaign_revenue_per_user(
 
 
 def onboarding_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """How many registered users go on to each step of ``FUNNEL``, in that order.
+    """How many registered users go on, in order, to a session, a battle, a ship and a purchase.
 
     A user reaches a step with their earliest such event at or after reaching the step before.
-    One row per user is carried through all steps, so each table is joined once.
     """
+    rows, previous = [], F.lit(0)
+    for step, name in enumerate(["registered", *FUNNEL], start=1):
+        users = F.count_if(F.col("furthest_step") >= step)
+        rows.append(F.struct(F.lit(step), F.lit(name), users, F.try_divide(users, previous)))
+        previous = users
+    return (
+        _furthest_steps(spark, source)
+        .agg(F.array(*rows).alias("steps"))
+        .select(F.inline("steps").alias("step", "step_name", "user_count", "share_of_previous"))
+    )
+
+
+def _furthest_steps(spark: SparkSession, source: Source) -> DataFrame:
+    """Each user's ``furthest_step``. One row per user is carried on, so a table is joined once."""
     steps = [
         attributable(read_table(spark, source, table))
         .where(condition)
         .select("user_id", "event_timestamp")
-        for _, table, condition in FUNNEL
+        for table, condition in FUNNEL.values()
     ]
     hot_users = side_by_side(spark, lambda events: HotKeys(events, ["user_id"]), steps)
     progress = (
         attributable(read_table(spark, source, REGISTRATIONS))
         .groupBy("user_id")
-        .agg(F.expr("min(event_timestamp) AS reached_at"), F.expr("1 AS step"))
+        .agg(F.min("event_timestamp").alias("reached_at"), F.lit(1).alias("furthest_step"))
     )
+    next_event = F.min(only_if("event_timestamp >= reached_at", "event_timestamp"))
+    advanced = F.col("furthest_step") + F.isnotnull("reached_at").cast("int")
     for events, hot in zip(steps, hot_users):
-        next_event = "min(event_timestamp) FILTER (WHERE event_timestamp >= reached_at)"
         progress = (
             hot.join(events, progress, "right")
-            .groupBy("user_id", "step")
-            .agg(F.expr(f"{next_event} AS reached_at"))
-            .withColumn("step", F.expr("if(reached_at IS NULL, step, step + 1)"))
+            .groupBy("user_id", "furthest_step")
+            .agg(next_event.alias("reached_at"))
+            .withColumn("furthest_step", advanced)
         )
-
-    names = ["registered", *(name for name, _, _ in FUNNEL)]
-    rows = ", ".join(
-        f"""named_struct(
-            'step', {step},
-            'step_name', '{name}',
-            'user_count', count_if(step >= {step}),
-            'previous', count_if({step} > 1 AND step >= {step - 1})
-        )"""
-        for step, name in enumerate(names, start=1)
-    )
-    return (
-        progress.selectExpr(f"array({rows}) AS steps")
-        .selectExpr("inline(steps)")
-        .selectExpr("* EXCEPT (previous)", "try_divide(user_count, previous) AS share_of_previous")
-    )
+    return progress
 
 
 def _known_by(spark: SparkSession, source: Source, table: str, as_of: date) -> DataFrame:

@@ -29,17 +29,17 @@ TRACKED_PLAYERS = 4096
 def daily_user_sketches(sessions: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the active users for each ``day``."""
     # Ids are hashed first because the sketch skips empty text, and an empty id is a user too.
-    sketch = f"hll_sketch_agg(xxhash64(user_id), {USER_SKETCH_BITS}) AS sketch"
-    return attributable(sessions).groupBy(utc_date().alias("day")).agg(F.expr(sketch))
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), USER_SKETCH_BITS)
+    return attributable(sessions).groupBy(utc_date().alias("day")).agg(sketch.alias("sketch"))
 
 
 def active_user_estimates(sketches: DataFrame, history: History) -> DataFrame:
     """The active users of each of the history's periods, from the daily sketches alone."""
-    estimate = "coalesce(hll_sketch_estimate(hll_union_agg(sketch)), 0)"
+    estimate = F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
     return (
         pooled([history.label(sketches, "day"), history.blanks(sketches.sparkSession)])
         .groupBy("as_of", "period")
-        .agg(F.expr(f"{estimate} AS active_users_estimate"))
+        .agg(estimate.alias("active_users_estimate"))
     )
 
 
@@ -63,11 +63,11 @@ def approx_spend_quantiles(
 ) -> DataFrame:
     """The median, 90th and 99th percentile of what each period's paying users spent."""
     spends = user_revenue_totals(spark, source, as_of).where("revenue IS NOT NULL")
-    quantiles = f"approx_percentile(revenue, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    quantiles = F.approx_percentile("revenue", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         pooled([spends, Periods(as_of).blanks(spark)])
         .groupBy("period")
-        .agg(F.expr("count(revenue) AS paying_users"), F.expr(f"{quantiles} AS q"))
+        .agg(F.count("revenue").alias("paying_users"), quantiles.alias("q"))
         .selectExpr("period", "paying_users", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
@@ -78,12 +78,13 @@ def approx_heavy_players(spark: SparkSession, source: Source) -> DataFrame:
     Each task passes on one frequent-items sketch per day instead of a count for every player.
     """
     # No more than 1 / HEAVY_SHARE accounts can each hold that share; twice that allows for error.
-    leaders = f"approx_top_k(user_id, {round(2 / HEAVY_SHARE)}, {TRACKED_PLAYERS})"
+    places = F.lit(int(2 / HEAVY_SHARE))
+    leaders = F.call_function("approx_top_k", "user_id", places, F.lit(TRACKED_PLAYERS))
     return (
         attributable(read_table(spark, source, BATTLES))
         .groupBy(utc_date().alias("event_date"))
-        .agg(F.expr("count(*) AS day_rows"), F.expr(f"{leaders} AS leaders"))
-        .selectExpr("event_date", "day_rows", "inline(leaders) AS (user_id, row_estimate)")
-        .where(f"row_estimate >= day_rows * {HEAVY_SHARE}")
+        .agg(F.count("*").alias("day_rows"), leaders.alias("leaders"))
+        .select("event_date", "day_rows", F.inline("leaders").alias("user_id", "row_estimate"))
+        .where(F.col("row_estimate") >= F.col("day_rows") * HEAVY_SHARE)
         .select("event_date", "user_id", "day_rows", "row_estimate")
     )

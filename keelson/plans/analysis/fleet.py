@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, until_end_of, utc_date
@@ -25,27 +25,27 @@ def ship_holdings_daily(
     All history before ``first_day`` collapses into that day's change, so the running balance sees
     at most one row per reported day. Each balance is then repeated until the next change.
     """
-    trades = attributable(read_table(spark, source, SHIP_TRANSACTIONS)).where(
-        F.expr("ship_id IS NOT NULL AND sc_amount != 0") & until_end_of(last_day)
+    trades = (
+        attributable(read_table(spark, source, SHIP_TRANSACTIONS))
+        .where("ship_id IS NOT NULL AND sc_amount != 0")
+        .where(until_end_of(last_day))
     )
     changes = each_once(
         trades,
         "user_id",
         "ship_id",
         F.greatest(utc_date(), F.lit(first_day)).alias("day"),
-        F.expr("if(sc_amount < 0, 1, -1) AS change"),
+        F.when(F.col("sc_amount") < 0, 1).otherwise(-1).alias("change"),
     )
-    holding = "OVER (PARTITION BY user_id, ship_id ORDER BY day)"
+    holding = Window.partitionBy("user_id", "ship_id").orderBy("day")
     return (
         changes.groupBy("user_id", "ship_id", "day")
-        .agg(F.expr("sum(change) AS change"))
-        .selectExpr(
-            "*",
-            f"sum(change) {holding} AS quantity",
-            f"coalesce(lead(day) {holding} - 1, DATE '{last_day}') AS until",
-        )
+        .agg(F.sum("change").alias("change"))
+        .withColumn("quantity", F.sum("change").over(holding))
+        .withColumn("until", F.coalesce(F.lead("day").over(holding) - 1, F.lit(last_day)))
         .where("quantity > 0 AND day <= until")
-        .selectExpr("user_id", "ship_id", "explode(sequence(day, until)) holding_day", "quantity")
+        .withColumn("holding_day", F.explode(F.sequence("day", "until")))
+        .select("user_id", "ship_id", "holding_day", "quantity")
     )
 
 
@@ -81,14 +81,11 @@ def ship_usage_by_mode(
     ship = ["multiplayer_battle_mode", "ship_tier", "ship_id"]
     battles = periods.recent(read_table(spark, source, BATTLES)).where("ship_id IS NOT NULL")
     entries = each_once(battles, *ship, "user_id", utc_date().alias("day"))
-    bracket = "PARTITION BY period, multiplayer_battle_mode, ship_tier"
+    bracket = Window.partitionBy("period", "multiplayer_battle_mode", "ship_tier")
     return (
         periods.label(entries, "day")
         .groupBy("period", *ship)
-        .agg(F.expr("count(*) AS entry_count"), F.expr("count(DISTINCT user_id) AS player_count"))
-        .selectExpr(
-            "*",
-            f"entry_count / sum(entry_count) OVER ({bracket}) AS pick_share",
-            f"rank() OVER ({bracket} ORDER BY entry_count DESC) AS usage_rank",
-        )
+        .agg(F.count("*").alias("entry_count"), F.count_distinct("user_id").alias("player_count"))
+        .withColumn("pick_share", F.col("entry_count") / F.sum("entry_count").over(bracket))
+        .withColumn("usage_rank", F.rank().over(bracket.orderBy(F.desc("entry_count"))))
     )

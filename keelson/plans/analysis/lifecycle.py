@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import REPORTING_DAY, until_end_of, utc_date
@@ -12,6 +12,16 @@ from keelson.sources.schemas import SESSIONS
 
 REPORTED_WEEKS = 9
 
+# A user's active week says how they arrived in it, and whether they lapse in the following one.
+_MOVES = """stack(2,
+    week, CASE
+        WHEN previous IS NULL THEN 'first_time'
+        WHEN previous = week - 7 THEN 'retained'
+        ELSE 'returning'
+    END,
+    week + 7, CASE WHEN next IS DISTINCT FROM week + 7 THEN 'lapsed' END
+) AS (week_start, move)"""
+
 
 def weekly_user_lifecycle(
     spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, weeks: int = REPORTED_WEEKS
@@ -20,33 +30,27 @@ def weekly_user_lifecycle(
 
     Weeks start on Monday, and the last is that of ``as_of``. All earlier ones count as history.
     """
-    last = as_of - timedelta(as_of.weekday())
-    first = last - timedelta(weeks=weeks - 1)
-    history = "OVER (PARTITION BY user_id ORDER BY week)"
-    arrival = """CASE
-        WHEN previous IS NULL THEN 'first_time'
-        WHEN previous = week - 7 THEN 'retained'
-        ELSE 'returning'
-    END"""
-    departure = "if(next <=> week + 7, NULL, 'lapsed')"
+    mondays = [as_of - timedelta(days=as_of.weekday(), weeks=back) for back in range(weeks)]
+    history = Window.partitionBy("user_id").orderBy("week")
     moves = (
         attributable(read_table(spark, source, SESSIONS))
         .where(until_end_of(as_of))
         .select("user_id", F.trunc(utc_date(), "week").alias("week"))
         .distinct()
-        .selectExpr("week", f"lag(week) {history} AS previous", f"lead(week) {history} AS next")
-        .selectExpr(f"stack(2, week, {arrival}, week + 7, {departure}) AS (week_start, move)")
-        .where(F.col("week_start").between(first, last))
+        .withColumn("previous", F.lag("week").over(history))
+        .withColumn("next", F.lead("week").over(history))
+        .selectExpr(_MOVES)
+        .where(F.col("week_start").between(min(mondays), max(mondays)))
     )
-    mondays = f"sequence(DATE '{first}', DATE '{last}', INTERVAL 7 DAYS)"
+    move = F.col("move")
     return (
-        pooled([moves, constant_rows(spark, f"explode({mondays}) AS week_start")])
+        pooled([moves, constant_rows(spark, F.explode(F.lit(mondays)).alias("week_start"))])
         .groupBy("week_start")
         .agg(
-            F.expr("count_if(move != 'lapsed') AS active_users"),
-            *(
-                F.expr(f"count_if(move = '{move}') AS {move}_users")
-                for move in ("first_time", "retained", "returning", "lapsed")
-            ),
+            F.count_if(move != "lapsed").alias("active_users"),
+            F.count_if(move == "first_time").alias("first_time_users"),
+            F.count_if(move == "retained").alias("retained_users"),
+            F.count_if(move == "returning").alias("returning_users"),
+            F.count_if(move == "lapsed").alias("lapsed_users"),
         )
     )

@@ -33,12 +33,12 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     on_devices = uses.where("device_id != ''")
     shared_devices = (
         on_devices.groupBy("device_id")
-        .agg(F.expr("min(user_id) AS other"), F.expr("count(*) AS users"))
+        .agg(F.min("user_id").alias("other"), F.count("*").alias("users"))
         .where("users > 1")
     )
     edges = spread_join(on_devices, shared_devices, ["device_id"])
     members = connected_components(edges.selectExpr("user_id AS node", "other"))
-    groups = members.groupBy("root").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS size"))
+    groups = members.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     linked = spread_join(members, groups, ["root"]).withColumnRenamed("node", "user_id")
     return (
         user_ids(uses)

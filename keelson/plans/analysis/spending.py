@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.money import total
@@ -13,8 +13,10 @@ from keelson.sources.schemas import BATTLES, PURCHASES
 
 TOP_SPENDERS = 10
 
-# Country codes arrive in either case and with stray spaces. Only a to z are codes' letters.
-_COUNTRY = f"nullif(translate(trim(payment_country), '{ascii_lowercase}', '{ascii_uppercase}'), '')"
+
+def country_code(column: str) -> Column:
+    """A country code without its stray spaces and with a to z in upper case; null if empty."""
+    return F.nullif(F.translate(F.trim(column), ascii_lowercase, ascii_uppercase), F.lit(""))
 
 
 def top_spenders_by_country(
@@ -29,16 +31,16 @@ def top_spenders_by_country(
         "user_id IS NOT NULL AND usd_cost IS NOT NULL"
     )
     users = (
-        each_once(priced, F.expr(f"{_COUNTRY} AS country"), "user_id", "usd_cost")
+        each_once(priced, country_code("payment_country").alias("country"), "user_id", "usd_cost")
         .groupBy("country", "user_id")
         .agg(total("usd_cost").alias("revenue"))
     )
-    markets = users.groupBy(F.expr("country AS market")).agg(F.expr("sum(revenue) AS takings"))
-    rank = "row_number() OVER (PARTITION BY country ORDER BY revenue DESC, user_id)"
+    markets = users.groupBy(F.col("country").alias("market")).agg(F.sum("revenue").alias("takings"))
+    by_revenue = Window.partitionBy("country").orderBy(F.desc("revenue"), "user_id")
     return (
-        users.selectExpr("*", f"{rank} AS spender_rank")
-        .where(f"spender_rank <= {top}")
-        .join(markets, F.expr("country <=> market"))
+        users.withColumn("spender_rank", F.row_number().over(by_revenue))
+        .where(F.col("spender_rank") <= top)
+        .join(markets, F.equal_null("country", "market"))
         .selectExpr(
             "country",
             "spender_rank",
@@ -51,7 +53,9 @@ def top_spenders_by_country(
 
 def last_battle_before_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchase with its buyer's latest battle up to that instant, in whichever session."""
-    purchases = each_once(read_table(spark, source, PURCHASES), "user_id", "event_timestamp")
+    purchases = each_once(
+        read_table(spark, source, PURCHASES), "user_id", "event_timestamp", "event_id"
+    )
     battles = read_table(spark, source, BATTLES).select(
         "user_id", "event_timestamp", "event_id", "ship_id", "multiplayer_battle_mode"
     )

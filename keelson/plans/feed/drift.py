@@ -26,7 +26,7 @@ def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("table_name", "json_key", F.expr(f"{kind_sql('value')} AS json_kind"))
         .agg(
             F.expr(f"concat(table_name, '.', json_key) IN {declared} AS declared"),
-            F.expr("count(*) AS line_count"),
-            F.expr("min(line_id) AS first_line_id"),
+            F.count("*").alias("line_count"),
+            F.min("line_id").alias("first_line_id"),
         )
     )

@@ -1,6 +1,6 @@
 """Merging late and corrected purchases from the feed into the stored purchase table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
@@ -29,9 +29,10 @@ def merge_purchase_lines(table: StoredTable, rejected: StoredTable, feed: DataFr
 
     offered = rows_for(lines, PURCHASES).drop(LANDED_DAY).withColumn("event_date", utc_date())
     stored = table.read().selectExpr("event_id", "line_id AS applied_line", "true AS known")
+    newest_first = Window.partitionBy("event_id").orderBy(F.desc("line_id"))
     changes = staged(
-        offered.selectExpr("*", "row_number() OVER (PARTITION BY event_id ORDER BY line_id DESC) n")
-        .where("n = 1")
+        offered.withColumn("place", F.row_number().over(newest_first))
+        .where("place = 1")
         .join(stored, "event_id", "left")
         .where("applied_line IS NULL OR applied_line <= line_id")
         .selectExpr(*offered.columns, "if(known, 'replaced', 'inserted') AS origin")
@@ -48,11 +49,9 @@ def purchase_upsert(spark: SparkSession, source: Source, output: Output = None)
     warehouse = open_warehouse(spark, output)
     table = warehouse.table(INCREMENTAL, PURCHASES, partition_by="event_date")
     if not table.exists():
-        table.replace(
-            whole_events_once(read_checked(spark, source, PURCHASES)).select(
-                "*", F.expr("bigint(NULL) AS line_id"), join_key(), utc_date().alias("event_date")
-            )
-        )
+        purchases = whole_events_once(read_checked(spark, source, PURCHASES))
+        no_line = F.lit(None).cast("bigint").alias("line_id")
+        table.replace(purchases.select("*", no_line, join_key(), utc_date().alias("event_date")))
     rejected = warehouse.table(INCREMENTAL, REJECTED_LINES, partition_by=LANDED_DAY)
     changes = merge_purchase_lines(table, rejected, read_checked(spark, source, FEED))
     return (

@@ -52,8 +52,8 @@ def battle_incremental_load(
         table.read()
         .groupBy("event_date")
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(utc_date(COLLECTED_AT) > F.col("event_date")).alias("late_rows"),
-            F.expr("max(load_run) AS last_run"),
+            F.max("load_run").alias("last_run"),
         )
     )

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.counts import row_counts
+from keelson.functions.columns import flag, only_if
+from keelson.operators.counts import totals_by_table
 from keelson.operators.events import pooled, user_ids
-from keelson.operators.skew import HotKeys
+from keelson.operators.skew import KeySet
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source, read_checked
 from keelson.sources.schemas import ERASED_AT, EVENT_TABLES
@@ -27,33 +28,28 @@ class FilesLeftError(RuntimeError):
 def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable) -> DataFrame:
     """Delete from ``tables`` all rows of the users who are marked as erased in any of them.
 
-    Marked rows without a user go too. The purge deletes the very marks that it goes by, so the users
-    are first noted in ``pending``, which is emptied once every table is done. After a stop, calling
-    this again finishes the other tables. Returns what this call deleted from each table.
+    Marked rows without a user go too. The purge deletes the very marks that it goes by, so the
+    users are first noted in ``pending``, which is emptied once every table is done. After a stop,
+    calling this again finishes the other tables. Returns what this call deleted from each table.
 
     A run removes only the files that it wrote. If old files of other runs remain, it says which
     with a ``FilesLeftError``.
     """
     spark = pending.spark
     stored = {name: table.read() for name, table in tables.items()}
-    marked = [rows.where(_is_marked(rows)) for rows in stored.values()]
+    marked = [rows.where(_is_marked(rows)).select("user_id") for rows in stored.values()]
     if pending.exists():
         marked.append(pending.read())
-    erased = pending.replace(user_ids(pooled(rows.select("user_id") for rows in marked))).read()
+    erased = pending.replace(user_ids(pooled(marked))).read()
 
-    owners = pooled(
-        rows.selectExpr(f"'{name}' AS table_name", "user_id", f"{_is_marked(rows)} AS marked")
-        for name, rows in stored.items()
-    )
-    deletions = staged(_count_deletions(owners, erased))
+    deletions = staged(_count_deletions(stored, erased))
     affected = {row.table_name for row in deletions.where("rows_deleted > 0").collect()}
-    hot_users = HotKeys(owners, ["user_id"])
+    erased_users = KeySet(erased)
 
     def purge(name: str) -> list[str]:
-        rows = stored[name]
         if name in affected:
-            kept = hot_users.join(rows.where(f"NOT {_is_marked(rows)}"), erased, "anti")
-            tables[name].replace(kept.selectExpr(*rows.columns))
+            unmarked = stored[name].where(~_is_marked(stored[name]))
+            tables[name].replace(erased_users.others(unmarked))
         return tables[name].remove_superseded()
 
     left = [folder for folders in side_by_side(spark, purge, tables) for folder in folders]
@@ -61,12 +57,11 @@ def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable)
     left += [note for note in old_notes if spark.read.schema(erased.schema).parquet(note).count()]
     if left:
         raise FilesLeftError(left)
-    after = row_counts({name: table.read() for name, table in tables.items()})
     return (
-        after.join(deletions, "table_name", "left")
-        .selectExpr(
-            "table_name", "rows_before", "rows_deleted", "row_count AS rows_after", "users_deleted"
-        )
+        totals_by_table({name: table.read() for name, table in tables.items()})
+        .withColumnRenamed("row_count", "rows_after")
+        .join(deletions, "table_name", "left")
+        .select("table_name", "rows_before", "rows_deleted", "rows_after", "users_deleted")
         .fillna(0)
     )
 
@@ -83,19 +78,23 @@ def erased_users_purge(spark: SparkSession, source: Source, output: Output = Non
     return purge_erased_users(tables, warehouse.table(RETAINED, "pending_erasure"))
 
 
-def _is_marked(rows: DataFrame) -> str:
-    return f"({ERASED_AT} IS NOT NULL)" if ERASED_AT in rows.columns else "false"
+def _is_marked(rows: DataFrame) -> Column:
+    return F.isnotnull(ERASED_AT) if ERASED_AT in rows.columns else F.lit(False)
 
 
-def _count_deletions(owners: DataFrame, erased: DataFrame) -> DataFrame:
+def _count_deletions(tables: Mapping[str, DataFrame], erased: DataFrame) -> DataFrame:
+    owners = pooled(
+        rows.select(F.lit(name).alias("table_name"), "user_id", _is_marked(rows).alias("marked"))
+        for name, rows in tables.items()
+    )
     return (
         owners.groupBy("table_name", "user_id")
-        .agg(F.expr("count(*) AS all_rows"), F.expr("count_if(marked) AS marked_rows"))
-        .join(erased.selectExpr("user_id", "true AS erased"), "user_id", "left")
+        .agg(F.count("*").alias("all_rows"), F.count_if("marked").alias("marked_rows"))
+        .join(erased.select("user_id", flag("erased")), "user_id", "left")
         .groupBy("table_name")
         .agg(
-            F.expr("sum(all_rows) AS rows_before"),
-            F.expr("sum(if(erased, all_rows, marked_rows)) AS rows_deleted"),
-            F.expr("count(erased) AS users_deleted"),
+            F.sum("all_rows").alias("rows_before"),
+            F.sum(F.coalesce(only_if("erased", "all_rows"), "marked_rows")).alias("rows_deleted"),
+            F.count("erased").alias("users_deleted"),
         )
     )

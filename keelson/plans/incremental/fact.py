@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import REPORTING_DAY, before, on_or_after, utc_date
+from keelson.functions.keys import key_or_stand_in
 from keelson.functions.money import total
 from keelson.operators.events import pooled
-from keelson.operators.skew import spread_join
+from keelson.operators.skew import KeySet
 from keelson.plans.layers.star import FACT, FACT_DAY, FACT_SOURCES, warehouse_tables, wide_fact
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source
@@ -30,16 +31,15 @@ def refresh_fact(
     """
     with Scratch(fact.spark) as scratch:
         units = (_by_unit(name, rows).select("_unit") for name, rows in new.items())
-        touched = scratch.stage(pooled(units).distinct())
+        touched = KeySet(scratch.stage(pooled(units).distinct()))
 
         def events_touched(name: str) -> DataFrame:
-            events = spread_join(_by_unit(name, tables[name]), touched, ["_unit"], "semi")
-            return scratch.stage(events.drop("_unit"))
+            return scratch.stage(touched.matching(_by_unit(name, tables[name])).drop("_unit"))
 
         events = dict(zip(FACT_SOURCES, side_by_side(fact.spark, events_touched, FACT_SOURCES)))
         days = fact.partitions_of(events[SESSIONS].withColumn(FACT_DAY, utc_date()))
         stored = _with_unit(fact.read(days), "session_android_join_key", "session_event_id")
-        kept = spread_join(stored, touched, ["_unit"], "anti").drop("_unit")
+        kept = touched.others(stored).drop("_unit")
         return fact.replace(wide_fact(events).unionByName(kept), days)
 
 
@@ -61,10 +61,10 @@ def fact_incremental_refresh(
         .read()
         .groupBy(FACT_DAY)
         .agg(
-            F.expr("count(*) AS fact_rows"),
-            F.expr("count(multiplayer_event_id) AS battle_rows"),
-            F.expr("count(in_app_event_id) AS purchase_rows"),
-            F.expr("count(ship_trans_event_id) AS ship_rows"),
+            F.count("*").alias("fact_rows"),
+            F.count("multiplayer_event_id").alias("battle_rows"),
+            F.count("in_app_event_id").alias("purchase_rows"),
+            F.count("ship_trans_event_id").alias("ship_rows"),
             total("in_app_usd_cost").alias("revenue"),
         )
     )
@@ -78,4 +78,4 @@ def _by_unit(name: str, events: DataFrame) -> DataFrame:
 
 def _with_unit(rows: DataFrame, key: str, event_id: str) -> DataFrame:
     """Name what is rebuilt together: all rows of a join key, or one session start without a key."""
-    return rows.selectExpr("*", f"coalesce(concat('+', {key}), concat('-', {event_id})) AS _unit")
+    return rows.withColumn("_unit", key_or_stand_in(F.col(key), event_id))

@@ -49,8 +49,8 @@ def _one_per_user(sightings: DataFrame) -> DataFrame:
     return (
         sightings.groupBy("user_id")
         .agg(
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr(f"max(struct(last_seen, last_event_id, {', '.join(STATE)})) AS latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.max(F.struct("last_seen", "last_event_id", *STATE)).alias("latest"),
         )
         .select("user_id", "first_seen", "latest.*")
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
-from keelson.plans.kpis.folded_fact import folded_fact, per_key
+from keelson.operators.events import attributable
+from keelson.plans.kpis.folded_fact import folded_fact, per_key, session_starts
 from keelson.sources.inputs import Source, read_table
-from keelson.sources.schemas import BATTLES, REGISTRATIONS
+from keelson.sources.schemas import BATTLES, REGISTRATIONS, SESSIONS
 
 # The spans, in days from a user's start, over which new users' battles are counted.
 ONBOARDING_DAYS = (1, 3, 7, 14)
@@ -24,21 +25,21 @@ def new_user_battle_count(
     """
     registered = (
         read_table(spark, source, REGISTRATIONS)
-        .groupBy(F.expr("user_id AS session_user_id"))
-        .agg(F.expr("count(*) AS registrations"))
+        .groupBy(F.col("user_id").alias("session_user_id"))
+        .agg(F.count("*").alias("registrations"))
     )
     battle_days = (
         folded_fact(spark, source, battles_by=[utc_date().alias("battle_day")])
         .groupBy("session_user_id", "battle_day")
-        .agg(F.expr("sum(fact_rows) AS fact_rows"), F.expr("min(session_day) AS session_day"))
-        .selectExpr("*", "min(session_day) OVER (PARTITION BY session_user_id) AS first_day")
+        .agg(F.sum("fact_rows").alias("fact_rows"), F.min("session_day").alias("session_day"))
+        .withColumn("first_day", F.min("session_day").over(Window.partitionBy("session_user_id")))
     )
     return (
         battle_days.join(registered, "session_user_id")
         .withColumn("days", F.explode(F.lit(list(days))))
         .where("datediff(battle_day, first_day) < days")
         .groupBy("days", "session_user_id")
-        .agg(F.expr("sum(fact_rows * registrations) AS battle_participation_count"))
+        .agg(F.sum(F.col("fact_rows") * F.col("registrations")).alias("battle_participation_count"))
     )
 
 
@@ -48,16 +49,15 @@ def battle_participation_active(spark: SparkSession, source: Source) -> DataFram
     An event has one join key, so the distinct counts of a user's keys add up.
     """
     sessions = (
-        folded_fact(spark, source)
-        .where("session_user_id IS NOT NULL AND session_day IS NOT NULL")
+        session_starts(attributable(read_table(spark, source, SESSIONS)))
         .select("match_key", "session_user_id")
         .distinct()
     )
     battles = per_key(
-        read_table(spark, source, BATTLES), F.expr("count(DISTINCT event_id) AS battles")
+        read_table(spark, source, BATTLES), F.count_distinct("event_id").alias("battles")
     )
     return (
         sessions.join(battles, "match_key", "left")
         .groupBy("session_user_id")
-        .agg(F.expr("coalesce(sum(battles), 0) AS active_user_battle_participation"))
+        .agg(F.zeroifnull(F.sum("battles")).alias("active_user_battle_participation"))
     )

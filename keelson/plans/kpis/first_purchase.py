@@ -4,49 +4,60 @@ These count rows of the wide fact. ``keelson.plans.metrics.first_purchase`` coun
 themselves, and starts from the registration.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import utc_date
-from keelson.plans.kpis.folded_fact import folded_fact
-from keelson.sources.inputs import Source
+from keelson.plans.kpis.folded_fact import folded_fact, session_purchases, session_starts
+from keelson.sources.inputs import Source, read_table
+from keelson.sources.schemas import PURCHASES, SESSIONS
 
 
 def battle_amount_reg_to_purchase(spark: SparkSession, source: Source) -> DataFrame:
-    """Each buyer's fact rows with a battle in that span, which sessions with a battle define."""
+    """Each buyer's fact rows with a battle between their first buying session and purchase.
+
+    Only sessions that have a battle set the two ends.
+    """
     fact = folded_fact(spark, source, battles_by=[utc_date().alias("battle_day")])
     return _rows_in_span(fact.where("battle_rows IS NOT NULL"), "battle_day", "battle_amount")
 
 
 def login_amount_reg_to_purchase(spark: SparkSession, source: Source) -> DataFrame:
-    """Each buyer's fact rows whose session lies in that span. Login attempts play no role."""
+    """Each buyer's fact rows with a session between their first buying session and purchase.
+
+    Login attempts play no role.
+    """
     return _rows_in_span(folded_fact(spark, source), "session_day", "login_amount")
 
 
 def day_amount_reg_to_purchase(spark: SparkSession, source: Source) -> DataFrame:
-    """That span in calendar days, negative if the purchase is stamped before its session."""
+    """The calendar days from each buyer's first buying session to their first purchase.
+
+    They are negative if the purchase is stamped before its session.
+    """
+    timed = read_table(spark, source, PURCHASES).where("event_timestamp IS NOT NULL")
     return (
-        folded_fact(spark, source)
-        .where("purchase_day IS NOT NULL")
+        session_starts(read_table(spark, source, SESSIONS))
+        .join(session_purchases(timed), "match_key")
         .groupBy("session_user_id")
-        .agg(F.expr("datediff(min(purchase_day), min(session_day)) AS period_length_day"))
+        .agg(F.datediff(F.min("purchase_day"), F.min("session_day")).alias("period_length_day"))
     )
 
 
 def _rows_in_span(fact: DataFrame, day: str, name: str) -> DataFrame:
     """Sum each user's fact rows whose ``day`` is in their span; a window sees one row per day."""
-    days = fact.groupBy("session_user_id", day).agg(
-        F.expr("sum(fact_rows) AS fact_rows"),
-        F.expr("min(session_day) FILTER (WHERE purchase_day IS NOT NULL) AS buying_session_day"),
-        F.expr("min(purchase_day) AS purchase_day"),
-    )
+    user = Window.partitionBy("session_user_id")
+    span = F.min("buying_session_day").over(user), F.min("purchase_day").over(user)
     return (
-        days.selectExpr(
-            "*",
-            "min(buying_session_day) OVER (PARTITION BY session_user_id) AS first_day",
-            "min(purchase_day) OVER (PARTITION BY session_user_id) AS last_day",
+        fact.groupBy("session_user_id", day)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.min(only_if("purchase_day IS NOT NULL", "session_day")).alias("buying_session_day"),
+            F.min("purchase_day").alias("purchase_day"),
         )
-        .where(f"{day} BETWEEN first_day AND last_day")
+        .withColumn("in_span", F.col(day).between(*span))
+        .where("in_span")
         .groupBy("session_user_id")
-        .agg(F.expr(f"sum(fact_rows) AS {name}"))
+        .agg(F.sum("fact_rows").alias(name))
     )

@@ -11,68 +11,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import utc_date, utc_date_sql
+from keelson.functions.dates import utc_date
+from keelson.functions.keys import join_key, key_or_stand_in
 from keelson.operators.events import in_session
 from keelson.operators.periods import Periods
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 
-# The join key behind a marker. Sessions without a key get a stand-in that no event can have: it
-# matches nothing, as null would, but does not send all such sessions to one task.
-_EVENT_KEY = "concat('+', session_id, user_id)"
-_SESSION_KEY = f"coalesce({_EVENT_KEY}, concat_ws('', '-', user_id))"
 
-
-def per_key(events: DataFrame, *measures: Column, by: Sequence[Column] = ()) -> DataFrame:
+def per_key(events: DataFrame, *measures: Column, by: Sequence[Column | str] = ()) -> DataFrame:
     """Aggregate events per ``match_key``, the column that the folded fact is joined on."""
-    return in_session(events).groupBy(F.expr(f"{_EVENT_KEY} AS match_key"), *by).agg(*measures)
+    return in_session(events).groupBy(_match_key(), *by).agg(*measures)
+
+
+def session_starts(sessions: DataFrame) -> DataFrame:
+    """The ``session_rows`` of each ``match_key``, user, day and spender flag."""
+    return sessions.groupBy(
+        _match_key(),
+        F.col("user_id").alias("session_user_id"),
+        utc_date().alias("session_day"),
+        F.col("user_is_spender").alias("is_spender"),
+    ).agg(F.count("*").alias("session_rows"))
+
+
+def session_purchases(purchases: DataFrame) -> DataFrame:
+    """Each ``match_key``'s ``purchase_rows``, their ``usd_cost`` and the first ``purchase_day``."""
+    return per_key(
+        purchases,
+        F.count("*").alias("purchase_rows"),
+        F.sum("usd_cost").alias("usd_cost"),
+        utc_date(F.min("event_timestamp")).alias("purchase_day"),
+    )
 
 
 def folded_fact(
     spark: SparkSession,
     source: Source,
     within: Periods | None = None,
-    battles_by: Sequence[Column] = (),
-    ships_by: Sequence[Column] = (),
+    battles_by: Sequence[Column | str] = (),
+    ships_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """The fact's rows, grouped by session, ``session_day`` and ``is_spender``.
 
     ``fact_rows`` is how many rows of the fact a row stands for, and ``revenue`` their summed
     cost. ``purchase_day`` is the session's earliest, and ``battle_rows`` is null without a battle.
     ``battles_by`` and ``ships_by`` split the groups further, and ``within`` keeps recent sessions.
-    Spark drops the join to any side whose columns the caller does not use.
     """
-    sessions = read_table(spark, source, SESSIONS)
-    starts = (
-        (within.recent(sessions) if within else sessions)
-        .groupBy(
-            F.expr(f"{_SESSION_KEY} AS match_key"),
-            F.expr("user_id AS session_user_id"),
-            utc_date().alias("session_day"),
-            F.expr("user_is_spender AS is_spender"),
-        )
-        .agg(F.expr("count(*) AS session_rows"))
-    )
-    purchases = per_key(
-        read_table(spark, source, PURCHASES),
-        F.expr("count(*) AS purchase_rows"),
-        F.expr("sum(usd_cost) AS usd_cost"),
-        F.expr(f"{utc_date_sql('min(event_timestamp)')} AS purchase_day"),
-    )
-    battles = per_key(
-        read_table(spark, source, BATTLES), F.expr("count(*) AS battle_rows"), by=battles_by
+    sessions, purchases, battles, ships = (
+        read_table(spark, source, name) for name in (SESSIONS, PURCHASES, BATTLES, SHIP_TRANSACTIONS)
     )
-    ships = per_key(
-        read_table(spark, source, SHIP_TRANSACTIONS), F.expr("count(*) AS ship_rows"), by=ships_by
-    )
-    others = "coalesce(battle_rows, 1) * coalesce(ship_rows, 1)"
+    rows = F.count("*")
     return (
-        starts.join(purchases, "match_key", "left")
-        .join(battles, "match_key", "left")
-        .join(ships, "match_key", "left")
+        session_starts(within.recent(sessions) if within else sessions)
+        .join(session_purchases(purchases), "match_key", "left")
+        .join(per_key(battles, rows.alias("battle_rows"), by=battles_by), "match_key", "left")
+        .join(per_key(ships, rows.alias("ship_rows"), by=ships_by), "match_key", "left")
         .selectExpr(
             "*",
-            f"session_rows * coalesce(purchase_rows, 1) * {others} AS fact_rows",
-            f"usd_cost * session_rows * {others} AS revenue",
+            "session_rows * coalesce(battle_rows, 1) * coalesce(ship_rows, 1) AS purchase_repeats",
+            "purchase_repeats * coalesce(purchase_rows, 1) AS fact_rows",
+            "purchase_repeats * usd_cost AS revenue",
         )
     )
+
+
+def _match_key() -> Column:
+    return key_or_stand_in(join_key(), "user_id").alias("match_key")

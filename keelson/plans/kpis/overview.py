@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag, only_if
 from keelson.functions.dates import REPORTING_DAY
 from keelson.functions.money import ratio, total
 from keelson.operators.events import user_ids
@@ -23,19 +24,19 @@ def general_kpis(spark: SparkSession, source: Source, as_of: date = REPORTING_DA
     registered = user_ids(read_table(spark, source, REGISTRATIONS))
     return (
         periods.label(folded_fact(spark, source, periods), "session_day")
-        .groupBy("period", F.expr("session_user_id AS user_id"))
+        .groupBy("period", F.col("session_user_id").alias("user_id"))
         .agg(
-            F.expr("any(is_spender) AS is_spender"),
-            F.expr("sum(revenue) AS spent"),
-            F.expr("sum(revenue) FILTER (WHERE is_spender) AS spent_as_spender"),
+            F.bool_or("is_spender").alias("is_spender"),
+            F.sum("revenue").alias("spent"),
+            F.sum(only_if("is_spender", "revenue")).alias("spent_as_spender"),
         )
-        .join(registered.withColumn("registered", F.lit(True)), "user_id", "left")
+        .join(registered.select("user_id", flag("registered")), "user_id", "left")
         .unionByName(periods.blanks(spark), allowMissingColumns=True)
         .groupBy("period")
         .agg(
-            F.expr("count(user_id) AS active_users"),
-            F.expr("count(registered) AS new_users"),
-            F.expr("count(user_id) FILTER (WHERE is_spender) AS spenders"),
+            F.count("user_id").alias("active_users"),
+            F.count("registered").alias("new_users"),
+            F.count(only_if("is_spender", "user_id")).alias("spenders"),
             total("spent").alias("revenue"),
             total("spent_as_spender").alias("spender_revenue"),
         )

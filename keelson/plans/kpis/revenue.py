@@ -54,7 +54,7 @@ def _average(fact: DataFrame, periods: Periods, users: str, name: str) -> DataFr
     terms = periods.totals(
         fact,
         "session_day",
-        F.expr(f"count(DISTINCT session_user_id) AS {users}"),
+        F.count_distinct("session_user_id").alias(users),
         total("revenue").alias("revenue"),
     )
     return terms.withColumn(name, ratio("revenue", users))
@@ -62,7 +62,9 @@ def _average(fact: DataFrame, periods: Periods, users: str, name: str) -> DataFr
 
 def _per_active_day(fact: DataFrame, by: list[str], name: str) -> DataFrame:
     users = fact.groupBy(*by, "session_user_id").agg(
-        F.expr("count(purchase_day) > 0 AS is_buyer"),
-        ratio("sum(revenue)", "count(DISTINCT session_day)").alias(name),
+        F.min("purchase_day").alias("purchase_day"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct("session_day").alias("active_days"),
     )
-    return users.where("is_buyer").drop("is_buyer")
+    buyers = users.where("purchase_day IS NOT NULL")
+    return buyers.select(*by, "session_user_id", ratio("revenue", "active_days").alias(name))

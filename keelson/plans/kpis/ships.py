@@ -9,12 +9,12 @@ from keelson.sources.inputs import Source
 
 def user_ship_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's transactions of any kind, per ship name and session day."""
-    return _ship_quantities(folded_fact(spark, source, ships_by=[F.col("ship_name")]))
+    return _ship_quantities(folded_fact(spark, source, ships_by=["ship_name"]))
 
 
 def daily_ship_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's ship purchases, those that cost silver, per ship name and session day."""
-    ships_by = [F.col("ship_name"), F.expr("sc_amount < 0 AS bought")]
+    ships_by = ["ship_name", (F.col("sc_amount") < 0).alias("bought")]
     return _ship_quantities(folded_fact(spark, source, ships_by=ships_by).where("bought"))
 
 
@@ -23,8 +23,8 @@ def _ship_quantities(fact: DataFrame) -> DataFrame:
         fact.where("ship_name IS NOT NULL")
         .groupBy(
             "session_user_id",
-            F.expr("ship_name AS ship_trans_ship_name"),
-            F.expr("session_day AS session_event_timestamp"),
+            F.col("ship_name").alias("ship_trans_ship_name"),
+            F.col("session_day").alias("session_event_timestamp"),
         )
-        .agg(F.expr("sum(fact_rows) AS ship_quantity"))
+        .agg(F.sum("fact_rows").alias("ship_quantity"))
     )

@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, utc_date_sql
+from keelson.functions.dates import REPORTING_DAY, utc_date
 from keelson.functions.keys import join_key
 from keelson.functions.money import ratio
 from keelson.operators.events import pooled, user_ids
@@ -16,16 +16,15 @@ from keelson.sources.schemas import BATTLES, PURCHASES, REGISTRATIONS, SESSIONS
 
 RETENTION_DAYS = (1, 3, 7)
 
-_LAST_DAY = f"{utc_date_sql('max(event_timestamp)')} AS last_day"
 
-
-def last_active(sessions: DataFrame, periods: Periods) -> DataFrame:
-    """Each recent user's ``last_day``.
+def last_active(sessions: DataFrame, periods: Periods, by: Column | str = "user_id") -> DataFrame:
+    """The ``last_day`` of each user, or other value of ``by``, with a recent session.
 
     Periods have no end, so a user is active in one exactly if that day is in it. One row per user
     then answers all periods, with no distinct count for each.
     """
-    return periods.recent(sessions).groupBy("user_id").agg(F.expr(_LAST_DAY))
+    last_day = utc_date(F.max("event_timestamp"))
+    return periods.recent(sessions).groupBy(by).agg(last_day.alias("last_day"))
 
 
 def last_active_registered(spark: SparkSession, source: Source, periods: Periods) -> DataFrame:
@@ -38,21 +37,21 @@ def active_users(spark: SparkSession, source: Source, as_of: date = REPORTING_DA
     """The number of users with a session in each period."""
     periods = Periods(as_of)
     users = last_active(read_table(spark, source, SESSIONS), periods)
-    return periods.totals(users, "last_day", F.expr("count(user_id) AS active_user_count"))
+    return periods.totals(users, "last_day", F.count("user_id").alias("active_user_count"))
 
 
 def new_users(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
     """The number of each period's active users who have a registration."""
     periods = Periods(as_of)
     users = last_active_registered(spark, source, periods)
-    return periods.totals(users, "last_day", F.expr("count(user_id) AS new_user_count"))
+    return periods.totals(users, "last_day", F.count("user_id").alias("new_user_count"))
 
 
 def spenders(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
     """The number of users whom a session in each period flags as a spender."""
     periods = Periods(as_of)
     users = last_active(read_table(spark, source, SESSIONS).where("user_is_spender"), periods)
-    return periods.totals(users, "last_day", F.expr("count(user_id) AS spenders"))
+    return periods.totals(users, "last_day", F.count("user_id").alias("spenders"))
 
 
 def retention_rates(
@@ -91,21 +90,17 @@ def _rate(
 
     The user is the event's own, who differs from the session's where join keys collide.
     """
-    sessions = periods.recent(read_table(spark, source, SESSIONS)).select(
-        join_key(), "event_timestamp"
-    )
     events = read_table(spark, source, table).select(join_key(), "user_id").distinct()
     engaged = (
-        sessions.groupBy("join_key")
-        .agg(F.expr(_LAST_DAY))
+        last_active(read_table(spark, source, SESSIONS), periods, by=join_key())
         .join(events, "join_key")
-        .groupBy(F.expr("user_id AS engaged_user_id"))
-        .agg(F.expr("max(last_day) AS last_day"))
+        .groupBy(F.col("user_id").alias("engaged_user_id"))
+        .agg(F.max("last_day").alias("last_day"))
     )
     counts = periods.totals(
         pooled([last_active_registered(spark, source, periods), engaged]),
         "last_day",
-        F.expr("count(user_id) AS new_user_count"),
-        F.expr(f"count(engaged_user_id) AS {count}"),
+        F.count("user_id").alias("new_user_count"),
+        F.count("engaged_user_id").alias(count),
     )
     return counts.withColumn(rate, ratio(count, "new_user_count"))

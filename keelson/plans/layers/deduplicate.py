@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.operators.events import pooled
 from keelson.plans.layers.slim import slimmed
 from keelson.sources.inputs import Source, read_all_checked
@@ -16,10 +17,8 @@ def deduplicated(events: DataFrame) -> DataFrame:
     both. Without a uuid only reloads can be recognized. This is an aggregate and not a window, so
     that a storm of retries shrinks to one row per task before the shuffle.
     """
-    event = [F.col("event_uuid"), F.expr("if(event_uuid IS NULL, event_id, NULL)")]
-    first = events.groupBy(*event).agg(
-        F.expr(f"min_by(struct({', '.join(events.columns)}), event_id) AS first"),
-        F.count("*").alias("copies"),
+    first = events.groupBy("event_uuid", only_if("event_uuid IS NULL", "event_id")).agg(
+        F.min_by(F.struct("*"), "event_id").alias("first"), F.count("*").alias("copies")
     )
     return first.select("first.*", "copies")
 
@@ -35,9 +34,9 @@ def event_tables_dedup(spark: SparkSession, source: Source, output: Output = Non
     }
     stored = open_warehouse(spark, output).store_all(DEDUPLICATED, tables)
     return pooled(
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            "string(event_id) AS event_id",
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.col("event_id").cast("string"),
             "event_uuid",
             "user_id",
             "event_timestamp",

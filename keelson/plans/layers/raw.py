@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import constant_map
 from keelson.functions.keys import join_key
 from keelson.operators.counts import totals_by_table
 from keelson.sources.inputs import Source, read_all_checked
@@ -23,12 +24,11 @@ def build_raw_layer(warehouse: Warehouse, source: Source) -> dict[str, DataFrame
 def raw_layer_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Load the raw layer and describe each table written: its size and its range of join keys."""
     stored = build_raw_layer(open_warehouse(spark, output), source)
-    widths = ", ".join(f"'{name}', {len(rows.columns)}" for name, rows in stored.items())
+    widths = constant_map({name: len(rows.columns) for name, rows in stored.items()})
     return totals_by_table(
         stored,
         ["join_key"],
-        F.count("present").alias("row_count"),
-        F.expr(f"map({widths})[table_name] AS column_count"),
+        widths[F.col("table_name")].alias("column_count"),
         F.count("join_key").alias("keyed_rows"),
         F.count_distinct("join_key").alias("distinct_keys"),
         F.min("join_key").alias("min_key"),

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import constant_map
 from keelson.functions.dates import REPORTING_DAY
-from keelson.operators.counts import row_counts
+from keelson.operators.counts import totals_by_table
+from keelson.operators.events import constant_rows, pooled
 from keelson.plans.layers.raw import build_raw_layer
 from keelson.plans.layers.slim import USERS, build_warehouse_layer
 from keelson.plans.layers.star import DIMENSIONS, FACT, FACT_SOURCES, build_dimensions, build_fact
@@ -120,10 +122,11 @@ def daily_refresh_resume(
     resumed = Warehouse(spark, stopped.root.path, stopped.name, stopped.run_id)
     run_refresh(resumed, source, as_of)
 
-    attempts = ", ".join(f"('{stage}', {n})" for stage, n in finished_in(resumed).items())
-    sizes = _table_sizes(resumed).groupBy(F.col("layer").alias("stage"))
-    return spark.sql(f"VALUES {attempts} AS stages(stage, finished_in)").join(
-        sizes.agg(F.sum("row_count").alias("row_count")), "stage", "left"
+    attempts = F.explode(constant_map(finished_in(resumed))).alias("layer", "finished_in")
+    return (
+        pooled([constant_rows(spark, attempts), _table_sizes(resumed)])
+        .groupBy(F.col("layer").alias("stage"))
+        .agg(F.max("finished_in").alias("finished_in"), F.sum("row_count").alias("row_count"))
     )
 
 
@@ -133,8 +136,9 @@ def _table_sizes(warehouse: Warehouse) -> DataFrame:
         for layer, names in LAYER_TABLES.items()
         for name, rows in warehouse.layer(layer, names).items()
     }
-    return row_counts(tables, "path").selectExpr(
-        "split_part(path, '/', 1) AS layer", "split_part(path, '/', 2) AS table_name", "row_count"
+    path = F.split("table_name", "/")
+    return totals_by_table(tables).select(
+        path[0].alias("layer"), path[1].alias("table_name"), "row_count"
     )
 
 

@@ -28,9 +28,8 @@ def unregistered_users(sessions: DataFrame, registrations: DataFrame) -> DataFra
 
     Sessions without a user id match no registration and together give one row.
     """
-    latest = sessions.groupBy("user_id").agg(
-        F.expr("max(struct(event_timestamp, event_id, user_is_spender, join_key)) AS latest")
-    )
+    session = F.struct("event_timestamp", "event_id", "user_is_spender", "join_key")
+    latest = sessions.groupBy("user_id").agg(F.max(session).alias("latest"))
     return latest.join(user_ids(registrations), "user_id", "anti").select(
         "user_id", "latest.user_is_spender", "latest.join_key"
     )

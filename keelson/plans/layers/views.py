@@ -27,7 +27,7 @@ from keelson.sources.inputs import Source
 from keelson.sources.schemas import REGISTRATIONS
 from keelson.sources.warehouse import BI, Output, Warehouse, open_warehouse, sql_text
 
-# The rate views: how many days each looks back, whose distinct users it counts, and under what name.
+# The rate views: how many days each looks back, whose distinct users it counts, and by what name.
 RATE_VIEWS = {
     "one_day_retention_rate": (1, "multiplayer_user_id", "multiplayer_user_count"),
     "three_day_retention_rate": (3, "multiplayer_user_id", "multiplayer_user_count"),

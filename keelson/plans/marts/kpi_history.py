@@ -2,21 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag, only_if
 from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, utc_date
 from keelson.functions.money import ratio, total_or_zero
-from keelson.operators.events import attributable, contributions, pooled
+from keelson.operators.events import attributable, each_once, pooled
 from keelson.operators.merge import replace_where
 from keelson.operators.periods import History
+from keelson.session import shuffle_partitions
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import PURCHASES, SESSIONS
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
 
-_LATER_DAYS = (
-    "OVER (PARTITION BY user_id ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-)
+_EACH_GRAIN = """stack(3,
+    'day', day,
+    'week', trunc(day, 'week'),
+    'month', trunc(day, 'month')
+) AS (grain, period_start)"""
+
+_EACH_BREAKDOWN = """stack(4,
+    'total', NULL, NULL,
+    'platform', platform, NULL,
+    'region', NULL, user_region,
+    'platform_region', platform, user_region
+) AS (breakdown, platform, user_region)"""
 
 
 def kpi_history_backfill(
@@ -28,40 +39,24 @@ def kpi_history_backfill(
 ) -> DataFrame:
     """Store and return each reporting day's figures, as they stood at the end of that day.
 
-    Stored days outside the range stay as they are. A user counts in a period through their last
-    active day in it, so a day of theirs counts for the reporting days until their next one. Users
-    are totalled by these two days first; no user is ever copied to the periods that hold them.
+    Stored days outside the range stay as they are.
     """
     history = History(first_day, last_day)
-
-    def events(name: str) -> DataFrame:
-        covered = history.covered(attributable(read_table(spark, source, name)))
-        return covered.withColumn("day", utc_date())
-
-    visits = (
-        events(SESSIONS)
-        .groupBy("user_id", "day")
-        .agg(F.expr("any(user_is_spender) AS spender"))
-        .selectExpr(
-            "day",
-            "spender",
-            f"min(day) {_LATER_DAYS} AS next_day",
-            f"min(if(spender, day, NULL)) {_LATER_DAYS} AS next_spender_day",
-        )
-        .groupBy("day", "spender", "next_day", "next_spender_day")
-        .agg(F.expr("count(*) AS users"))
+    sessions, purchases = (
+        history.covered(attributable(read_table(spark, source, name))).withColumn("day", utc_date())
+        for name in (SESSIONS, PURCHASES)
     )
     takings = (
-        contributions(events(PURCHASES), ["day", "usd_cost"])
+        each_once(purchases, "day", "usd_cost")
         .groupBy("day")
-        .agg(F.expr("sum(usd_cost) AS usd_cost"))
+        .agg(F.sum("usd_cost").alias("usd_cost"))
     )
     figures = (
-        pooled([history.label(pooled([visits, takings]), "day"), history.blanks(spark)])
+        pooled([history.label(pooled([_visits(sessions), takings]), "day"), history.blanks(spark)])
         .groupBy("as_of", "period")
         .agg(
-            F.expr(f"{_users_until('next_day', 'true')} AS active_users"),
-            F.expr(f"{_users_until('next_spender_day', 'spender')} AS spenders"),
+            _until_next_visit("users", "next_day").alias("active_users"),
+            _until_next_visit("spenders", "next_spender_day").alias("spenders"),
             total_or_zero("usd_cost").alias("revenue"),
         )
         .withColumn("arpu", ratio("revenue", "active_users"))
@@ -74,49 +69,62 @@ def kpi_history_backfill(
 def calendar_kpis_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Users and revenue per calendar day, week and month: in total, by platform, region and both.
 
-    Events are reduced to one row per user, day and segment before they are copied to the twelve
-    combinations of grain and breakdown.
+    Events are reduced to one row per user, day and segment, and these are partitioned by user. The
+    copies for the twelve combinations of grain and breakdown are then counted where they are made,
+    and never shuffled.
     """
     by = ["user_id", "platform", "user_region", utc_date().alias("day")]
-    sessions = attributable(read_table(spark, source, SESSIONS)).select(
-        *by, F.expr("true AS active")
-    )
-    purchases = contributions(
-        attributable(read_table(spark, source, PURCHASES)), by, "true AS paying", "usd_cost"
+    sessions = attributable(read_table(spark, source, SESSIONS)).select(*by, flag("active"))
+    purchases = each_once(
+        attributable(read_table(spark, source, PURCHASES)), *by, flag("paying"), "usd_cost"
     )
     per_user = [
-        F.expr("any(active) AS active"),
-        F.expr("any(paying) AS paying"),
-        F.expr("sum(usd_cost) AS usd_cost"),
+        F.bool_or("active").alias("active"),
+        F.bool_or("paying").alias("paying"),
+        F.sum("usd_cost").alias("usd_cost"),
     ]
-    grains = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'))"
-    breakdowns = """stack(4,
-        'total', NULL, NULL,
-        'platform', platform, NULL,
-        'region', NULL, user_region,
-        'platform_region', platform, user_region
-    )"""
     segment = ["grain", "period_start", "breakdown", "platform", "user_region"]
     return (
         pooled([sessions, purchases])
         .groupBy("user_id", "platform", "user_region", "day")
         .agg(*per_user)
-        .selectExpr("*", f"{grains} AS (grain, period_start)")
-        .selectExpr(
-            "* EXCEPT (platform, user_region)", f"{breakdowns} AS (breakdown, platform, user_region)"
-        )
+        .repartition(shuffle_partitions(spark), "user_id")
+        .selectExpr("*", _EACH_GRAIN)
+        .selectExpr("* EXCEPT (platform, user_region)", _EACH_BREAKDOWN)
         .groupBy(*segment, "user_id")
         .agg(*per_user)
         .groupBy(*segment)
         .agg(
-            F.expr("count(active) AS active_users"),
-            F.expr("count(paying) AS paying_users"),
+            F.count("active").alias("active_users"),
+            F.count("paying").alias("paying_users"),
             total_or_zero("usd_cost").alias("revenue"),
         )
     )
 
 
-def _users_until(next_day: str, condition: str) -> str:
-    """SQL for the users who meet ``condition`` on a day, and not again until after ``as_of``."""
-    latest = f"{condition} AND ({next_day} IS NULL OR {next_day} > as_of)"
-    return f"coalesce(sum(users) FILTER (WHERE {latest}), 0)"
+def _visits(sessions: DataFrame) -> DataFrame:
+    """The number of ``users`` and ``spenders`` on each day, by the day on which they are next so.
+
+    A user counts in a period through their last active day in it, so a day of theirs counts for the
+    reporting days until their next one. Totalling users by these two days first means that no user
+    is ever copied to the periods that hold them.
+    """
+    later_days = (
+        Window.partitionBy("user_id")
+        .orderBy(F.desc("day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        sessions.groupBy("user_id", "day")
+        .agg(F.bool_or("user_is_spender").alias("spender"))
+        .withColumn("next_day", F.min("day").over(later_days))
+        .withColumn("next_spender_day", F.min(only_if("spender", "day")).over(later_days))
+        .groupBy("day", "next_day", "next_spender_day")
+        .agg(F.count("*").alias("users"), F.count_if("spender").alias("spenders"))
+    )
+
+
+def _until_next_visit(users: str, next_day: str) -> Column:
+    """Aggregate: the ``users`` of those visits that are not followed by another up to ``as_of``."""
+    is_latest = F.isnull(next_day) | (F.col(next_day) > F.col("as_of"))
+    return F.zeroifnull(F.sum(only_if(is_latest, users)))

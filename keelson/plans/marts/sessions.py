@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag, only_if
 from keelson.functions.money import total_or_zero
-from keelson.operators.events import contributions, in_session, pooled
+from keelson.operators.events import each_once, in_session, pooled
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, LOGINS, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
 
-# What an event of each table brings to its session.
-_CONTRIBUTIONS = {
-    SESSIONS: ["true AS start", "user_is_spender"],
-    LOGINS: ["true AS login"],
-    BATTLES: ["true AS battle"],
-    PURCHASES: ["true AS purchase", "usd_cost"],
-    SHIP_TRANSACTIONS: ["true AS ship_transaction"],
-}
-
 
 def session_summary_fact(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store and return each started session with the totals of its events.
 
     Events belong to a session by both ids, not by the join key, so none counts in two sessions.
     """
-    by = ["session_id", "user_id", "event_timestamp"]
-    events = pooled(
-        contributions(in_session(read_table(spark, source, name)), by, *values)
-        for name, values in _CONTRIBUTIONS.items()
+
+    def events(name: str) -> DataFrame:
+        return in_session(read_table(spark, source, name))
+
+    shared = ["session_id", "user_id", "event_timestamp"]
+    activity = pooled(
+        [
+            events(SESSIONS).select(*shared, flag("start"), "user_is_spender"),
+            each_once(events(LOGINS), *shared, flag("login")),
+            each_once(events(BATTLES), *shared, flag("battle")),
+            each_once(events(PURCHASES), *shared, flag("purchase"), "usd_cost"),
+            each_once(events(SHIP_TRANSACTIONS), *shared, flag("ship_transaction")),
+        ]
     )
-    sessions = events.groupBy("session_id", "user_id").agg(
-        F.expr("any(start) AS started"),
-        F.expr("min(event_timestamp) FILTER (WHERE start) AS started_at"),
-        F.expr("max(event_timestamp) AS last_event_at"),
-        F.expr("count_if(user_is_spender) > 0 AS is_spender"),
-        F.expr("count(login) AS login_count"),
-        F.expr("count(battle) AS battle_count"),
-        F.expr("count(purchase) AS purchase_count"),
-        F.expr("count(ship_transaction) AS ship_transaction_count"),
+    sessions = activity.groupBy("session_id", "user_id").agg(
+        F.bool_or("start").alias("started"),
+        F.min(only_if("start", "event_timestamp")).alias("started_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+        (F.count_if("user_is_spender") > 0).alias("is_spender"),
+        F.count("login").alias("login_count"),
+        F.count("battle").alias("battle_count"),
+        F.count("purchase").alias("purchase_count"),
+        F.count("ship_transaction").alias("ship_transaction_count"),
         total_or_zero("usd_cost").alias("revenue"),
     )
     started = sessions.where("started").drop("started")

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag
 from keelson.functions.dates import between_days, day_range, utc_date
 from keelson.functions.money import total_or_zero
-from keelson.operators.events import attributable, contributions, pooled
+from keelson.operators.events import attributable, each_once, pooled
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import (
     BATTLES,
@@ -36,11 +37,13 @@ def user_days(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     ``tables`` hold the sessions, the purchases, and any other table of ``DAILY_COUNTS``.
     """
+    day = utc_date().alias("event_date")
     events = pooled(
-        contributions(
+        each_once(
             attributable(rows),
-            ["user_id", utc_date().alias("event_date")],
-            *(f"{condition} AS {count}" for count, condition in DAILY_COUNTS[name].items()),
+            "user_id",
+            day,
+            *(F.expr(condition).alias(count) for count, condition in DAILY_COUNTS[name].items()),
             *_DAILY_VALUES.get(name, []),
         )
         for name, rows in tables.items()
@@ -48,7 +51,7 @@ def user_days(tables: Mapping[str, DataFrame]) -> DataFrame:
     return events.groupBy("user_id", "event_date").agg(
         *(F.count_if(count).alias(count) for name in tables for count in DAILY_COUNTS[name]),
         total_or_zero("usd_cost").alias("revenue"),
-        F.expr("count_if(user_is_spender) > 0 AS is_spender"),
+        (F.count_if("user_is_spender") > 0).alias("is_spender"),
     )
 
 
@@ -83,39 +86,35 @@ def player_profile(spark: SparkSession, source: Source, output: Output = None) -
     sessions = (
         events(SESSIONS)
         .groupBy("user_id", "session_id")
-        .agg(F.expr("max(event_timestamp) AS session_at"))
+        .agg(F.max("event_timestamp").alias("session_at"))
     )
     ships = (
         events(BATTLES)
         .groupBy("user_id", "ship_id")
-        .agg(F.expr("count(DISTINCT event_id) AS battles"))
+        .agg(F.count_distinct("event_id").alias("battles"))
     )
+    purchases = events(PURCHASES).withColumnRenamed("event_timestamp", "purchase_at")
     activity = pooled(
         [
             events(REGISTRATIONS).selectExpr("user_id", "event_timestamp AS registered_at"),
             sessions,
-            contributions(events(LOGINS), ["user_id"], "true AS login"),
             ships,
-            contributions(
-                events(PURCHASES),
-                ["user_id", "usd_cost"],
-                "true AS purchase",
-                "event_timestamp AS purchase_at",
-            ),
-            contributions(events(SHIP_TRANSACTIONS), ["user_id"], "true AS ship_transaction"),
+            each_once(events(LOGINS), "user_id", flag("login")),
+            each_once(purchases, "user_id", flag("purchase"), "purchase_at", "usd_cost"),
+            each_once(events(SHIP_TRANSACTIONS), "user_id", flag("ship_transaction")),
         ]
     )
-    favourite = "min(struct(-battles, ship_id)) FILTER (WHERE ship_id IS NOT NULL)"
+    ship_standing = F.when(F.isnotnull("ship_id"), F.struct(-F.col("battles"), "ship_id"))
     profiles = activity.groupBy("user_id").agg(
-        F.expr("min(registered_at) AS registered_at"),
-        F.expr("max(session_at) AS last_session_at"),
-        F.expr("min(purchase_at) AS first_purchase_at"),
-        F.expr("count(session_id) AS session_count"),
-        F.expr("count(login) AS login_count"),
-        F.expr("coalesce(sum(battles), 0) AS battle_count"),
-        F.expr("count(purchase) AS purchase_count"),
-        F.expr("count(ship_transaction) AS ship_transaction_count"),
+        F.min("registered_at").alias("registered_at"),
+        F.max("session_at").alias("last_session_at"),
+        F.min("purchase_at").alias("first_purchase_at"),
+        F.count("session_id").alias("session_count"),
+        F.count("login").alias("login_count"),
+        F.zeroifnull(F.sum("battles")).alias("battle_count"),
+        F.count("purchase").alias("purchase_count"),
+        F.count("ship_transaction").alias("ship_transaction_count"),
         total_or_zero("usd_cost").alias("revenue"),
-        F.expr(f"({favourite}).ship_id AS favourite_ship_id"),
+        F.min(ship_standing)["ship_id"].alias("favourite_ship_id"),
     )
     return open_warehouse(spark, output).store(MARTS, "player_profile", profiles)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.operators.events import events_per_user_day, first_day_per_user
 from keelson.plans.kpis.battles import ONBOARDING_DAYS
 from keelson.sources.inputs import Source, read_table
@@ -17,23 +18,23 @@ def battles_since_registration(
     """Each registered user's battles in their first ``days``, the day of registration included."""
     registered = first_day_per_user(read_table(spark, source, REGISTRATIONS), "registration_day")
     battles = events_per_user_day(read_table(spark, source, BATTLES))
-    spans = (
-        f"sum(if(datediff(event_date, registration_day) BETWEEN 0 AND {span - 1}, events, 0))"
-        f" AS battles_{span}d"
-        for span in days
-    )
+    day = F.datediff("event_date", "registration_day")
+
+    def battles_within(span: int) -> Column:
+        return F.zeroifnull(F.sum(only_if(day.between(0, span - 1), "events")))
+
     return (
         registered.join(battles, "user_id", "left")
         .groupBy("user_id", "registration_day")
-        .agg(*map(F.expr, spans))
+        .agg(*(battles_within(span).alias(f"battles_{span}d") for span in days))
     )
 
 
 def user_battles_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's battles on each day that they had any, with their total up to that day."""
-    return events_per_user_day(read_table(spark, source, BATTLES)).selectExpr(
-        "user_id",
-        "event_date",
-        "events AS battle_count",
-        "sum(events) OVER (PARTITION BY user_id ORDER BY event_date) AS battles_to_date",
+    to_date = Window.partitionBy("user_id").orderBy("event_date")
+    return (
+        events_per_user_day(read_table(spark, source, BATTLES))
+        .withColumnRenamed("events", "battle_count")
+        .withColumn("battles_to_date", F.sum("battle_count").over(to_date))
     )

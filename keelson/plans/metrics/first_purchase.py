@@ -1,30 +1,31 @@
 """The way to a user's first purchase, counted from logins, battles and registrations themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import utc_date
-from keelson.operators.events import attributable, contributions, first_day_per_user
+from keelson.operators.events import attributable, each_once, first_day_per_user
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, LOGINS, PURCHASES, REGISTRATIONS
 
 
 def logins_before_first_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's login attempts, and the successful ones, up to their first purchase's day."""
-    counts = {"login_count": "true", "successful_logins": "login_successful"}
+    counts = {"login_count": F.lit(True), "successful_logins": F.col("login_successful")}
     return _until_first_purchase(spark, source, LOGINS, counts)
 
 
 def battles_before_first_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's battles up to the end of the day of their first purchase."""
-    return _until_first_purchase(spark, source, BATTLES, {"battle_count": "true"})
+    return _until_first_purchase(spark, source, BATTLES, {"battle_count": F.lit(True)})
 
 
 def days_to_first_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar days from each registered buyer's first registration to their first purchase."""
     registered = first_day_per_user(read_table(spark, source, REGISTRATIONS), "registration_day")
-    return registered.join(_buyers(spark, source), "user_id").selectExpr(
-        "*", "datediff(first_purchase_day, registration_day) AS days_to_purchase"
+    return registered.join(_buyers(spark, source), "user_id").withColumn(
+        "days_to_purchase", F.datediff("first_purchase_day", "registration_day")
     )
 
 
@@ -33,22 +34,22 @@ def _buyers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _until_first_purchase(
-    spark: SparkSession, source: Source, table: str, counts: dict[str, str]
+    spark: SparkSession, source: Source, table: str, counts: dict[str, Column]
 ) -> DataFrame:
     """Count the events of ``table`` that meet each condition in ``counts``, under its name.
 
     They are counted per day before the join, so the busiest account brings it one row for each day.
     """
-    events = contributions(
-        attributable(read_table(spark, source, table)),
-        ["user_id", utc_date().alias("day")],
-        *(f"{condition} AS {name}" for name, condition in counts.items()),
+    events = attributable(read_table(spark, source, table)).withColumns(counts)
+    days = (
+        each_once(events, "user_id", utc_date().alias("day"), *counts)
+        .groupBy("user_id", "day")
+        .agg(*(F.count_if(name).alias(name) for name in counts))
     )
-    days = events.groupBy("user_id", "day").agg(*(F.count_if(name).alias(name) for name in counts))
-    until = "FILTER (WHERE day <= first_purchase_day)"
     return (
         _buyers(spark, source)
         .join(days, "user_id", "left")
         .groupBy("user_id", "first_purchase_day")
-        .agg(*(F.expr(f"coalesce(sum({name}) {until}, 0) AS {name}") for name in counts))
+        .agg(*(F.sum(only_if("day <= first_purchase_day", name)).alias(name) for name in counts))
+        .fillna(0)
     )

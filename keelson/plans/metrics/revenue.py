@@ -19,8 +19,8 @@ def booked_revenue(spark: SparkSession, source: Source, as_of: date = REPORTING_
     return periods.totals(
         _recent_purchases(spark, source, periods),
         "day",
-        F.expr("count(day) AS purchase_count"),
-        F.expr("count(DISTINCT user_id) AS paying_users"),
+        F.count("day").alias("purchase_count"),
+        F.count_distinct("user_id").alias("paying_users"),
         total("usd_cost").alias("revenue"),
     )
 
@@ -34,7 +34,7 @@ def user_revenue_totals(
     return (
         periods.label(purchases, "day")
         .groupBy("period", "user_id")
-        .agg(F.expr("count(*) AS purchase_count"), total("usd_cost").alias("revenue"))
+        .agg(F.count("*").alias("purchase_count"), total("usd_cost").alias("revenue"))
     )
 
 

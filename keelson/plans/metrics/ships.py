@@ -1,6 +1,6 @@
 """The daily popularity of ships on the market."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
@@ -13,18 +13,15 @@ def ship_popularity_daily(spark: SparkSession, source: Source) -> DataFrame:
 
     Ties share a rank. The window sees one row for each name in the catalogue, not transactions.
     """
+    by_count = Window.partitionBy("event_date", "direction").orderBy(F.desc("transaction_count"))
     return (
         read_table(spark, source, SHIP_TRANSACTIONS)
         .where("ship_name IS NOT NULL AND event_timestamp IS NOT NULL AND sc_amount != 0")
         .groupBy(
             utc_date().alias("event_date"),
-            F.expr("if(sc_amount < 0, 'bought', 'sold') AS direction"),
+            F.when(F.col("sc_amount") < 0, "bought").otherwise("sold").alias("direction"),
             "ship_name",
         )
-        .agg(F.expr("count(DISTINCT event_id) AS transaction_count"))
-        .selectExpr(
-            "*",
-            "rank() OVER (PARTITION BY event_date, direction ORDER BY transaction_count DESC)"
-            " AS popularity_rank",
-        )
+        .agg(F.count_distinct("event_id").alias("transaction_count"))
+        .withColumn("popularity_rank", F.rank().over(by_count))
     )

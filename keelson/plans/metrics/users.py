@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, utc_date_sql
+from keelson.functions.columns import flag, only_if
+from keelson.functions.dates import REPORTING_DAY, utc_date
 from keelson.functions.money import ratio
 from keelson.operators.events import attributable, in_session, pooled
 from keelson.operators.periods import Periods
@@ -24,15 +25,15 @@ def registrations_per_period(
         attributable(read_table(spark, source, REGISTRATIONS))
         .groupBy("user_id")
         .agg(
-            F.expr(f"{utc_date_sql('min(event_timestamp)')} AS first_day"),
-            F.expr(f"{utc_date_sql('max(event_timestamp)')} AS last_day"),
+            utc_date(F.min("event_timestamp")).alias("first_day"),
+            utc_date(F.max("event_timestamp")).alias("last_day"),
         )
     )
     return Periods(as_of).totals(
         users,
         "last_day",
-        F.expr("count(user_id) AS registered_users"),
-        F.expr("count_if(first_day >= period_start) AS first_time_users"),
+        F.count("user_id").alias("registered_users"),
+        F.count_if(F.col("first_day") >= F.col("period_start")).alias("first_time_users"),
     )
 
 
@@ -43,9 +44,12 @@ def unregistered_spenders(spark: SparkSession, source: Source) -> DataFrame:
         pooled([sessions, _registration_marks(spark, source)])
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
-        .agg(F.expr("any(user_is_spender) AS spender"), F.expr("any(registered) AS registered"))
+        .agg(
+            F.bool_or("user_is_spender").alias("spender"),
+            F.bool_or("registered").alias("registered"),
+        )
         .where("registered IS NULL")
-        .agg(F.expr("count(*) AS user_count"), F.expr("count_if(spender) AS spender_count"))
+        .agg(F.count("*").alias("user_count"), F.count_if("spender").alias("spender_count"))
     )
 
 
@@ -69,7 +73,7 @@ def new_user_conversion(
 
 
 def _registration_marks(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, REGISTRATIONS).selectExpr("user_id", "true AS registered")
+    return read_table(spark, source, REGISTRATIONS).select("user_id", flag("registered"))
 
 
 def _engaged_share(
@@ -82,15 +86,15 @@ def _engaged_share(
     starts = periods.recent(read_table(spark, source, SESSIONS)).select(
         "session_id", "user_id", "event_timestamp"
     )
-    events = in_session(read_table(spark, source, table)).selectExpr(
-        "session_id", "user_id", "true AS engaged"
+    events = in_session(read_table(spark, source, table)).select(
+        "session_id", "user_id", flag("engaged")
     )
     sessions = (
         pooled([starts, events])
         .groupBy("session_id", "user_id")
         .agg(
-            F.expr(f"{utc_date_sql('max(event_timestamp)')} AS day"),
-            F.expr("any(engaged) AS engaged"),
+            utc_date(F.max("event_timestamp")).alias("day"),
+            F.bool_or("engaged").alias("engaged"),
         )
     )
     users = (
@@ -98,15 +102,15 @@ def _engaged_share(
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
-            F.expr("max(day) AS last_day"),
-            F.expr("max(day) FILTER (WHERE engaged) AS last_engaged_day"),
-            F.expr("any(registered) AS registered"),
+            F.max("day").alias("last_day"),
+            F.max(only_if("engaged", "day")).alias("last_engaged_day"),
+            F.bool_or("registered").alias("registered"),
         )
     )
     counts = periods.totals(
         users.where("registered"),
         "last_day",
-        F.expr("count(user_id) AS new_users"),
-        F.expr(f"count_if(last_engaged_day >= period_start) AS {count}"),
+        F.count("user_id").alias("new_users"),
+        F.count_if(F.col("last_engaged_day") >= F.col("period_start")).alias(count),
     )
     return counts.withColumn(rate, ratio(count, "new_users"))

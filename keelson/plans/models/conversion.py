@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, until_end_of
 from keelson.operators.events import first_day_per_user
 from keelson.plans.marts.users import user_days
-from keelson.plans.models.linear import LinearModel, fit
+from keelson.plans.models.linear import LinearModel, fit, log_total
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, REGISTRATIONS, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
@@ -50,7 +51,7 @@ def new_user_conversion_prediction(
     if train:
         users = staged(users)
         settled = users.where(F.col("registration_day") < first_day - timedelta(CONVERSION_DAYS))
-        fit(settled, list(FEATURES), "converted", "binomial").save(warehouse, MODEL_NAME)
+        fit(settled, list(FEATURES), F.col("converted"), "binomial").save(warehouse, MODEL_NAME)
     probability = LinearModel.load(warehouse, MODEL_NAME).prediction()
     return users.where(F.col("registration_day").between(first_day, last_day)).select(
         "user_id", "registration_day", probability.alias("conversion_probability"), "converted"
@@ -64,18 +65,14 @@ def _first_days(spark: SparkSession, source: Source, known_until: date) -> DataF
         return read_table(spark, source, name).where(until_end_of(known_until))
 
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
+    day = F.datediff("event_date", "registration_day")
+    later_purchases = F.sum(only_if(day.between(1, CONVERSION_DAYS), "purchase_count"))
     return (
         first_day_per_user(events(REGISTRATIONS), "registration_day")
         .join(user_days({name: events(name) for name in tables}), "user_id", "left")
-        .selectExpr("*", "datediff(event_date, registration_day) AS day")
         .groupBy("user_id", "registration_day")
         .agg(
-            *(
-                F.expr(f"log1p(greatest(sum(if(day <= 0, {value}, 0)), 0)) AS {name}")
-                for name, value in FEATURES.items()
-            ),
-            F.expr(
-                f"count_if(day BETWEEN 1 AND {CONVERSION_DAYS} AND purchase_count > 0) > 0"
-            ).alias("converted"),
+            *(log_total(F.expr(value), day <= 0).alias(name) for name, value in FEATURES.items()),
+            (F.zeroifnull(later_purchases) > 0).alias("converted"),
         )
     )

@@ -7,7 +7,7 @@ examples, and it converges in a handful of steps. Scoring is plain arithmetic th
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -39,13 +39,11 @@ class LinearModel:
         Each is held to the range seen in training, so that a bot's counts are not extrapolated.
         Rounding hides the last digits, which vary with the order in which a fit's tasks finish.
         """
-        terms = [f"{self.intercept!r}D"]
+        score = F.lit(self.intercept)
         for name, weight in self.weights.items():
-            low, high = self.ranges[name]
-            terms.append(f"{weight!r}D * least(greatest({name}, {low!r}D), {high!r}D)")
-        score = " + ".join(terms)
-        mean = f"1 / (1 + exp(-({score})))" if self.family == "binomial" else f"exp({score})"
-        return F.expr(f"round({mean}, 6)")
+            low, high = map(F.lit, self.ranges[name])
+            score += weight * F.least(F.greatest(name, low), high)
+        return F.round(1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score), 6)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store this as the newest model called ``name``. Earlier ones are kept."""
@@ -53,7 +51,7 @@ class LinearModel:
         folder.add_record(f"{len(folder.names()) + 1:06d}.json", asdict(self))
 
     @classmethod
-    def load(cls, warehouse: Warehouse, name: str) -> "LinearModel":
+    def load(cls, warehouse: Warehouse, name: str) -> Self:
         """The newest model called ``name``."""
         folder = warehouse.root / MODELS / name
         saved = folder.names()
@@ -62,18 +60,22 @@ class LinearModel:
         return cls(**folder.read_record(saved[-1]))
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str, family: Family) -> LinearModel:
-    """Fit the SQL expression ``label`` from the non-null columns ``features``.
+def log_total(value: Column, condition: Column) -> Column:
+    """Aggregate for a feature: ln(1 + the sum of ``value`` where ``condition`` holds), or 0."""
+    return F.log1p(F.greatest(F.sum(F.when(condition, value)), F.lit(0)))
+
+
+def fit(examples: DataFrame, features: Sequence[str], label: Column, family: Family) -> LinearModel:
+    """Fit ``label`` from the non-null, numeric columns ``features``.
 
     If the labels do not vary, as in a game's first weeks, the model is their smoothed mean.
     """
-    columns = [f"double({label}) AS label", *(f"double({name}) AS {name}" for name in features)]
     with Scratch(examples.sparkSession) as scratch:
-        examples = scratch.stage(examples.selectExpr(*columns))
-        count, total, (lowest, highest), *ranges = examples.selectExpr(
-            "count(*)",
-            "coalesce(sum(label), 0)",
-            *(f"array(min({name}), max({name}))" for name in examples.columns),
+        examples = scratch.stage(examples.select(label.cast("double").alias("label"), *features))
+        count, total, (lowest, highest), *ranges = examples.agg(
+            F.count("*"),
+            F.zeroifnull(F.sum("label")),
+            *(F.array(F.min(name), F.max(name)) for name in examples.columns),
         ).first()
         varying = {name: span for name, span in zip(features, ranges) if span[0] != span[1]}
         if lowest == highest or not varying:

@@ -5,14 +5,16 @@ known before the cutoff. Nothing from the cutoff on reaches a model or a predict
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, before
 from keelson.functions.money import total_or_zero
 from keelson.plans.marts.users import user_days
-from keelson.plans.models.linear import Family, LinearModel, fit
+from keelson.plans.models.linear import Family, LinearModel, fit, log_total
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
@@ -24,46 +26,17 @@ HORIZON_DAYS = 14
 CUTOFF = REPORTING_DAY - timedelta(HORIZON_DAYS - 1)
 
 
-def _recent(value: str, days: int) -> str:
-    """SQL for the logarithm of a user's total ``value`` in the last ``days``."""
-    return f"log1p(greatest(sum(if(age BETWEEN 1 AND {days}, {value}, 0)), 0))"
+class Target(NamedTuple):
+    """What a model predicts: the name that it is saved under, SQL for its label, and its family."""
 
+    model_name: str
+    label: str
+    family: Family
 
-# Aggregates over a user's days, where ``age`` is how many days before the cutoff each lies.
-FEATURES = {
-    "days_since_session": "min(age) FILTER (WHERE age >= 1 AND session_starts > 0)",
-    "days_known": "ln(max(age))",
-    "active_days_3": _recent("sign(session_starts)", 3),
-    "active_days_7": _recent("sign(session_starts)", 7),
-    "active_days_14": _recent("sign(session_starts)", 14),
-    "active_days_28": _recent("sign(session_starts)", 28),
-    "sessions_14": _recent("session_starts", 14),
-    "battles_14": _recent("battle_count", 14),
-    "ships_traded_14": _recent("ships_bought + ships_sold", 14),
-    "purchases_14": _recent("purchase_count", 14),
-    "purchases_28": _recent("purchase_count", 28),
-    "revenue_28": _recent("revenue", 28),
-    "flagged_spender": "int(any(is_spender AND age >= 1))",
-}
 
-
-def snapshot(days: DataFrame, cutoff: date) -> DataFrame:
-    """From ``user_days``, the users with a session in the two weeks before ``cutoff``.
-
-    Each has their ``FEATURES`` from before it, and their outcomes from the two weeks after.
-    """
-    ahead = f"age BETWEEN {1 - HORIZON_DAYS} AND 0"
-    return (
-        days.selectExpr("*", f"datediff(DATE '{cutoff}', event_date) AS age")
-        .where(F.col("event_date") < cutoff + timedelta(HORIZON_DAYS))
-        .groupBy("user_id")
-        .agg(
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in FEATURES.items()),
-            F.expr(f"NOT any({ahead} AND session_starts > 0) AS churned"),
-            total_or_zero(f"if({ahead}, revenue, 0)").alias("actual_revenue"),
-        )
-        .where(f"days_since_session <= {HORIZON_DAYS}")
-    )
+CHURN = Target("churn", "churned", "binomial")
+# A Poisson fit keeps the predicted total equal to the observed one in spite of the many zeros.
+REVENUE = Target("revenue", "greatest(actual_revenue, 0)", "poisson")
 
 
 def churn_prediction(
@@ -77,7 +50,7 @@ def churn_prediction(
 
     ``churned`` is what the events show so far. Without ``train``, the saved model is used.
     """
-    users = _predict(spark, source, output, cutoff, train, "churn", "churned", "binomial")
+    users = _predict(spark, source, output, cutoff, train, CHURN)
     return users.selectExpr("user_id", "prediction AS churn_probability", "churned")
 
 
@@ -91,30 +64,62 @@ def user_revenue_forecast(
     """What each user is expected to spend in the two weeks from ``cutoff``.
 
     ``actual_revenue`` is what the events show so far. Without ``train``, the saved model is used.
-    A Poisson fit keeps the predicted total equal to the observed one in spite of the many zeros.
     """
-    spent = "greatest(actual_revenue, 0)"
-    users = _predict(spark, source, output, cutoff, train, "revenue", spent, "poisson")
+    users = _predict(spark, source, output, cutoff, train, REVENUE)
     return users.selectExpr("user_id", "prediction AS predicted_revenue", "actual_revenue")
 
 
 def _predict(
-    spark: SparkSession,
-    source: Source,
-    output: Output,
-    cutoff: date,
-    train: bool,
-    model_name: str,
-    label: str,
-    family: Family,
+    spark: SparkSession, source: Source, output: Output, cutoff: date, train: bool, target: Target
 ) -> DataFrame:
     warehouse = open_warehouse(spark, output)
     known = before(cutoff + timedelta(HORIZON_DAYS))
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
     days = user_days({name: read_table(spark, source, name).where(known) for name in tables})
+    features = _features()
     if train:
         days = staged(days)
-        examples = snapshot(days, cutoff - timedelta(HORIZON_DAYS))
-        fit(examples, list(FEATURES), label, family).save(warehouse, model_name)
-    model = LinearModel.load(warehouse, model_name)
-    return snapshot(days, cutoff).withColumn("prediction", model.prediction())
+        examples = _snapshot(days, cutoff - timedelta(HORIZON_DAYS), features)
+        model = fit(examples, list(features), F.expr(target.label), target.family)
+        model.save(warehouse, target.model_name)
+    prediction = LinearModel.load(warehouse, target.model_name).prediction()
+    return _snapshot(days, cutoff, features).withColumn("prediction", prediction)
+
+
+def _features() -> dict[str, Column]:
+    """Aggregates over a user's days, where ``age`` is how many days before the cutoff each lies."""
+    last = {days: F.col("age").between(1, days) for days in (3, 7, 14, 28)}
+    active = F.sign("session_starts")
+    return {
+        "days_since_session": F.min(only_if("age >= 1 AND session_starts > 0", "age")),
+        "days_known": F.log(F.max("age")),
+        "active_days_3": log_total(active, last[3]),
+        "active_days_7": log_total(active, last[7]),
+        "active_days_14": log_total(active, last[14]),
+        "active_days_28": log_total(active, last[28]),
+        "sessions_14": log_total(F.col("session_starts"), last[14]),
+        "battles_14": log_total(F.col("battle_count"), last[14]),
+        "ships_traded_14": log_total(F.col("ships_bought") + F.col("ships_sold"), last[14]),
+        "purchases_14": log_total(F.col("purchase_count"), last[14]),
+        "purchases_28": log_total(F.col("purchase_count"), last[28]),
+        "revenue_28": log_total(F.col("revenue"), last[28]),
+        "flagged_spender": F.bool_or(only_if("age >= 1", "is_spender")).cast("int"),
+    }
+
+
+def _snapshot(days: DataFrame, cutoff: date, features: dict[str, Column]) -> DataFrame:
+    """From ``user_days``, the users with a session in the two weeks before ``cutoff``.
+
+    Each has their ``features`` from before it, and their outcomes from the two weeks after.
+    """
+    return (
+        days.where(F.col("event_date") < cutoff + timedelta(HORIZON_DAYS))
+        .withColumn("age", F.datediff(F.lit(cutoff), "event_date"))
+        .groupBy("user_id")
+        .agg(
+            *(feature.alias(name) for name, feature in features.items()),
+            F.bool_and(F.expr("age >= 1 OR session_starts = 0")).alias("churned"),
+            total_or_zero(only_if("age < 1", "revenue")).alias("actual_revenue"),
+        )
+        .where(F.col("days_since_session") <= HORIZON_DAYS)
+    )

@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.events import contributions, pooled
+from keelson.functions.columns import flag
+from keelson.operators.events import each_once, pooled
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
@@ -35,7 +36,7 @@ def player_segments(spark: SparkSession, source: Source, segments: int = SEGMENT
     on the distinct points, weighted by their users.
     """
     events = pooled(
-        contributions(read_table(spark, source, table), ["user_id"], f"true AS {count}")
+        each_once(read_table(spark, source, table), "user_id", flag(count))
         for table, count in COUNTS.items()
     )
     users = staged(
@@ -46,21 +47,20 @@ def player_segments(spark: SparkSession, source: Source, segments: int = SEGMENT
     )
     placed = users.withColumn("point", _standardized(users))
     centres = _centres(staged(placed.groupBy("point").count()), segments)
-    distances = _distances(sorted(centres, key=sum))
-    nearest = f"int(array_position({distances}, array_min({distances})) - 1)"
-    return placed.selectExpr("user_id", f"{nearest} AS segment", *COUNTS.values())
+    assigned = _with_nearest(placed, sorted(centres, key=sum))
+    return assigned.select("user_id", "nearest.segment", *COUNTS.values())
 
 
 def _standardized(users: DataFrame) -> Column:
-    logs = [f"log1p({count})" for count in COUNTS.values()]
-    moments = users.selectExpr(
-        *(f"struct(min({log}) < max({log}), avg({log}), stddev_pop({log}))" for log in logs)
+    logs = [F.log1p(count) for count in COUNTS.values()]
+    moments = users.agg(
+        *(F.struct(F.min(log) < F.max(log), F.avg(log), F.stddev_pop(log)) for log in logs)
     ).first()
     scaled = (
-        f"({log} - {mean:.12g}D) / {deviation:.12g}D" if varies else "0D"
+        (log - mean) / deviation if varies else F.lit(0.0)
         for log, (varies, mean, deviation) in zip(logs, moments)
     )
-    return F.expr(f"array({', '.join(scaled)})")
+    return F.array(*scaled)
 
 
 def _centres(points: DataFrame, segments: int) -> list[Centre]:
@@ -86,22 +86,26 @@ def fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int)
     Every replacement lowers the total distance, so this ends. There must be enough ``points``.
     """
     while True:
-        farthest = (
-            points.selectExpr("point", f"{_distances(centres)} AS distances")
-            .groupBy(F.expr("array_position(distances, array_min(distances)) AS place"))
-            .agg(F.expr("max(struct(array_min(distances) AS distance, point)) AS outlier"))
+        used = (
+            _with_nearest(points, centres)
+            .groupBy("nearest.segment")
+            .agg(F.max(F.struct("nearest.distance", "point")).alias("outlier"))
             .collect()
         )
-        if len(farthest) == segments:
+        if len(used) == segments:
             return centres
-        worst = max(row.outlier for row in farthest)
-        centres = [centres[row.place - 1] for row in sorted(farthest)] + [worst.point]
+        worst = max(row.outlier for row in used)
+        centres = [centres[row.segment] for row in sorted(used)] + [worst.point]
 
 
-def _distances(centres: list[Centre]) -> str:
-    """SQL for the squared distances from ``point`` to each of ``centres``."""
-    squares = (
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in centres
+def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add ``nearest``: the ``segment`` whose centre is closest, and the squared ``distance``."""
+    axes = [F.col("point")[axis] for axis in range(len(centres[0]))]
+    options = (
+        F.struct(
+            sum(F.pow(axis - value, 2) for axis, value in zip(axes, centre)).alias("distance"),
+            F.lit(segment).alias("segment"),
+        )
+        for segment, centre in enumerate(centres)
     )
-    return f"array({', '.join(squares)})"
+    return points.withColumn("nearest", F.array_min(F.array(*options)))

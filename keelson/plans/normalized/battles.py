@@ -1,8 +1,9 @@
 """Battle rows split into the battles themselves and their players."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.operators.events import each_once
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES
@@ -20,41 +21,43 @@ def battle_normalize(spark: SparkSession, source: Source, output: Output = None)
     Each setting of a battle is the one that most of its events give, the lowest in a tie, and
     ``conflicting`` tells whether they disagreed on any.
     """
-    columns = [BATTLE_ID, "event_timestamp", *BATTLE_SETTINGS, *PLAYER_COLUMNS]
+    columns = ["event_id", BATTLE_ID, "event_timestamp", *BATTLE_SETTINGS, *PLAYER_COLUMNS]
     with Scratch(spark) as scratch:
         events = scratch.stage(each_once(read_table(spark, source, BATTLES), *columns))
-        assigned = events.where(f"{BATTLE_ID} IS NOT NULL")
+        assigned = events.where(F.isnotnull(BATTLE_ID))
         tables = {
             "battle": _battles(assigned),
             "battle_player": assigned.drop(*BATTLE_SETTINGS),
-            "battle_unassigned": events.where(f"{BATTLE_ID} IS NULL"),
+            "battle_unassigned": events.where(F.isnull(BATTLE_ID)),
         }
         return open_warehouse(spark, output).store_all(NORMALIZED, tables)["battle"]
 
 
 def _battles(events: DataFrame) -> DataFrame:
-    """Count the votes for each value of each setting and of the user, then sum up each battle.
+    """Every step is an aggregate, so a battle id with millions of rows never meets in one task."""
+    attendance = events.groupBy(BATTLE_ID).agg(
+        F.min("event_timestamp").alias("started_at"),
+        F.count_distinct("user_id").alias("player_count"),
+        F.count("*").alias("event_count"),
+    )
+    return attendance.join(_majority_settings(events), BATTLE_ID).select(
+        BATTLE_ID, "started_at", *BATTLE_SETTINGS, "conflicting", "player_count", "event_count"
+    )
 
-    Both steps are aggregates, so a battle id with millions of rows is never gathered in one task.
-    """
-    topics = [*BATTLE_SETTINGS, "user_id"]
+
+def _majority_settings(events: DataFrame) -> DataFrame:
+    """Count the votes for each value of each setting, then keep each battle's winners."""
     votes = (
-        events.selectExpr(
-            BATTLE_ID,
-            "event_timestamp",
-            f"posexplode(array({', '.join(topics)})) AS (topic, value)",
-        )
-        .groupBy(BATTLE_ID, "topic", "value")
-        .agg(F.expr("count(*) AS votes"), F.expr("min(event_timestamp) AS first_at"))
+        events.select(BATTLE_ID, F.posexplode(F.array(*BATTLE_SETTINGS)).alias("setting", "value"))
+        .groupBy(BATTLE_ID, "setting", "value")
+        .agg(F.struct(-F.count("*"), "value").alias("standing"))
     )
-    *settings, user = (f"topic = {index} AND value IS NOT NULL" for index in range(len(topics)))
+
+    def standing_in(setting: int) -> Column:
+        return only_if((F.col("setting") == setting) & F.isnotnull("value"), "standing")
+
+    standings = {name: standing_in(setting) for setting, name in enumerate(BATTLE_SETTINGS)}
     return votes.groupBy(BATTLE_ID).agg(
-        F.expr("min(first_at) AS started_at"),
-        *(
-            F.expr(f"(min(struct(-votes, value)) FILTER (WHERE {given})).value AS {name}")
-            for name, given in zip(BATTLE_SETTINGS, settings)
-        ),
-        F.expr(" OR ".join(f"count_if({given}) > 1" for given in settings)).alias("conflicting"),
-        F.expr(f"count_if({user}) AS player_count"),
-        F.expr("sum(votes) FILTER (WHERE topic = 0) AS event_count"),
+        *(F.min(standing)["value"].alias(name) for name, standing in standings.items()),
+        (F.greatest(*map(F.count, standings.values())) > 1).alias("conflicting"),
     )

@@ -12,10 +12,12 @@ the names are the same in every run.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.counts import row_counts
+from keelson.functions.columns import constant_map
+from keelson.functions.keys import content_hash
+from keelson.operators.counts import totals_by_table
 from keelson.operators.events import latest_values, pooled, whole_events_once
 from keelson.operators.skew import HotKeys
 from keelson.sources.inputs import Source, read_all_checked
@@ -39,11 +41,9 @@ class Entity(NamedTuple):
         """The attributes that the event table ``table`` reports."""
         return [name for name in self.attributes if name in EVENT_SCHEMAS[table].names]
 
-    def variant_sql(self, table: str) -> str:
-        """SQL for the name of a row's description. The hash skips nulls, so it gets flags too."""
-        columns = [self.key, *self.attributes_in(table)]
-        parts = ", ".join(f"if({name} IS NULL, NULL, '{name}'), {name}" for name in columns)
-        return f"xxhash64({parts}) AS {self.variant}"
+    def variant_in(self, table: str) -> Column:
+        """The name of the description that a row of the event table ``table`` gives."""
+        return content_hash([self.key, *self.attributes_in(table)]).alias(self.variant)
 
 
 ENTITIES = (
@@ -88,14 +88,13 @@ def warehouse_normal_form(spark: SparkSession, source: Source, output: Output =
     keys = dict.fromkeys(events, "event_id")
     for entity in ENTITIES:
         keys |= {entity.name: entity.key, entity.variant: f"{entity.key},{entity.variant}"}
-    layouts = ", ".join(
-        f"'{name}', struct('{keys[name]}' AS primary_key, {len(rows.columns)} AS column_count)"
-        for name, rows in stored.items()
-    )
-    return (
-        row_counts(stored)
-        .withColumn("layout", F.expr(f"map({layouts})[table_name]"))
-        .select("table_name", "layout.*", "row_count")
+    widths = {name: len(rows.columns) for name, rows in stored.items()}
+    table = F.col("table_name")
+    return totals_by_table(stored).select(
+        table,
+        constant_map(keys)[table].alias("primary_key"),
+        constant_map(widths)[table].alias("column_count"),
+        "row_count",
     )
 
 
@@ -104,7 +103,7 @@ def widened(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     rows = tables[name]
     for entity in _entities_of(name):
         # Events without an id have a description too, and a join would not match their nulls.
-        own_id = F.expr(f"coalesce({entity.key}, '') AS _id")
+        own_id = F.coalesce(entity.key, F.lit("")).alias("_id")
         variants = tables[entity.variant].select(
             own_id, entity.variant, *entity.attributes_in(name)
         )
@@ -120,27 +119,26 @@ def _entities_of(table: str) -> list[Entity]:
 
 def _narrow(events: DataFrame, table: str) -> DataFrame:
     entities = _entities_of(table)
-    moved = {name for entity in entities for name in entity.attributes}
-    own = [name for name in events.columns if name not in moved]
-    references = [entity.variant_sql(table) for entity in entities]
-    return whole_events_once(events.selectExpr(*own, *references))
+    moved = [name for entity in entities for name in entity.attributes]
+    linked = events.select("*", *(entity.variant_in(table) for entity in entities))
+    return whole_events_once(linked.drop(*moved))
 
 
 def _variants(events: Mapping[str, DataFrame], entity: Entity) -> DataFrame:
     sightings = pooled(
-        events[table].selectExpr(
-            entity.key, entity.variant_sql(table), *entity.attributes_in(table), "event_timestamp"
+        events[table].select(
+            entity.key, entity.variant_in(table), *entity.attributes_in(table), "event_timestamp"
         )
         for table in tables_with(entity.key)
     )
     return sightings.groupBy(entity.key, entity.variant, *entity.attributes).agg(
-        F.expr("min(event_timestamp) AS first_seen"), F.expr("max(event_timestamp) AS last_seen")
+        F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen")
     )
 
 
 def _latest(variants: DataFrame, entity: Entity) -> DataFrame:
     return (
-        variants.where(f"{entity.key} IS NOT NULL")
+        variants.where(F.isnotnull(entity.key))
         .groupBy(entity.key)
-        .agg(*latest_values(entity.attributes, f"struct(last_seen, {entity.variant})"))
+        .agg(*latest_values(entity.attributes, F.struct("last_seen", entity.variant)))
     )

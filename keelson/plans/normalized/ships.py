@@ -18,21 +18,21 @@ def ship_dimension(spark: SparkSession, source: Source, output: Output = None) -
     are first reduced to the few distinct descriptions of each ship.
     """
     sightings = pooled(
-        read_table(spark, source, name).selectExpr(
+        read_table(spark, source, name).select(
             "ship_id",
             *SHIP_ATTRIBUTES,
-            f"struct(event_timestamp, {rank} AS table_rank, event_id) AS recency",
+            F.struct("event_timestamp", F.lit(rank).alias("rank"), "event_id").alias("recency"),
         )
         for rank, name in enumerate([BATTLES, SHIP_TRANSACTIONS])
     )
     ships = (
         sightings.where("ship_id IS NOT NULL")
         .groupBy("ship_id", *SHIP_ATTRIBUTES)
-        .agg(F.expr("max(recency) AS recency"))
+        .agg(F.max("recency").alias("recency"))
         .groupBy("ship_id")
         .agg(
-            *latest_values(SHIP_ATTRIBUTES, "recency"),
-            F.expr("count(DISTINCT ship_name) AS name_variants"),
+            *latest_values(SHIP_ATTRIBUTES, F.col("recency")),
+            F.count_distinct("ship_name").alias("name_variants"),
         )
     )
     return open_warehouse(spark, output).store(NORMALIZED, "ship_dimension", ships)

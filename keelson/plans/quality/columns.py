@@ -29,17 +29,18 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         for columns in batched(rows.schema, COLUMNS_PER_SCAN):
             strips.append(_cells(rows, columns, first_place=len(labels)))
             labels += [f"array('{table}', '{column.name}')" for column in columns]
-    every_place = constant_rows(spark, f"explode(sequence(0, {len(labels) - 1})) AS place")
+    every_column = F.posexplode(F.expr(f"array({', '.join(labels)})")).alias("place", "label")
+    names = constant_rows(spark, every_column)
     return (
-        pooled([*strips, every_place])
+        pooled([*strips, names.select("place")])
         .groupBy("place")
         .agg(
-            F.expr("count(is_blank) AS row_count"),
-            F.expr("count(is_blank) - count(hash) AS null_count"),
-            F.expr("count_if(is_blank) AS blank_count"),
+            F.count("is_blank").alias("row_count"),
+            (F.count("is_blank") - F.count("hash")).alias("null_count"),
+            F.count_if("is_blank").alias("blank_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS)).alias("distinct_estimate"),
         )
-        .withColumn("label", F.expr(f"array({', '.join(labels)})[place]"))
+        .join(names, "place")
         .selectExpr("label[0] AS table_name", "label[1] AS column_name", "* EXCEPT (place, label)")
     )
 

@@ -1,6 +1,6 @@
 """What the star's join loses, confuses and multiplies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.keys import join_key
@@ -17,23 +17,16 @@ def orphan_events(spark: SparkSession, source: Source) -> DataFrame:
 
     ``reason`` is ``null_key`` if the event lacks an id, and ``no_session`` if the start was lost.
     """
+    ids = [F.col("event_id").cast("string"), "user_id", "session_id"]
     extra_columns = {BATTLES: [], PURCHASES: ["usd_cost"], SHIP_TRANSACTIONS: []}
     events = pooled(
-        read_table(spark, source, name).selectExpr(
-            f"'{name}' AS table_name", "string(event_id) event_id", "user_id", "session_id", *extra
-        )
+        read_table(spark, source, name).select(F.lit(name).alias("table_name"), *ids, *extra)
         for name, extra in extra_columns.items()
     )
     sessions = in_session(read_table(spark, source, SESSIONS)).select(join_key()).distinct()
     lost = spread_join(events.select("*", join_key()), sessions, ["join_key"], "anti")
-    return lost.selectExpr(
-        "table_name",
-        "event_id",
-        "user_id",
-        "session_id",
-        "if(join_key IS NULL, 'null_key', 'no_session') AS reason",
-        "usd_cost",
-    ).distinct()
+    reason = F.when(F.isnull("join_key"), "null_key").otherwise("no_session")
+    return lost.select("table_name", *ids, reason.alias("reason"), "usd_cost").distinct()
 
 
 def join_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,14 +38,13 @@ def join_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
         in_session(read_table(spark, source, name)).select("session_id", "user_id")
         for name in EVENT_TABLES
     )
-    pairs = ids.groupBy("session_id", "user_id").count().select(join_key(), "*")
-    return pairs.selectExpr(
-        "join_key",
-        "session_id",
-        "user_id",
-        "count(*) OVER (PARTITION BY join_key) AS pair_count",
-        "count AS row_count",
-    ).where("pair_count > 1")
+    return (
+        ids.groupBy("session_id", "user_id")
+        .agg(join_key(), F.count("*").alias("row_count"))
+        .withColumn("pair_count", F.count("*").over(Window.partitionBy("join_key")))
+        .where("pair_count > 1")
+        .select("join_key", "session_id", "user_id", "pair_count", "row_count")
+    )
 
 
 def fact_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,25 +52,19 @@ def fact_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     ``single_revenue`` counts each of the day's purchases once. The fact itself is never built.
     """
+    row_totals = [F.sum(name).alias(name) for name in ("session_rows", "fact_rows")]
     keys = (
         folded_fact(spark, source)
         .groupBy("match_key", "session_day")
-        .agg(
-            F.expr("sum(session_rows) AS session_rows"),
-            F.expr("sum(fact_rows) AS fact_rows"),
-            F.expr("max(fact_rows DIV session_rows) AS fanout"),
-            F.expr("sum(revenue) AS revenue"),
-        )
+        .agg(*row_totals, F.sum("revenue").alias("revenue"))
     )
     purchases = each_once(read_table(spark, source, PURCHASES), "session_id", "user_id", "usd_cost")
-    booked = per_key(purchases, F.expr("sum(usd_cost) AS booked"))
     return (
-        keys.join(booked, "match_key", "left")
+        keys.join(per_key(purchases, F.sum("usd_cost").alias("booked")), "match_key", "left")
         .groupBy("session_day")
         .agg(
-            F.expr("sum(session_rows) AS session_rows"),
-            F.expr("sum(fact_rows) AS fact_rows"),
-            F.expr("max(fanout) AS max_fanout"),
+            *row_totals,
+            F.max(F.expr("fact_rows DIV session_rows")).alias("max_fanout"),
             total("revenue").alias("fact_revenue"),
             total("booked").alias("single_revenue"),
         )

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import DAY, HOUR, utc_date
+from keelson.functions.dates import DAY, HOUR, seconds_between, utc_date
 from keelson.operators.events import each_once, pooled
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import COLLECTED_AT, tables_with
 
-_DELAY = f"unix_micros({COLLECTED_AT}) - unix_micros(event_timestamp)"
-_CLASSES = {
-    "untimed": "delay IS NULL",
-    "early": "delay < 0",
-    "over_hour": f"delay > {HOUR * 1_000_000}",
-    "over_day": f"delay > {DAY * 1_000_000}",
-}
-
 
 def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """For each table and day of arrival, the events that came untimed, early or late."""
     events = pooled(
-        each_once(
-            read_table(spark, source, name),
-            utc_date(COLLECTED_AT).alias("arrival_day"),
-            F.expr(f"{_DELAY} AS delay"),
-        ).withColumn("table_name", F.lit(name))
+        read_table(spark, source, name).select(
+            F.lit(name).alias("table_name"), "event_id", "event_timestamp", COLLECTED_AT
+        )
         for name in tables_with(COLLECTED_AT)
     )
-    return events.groupBy("table_name", "arrival_day").agg(
-        F.expr("count(*) AS event_count"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _CLASSES.items()),
+    arrivals = each_once(
+        events,
+        "table_name",
+        utc_date(COLLECTED_AT).alias("arrival_day"),
+        seconds_between("event_timestamp", COLLECTED_AT).alias("delay"),
+    )
+    delay = F.col("delay")
+    return arrivals.groupBy("table_name", "arrival_day").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(delay.isNull()).alias("untimed"),
+        F.count_if(delay < 0).alias("early"),
+        F.count_if(delay > HOUR).alias("over_hour"),
+        F.count_if(delay > DAY).alias("over_day"),
     )

@@ -45,6 +45,11 @@ def is_local(master: str) -> bool:
     return master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle tasks. Asking for it by number keeps them from merging."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

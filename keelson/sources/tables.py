@@ -86,6 +86,10 @@ class StoredTable:
         """The rows that the last micro-batch wrote."""
         return self._read(self.current().batch_folders)
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {_partition_value(name) for name in self.current().folders}
+
     def last_batch_partitions(self) -> set[str]:
         """The partitions that the last micro-batch wrote to."""
         return {_partition_value(name) for name in self.current().batch_folders}
@@ -95,8 +99,8 @@ class StoredTable:
         if not self.partition_by:
             return None
         values = rows.select(self.partition_by).distinct()
-        text = values.selectExpr(f"coalesce(string({self.partition_by}), '{NULL_PARTITION}')")
-        return {row[0] for row in text.collect()}
+        names = values.select(values[0].cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
 
     def replace(
         self, rows: DataFrame, partitions: Partitions = None, batch: str | None = None

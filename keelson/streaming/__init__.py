@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files of events land.
 
-Each catches up and returns its table, or with ``every`` keeps running at that interval. Started again
-on the same output, it resumes from its checkpoint.
+Each catches up and returns its table, or with ``every`` keeps running at that interval. Started
+again on the same output, it resumes from its checkpoint.
 """
 
 from keelson.streaming.battles import stream_battle_ingest, stream_play_periods

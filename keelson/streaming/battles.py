@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import MINUTE, shifted_days, slot, utc_date, utc_date_sql
+from keelson.functions.dates import MINUTE, shifted_days, slot, utc_date
 from keelson.operators.events import attributable, whole_events_once
 from keelson.operators.merge import insert_new
 from keelson.operators.timelines import merged_intervals
@@ -51,9 +51,9 @@ def stream_play_periods(
             seen.read_last_batch()
             .groupBy("user_id", slot("event_timestamp", PLAY_GAP).alias("slot"))
             .agg(
-                F.expr("min(event_timestamp) AS first_battle_at"),
-                F.expr("max(event_timestamp) AS last_battle_at"),
-                F.expr("count(*) AS battle_count"),
+                F.min("event_timestamp").alias("first_battle_at"),
+                F.max("event_timestamp").alias("last_battle_at"),
+                F.count("*").alias("battle_count"),
             )
             .drop("slot")
         )
@@ -67,7 +67,7 @@ def stream_play_periods(
             "first_battle_at",
             "last_battle_at",
             PLAY_GAP,
-            F.expr("sum(battle_count) AS battle_count"),
+            F.sum("battle_count").alias("battle_count"),
         )
         periods.replace(merged.withColumn("last_day", utc_date("last_battle_at")), days, batch)
 
@@ -86,9 +86,9 @@ def _days_within_reach(periods: StoredTable, battle_days: set[str]) -> set[str]:
     near = shifted_days(battle_days, -1, 0, 1)
     if not near:
         return near
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(near))
-    spans_one = (
-        f"exists(array({dates}), day -> day BETWEEN {utc_date_sql('first_battle_at')} AND last_day)"
+    ending_later = periods.read({day for day in periods.partitions() - near if day > min(near)})
+    spans_one = F.exists(
+        F.lit(sorted(near)).cast("array<date>"),
+        lambda day: day.between(utc_date("first_battle_at"), F.col("last_day")),
     )
-    longer = periods.read().where(f"last_day > DATE '{min(near)}' AND last_day NOT IN ({dates})")
-    return near | periods.partitions_of(longer.where(spans_one))
+    return near | periods.partitions_of(ending_later.where(spans_one))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.counts import row_counts, totals_by_table
+from keelson.operators.counts import totals_by_table
 from keelson.operators.events import pooled
 from keelson.plans.feed.validation import (
     DESTINATIONS,
@@ -40,11 +40,11 @@ def stream_feed_to_raw(
     stream.run(stream_table(spark, source, FEED), store, every)
     loaded = totals_by_table(
         {name: tables[name].read() for name in EVENT_TABLES},
-        ["string(event_id) AS event_id", "join_key"],
-        F.count("present").alias("line_count"),
+        [F.col("event_id").cast("string"), "join_key"],
         F.count_distinct("event_id").alias("event_count"),
         F.count("join_key").alias("keyed_lines"),
-        label="destination",
     )
-    rejected = row_counts({QUARANTINE: tables[QUARANTINE].read()}, "destination")
-    return pooled([loaded, rejected.withColumnRenamed("row_count", "line_count")])
+    rejected = totals_by_table({QUARANTINE: tables[QUARANTINE].read()})
+    return pooled([loaded, rejected]).withColumnsRenamed(
+        {"table_name": "destination", "row_count": "line_count"}
+    )

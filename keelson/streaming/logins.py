@@ -20,8 +20,8 @@ def failure_alerts(failures: DataFrame) -> DataFrame:
     """The users and sliding windows with a burst among ``failures``, which hold each event once."""
     return (
         failures.groupBy("user_id", F.window("event_timestamp", ALERT_WINDOW, ALERT_SLIDE))
-        .agg(F.expr("count(*) AS failure_count"), F.expr("max(event_timestamp) AS last_failure_at"))
-        .where(f"failure_count >= {ALERT_FAILURES}")
+        .agg(F.count("*").alias("failure_count"), F.max("event_timestamp").alias("last_failure_at"))
+        .where(F.col("failure_count") >= ALERT_FAILURES)
         .selectExpr("user_id", "window.start AS window_start", "failure_count", "last_failure_at")
     )
 
@@ -44,7 +44,7 @@ def stream_login_failure_alerts(
         current = (
             failure_alerts(seen.read(shifted_days(days, 0, 1)))
             .withColumn("alert_day", utc_date("window_start"))
-            .where(F.expr("string(alert_day)").isin(days))
+            .where(F.col("alert_day").cast("string").isin(days))
         )
         alerts.replace(current, days, batch)
 

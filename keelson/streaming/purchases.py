@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import DAY, HOUR, shifted_days, slot_sql, utc_date
+from keelson.functions.dates import DAY, HOUR, seconds_between, shifted_days, slot, utc_date
 from keelson.functions.keys import hash_bucket
 from keelson.functions.money import total
 from keelson.operators.events import attributable, in_session, pooled
@@ -27,12 +27,12 @@ def stream_hourly_revenue(
 
     def store(purchases: DataFrame, batch: str) -> None:
         new = insert_new(seen, purchases.distinct(), ["event_id"], batch).read_last_batch()
-        entries = new.selectExpr(
-            f"timestamp_seconds({slot_sql('event_timestamp', HOUR)} * {HOUR}) AS hour_start",
+        entries = new.select(
+            F.timestamp_seconds(slot("event_timestamp", HOUR) * HOUR).alias("hour_start"),
             "platform",
-            "1L AS purchase_count",
-            "if(usd_cost < 0, 1L, 0L) AS refund_count",
-            "usd_cost AS revenue",
+            F.lit(1).alias("purchase_count"),
+            F.when(F.col("usd_cost") < 0, 1).otherwise(0).alias("refund_count"),
+            F.col("usd_cost").alias("revenue"),
         )
         fold_into(hours, entries, _one_per_hour, batch)
 
@@ -87,7 +87,7 @@ def stream_session_purchases(
     def events(name: str, *columns: str) -> DataFrame:
         placed = in_session(attributable(stream_table(spark, source, name)))
         return _dated(placed, "user_id", "session_id", *columns).withColumns(
-            {"event_id": F.expr("string(event_id)"), "is_start": F.lit(name == SESSIONS)}
+            {"event_id": F.col("event_id").cast("string"), "is_start": F.lit(name == SESSIONS)}
         )
 
     stream.run(pooled([events(SESSIONS), events(PURCHASES, "usd_cost")]), store, every)
@@ -100,8 +100,8 @@ def _dated(events: DataFrame, *columns: str) -> DataFrame:
 
 def _one_per_hour(entries: DataFrame) -> DataFrame:
     return entries.groupBy("hour_start", "platform").agg(
-        F.expr("sum(purchase_count) AS purchase_count"),
-        F.expr("sum(refund_count) AS refund_count"),
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("refund_count").alias("refund_count"),
         total("revenue").alias("revenue"),
     )
 
@@ -110,9 +110,9 @@ def _one_per_payer(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("user_id", "bucket")
         .agg(
-            F.expr("min(struct(first_purchase_at, first_event_id, first_product)) AS first"),
-            F.expr("max(last_purchase_at) AS last_purchase_at"),
-            F.expr("sum(purchase_count) AS purchase_count"),
+            F.min(F.struct("first_purchase_at", "first_event_id", "first_product")).alias("first"),
+            F.max("last_purchase_at").alias("last_purchase_at"),
+            F.sum("purchase_count").alias("purchase_count"),
             total("revenue").alias("revenue"),
         )
         .select("user_id", "first.*", "last_purchase_at", "purchase_count", "revenue", "bucket")
@@ -148,8 +148,7 @@ def _new_pairs(events: DataFrame) -> DataFrame:
         Side(purchases, "purchase_key", "purchase_event_id"),
         [Side(starts, "start_key", "session_event_id")],
     )
-    delay = "unix_micros(purchased_at) - unix_micros(started_at)"
-    return candidates.where(f"{delay} BETWEEN 0 AND {DAY * 1_000_000}").select(
+    return candidates.where(seconds_between("started_at", "purchased_at").between(0, DAY)).select(
         "session_event_id",
         "purchase_event_id",
         "user_id",

@@ -1,8 +1,9 @@
 """Running a stream into stored tables, with each micro-batch taking effect once.
 
-Events arrive up to weeks late and repeat at any distance, and none may be dropped. A watermark would
-drop them, and state without one grows for ever. So these streams keep no Spark state. What they have
-seen lies in tables laid out by event day, of which a micro-batch reads only the days that it touches.
+Events arrive up to weeks late and repeat at any distance, and none may be dropped. A watermark
+would drop them, and state without one grows for ever. So these streams keep no Spark state. What
+they have seen lies in tables laid out by event day, and a micro-batch reads only the days that it
+touches.
 """
 
 from collections.abc import Callable

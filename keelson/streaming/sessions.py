@@ -32,18 +32,20 @@ def stream_daily_active_users(
             visits.read(days)
             .join(registered, "user_id", "left")
             .groupBy("user_id", "event_date", "first_day")
-            .agg(F.expr("any(is_spender) AS is_spender"))
+            .agg(F.bool_or("is_spender").alias("is_spender"))
             .groupBy("event_date")
             .agg(
-                F.expr("count(*) AS active_users"),
-                F.expr("count_if(is_spender) AS spenders"),
+                F.count("*").alias("active_users"),
+                F.count_if("is_spender").alias("spenders"),
                 F.expr("count_if(first_day = event_date) AS new_users"),
             )
         )
-        replace_where(counts, recounted, F.expr("string(event_date)").isin(days))
+        replace_where(counts, recounted, F.col("event_date").cast("string").isin(days))
 
     sessions = attributable(stream_table(spark, source, SESSIONS)).select(
-        "user_id", F.expr("user_is_spender IS TRUE AS is_spender"), utc_date().alias("event_date")
+        "user_id",
+        F.col("user_is_spender").eqNullSafe(True).alias("is_spender"),
+        utc_date().alias("event_date"),
     )
     stream.run(sessions, store, every)
     return counts.read()

@@ -108,7 +108,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     command.add_argument("--format", default="parquet", help="of the saved result: %(default)s")
-    command.add_argument("--show", type=int, default=20, help="rows to print otherwise: %(default)s")
+    command.add_argument("--show", type=int, default=20, help="rows to print instead: %(default)s")
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

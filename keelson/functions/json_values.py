@@ -42,9 +42,8 @@ def fits_sql(column_type: T.DataType, text: str, key: str, value: str) -> str:
         case T.DoubleType():
             return f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
         case T.TimestampType():
-            return (
-                f"string({value}) RLIKE r'{_INSTANT}' AND try_cast({value} AS timestamp) IS NOT NULL"
-            )
+            well_formed = f"string({value}) RLIKE r'{_INSTANT}'"
+            return f"{well_formed} AND try_cast({value} AS timestamp) IS NOT NULL"
         case T.DecimalType():
             money = column_type.simpleString()
             literal = _number_literal(text, key)

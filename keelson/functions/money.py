@@ -17,6 +17,11 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.zeroifnull(F.sum(amount)).cast(TOTAL_TYPE)
 
 
+def share(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a floating-point number, null if the whole is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
 def ratio(numerator: str, count: str) -> Column:
     """``numerator / count`` to 2 places, ties away from zero, null if the count is 0.
 

@@ -29,3 +29,16 @@ def totals_by_table(
         .groupBy("table_name")
         .agg(F.count("present").alias("row_count"), *measures)
     )
+
+
+def totals_by_layer(
+    tables: Mapping[tuple[str, str], DataFrame], columns: Sequence[str] = (), *measures: Column
+) -> DataFrame:
+    """``totals_by_table`` for tables that are named by their ``layer`` and ``table_name``."""
+    by_path = {"/".join(place): rows for place, rows in tables.items()}
+    path = F.split("table_name", "/")
+    return (
+        totals_by_table(by_path, columns, *measures)
+        .select(path[0].alias("layer"), "*")
+        .withColumn("table_name", path[1])
+    )

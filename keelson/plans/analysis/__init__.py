@@ -5,6 +5,7 @@ from keelson.plans.analysis.acquisition import (
     cohort_retention,
     onboarding_funnel,
 )
+from keelson.plans.analysis.economy import currency_flow_daily
 from keelson.plans.analysis.estimates import (
     approx_active_users,
     approx_heavy_players,
@@ -17,7 +18,12 @@ from keelson.plans.analysis.fleet import (
 )
 from keelson.plans.analysis.lifecycle import weekly_user_lifecycle
 from keelson.plans.analysis.networks import linked_accounts, teammate_influence
-from keelson.plans.analysis.spending import last_battle_before_purchase, top_spenders_by_country
+from keelson.plans.analysis.service import login_health, peak_concurrent_sessions
+from keelson.plans.analysis.spending import (
+    last_battle_before_purchase,
+    product_sales,
+    top_spenders_by_country,
+)
 
 __all__ = [
     "approx_active_users",
@@ -25,9 +31,13 @@ __all__ = [
     "approx_spend_quantiles",
     "campaign_revenue_per_user",
     "cohort_retention",
+    "currency_flow_daily",
     "last_battle_before_purchase",
     "linked_accounts",
+    "login_health",
     "onboarding_funnel",
+    "peak_concurrent_sessions",
+    "product_sales",
     "ship_holdings_daily",
     "ship_usage_by_mode",
     "ships_bought_together",

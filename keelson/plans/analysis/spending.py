@@ -1,12 +1,15 @@
-"""Who spends most, and what they played just before."""
+"""Who spends most, on what, and what they played just before."""
 
+from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.money import total
+from keelson.functions.dates import REPORTING_DAY, utc_date
+from keelson.functions.money import share, total, total_or_zero
 from keelson.operators.events import each_once
+from keelson.operators.periods import Periods
 from keelson.operators.timelines import as_of_join
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES
@@ -41,13 +44,30 @@ def top_spenders_by_country(
         users.withColumn("spender_rank", F.row_number().over(by_revenue))
         .where(F.col("spender_rank") <= top)
         .join(markets, F.equal_null("country", "market"))
-        .selectExpr(
-            "country",
-            "spender_rank",
-            "user_id",
-            "revenue",
-            "try_divide(double(revenue), double(takings)) AS revenue_share",
+        .withColumn("revenue_share", share(F.col("revenue"), F.col("takings")))
+        .select("country", "spender_rank", "user_id", "revenue", "revenue_share")
+    )
+
+
+def product_sales(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Each product's purchases, refunds, buyers and share of the revenue in each period.
+
+    The window sees one row for each product, not purchases.
+    """
+    periods = Periods(as_of)
+    recent = periods.recent(read_table(spark, source, PURCHASES))
+    purchases = each_once(recent, "product_name", "user_id", "usd_cost", utc_date().alias("day"))
+    takings = F.sum("revenue").over(Window.partitionBy("period"))
+    return (
+        periods.label(purchases, "day")
+        .groupBy("period", "product_name")
+        .agg(
+            F.count("*").alias("purchase_count"),
+            F.count_if(F.col("usd_cost") < 0).alias("refund_count"),
+            F.count_distinct("user_id").alias("paying_users"),
+            total_or_zero("usd_cost").alias("revenue"),
         )
+        .withColumn("revenue_share", share(F.col("revenue"), takings))
     )
 
 

@@ -57,9 +57,10 @@ def folded_fact(
     cost. ``purchase_day`` is the session's earliest, and ``battle_rows`` is null without a battle.
     ``battles_by`` and ``ships_by`` split the groups further, and ``within`` keeps recent sessions.
     """
-    sessions, purchases, battles, ships = (
-        read_table(spark, source, name) for name in (SESSIONS, PURCHASES, BATTLES, SHIP_TRANSACTIONS)
-    )
+    sessions = read_table(spark, source, SESSIONS)
+    purchases = read_table(spark, source, PURCHASES)
+    battles = read_table(spark, source, BATTLES)
+    ships = read_table(spark, source, SHIP_TRANSACTIONS)
     rows = F.count("*")
     return (
         session_starts(within.recent(sessions) if within else sessions)

@@ -10,6 +10,11 @@ from keelson.sources.inputs import Source, read_all_checked
 from keelson.sources.warehouse import RAW, Output, Warehouse, open_warehouse
 
 
+def keyed(events: DataFrame) -> DataFrame:
+    """All rows and columns of an event table, and the join key."""
+    return events.select("*", join_key())
+
+
 def build_raw_layer(warehouse: Warehouse, source: Source) -> dict[str, DataFrame]:
     """Replace the six raw tables. Nothing is written unless all six match their schemas.
 
@@ -17,8 +22,7 @@ def build_raw_layer(warehouse: Warehouse, source: Source) -> dict[str, DataFrame
     event time for Parquet's statistics to skip old data.
     """
     events = read_all_checked(warehouse.spark, source)
-    keyed = {name: rows.select("*", join_key()) for name, rows in events.items()}
-    return warehouse.store_all(RAW, keyed)
+    return warehouse.store_all(RAW, {name: keyed(rows) for name, rows in events.items()})
 
 
 def raw_layer_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

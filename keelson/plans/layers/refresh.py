@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import constant_map
 from keelson.functions.dates import REPORTING_DAY
-from keelson.operators.counts import totals_by_table
+from keelson.operators.counts import totals_by_layer
 from keelson.operators.events import constant_rows, pooled
 from keelson.plans.layers.raw import build_raw_layer
 from keelson.plans.layers.slim import USERS, build_warehouse_layer
@@ -132,14 +132,11 @@ def daily_refresh_resume(
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
     tables = {
-        f"{layer}/{name}": rows
+        (layer, name): rows
         for layer, names in LAYER_TABLES.items()
         for name, rows in warehouse.layer(layer, names).items()
     }
-    path = F.split("table_name", "/")
-    return totals_by_table(tables).select(
-        path[0].alias("layer"), path[1].alias("table_name"), "row_count"
-    )
+    return totals_by_layer(tables)
 
 
 def _remove_unfinished_writes(warehouse: Warehouse) -> None:

@@ -6,7 +6,7 @@ from keelson.plans.metrics.first_purchase import (
     days_to_first_purchase,
     logins_before_first_purchase,
 )
-from keelson.plans.metrics.revenue import booked_revenue, user_revenue_totals
+from keelson.plans.metrics.revenue import booked_revenue, net_revenue_daily, user_revenue_totals
 from keelson.plans.metrics.ships import ship_popularity_daily
 from keelson.plans.metrics.users import (
     new_user_conversion,
@@ -21,6 +21,7 @@ __all__ = [
     "booked_revenue",
     "days_to_first_purchase",
     "logins_before_first_purchase",
+    "net_revenue_daily",
     "new_user_conversion",
     "new_user_retention",
     "registrations_per_period",

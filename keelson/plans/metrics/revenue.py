@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, utc_date
-from keelson.functions.money import total
+from keelson.functions.money import total, total_or_zero
 from keelson.operators.events import each_once
 from keelson.operators.periods import Periods
 from keelson.sources.inputs import Source, read_table
@@ -38,6 +39,37 @@ def user_revenue_totals(
     )
 
 
+def net_revenue_daily(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's booked revenue, broken down to what was really earned.
+
+    Sandbox and testers' purchases are tests, and a store pays nothing for a receipt that it did not
+    validate. The rest are sales and refunds, which make up the net. Untimed purchases are a day.
+    """
+    kind = (
+        F.when(F.col("is_sandbox") | (F.col("user_type") == "tester"), "test")
+        .when(F.col("validated"), "genuine")
+        .otherwise("unvalidated")
+    )
+    purchases = each_once(
+        read_table(spark, source, PURCHASES),
+        utc_date().alias("event_date"),
+        kind.alias("kind"),
+        "usd_cost",
+    )
+    parts = {
+        "booked_revenue": "true",
+        "test_revenue": "kind = 'test'",
+        "unvalidated_revenue": "kind = 'unvalidated'",
+        "sales": "kind = 'genuine' AND usd_cost > 0",
+        "refunds": "kind = 'genuine' AND usd_cost < 0",
+        "net_revenue": "kind = 'genuine'",
+    }
+    return purchases.groupBy("event_date").agg(
+        F.count("*").alias("purchase_count"),
+        *(total_or_zero(only_if(part, "usd_cost")).alias(name) for name, part in parts.items()),
+    )
+
+
 def _recent_purchases(spark: SparkSession, source: Source, periods: Periods) -> DataFrame:
     purchases = periods.recent(read_table(spark, source, PURCHASES))
     return each_once(purchases, "user_id", "usd_cost", utc_date().alias("day"))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from keelson.operators.skew import SLICE_SETTING
+from keelson.operators.skew import BROADCAST_SETTING, SLICE_SETTING
 from keelson.session import build_session
 from keelson.sources.warehouse import Warehouse
 from tests.odd_events import odd_tables
@@ -39,6 +39,7 @@ def strained_spark(spark):
     """
     session = spark.newSession()
     session.conf.set(SLICE_SETTING, "12")
+    session.conf.set(BROADCAST_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

@@ -1,7 +1,7 @@
 """Telemetry that is made up for the tests, to be as awkward as the schemas allow.
 
-Values come from small sets, so that ties, repeats, colliding join keys and events on the very edge of
-a day or window all occur often. One account holds a third of the rows.
+Values come from small sets, so that ties, repeats, colliding join keys and events on the very edge
+of a day or window all occur often. One account holds a third of the rows.
 """
 
 import json

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import io
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -60,6 +61,13 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan of ``rows``."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of ``result`` in a fixed order, with times in UTC."""
     return ordered(zip(*(column.to_pylist() for column in result.toArrow().columns)))
@@ -101,6 +109,12 @@ def query(source: str, sql: str) -> list[tuple]:
         return ordered(connection.sql(sql).fetchall())
 
 
+def column_types(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The columns of a DuckDB query, with Spark's names for their types."""
+    types = (str(kind).lower() for kind in relation.types)
+    return list(zip(relation.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types)))
+
+
 def assert_matches_definition(result: DataFrame, job: Callable, source: str) -> None:
     """Check the names, types and rows of ``result`` against the plain SQL of ``job``."""
     assert_matches_sql(result, plain_sql(job), source)
@@ -111,10 +125,9 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
     with connect(source) as connection:
         connection.execute(f"CREATE TABLE expected AS {sql}")
         expected = connection.sql("FROM expected")
-        types = [str(kind).lower() for kind in expected.types]
-        columns = [(n, _SPARK_TYPE_NAMES.get(t, t)) for n, t in zip(expected.columns, types)]
+        columns = column_types(expected)
         assert result.dtypes == columns, f"{result.dtypes} are not {columns}"
-        if "double" in types:
+        if "double" in dict(columns).values():
             assert_same_rows(rows_of(result), ordered(expected.fetchall()))
             return
         connection.register("found", result.toArrow())
@@ -133,6 +146,7 @@ def crash_on_writing(table_name: str):
             raise OSError("power cut")
         return replace(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut") as error:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "replace", replace_or_crash)
-        yield error
+        with pytest.raises(Exception, match="power cut") as failure:
+            yield failure

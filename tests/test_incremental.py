@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from keelson.functions.dates import before
 from keelson.plans import incremental, layers, marts
 from keelson.plans.incremental.battles import load_battles

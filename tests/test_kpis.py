@@ -37,7 +37,9 @@ def source(tmp_path):
 
 
 def test_periods_start_at_midnight_and_have_no_end(spark, source):
-    assert rows_of(kpis.active_users(spark, source)) == [("daily", 2), ("monthly", 3), ("weekly", 3)]
+    found = rows_of(kpis.active_users(spark, source))
+
+    assert found == [("daily", 2), ("monthly", 3), ("weekly", 3)]
 
 
 def test_reporting_day_is_a_parameter(spark, source):

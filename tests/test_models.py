@@ -41,8 +41,8 @@ SHIP_CONTACTS = """
 
 # Each predicting job, the column of its prediction, and SQL for its other columns.
 PREDICTIONS = {
-    models.churn_prediction: ("churn_probability", f"SELECT #1, churned FROM ({RECENT_USERS})"),
-    models.user_revenue_forecast: ("predicted_revenue", f"SELECT #1, revenue FROM ({RECENT_USERS})"),
+    models.churn_prediction: ("churn_probability", f"SELECT #1, #2 FROM ({RECENT_USERS})"),
+    models.user_revenue_forecast: ("predicted_revenue", f"SELECT #1, #3 FROM ({RECENT_USERS})"),
     models.new_user_conversion_prediction: ("conversion_probability", NEW_USERS),
 }
 

@@ -3,13 +3,13 @@
 import pytest
 
 from keelson.definitions import plain_sql
-from keelson.plans import kpis, layers
+from keelson.plans import kpis, layers, quality
 from keelson.plans.layers.refresh import RefreshError, finished_in
 from keelson.plans.layers.star import FACT
 from keelson.plans.layers.views import kpi_view_definitions
 from keelson.session import side_by_side
 from keelson.sources.inputs import read_table
-from keelson.sources.schemas import EVENT_TABLES, WAREHOUSE_COLUMNS
+from keelson.sources.schemas import BATTLES, EVENT_TABLES, WAREHOUSE_COLUMNS
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Warehouse
 from tests.support import assert_matches_definition, crash_on_writing, data_files, query, rows_of
 
@@ -118,6 +118,18 @@ def test_next_run_replaces_the_tables_and_views(spark, sample_source, empty_sour
     assert rows_of(spark.table(f"{warehouse.namespace(BI)}.arpu_weekly")) == [(0, None, None)]
 
 
+def test_reconciliation_finds_altered_and_doubled_rows(spark, odd_source, warehouse):
+    quality.layer_reconciliation(spark, odd_source, warehouse)
+    battles, logins = warehouse.table(RAW, BATTLES), warehouse.table(BI, "d_login")
+    battles.replace(battles.read().fillna({"map_name": ""}))
+    logins.append(logins.read())
+
+    report = quality.layer_reconciliation(spark, odd_source, warehouse).where("NOT matches")
+
+    found = rows_of(report.selectExpr("layer", "table_name", "stored_rows / source_rows"))
+    assert found == [(BI, "d_login", 2), (RAW, BATTLES, 1)]
+
+
 def test_unknown_step_is_refused(spark, empty_source):
     with pytest.raises(ValueError, match="No step 'facts'"):
         layers.daily_refresh_resume(spark, empty_source, stop_before="facts")

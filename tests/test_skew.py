@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.fan_out import Side, fan_out_join
-from keelson.operators.skew import HotKeys, spread_join
-from tests.support import frame, rows_of
+from keelson.operators.skew import HotKeys, KeySet, spread_join
+from tests.support import frame, plan_of, rows_of
 
 KEYS = ["hot"] * 200 + [None] * 40 + ["unmatched"] * 30 + ["a", "a", "b", "c"]
 
@@ -34,7 +34,9 @@ def test_spread_join_equals_the_plain_join(strained_spark, how):
     pairs = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)]
     lookup = frame(strained_spark, pairs, "key string, value int")
 
-    assert rows_of(spread_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    joined = spread_join(rows, lookup, ["key"], how)
+
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_spread_join_shares_a_hot_key_among_tasks(unmerged_spark):
@@ -54,6 +56,19 @@ def test_split_tells_hot_keys_from_ordinary_ones(strained_spark):
     assert rows_of(hot.distinct()) == [(None,), ("hot",), ("unmatched",)]
 
 
+@pytest.mark.parametrize(("name", "broadcast"), [("spark", True), ("strained_spark", False)])
+def test_key_set_is_broadcast_only_within_the_limit(request, name, broadcast):
+    session = request.getfixturevalue(name)
+    rows = frame(session, enumerate(KEYS), "n int, key string")
+    keys = KeySet(frame(session, [["hot"], ["a"], ["z"]], "key string"))
+
+    matching, others = keys.matching(rows), keys.others(rows)
+
+    assert ("SortMergeJoin" not in plan_of(others)) == broadcast
+    assert rows_of(matching) == [row for row in enumerate(KEYS) if row[1] in ("hot", "a")]
+    assert rows_of(others) == [row for row in enumerate(KEYS) if row[1] not in ("hot", "a")]
+
+
 def test_fan_out_join_equals_the_chain_of_left_joins(strained_spark):
     parent = side(strained_spark, "p", ["all"] * 3 + ["some"] * 2 + ["none", "cold"] + [None] * 20)
     children = [

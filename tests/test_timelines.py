@@ -38,9 +38,8 @@ def test_as_of_join_finds_the_latest_event_up_to_each_probe(session):
         found = [(t, number) for k, t, number, _ in events if k == key and t and t <= time]
         return max(found)[1] if found else None
 
-    matched = as_of_join(
-        frame(session, probes, COLUMNS), frame(session, events, COLUMNS), "key", "time", "id", "last"
-    )
+    sides = frame(session, probes, COLUMNS), frame(session, events, COLUMNS)
+    matched = as_of_join(*sides, key="key", time="time", tie="id", name="last")
 
     assert rows_of(matched.select("id", F.col("last.id").alias("last_id"))) == ordered(
         (number, latest(key, time) if key and time else None) for key, time, number, _ in probes

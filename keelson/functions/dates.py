@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +65,14 @@ def day_range(first: date, last: date) -> list[str]:
 
 
 def shifted_days(days: Iterable[str], *offsets: int) -> set[str]:
-    """The day partitions that lie any of ``offsets`` days from one of ``days``."""
-    numbers = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
-    return {str(date.fromordinal(n)) for n in numbers if 1 <= n <= date.max.toordinal()}
+    """The day partitions that lie any of ``offsets`` days from one of ``days``.
+
+    A sender's broken clock can give years that Python's dates lack, so this counts with NumPy's.
+    """
+    return {_as_spark_writes(np.datetime64(day) + offset) for day in days for offset in offsets}
+
+
+def _as_spark_writes(day: np.datetime64) -> str:
+    year, month, day_of_month = str(day).rsplit("-", 2)
+    year_format = "04d" if 0 <= int(year) <= 9999 else "+05d"
+    return f"{int(year):{year_format}}-{month}-{day_of_month}"

@@ -9,7 +9,7 @@ from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, until_end_of
 from keelson.operators.events import first_day_per_user
 from keelson.plans.marts.users import user_days
-from keelson.plans.models.linear import LinearModel, fit, log_total
+from keelson.plans.models.linear import LinearModel, fit_probability, log_total
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, REGISTRATIONS, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
@@ -51,7 +51,7 @@ def new_user_conversion_prediction(
     if train:
         users = staged(users)
         settled = users.where(F.col("registration_day") < first_day - timedelta(CONVERSION_DAYS))
-        fit(settled, list(FEATURES), F.col("converted"), "binomial").save(warehouse, MODEL_NAME)
+        fit_probability(settled, F.col("converted")).save(warehouse, MODEL_NAME)
     probability = LinearModel.load(warehouse, MODEL_NAME).prediction()
     return users.where(F.col("registration_day").between(first_day, last_day)).select(
         "user_id", "registration_day", probability.alias("conversion_probability"), "converted"
@@ -66,13 +66,14 @@ def _first_days(spark: SparkSession, source: Source, known_until: date) -> DataF
 
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
     day = F.datediff("event_date", "registration_day")
+    features = (log_total(F.expr(value), day <= 0).alias(name) for name, value in FEATURES.items())
     later_purchases = F.sum(only_if(day.between(1, CONVERSION_DAYS), "purchase_count"))
     return (
         first_day_per_user(events(REGISTRATIONS), "registration_day")
         .join(user_days({name: events(name) for name in tables}), "user_id", "left")
         .groupBy("user_id", "registration_day")
         .agg(
-            *(log_total(F.expr(value), day <= 0).alias(name) for name, value in FEATURES.items()),
+            F.struct(*features).alias("features"),
             (F.zeroifnull(later_purchases) > 0).alias("converted"),
         )
     )

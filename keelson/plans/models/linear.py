@@ -1,49 +1,49 @@
-"""Generalized linear models: fitted by Spark ML, saved as coefficients, scored as a column.
+"""Linear models: fitted by Spark ML, saved as coefficients, scored as a column.
 
-With a few dozen features, each step of the fit is one pass that sums a small matrix over the
-examples, and it converges in a handful of steps. Scoring is plain arithmetic that needs no UDF.
+Examples, and the rows to score, have a struct ``features`` of non-null numbers. Each step of a fit
+sums a small vector over the examples. Scoring is plain arithmetic that needs no UDF.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal, Self
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.sources.scratch import Scratch
 from keelson.sources.warehouse import MODELS, Warehouse
 
-Family = Literal["binomial", "poisson"]
+Link = Literal["logit", "log"]
 
 # The ridge penalty weighs about as much as this many examples, so it fades as the data grow.
-PRIOR_EXAMPLES = 30
+PRIOR_EXAMPLES = 10
 TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Predicts a probability if ``family`` is binomial, and a non-negative amount if poisson."""
+    """Predicts a probability if ``link`` is logit, and a positive amount if it is log."""
 
-    family: Family
-    intercept: float
-    weights: dict[str, float]
-    ranges: dict[str, list[float]]
+    link: Link
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
+    ranges: dict[str, list[float]] = field(default_factory=dict)
 
     def prediction(self) -> Column:
         """The prediction from a row's features.
 
         Each is held to the range seen in training, so that a bot's counts are not extrapolated.
-        Rounding hides the last digits, which vary with the order in which a fit's tasks finish.
+        Six places hide the last digits, which vary with the order in which a fit's tasks finish.
         """
         score = F.lit(self.intercept)
         for name, weight in self.weights.items():
             low, high = map(F.lit, self.ranges[name])
-            score += weight * F.least(F.greatest(name, low), high)
-        return F.round(1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score), 6)
+            score += weight * F.least(F.greatest(f"features.{name}", low), high)
+        return F.round(1 / (1 + F.exp(-score)) if self.link == "logit" else F.exp(score), 6)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store this as the newest model called ``name``. Earlier ones are kept."""
@@ -65,27 +65,41 @@ def log_total(value: Column, condition: Column) -> Column:
     return F.log1p(F.greatest(F.sum(F.when(condition, value)), F.lit(0)))
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: Column, family: Family) -> LinearModel:
-    """Fit ``label`` from the non-null, numeric columns ``features``.
+def fit_probability(examples: DataFrame, outcome: Column) -> LinearModel:
+    """A logistic regression for how likely ``outcome`` is true."""
+    with Scratch(examples.sparkSession) as scratch:
+        labelled = scratch.stage(examples.select("features", outcome.cast("double").alias("label")))
+        if model := _fit(labelled, LogisticRegression(tol=TOLERANCE), "logit"):
+            return model
+        hits, count = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    return LinearModel("logit", math.log((hits + 0.5) / (count - hits + 0.5)))
+
+
+def fit_amount(examples: DataFrame, amount: Column) -> LinearModel:
+    """A regression for ``amount`` where it is positive.
 
-    If the labels do not vary, as in a game's first weeks, the model is their smoothed mean.
+    It is fitted to the logarithm, so that the largest amounts do not set the weights alone, and is
+    then scaled to predict the examples' total.
     """
+    positive = examples.where(amount > 0).select("features", F.log(amount).alias("label"))
     with Scratch(examples.sparkSession) as scratch:
-        examples = scratch.stage(examples.select(label.cast("double").alias("label"), *features))
-        count, total, (lowest, highest), *ranges = examples.agg(
-            F.count("*"),
-            F.zeroifnull(F.sum("label")),
-            *(F.array(F.min(name), F.max(name)) for name in examples.columns),
-        ).first()
-        varying = {name: span for name, span in zip(features, ranges) if span[0] != span[1]}
-        if lowest == highest or not varying:
-            mean = (total + 0.5) / (count + 1)
-            odds = mean / (1 - mean) if family == "binomial" else mean
-            return LinearModel(family, math.log(odds), {}, {})
-
-        vectors = VectorAssembler(inputCols=list(varying), outputCol="features").transform(examples)
-        fitted = GeneralizedLinearRegression(
-            family=family, regParam=PRIOR_EXAMPLES / count, tol=TOLERANCE
-        ).fit(vectors)
+        labelled = scratch.stage(positive)
+        model = _fit(labelled, LinearRegression(solver="normal"), "log") or LinearModel("log")
+        (shortfall,) = labelled.agg(F.sum(F.exp("label")) / F.sum(model.prediction())).first()
+    return replace(model, intercept=model.intercept + math.log(shortfall or 1))
+
+
+def _fit(
+    labelled: DataFrame, estimator: LogisticRegression | LinearRegression, link: Link
+) -> LinearModel | None:
+    """The fitted model; None if the label or every feature is constant, as in a new game."""
+    examples = labelled.select("label", "features.*")
+    spans = (F.array(F.min(name), F.max(name)) for name in examples.columns)
+    count, *ranges = examples.agg(F.count("*"), *spans).first()
+    varying = {name: span for name, span in zip(examples.columns, ranges) if span[0] != span[1]}
+    if not varying.pop("label", None) or not varying:
+        return None
+    vectors = VectorAssembler(inputCols=list(varying), outputCol="features").transform(examples)
+    fitted = estimator.setRegParam(PRIOR_EXAMPLES / count).fit(vectors)
     weights = dict(zip(varying, fitted.coefficients.toArray().tolist()))
-    return LinearModel(family, fitted.intercept, weights, varying)
+    return LinearModel(link, fitted.intercept, weights, varying)

@@ -5,7 +5,6 @@ known before the cutoff. Nothing from the cutoff on reaches a model or a predict
 """
 
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from keelson.functions.columns import only_if
 from keelson.functions.dates import REPORTING_DAY, before
 from keelson.functions.money import total_or_zero
 from keelson.plans.marts.users import user_days
-from keelson.plans.models.linear import Family, LinearModel, fit, log_total
+from keelson.plans.models.linear import LinearModel, fit_amount, fit_probability, log_total
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
@@ -26,19 +25,6 @@ HORIZON_DAYS = 14
 CUTOFF = REPORTING_DAY - timedelta(HORIZON_DAYS - 1)
 
 
-class Target(NamedTuple):
-    """What a model predicts: the name that it is saved under, SQL for its label, and its family."""
-
-    model_name: str
-    label: str
-    family: Family
-
-
-CHURN = Target("churn", "churned", "binomial")
-# A Poisson fit keeps the predicted total equal to the observed one in spite of the many zeros.
-REVENUE = Target("revenue", "greatest(actual_revenue, 0)", "poisson")
-
-
 def churn_prediction(
     spark: SparkSession,
     source: Source,
@@ -50,8 +36,12 @@ def churn_prediction(
 
     ``churned`` is what the events show so far. Without ``train``, the saved model is used.
     """
-    users = _predict(spark, source, output, cutoff, train, CHURN)
-    return users.selectExpr("user_id", "prediction AS churn_probability", "churned")
+    warehouse = open_warehouse(spark, output)
+    examples, users = _snapshots(spark, source, cutoff, train)
+    if train:
+        fit_probability(examples, F.col("churned")).save(warehouse, "churn")
+    probability = LinearModel.load(warehouse, "churn").prediction()
+    return users.select("user_id", probability.alias("churn_probability"), "churned")
 
 
 def user_revenue_forecast(
@@ -63,51 +53,52 @@ def user_revenue_forecast(
 ) -> DataFrame:
     """What each user is expected to spend in the two weeks from ``cutoff``.
 
-    ``actual_revenue`` is what the events show so far. Without ``train``, the saved model is used.
+    Most spend nothing, so one model predicts whether a user pays and another how much a payer does.
+    ``actual_revenue`` is what the events show so far. Without ``train``, the saved models are used.
     """
-    users = _predict(spark, source, output, cutoff, train, REVENUE)
-    return users.selectExpr("user_id", "prediction AS predicted_revenue", "actual_revenue")
+    warehouse = open_warehouse(spark, output)
+    examples, users = _snapshots(spark, source, cutoff, train)
+    spent = F.col("actual_revenue")
+    if train:
+        fit_probability(examples, spent > 0).save(warehouse, "paying")
+        fit_amount(examples, spent).save(warehouse, "spend")
+    pays, amount = (LinearModel.load(warehouse, name).prediction() for name in ("paying", "spend"))
+    return users.select("user_id", (pays * amount).alias("predicted_revenue"), spent)
 
 
-def _predict(
-    spark: SparkSession, source: Source, output: Output, cutoff: date, train: bool, target: Target
-) -> DataFrame:
-    warehouse = open_warehouse(spark, output)
+def _snapshots(
+    spark: SparkSession, source: Source, cutoff: date, train: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The users to train on, as of two weeks before ``cutoff``, and the users to predict for."""
     known = before(cutoff + timedelta(HORIZON_DAYS))
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
     days = user_days({name: read_table(spark, source, name).where(known) for name in tables})
-    features = _features()
     if train:
         days = staged(days)
-        examples = _snapshot(days, cutoff - timedelta(HORIZON_DAYS), features)
-        model = fit(examples, list(features), F.expr(target.label), target.family)
-        model.save(warehouse, target.model_name)
-    prediction = LinearModel.load(warehouse, target.model_name).prediction()
-    return _snapshot(days, cutoff, features).withColumn("prediction", prediction)
+    features = _features()
+    earlier = cutoff - timedelta(HORIZON_DAYS)
+    return _snapshot(days, earlier, features), _snapshot(days, cutoff, features)
 
 
-def _features() -> dict[str, Column]:
-    """Aggregates over a user's days, where ``age`` is how many days before the cutoff each lies."""
+def _features() -> Column:
+    """An aggregate of a user's days, where ``age`` is how many days before the cutoff each lies."""
     last = {days: F.col("age").between(1, days) for days in (3, 7, 14, 28)}
     active = F.sign("session_starts")
-    return {
-        "days_since_session": F.min(only_if("age >= 1 AND session_starts > 0", "age")),
-        "days_known": F.log(F.max("age")),
-        "active_days_3": log_total(active, last[3]),
-        "active_days_7": log_total(active, last[7]),
-        "active_days_14": log_total(active, last[14]),
-        "active_days_28": log_total(active, last[28]),
-        "sessions_14": log_total(F.col("session_starts"), last[14]),
-        "battles_14": log_total(F.col("battle_count"), last[14]),
-        "ships_traded_14": log_total(F.col("ships_bought") + F.col("ships_sold"), last[14]),
-        "purchases_14": log_total(F.col("purchase_count"), last[14]),
-        "purchases_28": log_total(F.col("purchase_count"), last[28]),
-        "revenue_28": log_total(F.col("revenue"), last[28]),
-        "flagged_spender": F.bool_or(only_if("age >= 1", "is_spender")).cast("int"),
-    }
-
-
-def _snapshot(days: DataFrame, cutoff: date, features: dict[str, Column]) -> DataFrame:
+    return F.struct(
+        F.min(only_if("age >= 1 AND session_starts > 0", "age")).alias("days_since_session"),
+        F.log(F.max("age")).alias("days_known"),
+        *(log_total(active, within).alias(f"active_days_{days}") for days, within in last.items()),
+        log_total(F.col("session_starts"), last[14]).alias("sessions_14"),
+        log_total(F.col("battle_count"), last[14]).alias("battles_14"),
+        log_total(F.col("ships_bought") + F.col("ships_sold"), last[14]).alias("ships_traded_14"),
+        log_total(F.col("purchase_count"), last[14]).alias("purchases_14"),
+        log_total(F.col("purchase_count"), last[28]).alias("purchases_28"),
+        log_total(F.col("revenue"), last[28]).alias("revenue_28"),
+        F.bool_or(only_if("age >= 1", "is_spender")).cast("int").alias("flagged_spender"),
+    )
+
+
+def _snapshot(days: DataFrame, cutoff: date, features: Column) -> DataFrame:
     """From ``user_days``, the users with a session in the two weeks before ``cutoff``.
 
     Each has their ``features`` from before it, and their outcomes from the two weeks after.
@@ -117,9 +108,9 @@ def _snapshot(days: DataFrame, cutoff: date, features: dict[str, Column]) -> Dat
         .withColumn("age", F.datediff(F.lit(cutoff), "event_date"))
         .groupBy("user_id")
         .agg(
-            *(feature.alias(name) for name, feature in features.items()),
+            features.alias("features"),
             F.bool_and(F.expr("age >= 1 OR session_starts = 0")).alias("churned"),
             total_or_zero(only_if("age < 1", "revenue")).alias("actual_revenue"),
         )
-        .where(F.col("days_since_session") <= HORIZON_DAYS)
+        .where(F.col("features.days_since_session") <= HORIZON_DAYS)
     )

@@ -16,12 +16,16 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several times the hundred classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # On one machine, listing a few hundred folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Without a class loader of their own, streams share the session's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 Item = TypeVar("Item")

@@ -86,9 +86,7 @@ def _days_within_reach(periods: StoredTable, battle_days: set[str]) -> set[str]:
     near = shifted_days(battle_days, -1, 0, 1)
     if not near:
         return near
-    ending_later = periods.read({day for day in periods.partitions() - near if day > min(near)})
-    spans_one = F.exists(
-        F.lit(sorted(near)).cast("array<date>"),
-        lambda day: day.between(utc_date("first_battle_at"), F.col("last_day")),
-    )
+    dates, last_day = F.lit(list(near)).cast("array<date>"), F.col("last_day")
+    ending_later = periods.read(periods.partitions() - near).where(last_day > F.array_min(dates))
+    spans_one = F.exists(dates, lambda day: day.between(utc_date("first_battle_at"), last_day))
     return near | periods.partitions_of(ending_later.where(spans_one))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import flag
 from keelson.functions.dates import utc_date
-from keelson.operators.events import attributable, first_day_per_user
+from keelson.operators.events import attributable, first_day_per_user, pooled
 from keelson.operators.merge import insert_new, replace_where
 from keelson.sources.inputs import Source, read_table, stream_table
 from keelson.sources.schemas import REGISTRATIONS, SESSIONS
@@ -26,21 +27,10 @@ def stream_daily_active_users(
 
     def store(sessions: DataFrame, batch: str) -> None:
         insert_new(visits, sessions.distinct(), sessions.columns, batch)
-        registered = first_day_per_user(read_table(spark, source, REGISTRATIONS), "first_day")
         days = visits.last_batch_partitions()
-        recounted = (
-            visits.read(days)
-            .join(registered, "user_id", "left")
-            .groupBy("user_id", "event_date", "first_day")
-            .agg(F.bool_or("is_spender").alias("is_spender"))
-            .groupBy("event_date")
-            .agg(
-                F.count("*").alias("active_users"),
-                F.count_if("is_spender").alias("spenders"),
-                F.expr("count_if(first_day = event_date) AS new_users"),
-            )
-        )
-        replace_where(counts, recounted, F.col("event_date").cast("string").isin(days))
+        touched = F.col("event_date").cast("string").isin(days)
+        newcomers = first_day_per_user(read_table(spark, source, REGISTRATIONS), "event_date")
+        replace_where(counts, _daily_counts(visits.read(days), newcomers.where(touched)), touched)
 
     sessions = attributable(stream_table(spark, source, SESSIONS)).select(
         "user_id",
@@ -49,3 +39,18 @@ def stream_daily_active_users(
     )
     stream.run(sessions, store, every)
     return counts.read()
+
+
+def _daily_counts(visits: DataFrame, newcomers: DataFrame) -> DataFrame:
+    return (
+        pooled([visits, newcomers.select("*", flag("is_new"))])
+        .groupBy("user_id", "event_date")
+        .agg(F.bool_or("is_spender").alias("is_spender"), F.bool_or("is_new").alias("is_new"))
+        .where("is_spender IS NOT NULL")
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if("is_spender").alias("spenders"),
+            F.count_if("is_new").alias("new_users"),
+        )
+    )

@@ -24,9 +24,10 @@ def test_days_are_utc_days_in_any_session_time_zone(strained_spark):
     ]
 
 
-def test_day_partitions_shift_over_month_ends_and_stay_in_the_calendar():
+def test_day_partitions_shift_over_month_ends_and_beyond_four_digit_years():
     assert shifted_days(["2024-03-01"], -1, 0) == {"2024-02-29", "2024-03-01"}
-    assert shifted_days(["0001-01-01", "9999-12-31"], -1, 1) == {"0001-01-02", "9999-12-30"}
+    assert shifted_days(["9999-12-31", "-0001-12-31"], 1) == {"+10000-01-01", "0000-01-01"}
+    assert shifted_days(["+10000-01-01", "0000-01-01"], -1) == {"9999-12-31", "-0001-12-31"}
 
 
 def test_a_range_of_days_must_not_run_backwards():

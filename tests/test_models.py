@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -10,8 +11,8 @@ from keelson.functions.dates import before
 from keelson.plans import models
 from keelson.plans.models.segments import fill_empty_segments
 from keelson.sources.inputs import read_table
-from keelson.sources.schemas import EVENT_TABLES, SESSIONS
-from tests.support import frame, query, rows_of, write_source
+from keelson.sources.schemas import EVENT_TABLES, PURCHASES, SESSIONS
+from tests.support import at, frame, query, rows_of, write_source
 
 RECENT_USERS = """
     WITH spending AS (
@@ -116,6 +117,26 @@ def test_forecast_finds_the_big_spenders_and_the_right_total(spark, large_source
     assert 0.5 <= users.predicted_revenue.sum() / actual.sum() <= 2
 
 
+def test_forecast_stays_in_scale_when_one_user_spends_nearly_everything(spark, tmp_path):
+    days = [at("2023-12-25"), at("2024-01-08"), at("2024-01-22")]
+    sessions = [
+        {"user_id": str(user), "event_timestamp": day}
+        for user in range(300)
+        for day in days * (1 + user % 7)
+    ]
+    purchases = [
+        {"user_id": str(user), "event_timestamp": day, "usd_cost": Decimal(cost)}
+        for user, cost in enumerate([9000, 1, 2, 5, 1, 3])
+        for day in days
+    ]
+    source = write_source(tmp_path, {SESSIONS: sessions, PURCHASES: purchases})
+
+    users = models.user_revenue_forecast(spark, source).toPandas().set_index("user_id")
+
+    assert users.predicted_revenue.idxmax() == "0"
+    assert 0.5 <= users.predicted_revenue.sum() / float(users.actual_revenue.sum()) <= 2
+
+
 @pytest.mark.parametrize("job", PREDICTIONS)
 def test_scoring_runs_alone_from_the_saved_model(spark, sample_source, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="No model"):

@@ -85,6 +85,17 @@ def test_burst_of_failures_over_midnight_is_found_across_batches(spark, tmp_path
     ]
 
 
+def test_times_from_broken_clocks_do_not_stop_a_stream(spark, tmp_path, warehouse):
+    for step in range(2):
+        microseconds = [10**18 + step, -(10**17) + step]
+        battles = [{"user_id": "ann", "event_timestamp": time} for time in microseconds]
+        source = write_source(tmp_path, {BATTLES: battles})
+        periods = streaming.stream_play_periods(spark, source, warehouse)
+
+    found = rows_of(periods.selectExpr("year(first_battle_at)", "battle_count"))
+    assert found == [(-1199, 2), (33658, 2)]
+
+
 def test_long_running_stream_merges_its_small_files(spark, tmp_path, warehouse):
     stream = Stream(warehouse, "copy", tidy_interval=1)
     table = stream.table("copy", "day")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.events import pooled
-from keelson.operators.skew import MAX_SLICES, heaviest, rows_per_slice, scatter
+from keelson.operators.skew import MAX_SLICES, every_slice, heaviest, rows_per_slice, scattered
 from keelson.session import shuffle_partitions
 
 
@@ -92,13 +92,12 @@ def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
     own = F.col(names[index])
     below = math.prod(map(F.col, names[:index]), start=F.lit(1))
     above = math.prod(map(F.col, names[index + 1 :]), start=F.lit(1))
-    cell = F.col("_below") + below * (F.col("_own") + own * F.col("_above"))
+    rows = side.rows.join(grid, F.equal_null(side.key, "_key"), "left").fillna(1, names)
+    cell = F.col("_below") + below * (F.col("_slice") + own * F.col("_above"))
     return (
-        side.rows.join(grid, F.equal_null(side.key, "_key"), "left")
-        .fillna(1, names)
-        .withColumn("_own", scatter([side.row_id], own))
-        .withColumn("_below", F.explode(F.sequence(F.lit(0), below - 1)))
-        .withColumn("_above", F.explode(F.sequence(F.lit(0), above - 1)))
+        scattered(rows, own, [side.key, side.row_id])
+        .withColumn("_below", every_slice(below))
+        .withColumn("_above", every_slice(above))
         .withColumn(f"_cell_{index}", cell)
-        .drop("_own", "_below", "_above")
+        .drop("_below", "_slice", "_above")
     )

@@ -39,14 +39,21 @@ def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
     return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found else None
 
 
-def scatter(columns: Sequence[str], slices: Column) -> Column:
-    """A row's slice, from 0 to ``slices - 1``.
+def scattered(rows: DataFrame, slices: Column, identity: Sequence[str]) -> DataFrame:
+    """Give each row a ``_slice`` from 0 to ``slices - 1``. Rows equal in ``identity`` are copies.
 
-    The row's partition is hashed along with its values so that exact copies scatter too. Unlike a
-    random number, both come out the same when a lost task is run again.
+    The slice goes by a row's position, so that exact copies scatter too. As Spark does before a
+    round-robin shuffle, each partition is sorted first: a lost task that is run again then sends
+    the same rows to the same slices, in whatever order they reach it.
     """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), slices)
-    return F.when(slices > 1, spread).otherwise(0)
+    in_order = rows.sortWithinPartitions(F.when(slices > 1, F.xxhash64(*identity)))
+    position = F.monotonically_increasing_id()
+    return in_order.withColumn("_slice", F.pmod(F.xxhash64(position), slices))
+
+
+def every_slice(slices: Column) -> Column:
+    """A generator that copies a row to each slice from 0 to ``slices - 1``."""
+    return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
 class HotKeys:
@@ -78,14 +85,15 @@ class HotKeys:
         """
         if self._keys is None:
             return rows.join(lookup, self.on, how)
+        keys, is_hot = self._keys, self._is_hot()
         slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
-        sliced = self._with_slice(rows, scatter(rows.columns, slices))
-        copied = self._with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return sliced.join(copied, [*self.on, "_slice"], how).drop("_slice")
-
-    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
-        with_slice_counts = rows.join(self._keys, self._is_hot(), "left")
-        return with_slice_counts.select(*rows.columns, number.alias("_slice"))
+        sliced = scattered(rows.join(keys, is_hot, "left"), slices, rows.columns)
+        copied = lookup.join(keys, is_hot, "left").withColumn("_slice", every_slice(slices))
+        return (
+            sliced.drop(*keys.columns)
+            .join(copied.drop(*keys.columns), [*self.on, "_slice"], how)
+            .drop("_slice")
+        )
 
     def _is_hot(self) -> Column:
         return reduce(operator.and_, (F.equal_null(name, f"_hot_{name}") for name in self.on))

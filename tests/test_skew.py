@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.fan_out import Side, fan_out_join
-from keelson.operators.skew import HotKeys, KeySet, spread_join
+from keelson.operators.skew import HotKeys, KeySet, scattered, spread_join
 from tests.support import frame, plan_of, rows_of
 
 KEYS = ["hot"] * 200 + [None] * 40 + ["unmatched"] * 30 + ["a", "a", "b", "c"]
@@ -39,8 +39,18 @@ def test_spread_join_equals_the_plain_join(strained_spark, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_spread_join_shares_a_hot_key_among_tasks(unmerged_spark):
-    rows = frame(unmerged_spark, enumerate(KEYS), "n int, key string")
+def test_rows_get_the_same_slices_in_whatever_order_a_retry_sees_them(spark):
+    rows = [(key, n % 5) for n, key in enumerate(KEYS)]
+
+    def slices(rows):
+        partition = frame(spark, rows, "key string, n int").coalesce(1)
+        return rows_of(scattered(partition, F.lit(7), partition.columns))
+
+    assert slices(rows) == slices(reversed(rows))
+
+
+def test_spread_join_shares_even_exact_copies_among_tasks(unmerged_spark):
+    rows = frame(unmerged_spark, zip(KEYS), "key string").coalesce(1)
     lookup = frame(unmerged_spark, [["hot"]], "key string")
 
     assert largest_task_share(rows.join(lookup, "key")) == 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.jobs import JOBS
 from keelson.plans.layers.refresh import publish_to_catalog
 from keelson.session import build_session
+from keelson.sources.inputs import catalog_source
 from keelson.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A job's help and options come from its function."""
     parser = argparse.ArgumentParser("keelson", description="A game-telemetry warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; not for spark-submit")
+    parser.add_argument("--name", help="prefix of the warehouse's databases (default: its folder)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         _add_job_options(_add_command(commands, name, job), job)
@@ -59,15 +61,18 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job with the given options, and deliver its result."""
     _, *names = inspect.signature(options.job).parameters
     arguments = {name: getattr(options, name) for name in names}
+    if options.database:
+        arguments["source"] = catalog_source(spark, options.database)
     if arguments.get("output"):
-        warehouse = arguments["output"] = Warehouse(spark, options.output, run_id=options.run_id)
+        warehouse = Warehouse(spark, options.output, options.name, options.run_id)
+        arguments["output"] = warehouse
         log.info("Writing to %s as run %s", warehouse.root.path, warehouse.run_id)
     _deliver(options.job(spark, **arguments), options)
 
 
 def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the star and the KPI views of a refreshed warehouse."""
-    namespace = publish_to_catalog(Warehouse(spark, options.warehouse), options.as_of)
+    namespace = publish_to_catalog(Warehouse(spark, options.warehouse, options.name), options.as_of)
     session = spark.newSession()
     session.catalog.setCurrentDatabase(namespace)
     _deliver(session.sql(options.statement), options)
@@ -89,7 +94,9 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(command=run_job, job=job)
-    command.add_argument("--source", required=True, help="folder of the input tables")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder of the input tables")
+    source.add_argument("--database", help="catalog database of the input tables, for batch jobs")
     _, _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.name == "output":

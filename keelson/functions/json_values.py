@@ -1,74 +1,83 @@
-"""SQL for strict checks of JSON text, on Spark's variant type.
+"""Strict checks of JSON text, on Spark's variant type.
 
-``from_json`` forgives too much to validate with: it reads a number as text, a number as a time, and
-rounds money. These expressions tell what a sender really wrote, without leaving the JVM.
+``from_json`` forgives too much to validate with: it reads a number as text or as a time, and cuts
+money to its scale. These expressions tell what a sender really wrote, without leaving the JVM.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.functions.columns import constant_map
+
+# The kind of a JSON value, by its first character. Any other starts a number.
+_KINDS = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
+# From the end of the last match: all up to the next number outside a string, and that number.
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
-def object_fields_sql(text: str) -> str:
+def object_fields(text: Column) -> Column:
     """The keys and variant values of ``text``; null unless it is exactly one JSON object.
 
     The parser ignores whatever follows the first value. So the text is parsed as the first element
     of an array, whose second must then be the marker put after it.
     """
-    marker = f"xxhash64({text})"
-    parsed = f"try_parse_json(concat('[', {text}, ',', {marker}, ']'))"
-    return f"""transform(array({parsed}), pair -> if(
-        try_variant_get(pair, '$[1]', 'bigint') = {marker},
-        try_variant_get(pair, '$[0]', 'map<string, variant>'),
-        NULL
-    ))[0]"""
+    marker = F.xxhash64(text)
+
+    def fields(pair: Column) -> Column:
+        is_alone = F.try_variant_get(pair, "$[1]", "bigint") == marker
+        return F.when(is_alone, F.try_variant_get(pair, "$[0]", "map<string, variant>"))
+
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    return _computed_once(pair, fields)
 
 
-def kind_sql(value: str) -> str:
+def json_kind(value: Column) -> Column:
     """The JSON kind of a variant: string, number, boolean, null, array or object."""
-    return f"""CASE left(to_json({value}), 1)
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-    END"""
+    first_character = F.substring(F.to_json(value), 1, 1)
+    return F.coalesce(constant_map(_KINDS)[first_character], F.lit("number"))
 
 
-def fits_sql(column_type: T.DataType, text: str, key: str, value: str) -> str:
+def fits(column_type: T.DataType, text: Column, key: Column, value: Column) -> Column:
     """Whether ``column_type`` holds exactly the variant ``value``, found at ``key`` in ``text``."""
-    found = f"schema_of_variant({value})"
+    found = F.schema_of_variant(value)
     match column_type:
         case T.StringType() | T.LongType() | T.BooleanType():
-            return f"{found} = '{column_type.simpleString().upper()}'"
+            return found == column_type.simpleString().upper()
         case T.DoubleType():
-            return f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+            return _is_number(found)
         case T.TimestampType():
-            well_formed = f"string({value}) RLIKE r'{_INSTANT}'"
-            return f"{well_formed} AND try_cast({value} AS timestamp) IS NOT NULL"
+            return value.cast("string").rlike(_INSTANT) & value.try_cast(column_type).isNotNull()
         case T.DecimalType():
-            money = column_type.simpleString()
-            literal = _number_literal(text, key)
-            return f"""CASE substring_index({found}, '(', 1)
-                WHEN 'BIGINT' THEN try_cast({value} AS {money}) IS NOT NULL
-                WHEN 'DECIMAL' THEN try_cast({value} AS {money}) IS NOT NULL
-                    AND {_places(f"to_json({value})")} <= {column_type.scale}
-                WHEN 'DOUBLE' THEN exists(array({literal}), number ->
-                    try_cast(number AS {money}) IS NOT NULL
-                    AND {_places("number")} <= {column_type.scale})
-                ELSE false
-            END"""
+            # A number with an exponent or very many digits parses to a double, which may lose some.
+            number = F.when(found == "DOUBLE", _as_written(text, key)).otherwise(F.to_json(value))
+            return _is_number(found) & _computed_once(number, lambda n: _holds(column_type, n))
     raise TypeError(f"No JSON value is defined to fit {column_type.simpleString()}")
 
 
-def _number_literal(text: str, key: str) -> str:
-    """The number at ``key`` as it was written, for the rare ones that parse to a lossy double."""
-    quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', '$1"$2"')"""
-    return f"from_json({quoted}, 'map<string, string>')[{key}]"
+def _is_number(variant_type: Column) -> Column:
+    return F.substring_index(variant_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def _as_written(text: Column, key: Column) -> Column:
+    """The number at ``key`` as text, read from a copy of the object with all numbers in quotes."""
+    return F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), "map<string, string>")[key]
+
+
+def _holds(decimal: T.DecimalType, number: Column) -> Column:
+    """Whether the text of a JSON number is within the range and the places of ``decimal``."""
+    digits = F.regexp_replace(number, r"[eE].*|[-.]", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    trailing_zeros = F.length(digits) - F.length(significant)
+    exponent = F.zeroifnull(F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double"))
+    places = F.length(F.regexp_extract(number, r"\.(\d+)", 1)) - trailing_zeros - exponent
+    return number.try_cast(decimal).isNotNull() & ((significant == "") | (places <= decimal.scale))
 
 
-def _places(number: str) -> str:
-    """How many decimal places the JSON number ``number`` needs; at most 0 for a whole one."""
-    digits = f"regexp_replace({number}, r'[eE].*|[-.]', '')"
-    fraction = rf"length(regexp_extract({number}, r'\.(\d+)'))"
-    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS double), 0)"
-    zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
-    return f"if({digits} RLIKE '[1-9]', {fraction} - ({zeros}) - {exponent}, 0)"
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -35,8 +35,10 @@ def rows_per_slice(spark: SparkSession) -> int:
 
 def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
     """The ``MAX_HOT_KEYS`` heaviest of ``keys``, computed now and broadcast; None without any."""
-    found = keys.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).collect()
-    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found else None
+    found = keys.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema))
 
 
 def scattered(rows: DataFrame, slices: Column, identity: Sequence[str]) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.json_values import kind_sql, object_fields_sql
+from keelson.functions.json_values import json_kind, object_fields
+from keelson.plans.feed.validation import is_declared
 from keelson.sources.inputs import Source, read_table
-from keelson.sources.schemas import EVENT_SCHEMAS, EVENT_TABLES, FEED
+from keelson.sources.schemas import EVENT_TABLES, FEED
 
 
 def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -14,18 +15,14 @@ def feed_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     ``declared`` is false for a key that is no column of the table. Every line that names an event
     table and holds one JSON object counts, valid or not.
     """
-    declared = tuple(
-        f"{table}.{column}" for table, schema in EVENT_SCHEMAS.items() for column in schema.names
-    )
+    each_field = F.explode(object_fields(F.col("payload"))).alias("json_key", "value")
     return (
         read_table(spark, source, FEED)
-        .where(f"table_name IN {EVENT_TABLES}")
-        .selectExpr(
-            "table_name", "line_id", f"explode({object_fields_sql('payload')}) AS (json_key, value)"
-        )
-        .groupBy("table_name", "json_key", F.expr(f"{kind_sql('value')} AS json_kind"))
+        .where(F.col("table_name").isin(*EVENT_TABLES))
+        .select("table_name", "line_id", each_field)
+        .groupBy("table_name", "json_key", json_kind(F.col("value")).alias("json_kind"))
         .agg(
-            F.expr(f"concat(table_name, '.', json_key) IN {declared} AS declared"),
+            is_declared(F.col("json_key")).alias("declared"),
             F.count("*").alias("line_count"),
             F.min("line_id").alias("first_line_id"),
         )

@@ -1,12 +1,13 @@
 """Checking the feed's JSON lines against the declared schemas, and loading them by the outcome."""
 
-from collections import defaultdict
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from keelson.functions.dates import utc_date
-from keelson.functions.json_values import fits_sql, object_fields_sql
+from keelson.functions.json_values import fits, object_fields
 from keelson.functions.keys import join_key
 from keelson.operators.merge import insert_new
 from keelson.session import side_by_side
@@ -28,28 +29,41 @@ def checked_lines(feed: DataFrame) -> DataFrame:
     ok line, and ``destination`` is the table that the line goes to. Keys match by exact case,
     undeclared keys are ignored, and a key given twice makes a line malformed.
     """
-    misfits = f"map_filter(fields, (key, value) -> NOT is_variant_null(value) AND NOT {_fits()})"
-    status = f"""CASE
-        WHEN table_name IS NULL OR table_name NOT IN {EVENT_TABLES} THEN 'unknown_table'
-        WHEN fields IS NULL THEN 'malformed'
-        WHEN fields['event_id'] IS NULL OR is_variant_null(fields['event_id']) THEN 'no_event_id'
-        WHEN misfits != '' THEN 'bad_type'
-        ELSE 'ok'
-    END"""
+    table, status = F.col("table_name"), F.col("status")
+    event_id = F.col("fields")["event_id"]
+    outcome = (
+        F.when(table.isNull() | ~table.isin(*EVENT_TABLES), "unknown_table")
+        .when(F.isnull("fields"), "malformed")
+        .when(event_id.isNull() | F.is_variant_null(event_id), "no_event_id")
+        .when(F.size("misfits") > 0, "bad_type")
+        .otherwise("ok")
+    )
+    event_time = F.col("fields")["event_timestamp"].cast("timestamp")
     return (
-        feed.selectExpr("*", f"{object_fields_sql('payload')} AS fields")
-        .selectExpr("*", f"array_join(sort_array(map_keys({misfits})), ',') AS misfits")
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
+        feed.withColumn("fields", object_fields(F.col("payload")))
+        .withColumn("misfits", F.sort_array(F.map_keys(F.map_filter("fields", _is_misfit))))
+        .withColumn("status", outcome)
+        .select(
             *feed.columns,
-            "status",
-            "if(status = 'bad_type', misfits, NULL) AS bad_columns",
-            "if(status = 'ok', timestamp(fields['event_timestamp']), NULL) AS event_timestamp",
-            f"if(status = 'ok', table_name, '{QUARANTINE}') AS destination",
+            status,
+            F.when(status == "bad_type", F.array_join("misfits", ",")).alias("bad_columns"),
+            F.when(status == "ok", event_time).alias("event_timestamp"),
+            F.when(status == "ok", table).otherwise(QUARANTINE).alias("destination"),
         )
     )
 
 
+def is_declared(key: Column, of_type: DataType | None = None) -> Column:
+    """Whether ``key`` is a column of the line's table, and if a type is given, of that type."""
+    columns = [
+        f"{table}.{column.name}"
+        for table, schema in EVENT_SCHEMAS.items()
+        for column in schema
+        if of_type in (None, column.dataType)
+    ]
+    return F.concat_ws(".", "table_name", key).isin(columns)
+
+
 def rows_for(lines: DataFrame, destination: str) -> DataFrame:
     """The checked lines that go to ``destination``, as its rows.
 
@@ -81,15 +95,11 @@ def feed_validate_load(spark: SparkSession, source: Source, output: Output = Non
     return lines.select("line_id", "status", "bad_columns", "event_timestamp")
 
 
-def _fits() -> str:
-    """SQL for whether ``value`` fits the column ``key`` of the line's table, if it has one."""
-    columns = defaultdict(list)
-    for table, schema in EVENT_SCHEMAS.items():
-        for column in schema:
-            columns[column.dataType].append(f"'{table}.{column.name}'")
-    cases = (
-        f"WHEN concat(table_name, '.', key) IN ({', '.join(names)}) "
-        f"THEN {fits_sql(column_type, 'payload', 'key', 'value')}"
-        for column_type, names in sorted(columns.items(), key=lambda entry: -len(entry[1]))
-    )
-    return f"CASE {' '.join(cases)} ELSE true END"
+def _is_misfit(key: Column, value: Column) -> Column:
+    """Whether ``key`` is a column of the line's table that cannot hold ``value``."""
+    types = Counter(column.dataType for schema in EVENT_SCHEMAS.values() for column in schema)
+    misfit = F.when(F.is_variant_null(value), False)
+    for column_type, _ in types.most_common():
+        holds_value = fits(column_type, F.col("payload"), key, value)
+        misfit = misfit.when(is_declared(key, column_type), ~holds_value)
+    return misfit.otherwise(False)

@@ -71,8 +71,7 @@ def run_refresh(
                 f"Step {step} failed; resume with run id {warehouse.run_id}. {error}"
             ) from error
         records.add_record(f"{step}.json", {"attempt": attempt})
-    if attempt > 1:
-        _remove_unfinished_writes(warehouse)
+    _remove_temporary_folders(warehouse)
 
 
 def publish_to_catalog(warehouse: Warehouse, as_of: date | None) -> str:
@@ -139,8 +138,8 @@ def _table_sizes(warehouse: Warehouse) -> DataFrame:
     return totals_by_layer(tables)
 
 
-def _remove_unfinished_writes(warehouse: Warehouse) -> None:
-    """Remove what this run's broken attempts left behind. An unbroken run leaves nothing."""
+def _remove_temporary_folders(warehouse: Warehouse) -> None:
+    """Remove what this run wrote and no table uses, such as the writes of a broken attempt."""
     for layer, names in LAYER_TABLES.items():
         for name in names:
             warehouse.table(layer, name).remove_superseded()

@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,10 @@ class Folder:
         files, path = self._open()
         return files.makeQualified(path).toString()
 
+    def is_at(self, uri: str) -> bool:
+        """Whether ``uri``, a location as a catalog reports it, is this folder."""
+        return urlsplit(unquote(uri)) == urlsplit(self.qualified_path())
+
     def has(self, name: str) -> bool:
         files, path = (self / name)._open()
         return files.exists(path)

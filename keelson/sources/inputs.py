@@ -21,6 +21,13 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+def catalog_source(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The input tables that a database of the session's catalog holds, as a job's source."""
+    tables = {name: f"{database}.{name}" for name in SCHEMAS}
+    exists = spark.catalog.tableExists
+    return {name: spark.table(table) for name, table in tables.items() if exists(table)}
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an input table by its declared schema, without opening any file yet."""
     if isinstance(source, Mapping):

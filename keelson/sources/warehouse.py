@@ -93,6 +93,8 @@ class Warehouse:
         pinned = f"{name}__{table.current().write_id}"
         location = sql_text((self.root / layer).qualified_path())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+        if not self._owns_namespace(layer):
+            raise ValueError(f"The database {namespace} is not this warehouse's; use another name")
         earlier = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__*'").collect()
         self._create_external_table(f"{namespace}.{pinned}", table)
         self.spark.sql(
@@ -105,10 +107,17 @@ class Warehouse:
         return f"{namespace}.{name}"
 
     def _follow(self, layer: str, name: str) -> None:
-        catalog, namespace = self.spark.catalog, self.namespace(layer)
-        if catalog.databaseExists(namespace) and catalog.tableExists(f"{namespace}.{name}"):
+        """Repoint the catalog name of a table that has changed, if it has one."""
+        view = f"{self.namespace(layer)}.{name}"
+        if self._owns_namespace(layer) and self.spark.catalog.tableExists(view):
             self.register(layer, name)
 
+    def _owns_namespace(self, layer: str) -> bool:
+        catalog, namespace = self.spark.catalog, self.namespace(layer)
+        if not catalog.databaseExists(namespace):
+            return False
+        return (self.root / layer).is_at(catalog.getDatabase(namespace).locationUri)
+
     def _create_external_table(self, name: str, table: StoredTable) -> None:
         commit = table.current()
         base = table.folder.qualified_path()

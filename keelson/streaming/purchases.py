@@ -76,7 +76,7 @@ def stream_session_purchases(
     """
     stream = Stream(open_warehouse(spark, output), "session_purchases")
     seen = stream.table("session_purchase_event", "event_date")
-    pairs = stream.table("session_purchase")
+    pairs = stream.table("session_purchase", "purchase_day")
 
     def store(events: DataFrame, batch: str) -> None:
         marked = events.distinct().withColumn("batch", F.lit(batch))
@@ -91,7 +91,7 @@ def stream_session_purchases(
         )
 
     stream.run(pooled([events(SESSIONS), events(PURCHASES, "usd_cost")]), store, every)
-    return pairs.read()
+    return pairs.read().drop("purchase_day")
 
 
 def _dated(events: DataFrame, *columns: str) -> DataFrame:
@@ -156,4 +156,5 @@ def _new_pairs(events: DataFrame) -> DataFrame:
         "started_at",
         "purchased_at",
         "usd_cost",
+        utc_date("purchased_at").alias("purchase_day"),
     )

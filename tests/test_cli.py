@@ -35,14 +35,16 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, source, tmp_path):
     assert dict(rows) == {"daily": "0", "weekly": "1", "monthly": "1"}
 
 
-def test_sql_reads_the_views_of_a_refreshed_warehouse(spark, source, tmp_path, capsys):
+def test_refreshed_warehouse_serves_sql_and_other_jobs(spark, source, tmp_path, capsys):
     main(["daily_refresh", "--source", source, "--output", str(tmp_path / "game")])
     warehouse = ["--warehouse", str(tmp_path / "game"), "--as-of", "2025-03-05"]
 
     main(["sql", "SELECT 'users: ' || active_user_count FROM active_users_weekly", *warehouse])
-
     assert "users: 1" in capsys.readouterr().out
 
+    main(["active_users", "--database", "game_raw", "--as-of", "2025-03-05"])
+    assert "|weekly |1 " in capsys.readouterr().out
+
 
 def test_superseded_lists_the_folders_of_earlier_runs(spark, source, tmp_path, capsys):
     output = str(tmp_path / "out")

@@ -93,6 +93,18 @@ def test_catalog_name_follows_the_table(spark, table, warehouse):
     assert rows_of(spark.table(name).select("id")) == [(1,), (2,), (4,), (9,)]
 
 
+def test_warehouse_of_the_same_name_cannot_take_over_catalog_names(spark, tmp_path):
+    live, trial = (Warehouse(spark, tmp_path / place / "twin") for place in ("in use", "trial"))
+    live.store("layer", "numbers", spark.range(1))
+    name = live.register("layer", "numbers")
+
+    trial.store("layer", "numbers", spark.range(5))
+    with pytest.raises(ValueError, match="twin_layer is not this warehouse's"):
+        trial.register("layer", "numbers")
+
+    assert spark.table(name).count() == 1
+
+
 def test_insert_new_skips_stored_keys_and_rewrites_nothing(spark, table):
     stored = set(table.read().inputFiles())
 

@@ -16,7 +16,7 @@ from keelson.plans.analysis.fleet import (
     ship_usage_by_mode,
     ships_bought_together,
 )
-from keelson.plans.analysis.lifecycle import weekly_user_lifecycle
+from keelson.plans.analysis.lifecycle import level_dropoff, weekly_user_lifecycle
 from keelson.plans.analysis.networks import linked_accounts, teammate_influence
 from keelson.plans.analysis.service import login_health, peak_concurrent_sessions
 from keelson.plans.analysis.spending import (
@@ -33,6 +33,7 @@ __all__ = [
     "cohort_retention",
     "currency_flow_daily",
     "last_battle_before_purchase",
+    "level_dropoff",
     "linked_accounts",
     "login_health",
     "onboarding_funnel",

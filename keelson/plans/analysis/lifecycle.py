@@ -1,4 +1,4 @@
-"""How each week's active users came to be there, and how many left."""
+"""How users come and go: week by week, and at which level they give up."""
 
 from datetime import date, timedelta
 
@@ -11,6 +11,7 @@ from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import SESSIONS
 
 REPORTED_WEEKS = 9
+LAPSE_DAYS = 14
 
 # A user's active week says how they arrived in it, and whether they lapse in the following one.
 _MOVES = """stack(2,
@@ -54,3 +55,25 @@ def weekly_user_lifecycle(
             F.count_if(move == "lapsed").alias("lapsed_users"),
         )
     )
+
+
+def level_dropoff(
+    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, days: int = LAPSE_DAYS
+) -> DataFrame:
+    """For each level, the users who got no further, and the share of them who gave up there.
+
+    A user has lapsed after ``days`` without a session.
+    """
+    return (
+        attributable(read_table(spark, source, SESSIONS))
+        .where(until_end_of(as_of))
+        .groupBy("user_id")
+        .agg(
+            F.max("user_level").alias("user_level"),
+            (utc_date(F.max("event_timestamp")) <= as_of - timedelta(days)).alias("lapsed"),
+        )
+        .where("user_level IS NOT NULL")
+        .groupBy("user_level")
+        .agg(F.count("*").alias("user_count"), F.count_if("lapsed").alias("lapsed_users"))
+        .withColumn("dropoff_rate", F.col("lapsed_users") / F.col("user_count"))
+    )

@@ -1,13 +1,13 @@
 """Who spends most, on what, and what they played just before."""
 
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import REPORTING_DAY, utc_date
 from keelson.functions.money import share, total, total_or_zero
+from keelson.functions.text import upper_code
 from keelson.operators.events import each_once
 from keelson.operators.periods import Periods
 from keelson.operators.timelines import as_of_join
@@ -17,11 +17,6 @@ from keelson.sources.schemas import BATTLES, PURCHASES
 TOP_SPENDERS = 10
 
 
-def country_code(column: str) -> Column:
-    """A country code without its stray spaces and with a to z in upper case; null if empty."""
-    return F.nullif(F.translate(F.trim(column), ascii_lowercase, ascii_uppercase), F.lit(""))
-
-
 def top_spenders_by_country(
     spark: SparkSession, source: Source, top: int = TOP_SPENDERS
 ) -> DataFrame:
@@ -34,7 +29,7 @@ def top_spenders_by_country(
         "user_id IS NOT NULL AND usd_cost IS NOT NULL"
     )
     users = (
-        each_once(priced, country_code("payment_country").alias("country"), "user_id", "usd_cost")
+        each_once(priced, upper_code("payment_country").alias("country"), "user_id", "usd_cost")
         .groupBy("country", "user_id")
         .agg(total("usd_cost").alias("revenue"))
     )

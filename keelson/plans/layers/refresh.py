@@ -1,7 +1,7 @@
 """The daily refresh: raw, warehouse, reporting and KPI layers in turn, resumable after a stop."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,24 +40,31 @@ class RefreshError(RuntimeError):
 def run_refresh(
     warehouse: Warehouse, source: Source, as_of: date | None, stop_before: str | None = None
 ) -> None:
-    """Run the steps that the warehouse's run has not finished yet, each after the one before.
-
-    A finished step is recorded under the run id, so calling this again with that id, from any
-    process, is a new attempt that carries on where the last one ended. ``stop_before`` ends the
-    attempt early, for instance to inspect the dimensions before paying for the fact.
-    """
-    steps: dict[str, Callable[[], object]] = {
+    """Rebuild the three layers from ``source`` and publish the views, or finish doing so."""
+    steps = {
         "raw": lambda: build_raw_layer(warehouse, source),
         "warehouse": lambda: build_warehouse_layer(warehouse, warehouse.layer(RAW, EVENT_TABLES)),
         "dimensions": lambda: build_dimensions(warehouse, warehouse.layer(WAREHOUSE, DIMENSIONS)),
         "fact": lambda: build_fact(warehouse, warehouse.layer(WAREHOUSE, FACT_SOURCES)),
         "views": lambda: publish_to_catalog(warehouse, as_of),
     }
+    run_steps(warehouse, steps, stop_before)
+
+
+def run_steps(
+    warehouse: Warehouse, steps: Mapping[str, Callable[[], object]], stop_before: str | None = None
+) -> None:
+    """Run the steps that the warehouse's run has not finished yet, each after the one before.
+
+    A finished step is recorded under the run id, so calling this again with that id, from any
+    process, is a new attempt that carries on where the last one ended. ``stop_before`` ends the
+    attempt early, for instance to inspect the dimensions before paying for the fact.
+    """
     if stop_before is not None and stop_before not in steps:
         raise ValueError(f"No step {stop_before!r}; the steps are {', '.join(steps)}")
     records = warehouse.run_records()
     attempt = len((records / "attempts").names()) + 1
-    (records / "attempts").add_record(f"{attempt}.json", {"as_of": str(as_of)})
+    (records / "attempts").add_record(f"{attempt}.json", {"steps": list(steps)})
     for step, action in steps.items():
         if step == stop_before:
             return
@@ -102,7 +109,7 @@ def daily_refresh(
     """Rebuild all layers from ``source``, publish the KPI views, and count each table's rows."""
     warehouse = open_warehouse(spark, output)
     run_refresh(warehouse, source, as_of)
-    return _table_sizes(warehouse)
+    return table_sizes(warehouse)
 
 
 def daily_refresh_resume(
@@ -123,13 +130,14 @@ def daily_refresh_resume(
 
     attempts = F.explode(constant_map(finished_in(resumed))).alias("layer", "finished_in")
     return (
-        pooled([constant_rows(spark, attempts), _table_sizes(resumed)])
+        pooled([constant_rows(spark, attempts), table_sizes(resumed)])
         .groupBy(F.col("layer").alias("stage"))
         .agg(F.max("finished_in").alias("finished_in"), F.sum("row_count").alias("row_count"))
     )
 
 
-def _table_sizes(warehouse: Warehouse) -> DataFrame:
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The ``row_count`` of each table of the three layers."""
     tables = {
         (layer, name): rows
         for layer, names in LAYER_TABLES.items()

@@ -58,6 +58,11 @@ def as_dimension(rows: DataFrame, table: str) -> DataFrame:
     return rows.toDF(*map(DIMENSIONS[table].column, rows.columns))
 
 
+def as_dimensions(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimension of each of the given warehouse tables, under the dimension's name."""
+    return {DIMENSIONS[table].name: as_dimension(rows, table) for table, rows in tables.items()}
+
+
 def wide_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each session row with every combination of its battles, purchases and ship transactions.
 
@@ -78,9 +83,7 @@ def wide_fact(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_dimensions(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the dimension of each of the given warehouse tables."""
-    return warehouse.store_all(
-        BI, {DIMENSIONS[table].name: as_dimension(rows, table) for table, rows in tables.items()}
-    )
+    return warehouse.store_all(BI, as_dimensions(tables))
 
 
 def build_fact(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:

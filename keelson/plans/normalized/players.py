@@ -1,14 +1,25 @@
-"""A user dimension with history."""
+"""User dimensions: who registered, and how their state changed over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelson.functions.columns import constant_map
+from keelson.functions.dates import utc_date
+from keelson.functions.text import lower_code, upper_code
+from keelson.operators.events import each_once, latest_values
 from keelson.operators.timelines import versions
 from keelson.sources.inputs import Source, read_table
-from keelson.sources.schemas import SESSIONS
+from keelson.sources.schemas import REGISTRATIONS, SESSIONS
 from keelson.sources.warehouse import NORMALIZED, Output, open_warehouse
 
 TRACKED_STATE = ("user_is_spender", "user_is_premium", "user_clan_id")
 
+# The abbreviations for gender, and the answer that means none was given. Any other is kept.
+GENDER_SPELLINGS = {"f": "female", "m": "male"}
+NO_GENDER = "unknown"
+# Clients send this year when none was given, far more often than users are born in it.
+DEFAULT_BIRTH_YEAR = 1970
+
 
 def player_history_dimension(
     spark: SparkSession, source: Source, output: Output = None
@@ -17,3 +28,32 @@ def player_history_dimension(
     sessions = read_table(spark, source, SESSIONS)
     history = versions(sessions, "user_id", "event_timestamp", "event_id", TRACKED_STATE)
     return open_warehouse(spark, output).store(NORMALIZED, "player_history", history)
+
+
+def player_demographics(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Store and return one cleaned row per registered user, without their name or address.
+
+    Each attribute comes from the user's latest registration that gives a usable value.
+    """
+    gender = F.nullif(lower_code("gender"), F.lit(NO_GENDER))
+    attributes = {
+        "country": upper_code("user_country"),
+        "gender": F.coalesce(constant_map(GENDER_SPELLINGS)[gender], gender),
+        "birth_year": F.nullif(F.year(utc_date("birth_year")), F.lit(DEFAULT_BIRTH_YEAR)),
+        "email_domain": lower_code(F.regexp_extract("email", "@([^@]*)$", 1)),
+    }
+    cleaned = (
+        read_table(spark, source, REGISTRATIONS)
+        .where("user_id IS NOT NULL")
+        .withColumns(attributes)
+    )
+    users = (
+        each_once(cleaned, "user_id", "event_timestamp", "event_id", *attributes)
+        .groupBy("user_id")
+        .agg(
+            F.min("event_timestamp").alias("registered_at"),
+            F.count("*").alias("registrations"),
+            *latest_values(attributes, F.struct("event_timestamp", "event_id")),
+        )
+    )
+    return open_warehouse(spark, output).store(NORMALIZED, "player_demographics", users)

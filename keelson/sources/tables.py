@@ -55,7 +55,7 @@ class StoredTable:
         on_change: Callable[[], object] = lambda: None,
     ):
         self.folder = folder
-        self._run_id = run_id
+        self._own_prefix = f"write={run_id}-"
         self._on_change = on_change
         self._commits = folder / "_commits"
         self._commit = Commit()
@@ -78,6 +78,10 @@ class StoredTable:
         """Whether ``batch`` is the last micro-batch that changed the table."""
         return batch is not None and self.current().batch == batch
 
+    def has_rows_of_this_run(self) -> bool:
+        """Whether the table includes a write of this run, from whichever attempt."""
+        return any(name.startswith(self._own_prefix) for name in self.current().folders)
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as they are now, or only those of ``partitions``. Later changes do not show."""
         return self._read([name for name in self.current().folders if _is_in(name, partitions)])
@@ -118,7 +122,7 @@ class StoredTable:
         if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(base.schema)):
             raise ValueError(f"The rows do not have the columns of {self.folder.path}")
         write_id = uuid.uuid4().hex[:12]
-        written = self._write(rows, f"write={self._run_id}-{write_id}")
+        written = self._write(rows, self._own_prefix + write_id)
         commit = Commit(
             version=base.version + 1,
             write_id=write_id,
@@ -163,7 +167,7 @@ class StoredTable:
 
     def remove_superseded(self, versions_kept: int = 1) -> list[str]:
         """Remove the superseded folders that this run wrote, and return those of other runs."""
-        own = f"{self.folder.path}/write={self._run_id}-"
+        own = (self.folder / self._own_prefix).path
         others = []
         for path in self.superseded(versions_kept):
             if path.startswith(own):

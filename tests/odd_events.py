@@ -56,6 +56,9 @@ BY_COLUMN = {
     "platform": ["ios", "IOS", None],
     "user_region": ["eu", "", None],
     "user_clan_id": ["c1", "c1", "", None],
+    "user_type": ["player", "player", "tester", None],
+    "gender": ["F", "female", " m", "Male", "non-binary", "unknown", "", None],
+    "email": ["A@Mail.example ", "a@b@post.example", "nobody", "a@", None],
     "payment_country": ["de", " DE", "De ", "DE", "ß", "é", "", "  ", None],
 }
 BY_TYPE = {

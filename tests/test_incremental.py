@@ -2,16 +2,25 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from keelson.functions.dates import before
-from keelson.plans import incremental, layers, marts
+from keelson.plans import incremental, layers, marts, quality
 from keelson.plans.incremental.battles import load_battles
 from keelson.plans.incremental.player_state import merge_player_state
 from keelson.plans.layers.deduplicate import deduplicated
 from keelson.plans.layers.star import FACT, FACT_SOURCES
 from keelson.sources.inputs import read_table
-from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS
+from keelson.sources.schemas import BATTLES, EVENT_TABLES, PURCHASES, SESSIONS
 from keelson.sources.warehouse import BI, INCREMENTAL, MARTS
-from tests.support import assert_matches_definition, at, data_files, rows_of, write_source
+from tests.support import (
+    assert_matches_definition,
+    at,
+    crash_on_writing,
+    data_files,
+    rows_of,
+    write_source,
+)
 
 
 def test_late_battles_reach_their_old_day_once_and_leave_other_days_alone(
@@ -47,6 +56,26 @@ def test_refreshed_fact_equals_a_rebuild_and_keeps_untouched_days(spark, sample_
         assert len(first_files & set(fact.inputFiles())) > len(first_files) / 2
 
 
+def test_appended_delivery_gives_the_tables_of_a_full_refresh(spark, sample_source, warehouse):
+    events = {name: read_table(spark, sample_source, name) for name in EVENT_TABLES}
+    late = F.pmod(F.xxhash64("event_id"), F.lit(4)) == 0
+    backlog = {name: rows.where(~late) for name, rows in events.items()}
+    delivery = {name: rows.where(late) for name, rows in events.items()}
+    incremental.daily_append(spark, backlog, warehouse.root.path)
+
+    with crash_on_writing("d_login"):
+        incremental.daily_append(spark, delivery, warehouse)
+    for _ in range(2):
+        sizes = incremental.daily_append(spark, delivery, warehouse)
+
+    assert_matches_definition(sizes, layers.daily_refresh, sample_source)
+    for name, job in {FACT: layers.star_fact, "d_user_id": layers.user_dimension}.items():
+        stored = spark.table(f"{warehouse.namespace(BI)}.{name}")
+        assert_matches_definition(stored, job, sample_source)
+    checked = quality.layer_reconciliation(spark, sample_source, warehouse).collect()
+    assert all(table.matches for table in checked)
+
+
 def test_player_state_is_the_same_in_any_order_of_deliveries(spark, odd_source, warehouse):
     sessions = read_table(spark, odd_source, SESSIONS)
     table = warehouse.table(INCREMENTAL, "player_state")

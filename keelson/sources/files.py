@@ -78,6 +78,7 @@ class Folder:
         files, path = self._open()
         if files.exists(path) and not files.delete(path, True):
             raise OSError(f"Could not remove {self.path}")
+        files.cancelDeleteOnExit(path)
 
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,6 +1,8 @@
-"""The session and the inputs that the tests share."""
+"""The sessions and inputs that the tests share, and the running of tests side by side."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,13 +13,15 @@ from keelson.sources.warehouse import Warehouse
 from tests.odd_events import odd_tables
 from tests.support import write_source
 
+TESTS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             # Thousands of tiny plans run too briefly to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -65,6 +69,43 @@ def empty_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def sources(sample_source, odd_source, empty_source):
+    return {"sample": sample_source, "odd": odd_source, "empty": empty_source}
+
+
 @pytest.fixture
-def warehouse(spark, tmp_path_factory):
-    return Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
+def warehouse(request):
+    return new_warehouse(request)
+
+
+def new_folder(request):
+    return request.getfixturevalue("tmp_path_factory").mktemp("case")
+
+
+def new_warehouse(request):
+    return Warehouse(request.getfixturevalue("spark"), new_folder(request))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def concurrent_tests(request):
+    """Start a module's tests that are marked ``concurrent``; pytest then just awaits each.
+
+    One small Spark job leaves most cores idle. Such a test may take its parameters, ``tmp_path``,
+    ``warehouse``, and any fixture that the whole module shares.
+    """
+
+    def argument(item, name):
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        fresh = {"tmp_path": new_folder, "warehouse": new_warehouse}
+        if name in given:
+            return given[name]
+        return fresh[name](request) if name in fresh else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(TESTS_AT_ONCE)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("concurrent"):
+            values = [argument(item, name) for name in inspect.signature(item.function).parameters]
+            item.runtest = pool.submit(item.function, *values).result
+    yield
+    pool.shutdown(cancel_futures=True)

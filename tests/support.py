@@ -2,9 +2,10 @@
 
 import io
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keelson.definitions import plain_sql
+from keelson.sources.inputs import Source
 from keelson.sources.schemas import FEED, PURCHASES, SCHEMAS
 from keelson.sources.tables import StoredTable
+from keelson.sources.warehouse import Warehouse
 
 _SPARK_TYPE_NAMES = {
     "varchar": "string",
@@ -136,17 +139,22 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
             assert not only, f"Rows {one} but not {other}: {only}"
 
 
-@contextmanager
-def crash_on_writing(table_name: str):
-    """Expect the block to fail, as in a power cut, when it comes to change the named table."""
-    replace = StoredTable.replace
+class _FailingWarehouse(Warehouse):
+    """The same run as ``warehouse``, but the power is cut when it comes to change one table."""
 
-    def replace_or_crash(table, *arguments):
-        if table.folder.name == table_name:
-            raise OSError("power cut")
-        return replace(table, *arguments)
+    def __init__(self, warehouse: Warehouse, table_name: str):
+        super().__init__(warehouse.spark, warehouse.root.path, warehouse.name, warehouse.run_id)
+        self._table_name = table_name
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "replace", replace_or_crash)
-        with pytest.raises(Exception, match="power cut") as failure:
-            yield failure
+    def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
+        table = super().table(layer, name, partition_by)
+        if name == self._table_name:
+            table.replace = Mock(side_effect=OSError("power cut"))
+        return table
+
+
+def crash(job: Callable, source: Source, warehouse: Warehouse, on_writing: str) -> Exception:
+    """Run ``job`` until it comes to change the table ``on_writing``, and return its failure."""
+    with pytest.raises(Exception, match="power cut") as failure:
+        job(warehouse.spark, source, _FailingWarehouse(warehouse, on_writing))
+    return failure.value

@@ -1,39 +1,23 @@
 """Every job that has a plain SQL definition gives exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from keelson.definitions import plain_sql
 from keelson.jobs import JOBS
 from tests.support import assert_matches_definition
 
-JOBS_AT_ONCE = 6
+DEFINED = [job for job in JOBS.values() if plain_sql(job)]
+
+pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("job", DEFINED)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, strained_spark, sample_source, odd_source, empty_source):
-    """The selected cases, run several at once because one small job leaves most cores idle."""
-    inputs = {
-        "sample": (spark, sample_source),
-        "odd_and_hot": (strained_spark, odd_source),
-        "empty": (spark, empty_source),
-    }
+def test_on_sample_events(spark, job, sample_source):
+    assert_matches_definition(job(spark, sample_source), job, sample_source)
 
-    def compare(name: str, events: str) -> None:
-        session, source = inputs[events]
-        assert_matches_definition(JOBS[name](session, source), JOBS[name], source)
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        (case["name"], case["events"]): pool.submit(compare, **case)
-        for case in (item.callspec.params for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+def test_on_odd_events_with_hot_keys(strained_spark, job, odd_source):
+    assert_matches_definition(job(strained_spark, odd_source), job, odd_source)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-@pytest.mark.parametrize("events", ["sample", "odd_and_hot", "empty"])
-def test_job_matches_its_definition(comparisons, name, events):
-    comparisons[name, events].result()
+def test_on_empty_tables(spark, job, empty_source):
+    assert_matches_definition(job(spark, empty_source), job, empty_source)

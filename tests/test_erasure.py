@@ -8,15 +8,17 @@ from keelson.plans.incremental.erasure import FilesLeftError
 from keelson.sources.inputs import read_table
 from keelson.sources.schemas import BATTLES, ERASED_AT, EVENT_TABLES, LOGINS
 from keelson.sources.warehouse import RETAINED, Warehouse
-from tests.support import at, crash_on_writing, data_files, rows_of, write_source
+from tests.support import at, crash, data_files, rows_of, write_source
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture
-def source(tmp_path):
+
+@pytest.fixture(scope="module")
+def source(tmp_path_factory):
     """Two users in every table. Only a login tells that one of them is erased."""
     tables = {name: [{"user_id": "stays"}, {"user_id": "goes"}] for name in EVENT_TABLES}
     tables[LOGINS] += [{"user_id": user, ERASED_AT: at("2024-01-20")} for user in ("goes", None)]
-    return write_source(tmp_path, tables)
+    return write_source(tmp_path_factory.mktemp("erasure"), tables)
 
 
 def users_in_files(folder):
@@ -35,8 +37,7 @@ def test_purge_leaves_no_trace_and_a_second_one_deletes_nothing(spark, source, w
 
 def test_restart_finishes_the_purge_after_the_marks_are_gone(spark, source, warehouse):
     warehouse.store(RETAINED, BATTLES, read_table(spark, source, BATTLES))
-    with crash_on_writing(BATTLES):
-        erased_users_purge(spark, source, warehouse)
+    crash(erased_users_purge, source, warehouse, on_writing=BATTLES)
     assert users_in_files(warehouse.table(RETAINED, LOGINS).folder.path) == {"stays"}
 
     resumed = Warehouse(spark, warehouse.root.path, run_id=warehouse.run_id)

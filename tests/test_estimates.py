@@ -14,6 +14,10 @@ from keelson.sources.schemas import BATTLES, EVENT_SCHEMAS, PURCHASES, SESSIONS
 from keelson.sources.warehouse import MARTS
 from tests.support import at, connect, query, rows_of, write_source
 
+pytestmark = pytest.mark.concurrent
+
+on_every_input = pytest.mark.parametrize("events", ["sample", "odd", "empty", "crowded"])
+
 
 @pytest.fixture(scope="module")
 def crowded_source(tmp_path_factory):
@@ -32,12 +36,14 @@ def crowded_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("crowded"), tables)
 
 
-@pytest.fixture(params=["sample_source", "odd_source", "empty_source", "crowded_source"])
-def source(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def inputs(sources, crowded_source):
+    return sources | {"crowded": crowded_source}
 
 
-def test_active_users_are_within_five_percent(spark, source):
+@on_every_input
+def test_active_users_are_within_five_percent(spark, inputs, events):
+    source = inputs[events]
     exact = query(source, plain_sql(marts.kpi_history_backfill))
 
     found = rows_of(analysis.approx_active_users(spark, source))
@@ -59,7 +65,9 @@ def test_active_users_come_from_the_stored_sketches_alone(spark, odd_source, war
     assert rows_of(active_user_estimates(sketches, History(first, last))) == expected
 
 
-def test_spend_quantiles_are_spends_of_nearly_the_right_rank(spark, source):
+@on_every_input
+def test_spend_quantiles_are_spends_of_nearly_the_right_rank(spark, inputs, events):
+    source = inputs[events]
     totals = query(source, plain_sql(metrics.user_revenue_totals))
 
     found = rows_of(analysis.approx_spend_quantiles(spark, source))
@@ -74,7 +82,9 @@ def test_spend_quantiles_are_spends_of_nearly_the_right_rank(spark, source):
             assert bisect_right(spends, spend) >= (share - 0.005) * users
 
 
-def test_heavy_players_are_all_above_one_percent_and_none_below_half(spark, source):
+@on_every_input
+def test_heavy_players_are_all_above_one_percent_and_none_below_half(spark, inputs, events):
+    source = inputs[events]
     counts = """
         SELECT day, user_id, count(*), sum(count(*)) OVER (PARTITION BY day)
         FROM (SELECT event_timestamp::DATE AS day, user_id FROM multiplayer_battle)
@@ -92,7 +102,9 @@ def test_heavy_players_are_all_above_one_percent_and_none_below_half(spark, sour
     assert not found
 
 
-def test_column_profile_has_exact_counts_and_close_estimates(spark, source):
+@on_every_input
+def test_column_profile_has_exact_counts_and_close_estimates(spark, inputs, events):
+    source = inputs[events]
     found = rows_of(quality.raw_column_profile(spark, source))
 
     declared = [(table, name) for table, schema in EVENT_SCHEMAS.items() for name in schema.names]

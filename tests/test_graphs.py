@@ -13,6 +13,8 @@ from keelson.operators.team_graph import team_page_rank
 from keelson.plans.analysis import teammate_influence
 from tests.support import assert_same_rows, frame, ordered, query, rows_of
 
+pytestmark = pytest.mark.concurrent
+
 SEATS = """
     SELECT multiplayer_battle_id, multiplayer_battle_team, user_id FROM multiplayer_battle
     WHERE multiplayer_battle_id || multiplayer_battle_team || user_id IS NOT NULL
@@ -66,9 +68,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(strained_spark):
     assert roots.count() == sum(map(len, expected))
 
 
-@pytest.mark.parametrize("events", ["sample_source", "empty_source"])
-def test_teammate_influence_is_page_rank(spark, request, events):
-    source = request.getfixturevalue(events)
+@pytest.mark.parametrize("events", ["sample", "empty"])
+def test_teammate_influence_is_page_rank(spark, sources, events):
+    source = sources[events]
 
     found = rows_of(teammate_influence(spark, source))
 

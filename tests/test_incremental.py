@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import before
@@ -13,14 +14,9 @@ from keelson.plans.layers.star import FACT, FACT_SOURCES
 from keelson.sources.inputs import read_table
 from keelson.sources.schemas import BATTLES, EVENT_TABLES, PURCHASES, SESSIONS
 from keelson.sources.warehouse import BI, INCREMENTAL, MARTS
-from tests.support import (
-    assert_matches_definition,
-    at,
-    crash_on_writing,
-    data_files,
-    rows_of,
-    write_source,
-)
+from tests.support import assert_matches_definition, at, crash, data_files, rows_of, write_source
+
+pytestmark = pytest.mark.concurrent
 
 
 def test_late_battles_reach_their_old_day_once_and_leave_other_days_alone(
@@ -63,8 +59,7 @@ def test_appended_delivery_gives_the_tables_of_a_full_refresh(spark, sample_sour
     delivery = {name: rows.where(late) for name, rows in events.items()}
     incremental.daily_append(spark, backlog, warehouse.root.path)
 
-    with crash_on_writing("d_login"):
-        incremental.daily_append(spark, delivery, warehouse)
+    crash(incremental.daily_append, delivery, warehouse, on_writing="d_login")
     for _ in range(2):
         sizes = incremental.daily_append(spark, delivery, warehouse)
 

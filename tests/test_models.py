@@ -14,6 +14,8 @@ from keelson.sources.inputs import read_table
 from keelson.sources.schemas import EVENT_TABLES, PURCHASES, SESSIONS
 from tests.support import at, frame, query, rows_of, write_source
 
+pytestmark = pytest.mark.concurrent
+
 RECENT_USERS = """
     WITH spending AS (
         SELECT DISTINCT event_id, user_id, usd_cost FROM in_app_purchase
@@ -75,10 +77,10 @@ def offers_by_user(spark, source):
     return offers
 
 
-@pytest.mark.parametrize("events", ["odd_source", "empty_source"])
+@pytest.mark.parametrize("events", ["odd", "empty"])
 @pytest.mark.parametrize("job", PREDICTIONS)
-def test_every_user_gets_a_prediction_and_their_true_outcome(strained_spark, request, job, events):
-    source = request.getfixturevalue(events)
+def test_every_user_gets_a_prediction_and_their_true_outcome(strained_spark, sources, job, events):
+    source = sources[events]
     column, outcomes = PREDICTIONS[job]
 
     result = job(strained_spark, source)
@@ -191,9 +193,9 @@ def test_centres_without_points_move_to_the_points_served_worst(spark):
     assert fill_empty_segments(points, [[0.0], [100.0]], 3) == [[0.0], [9.0], [5.0]]
 
 
-@pytest.mark.parametrize("events", ["sample_source", "odd_source", "empty_source"])
-def test_each_user_is_offered_ten_ships_that_only_others_know(spark, request, events):
-    source = request.getfixturevalue(events)
+@pytest.mark.parametrize("events", ["sample", "odd", "empty"])
+def test_each_user_is_offered_ten_ships_that_only_others_know(spark, sources, events):
+    source = sources[events]
     known, _ = known_and_later_ships(source)
     catalogue = set().union(*known.values())
 

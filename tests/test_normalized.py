@@ -8,6 +8,8 @@ from keelson.sources.schemas import BATTLES, EVENT_TABLES, SHIP_TRANSACTIONS, ta
 from keelson.sources.warehouse import NORMALIZED, Warehouse
 from tests.support import assert_matches_sql, at, query, rows_of, write_source
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.fixture(scope="module")
 def normal_form(spark, odd_source, tmp_path_factory):

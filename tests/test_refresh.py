@@ -11,7 +11,9 @@ from keelson.session import side_by_side
 from keelson.sources.inputs import read_table
 from keelson.sources.schemas import BATTLES, EVENT_TABLES, WAREHOUSE_COLUMNS
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Warehouse
-from tests.support import assert_matches_definition, crash_on_writing, data_files, query, rows_of
+from tests.support import assert_matches_definition, crash, data_files, query, rows_of
+
+pytestmark = pytest.mark.concurrent
 
 PERIODS = ("daily", "weekly", "monthly")
 PERIOD_VIEWS = {
@@ -88,11 +90,10 @@ def test_stored_layer_is_a_source_for_jobs(spark, refreshed, sample_source):
 
 
 def test_failed_step_stops_the_refresh_and_a_restart_carries_on(spark, sample_source, warehouse):
-    with crash_on_writing(FACT) as failure:
-        layers.daily_refresh(spark, sample_source, warehouse)
+    failure = crash(layers.daily_refresh, sample_source, warehouse, on_writing=FACT)
 
-    assert failure.type is RefreshError
-    assert f"Step fact failed; resume with run id {warehouse.run_id}" in str(failure.value)
+    assert isinstance(failure, RefreshError)
+    assert f"Step fact failed; resume with run id {warehouse.run_id}" in str(failure)
     assert not warehouse.table(BI, FACT).exists()
     assert not spark.catalog.databaseExists(warehouse.namespace(BI))
 

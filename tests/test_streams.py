@@ -10,14 +10,9 @@ from keelson.sources.inputs import stream_table
 from keelson.sources.schemas import BATTLES, LOGINS, REGISTRATIONS
 from keelson.streaming.runner import Stream
 from tests.odd_events import odd_tables
-from tests.support import (
-    assert_matches_definition,
-    at,
-    crash_on_writing,
-    data_files,
-    rows_of,
-    write_source,
-)
+from tests.support import assert_matches_definition, at, crash, data_files, rows_of, write_source
+
+pytestmark = pytest.mark.concurrent
 
 # For each stream, a table that a micro-batch changes only after or beside its other tables.
 LAST_TABLES = {
@@ -42,17 +37,14 @@ def deliveries():
 
 
 @pytest.mark.parametrize("job", LAST_TABLES)
-def test_stream_survives_a_crash_in_the_middle_of_a_batch(spark, deliveries, tmp_path, job):
-    def deliver_and_run(delivery):
-        return job(spark, write_source(tmp_path / "in", delivery), tmp_path / "out")
+def test_stream_survives_a_crash_within_a_batch(spark, deliveries, tmp_path, warehouse, job):
+    job(spark, write_source(tmp_path, deliveries[0]), warehouse)
+    crash(job, write_source(tmp_path, deliveries[1]), warehouse, on_writing=LAST_TABLES[job])
 
-    deliver_and_run(deliveries[0])
-    with crash_on_writing(LAST_TABLES[job]):
-        deliver_and_run(deliveries[1])
-    result = deliver_and_run(deliveries[2])
+    result = job(spark, write_source(tmp_path, deliveries[2]), warehouse.root.path)
 
     assert not result.isEmpty()
-    assert_matches_definition(result, job, tmp_path / "in")
+    assert_matches_definition(result, job, tmp_path)
 
 
 def test_late_battle_joins_a_period_that_ended_days_later(spark, tmp_path, warehouse):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from keelson.operators.broadcasts import KeySet, narrowed_for_join
 from keelson.sources.tables import StoredTable
 
 
@@ -21,8 +22,9 @@ def insert_new(
     if table.holds(batch):
         return table
     if table.exists():
-        stored = table.read(table.partitions_of(rows))
-        rows = rows.join(stored.select(*key), list(key), "anti").selectExpr(*rows.columns)
+        stored = table.read(table.partitions_of(rows)).select(*key)
+        known = narrowed_for_join(stored, rows.select(*key))
+        rows = rows.join(known, list(key), "anti").selectExpr(*rows.columns)
     return table.append(rows, batch)
 
 
@@ -34,11 +36,9 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTab
     """
     if not table.exists():
         return table.replace(rows)
-    key = list(key)
-    replaced = table.read().join(rows.select(*key), key, "semi")
-    touched = table.partitions_of(rows.unionByName(replaced))
-    kept = table.read(touched).join(rows.select(*key), key, "anti")
-    return table.replace(rows.unionByName(kept), touched)
+    changed = KeySet(rows.select(*key))
+    touched = table.partitions_of(rows.unionByName(changed.matching(table.read())))
+    return table.replace(rows.unionByName(changed.others(table.read(touched))), touched)
 
 
 def fold_into(

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 SLICE_SETTING = "spark.keelson.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
-# A stored lookup table that measures no more than this setting is broadcast.
-BROADCAST_SETTING = "spark.keelson.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
-
 # More slices than a stage has tasks would spread a key no further.
 MAX_SLICES = 100_000
 
@@ -44,9 +40,9 @@ def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
 def scattered(rows: DataFrame, slices: Column, identity: Sequence[str]) -> DataFrame:
     """Give each row a ``_slice`` from 0 to ``slices - 1``. Rows equal in ``identity`` are copies.
 
-    The slice goes by a row's position, so that exact copies scatter too. As Spark does before a
-    round-robin shuffle, each partition is sorted first: a lost task that is run again then sends
-    the same rows to the same slices, in whatever order they reach it.
+    The slice goes by a row's position, so that exact copies scatter too. Each partition is sorted
+    first, so that a lost task that is run again sends the same rows to the same slices, in whatever
+    order they reach it.
     """
     in_order = rows.sortWithinPartitions(F.when(slices > 1, F.xxhash64(*identity)))
     position = F.monotonically_increasing_id()
@@ -106,35 +102,3 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``lookup``, which has few rows for each key."""
     return HotKeys(rows, on).join(rows, lookup, how)
-
-
-class KeySet:
-    """Distinct, stored text keys by which wide tables are filtered.
-
-    The keys are measured once. Within the broadcast limit a table is filtered where it lies, with
-    no shuffle. Beyond it the table is shuffled, with its hot keys salted.
-    """
-
-    _BYTES_PER_ROW = 32
-
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
-        (self._column,) = keys.columns
-        size = keys.agg(F.sum(F.octet_length(self._column) + self._BYTES_PER_ROW)).first()[0] or 0
-        limit = keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        self._fits_broadcast = size <= int(limit)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        return self._filter(rows, "semi")
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is null or not in the set."""
-        return self._filter(rows, "anti")
-
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._fits_broadcast:
-            kept = rows.join(F.broadcast(self._keys), self._column, how)
-        else:
-            kept = spread_join(rows, self._keys, [self._column], how)
-        return kept.selectExpr(*rows.columns)

@@ -8,13 +8,13 @@ members are counted with bitmaps. Both ways are exact, so the bound affects only
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.broadcasts import KeySet
 from keelson.operators.events import pooled
-from keelson.operators.skew import HotKeys, spread_join
+from keelson.operators.page_rank import Flow, Route, page_rank
+from keelson.operators.skew import spread_join
 from keelson.sources.scratch import Scratch, staged
 
 MAX_ROSTER = 64
-DAMPING = 0.85
-ITERATIONS_PER_STAGING = 5
 
 
 def team_page_rank(seats: DataFrame, iterations: int, max_roster: int = MAX_ROSTER) -> DataFrame:
@@ -24,14 +24,7 @@ def team_page_rank(seats: DataFrame, iterations: int, max_roster: int = MAX_ROST
     number of matches in which they shared a side. Scores start at 1 and keep their total.
     """
     with Scratch(seats.sparkSession) as scratch:
-        seats = scratch.stage(seats.distinct())
-        large = seats.groupBy("match").count().where(F.col("count") > max_roster).select("match")
-        crowds = None
-        if not large.isEmpty():
-            large, matches = scratch.stage(large), HotKeys(seats, ["match"])
-            crowds = _Crowds(matches.join(seats, large, "semi"), scratch)
-            seats = matches.join(seats, large, "anti")
-
+        seats, crowds = _without_crowds(scratch.stage(seats.distinct()), max_roster, scratch)
         links = scratch.stage(_links(seats))
         contacts = [links.selectExpr("member", "1L AS mates", "weight")]
         if crowds:
@@ -44,30 +37,23 @@ def team_page_rank(seats: DataFrame, iterations: int, max_roster: int = MAX_ROST
             .where("mates > 0")
         )
 
-        routes = [[_Flow(_shares(links, members), scratch)]]
+        routes = [[Flow(_shares(links, members), scratch)]]
         if crowds:
             routes.append(crowds.route(members))
-        scores = members.selectExpr("member AS node", "1D AS score")
-        for done in range(1, iterations + 1):
-            scores = _passed_on(scores, routes)
-            # With two routes a plan holds the previous scores twice, and would double every time.
-            if done < iterations and (crowds or done % ITERATIONS_PER_STAGING == 0):
-                scores = scratch.stage(scores)
+        scores = page_rank(members.selectExpr("member AS node"), routes, iterations, scratch)
         ranked = members.join(scores.withColumnRenamed("node", "member"), "member")
         return staged(ranked.drop("strength"))
 
 
-class _Flow:
-    """A sparse matrix: the ``share`` of each ``node``'s score that goes to each ``target``."""
-
-    def __init__(self, entries: DataFrame, scratch: Scratch):
-        self._entries = scratch.stage(entries)
-        self._hubs = HotKeys(self._entries, ["node"])
-
-    def carry(self, scores: DataFrame) -> DataFrame:
-        """The parts of ``scores`` under the nodes that receive them, not yet added up."""
-        parts = self._hubs.join(self._entries, scores)
-        return parts.selectExpr("target AS node", "score * share AS score")
+def _without_crowds(
+    seats: DataFrame, max_roster: int, scratch: Scratch
+) -> tuple[DataFrame, "_Crowds | None"]:
+    """The seats of the matches that have at most ``max_roster``, and the other matches if any."""
+    large = seats.groupBy("match").count().where(F.col("count") > max_roster).select("match")
+    if large.isEmpty():
+        return seats, None
+    crowded = KeySet(scratch.stage(large))
+    return crowded.others(seats), _Crowds(crowded.matching(seats), scratch)
 
 
 class _Crowds:
@@ -95,16 +81,13 @@ class _Crowds:
         """Links that take back the share of its own score that a crowd returns to a member."""
         return self._cells.selectExpr("member", "member AS mate", "-1L AS weight")
 
-    def route(self, members: DataFrame) -> list[_Flow]:
+    def route(self, members: DataFrame) -> Route:
         """The way of scores from members to their cells, to touching cells, and back to members."""
-        inward = self._cells.selectExpr("member", "cell AS mate", "1L AS weight")
-        shares = self._scratch.stage(_shares(inward, members))
-        steps = [
-            shares,
-            self._touching.selectExpr("cell AS node", "other AS target", "1D AS share"),
-            shares.selectExpr("target AS node", "node AS target", "1D AS share"),
-        ]
-        return [_Flow(entries, self._scratch) for entries in steps]
+        to_cells = self._cells.selectExpr("member", "cell AS mate", "1L AS weight")
+        inward = Flow(_shares(to_cells, members), self._scratch)
+        across = self._touching.selectExpr("cell AS node", "other AS target", "1D AS share")
+        outward = inward.entries.selectExpr("target AS node", "node AS target", "1D AS share")
+        return [inward, Flow(across, self._scratch), Flow(outward, self._scratch)]
 
     def further_mates(self, links: DataFrame) -> DataFrame:
         """Terms that add up to each ``member``'s ``mates`` in crowds who are not in ``links``.
@@ -166,15 +149,3 @@ def _shares(links: DataFrame, members: DataFrame) -> DataFrame:
     return spread_join(links, members, ["member"]).selectExpr(
         "member AS node", "mate AS target", "weight / strength AS share"
     )
-
-
-def _passed_on(scores: DataFrame, routes: list[list[_Flow]]) -> DataFrame:
-    """The scores after one more iteration."""
-    received = []
-    for first, *others in routes:
-        parts = first.carry(scores)
-        for flow in others:
-            parts = flow.carry(parts.groupBy("node").agg(F.sum("score").alias("score")))
-        received.append(parts)
-    damped = 1 - DAMPING + DAMPING * F.sum("score")
-    return pooled(received).groupBy("node").agg(damped.alias("score"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
 from keelson.functions.keys import join_key
+from keelson.operators.broadcasts import narrowed_for_join
 from keelson.operators.events import whole_events_once
 from keelson.operators.merge import insert_new, upsert
 from keelson.plans.feed.validation import LANDED_DAY, QUARANTINE, checked_lines, rows_for
@@ -33,7 +34,7 @@ def merge_purchase_lines(table: StoredTable, rejected: StoredTable, feed: DataFr
     changes = staged(
         offered.withColumn("place", F.row_number().over(newest_first))
         .where("place = 1")
-        .join(stored, "event_id", "left")
+        .join(narrowed_for_join(stored, offered.select("event_id")), "event_id", "left")
         .where("applied_line IS NULL OR applied_line <= line_id")
         .selectExpr(*offered.columns, "if(known, 'replaced', 'inserted') AS origin")
     )

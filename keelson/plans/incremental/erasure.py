@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import flag, only_if
+from keelson.operators.broadcasts import KeySet
 from keelson.operators.counts import totals_by_table
 from keelson.operators.events import pooled, user_ids
-from keelson.operators.skew import KeySet
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source, read_checked
 from keelson.sources.schemas import ERASED_AT, EVENT_TABLES

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from keelson.functions.dates import REPORTING_DAY, before, on_or_after, utc_date
 from keelson.functions.keys import key_or_stand_in
 from keelson.functions.money import total
+from keelson.operators.broadcasts import KeySet
 from keelson.operators.events import pooled
-from keelson.operators.skew import KeySet
 from keelson.plans.layers.star import FACT, FACT_DAY, FACT_SOURCES, warehouse_tables, wide_fact
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source

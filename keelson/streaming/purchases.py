@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keelson.functions.dates import DAY, HOUR, seconds_between, shifted_days, slot, utc_date
 from keelson.functions.keys import hash_bucket
 from keelson.functions.money import total
+from keelson.operators.broadcasts import narrowed_for_join
 from keelson.operators.events import attributable, in_session, pooled
 from keelson.operators.fan_out import Side, fan_out_join
 from keelson.operators.merge import fold_into, insert_new
@@ -82,6 +83,8 @@ def stream_session_purchases(
         marked = events.distinct().withColumn("batch", F.lit(batch))
         insert_new(seen, marked, ["is_start", "event_id"], batch)
         near = seen.read(shifted_days(seen.last_batch_partitions(), -1, 0, 1))
+        if pairs.exists():
+            near = narrowed_for_join(near, events.select("session_id", "user_id"))
         pairs.append(_new_pairs(near.withColumn("is_new", F.col("batch") == batch)), batch)
 
     def events(name: str, *columns: str) -> DataFrame:

@@ -3,54 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import flag
 from keelson.functions.dates import utc_date
-from keelson.operators.events import attributable, first_day_per_user, pooled
-from keelson.operators.merge import insert_new, replace_where
+from keelson.operators.broadcasts import narrowed_for_join
+from keelson.operators.events import attributable, first_day_per_user
+from keelson.operators.merge import fold_into, insert_new
 from keelson.sources.inputs import Source, read_table, stream_table
 from keelson.sources.schemas import REGISTRATIONS, SESSIONS
 from keelson.sources.warehouse import Output, open_warehouse
 from keelson.streaming.runner import Stream
 
+# The daily counts, and which of the sightings of a user on a day adds one to each.
+_COUNTS = {
+    "active_users": "role = 'player'",
+    "spenders": "role = 'spender'",
+    "new_users": "role = 'player' AND registration_day <=> event_date",
+}
+
 
 def stream_daily_active_users(
     spark: SparkSession, source: Source, output: Output = None, every: str | None = None
 ) -> DataFrame:
     """Keep each day's exact number of active users, spenders, and users who registered that day.
 
-    Each user is noted once per day and spender flag. A micro-batch recounts the days to which it
-    added any, however long ago they were, against the registrations as they are then.
+    A user is noted once per day as a player, and once more if they are seen as a spender. Only such
+    a first sighting adds to the counts of its day, however long ago that was, so no day is ever
+    recounted. Registrations are looked up as they stand at that moment.
     """
     stream = Stream(open_warehouse(spark, output), "daily_active_users")
-    visits = stream.table("daily_visit", "event_date")
+    seen = stream.table("daily_sighting", "event_date")
     counts = stream.table("daily_active_users")
 
-    def store(sessions: DataFrame, batch: str) -> None:
-        insert_new(visits, sessions.distinct(), sessions.columns, batch)
-        days = visits.last_batch_partitions()
-        touched = F.col("event_date").cast("string").isin(days)
-        newcomers = first_day_per_user(read_table(spark, source, REGISTRATIONS), "event_date")
-        replace_where(counts, _daily_counts(visits.read(days), newcomers.where(touched)), touched)
-
-    sessions = attributable(stream_table(spark, source, SESSIONS)).select(
-        "user_id",
-        F.col("user_is_spender").eqNullSafe(True).alias("is_spender"),
-        utc_date().alias("event_date"),
+    def store(sightings: DataFrame, batch: str) -> None:
+        new = insert_new(seen, sightings.distinct(), sightings.columns, batch).read_last_batch()
+        registrations = narrowed_for_join(
+            read_table(spark, source, REGISTRATIONS), new.select("user_id")
+        )
+        registered = first_day_per_user(registrations, "registration_day")
+        entries = new.join(registered, "user_id", "left").select(
+            "event_date", *(F.expr(adds).cast("int").alias(name) for name, adds in _COUNTS.items())
+        )
+        fold_into(counts, entries, _one_per_day, batch)
+
+    roles = F.when(F.col("user_is_spender"), F.lit(["player", "spender"])).otherwise(
+        F.lit(["player"])
     )
-    stream.run(sessions, store, every)
+    sightings = attributable(stream_table(spark, source, SESSIONS)).select(
+        "user_id", F.explode(roles).alias("role"), utc_date().alias("event_date")
+    )
+    stream.run(sightings, store, every)
     return counts.read()
 
 
-def _daily_counts(visits: DataFrame, newcomers: DataFrame) -> DataFrame:
-    return (
-        pooled([visits, newcomers.select("*", flag("is_new"))])
-        .groupBy("user_id", "event_date")
-        .agg(F.bool_or("is_spender").alias("is_spender"), F.bool_or("is_new").alias("is_new"))
-        .where("is_spender IS NOT NULL")
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("active_users"),
-            F.count_if("is_spender").alias("spenders"),
-            F.count_if("is_new").alias("new_users"),
-        )
-    )
+def _one_per_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from keelson.operators.skew import BROADCAST_SETTING, SLICE_SETTING
+from keelson.operators.broadcasts import BROADCAST_SETTING
+from keelson.operators.skew import SLICE_SETTING
 from keelson.session import build_session
 from keelson.sources.warehouse import Warehouse
 from tests.odd_events import odd_tables

@@ -48,7 +48,8 @@ def write_source(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
             rows = [{"event_id": kind(part * 10**6 + i), **row} for i, row in enumerate(rows)]
         if rows or not part:
             data = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-            pq.write_table(data, table / f"part-{part}.parquet")
+            pq.write_table(data, table / "_landing")
+            (table / "_landing").rename(table / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.operators.broadcasts import KeySet, narrowed_for_join
 from keelson.operators.fan_out import Side, fan_out_join
-from keelson.operators.skew import HotKeys, KeySet, scattered, spread_join
+from keelson.operators.skew import HotKeys, scattered, spread_join
 from tests.support import frame, plan_of, rows_of
 
 KEYS = ["hot"] * 200 + [None] * 40 + ["unmatched"] * 30 + ["a", "a", "b", "c"]
@@ -79,6 +80,13 @@ def test_key_set_is_broadcast_only_within_the_limit(request, name, broadcast):
     assert rows_of(others) == [row for row in enumerate(KEYS) if row[1] not in ("hot", "a")]
 
 
+def test_table_is_narrowed_only_by_keys_within_the_limit(spark, strained_spark):
+    def narrowed(session):
+        return narrowed_for_join(session.range(100), session.range(98, 103)).count()
+
+    assert (narrowed(spark), narrowed(strained_spark)) == (2, 100)
+
+
 def test_fan_out_join_equals_the_chain_of_left_joins(strained_spark):
     parent = side(strained_spark, "p", ["all"] * 3 + ["some"] * 2 + ["none", "cold"] + [None] * 20)
     children = [

@@ -1,5 +1,6 @@
 """A stream's result depends on neither batch boundaries, nor row order, nor restarts."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
@@ -88,6 +89,27 @@ def test_times_from_broken_clocks_do_not_stop_a_stream(spark, tmp_path, warehous
     assert found == [(-1199, 2), (33658, 2)]
 
 
+def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    source = write_source(tmp_path, {BATTLES: [{"user_id": "ann"}]})
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_battle_ingest, session, source, every="1 second")
+        while not (session.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            write_source(tmp_path, {BATTLES: [{"user_id": "bo"}]})
+            # The first wait may be ended by a trigger that looked just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert rows_of(running.result().select("user_id")) == [("ann",), ("bo",)]
+
+
 def test_long_running_stream_merges_its_small_files(spark, tmp_path, warehouse):
     stream = Stream(warehouse, "copy", tidy_interval=1)
     table = stream.table("copy", "day")

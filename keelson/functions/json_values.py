@@ -12,8 +12,17 @@ from pyspark.sql import types as T
 
 from keelson.functions.columns import constant_map
 
-# The kind of a JSON value, by its first character. Any other starts a number.
-_KINDS = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+# The kind of JSON value that each type of a parsed variant stands for.
+_KINDS = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
 # From the end of the last match: all up to the next number outside a string, and that number.
@@ -38,8 +47,7 @@ def object_fields(text: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """The JSON kind of a variant: string, number, boolean, null, array or object."""
-    first_character = F.substring(F.to_json(value), 1, 1)
-    return F.coalesce(constant_map(_KINDS)[first_character], F.lit("number"))
+    return constant_map(_KINDS)[F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0)]
 
 
 def fits(column_type: T.DataType, text: Column, key: Column, value: Column) -> Column:
@@ -49,20 +57,17 @@ def fits(column_type: T.DataType, text: Column, key: Column, value: Column) -> C
         case T.StringType() | T.LongType() | T.BooleanType():
             return found == column_type.simpleString().upper()
         case T.DoubleType():
-            return _is_number(found)
+            return json_kind(value) == "number"
         case T.TimestampType():
             return value.cast("string").rlike(_INSTANT) & value.try_cast(column_type).isNotNull()
         case T.DecimalType():
             # A number with an exponent or very many digits parses to a double, which may lose some.
             number = F.when(found == "DOUBLE", _as_written(text, key)).otherwise(F.to_json(value))
-            return _is_number(found) & _computed_once(number, lambda n: _holds(column_type, n))
+            is_exact = _computed_once(number, lambda digits: _holds(column_type, digits))
+            return (json_kind(value) == "number") & is_exact
     raise TypeError(f"No JSON value is defined to fit {column_type.simpleString()}")
 
 
-def _is_number(variant_type: Column) -> Column:
-    return F.substring_index(variant_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
 def _as_written(text: Column, key: Column) -> Column:
     """The number at ``key`` as text, read from a copy of the object with all numbers in quotes."""
     return F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), "map<string, string>")[key]

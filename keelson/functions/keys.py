@@ -20,10 +20,9 @@ def hash_bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-def content_hash(columns: Iterable[str]) -> Column:
-    """A 64-bit hash of a row's non-null values in ``columns``, and of which column holds each."""
-    parts = (f"nvl2(`{name}`, '{name}', NULL), `{name}`" for name in columns)
-    return F.expr(f"xxhash64({', '.join(parts)})")
+def content_hash(columns: Iterable[Column | str]) -> Column:
+    """A 64-bit hash of ``columns``. Spark's skips nulls, so it is also told where they are."""
+    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
 
 
 def key_or_stand_in(key: Column, stand_in: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.functions.dates import REPORTING_DAY
 from keelson.plans.incremental.fact import refresh_fact
 from keelson.plans.layers.raw import keyed
-from keelson.plans.layers.refresh import publish_to_catalog, run_steps, table_sizes
+from keelson.plans.layers.refresh import run_steps, table_sizes
 from keelson.plans.layers.slim import USERS, slimmed, unregistered_users
 from keelson.plans.layers.star import (
     FACT,
@@ -41,9 +41,8 @@ def daily_append(
         "dimensions": lambda: _append_once(warehouse, BI, as_dimensions(slim)),
         "users": lambda: _rebuild_users(warehouse),
         "fact": lambda: _update_fact(warehouse, {name: slim[name] for name in FACT_SOURCES}),
-        "views": lambda: publish_to_catalog(warehouse, as_of),
     }
-    run_steps(warehouse, steps)
+    run_steps(warehouse, steps, as_of)
     return table_sizes(warehouse)
 
 

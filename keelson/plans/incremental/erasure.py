@@ -21,7 +21,10 @@ class FilesLeftError(RuntimeError):
     """The tables are purged, but ``folders`` that other runs wrote may still hold erased rows."""
 
     def __init__(self, folders: list[str]):
-        super().__init__("To finish the erasure, delete these folders: " + " ".join(folders))
+        super().__init__(
+            "To finish the erasure, delete these folders, or resume the runs that they are named "
+            f"for: {' '.join(folders)}"
+        )
         self.folders = folders
 
 

@@ -46,29 +46,32 @@ def run_refresh(
         "warehouse": lambda: build_warehouse_layer(warehouse, warehouse.layer(RAW, EVENT_TABLES)),
         "dimensions": lambda: build_dimensions(warehouse, warehouse.layer(WAREHOUSE, DIMENSIONS)),
         "fact": lambda: build_fact(warehouse, warehouse.layer(WAREHOUSE, FACT_SOURCES)),
-        "views": lambda: publish_to_catalog(warehouse, as_of),
     }
-    run_steps(warehouse, steps, stop_before)
+    run_steps(warehouse, steps, as_of, stop_before)
 
 
 def run_steps(
-    warehouse: Warehouse, steps: Mapping[str, Callable[[], object]], stop_before: str | None = None
+    warehouse: Warehouse,
+    builds: Mapping[str, Callable[[], object]],
+    as_of: date | None,
+    stop_before: str | None = None,
 ) -> None:
-    """Run the steps that the warehouse's run has not finished yet, each after the one before.
+    """Do the ``builds`` that the warehouse's run has not finished, in turn, and publish the views.
 
     A finished step is recorded under the run id, so calling this again with that id, from any
     process, is a new attempt that carries on where the last one ended. ``stop_before`` ends the
     attempt early, for instance to inspect the dimensions before paying for the fact.
     """
+    steps = {**builds, "views": lambda: publish_to_catalog(warehouse, as_of)}
     if stop_before is not None and stop_before not in steps:
         raise ValueError(f"No step {stop_before!r}; the steps are {', '.join(steps)}")
     records = warehouse.run_records()
-    attempt = len((records / "attempts").names()) + 1
-    (records / "attempts").add_record(f"{attempt}.json", {"steps": list(steps)})
+    attempt = _begin_attempt(warehouse, {"steps": list(steps), "as_of": str(as_of)})
     for step, action in steps.items():
         if step == stop_before:
             return
         if records.has(f"{step}.json"):
+            log.warning("Run %s has already built %s; skipping it", warehouse.run_id, step)
             continue
         log.info("Run %s, attempt %d: building %s", warehouse.run_id, attempt, step)
         try:
@@ -146,6 +149,16 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return totals_by_layer(tables)
 
 
+def _begin_attempt(warehouse: Warehouse, task: dict) -> int:
+    """Record a new attempt at ``task`` and return its number. A run has only one task."""
+    attempts = warehouse.run_records() / "attempts"
+    number = len(attempts.names()) + 1
+    if number > 1 and attempts.read_record("1.json") != task:
+        raise ValueError(f"Run {warehouse.run_id} is for another job or day; start a new run")
+    attempts.add_record(f"{number}.json", task)
+    return number
+
+
 def _remove_temporary_folders(warehouse: Warehouse) -> None:
     """Remove what this run wrote and no table uses, such as the writes of a broken attempt."""
     for layer, names in LAYER_TABLES.items():

@@ -43,7 +43,9 @@ class Entity(NamedTuple):
 
     def variant_in(self, table: str) -> Column:
         """The name of the description that a row of the event table ``table`` gives."""
-        return content_hash([self.key, *self.attributes_in(table)]).alias(self.variant)
+        reported = self.attributes_in(table)
+        values = (name if name in reported else F.lit(None) for name in self.attributes)
+        return content_hash([self.key, *values]).alias(self.variant)
 
 
 ENTITIES = (

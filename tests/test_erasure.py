@@ -47,7 +47,7 @@ def test_restart_finishes_the_purge_after_the_marks_are_gone(spark, source, ware
     assert users_in_files(warehouse.root.path) == {"stays"}
 
 
-def test_old_files_of_another_run_are_named_and_not_removed(spark, source, warehouse):
+def test_old_files_are_left_for_the_run_that_wrote_them(spark, source, warehouse):
     warehouse.store(RETAINED, BATTLES, read_table(spark, source, BATTLES))
 
     with pytest.raises(FilesLeftError) as failure:
@@ -56,3 +56,6 @@ def test_old_files_of_another_run_are_named_and_not_removed(spark, source, wareh
     (folder,) = failure.value.folders
     assert users_in_files(folder) == {"stays", "goes"}
     assert rows_of(warehouse.table(RETAINED, BATTLES).read().select("user_id")) == [("stays",)]
+
+    erased_users_purge(spark, source, warehouse)
+    assert users_in_files(warehouse.root.path) == {"stays"}

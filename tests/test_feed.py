@@ -138,6 +138,24 @@ def test_loading_a_delivery_again_adds_nothing(spark, outcomes, delivery, landed
         assert tables[name].drop("line_id", "landed_day", "join_key").schema == schema
 
 
+def test_drift_tells_every_kind_of_value(spark, tmp_path):
+    values = {
+        "number": ["-0", "2.50", "1e400", "9" * 50],
+        "string": ['"null"', '"7"', '""'],
+        "boolean": ["false"],
+        "null": ["null"],
+        "array": ["[]", '[1, "a"]'],
+        "object": ["{}", '{"inner": 1}'],
+    }
+    payloads = [f'{{"{kind}": {text}}}' for kind, texts in values.items() for text in texts]
+    lines = [line(number, SESSIONS, payload) for number, payload in enumerate(payloads)]
+
+    drift = feed.feed_schema_drift(spark, write_source(tmp_path, {FEED: lines}))
+
+    found = rows_of(drift.select("json_key", "json_kind", "line_count"))
+    assert found == sorted((kind, kind, len(texts)) for kind, texts in values.items())
+
+
 def test_older_correction_that_arrives_later_undoes_nothing(spark, tmp_path, warehouse):
     def merge(*lines):
         purchases = [{"event_id": "a", "user_id": "ann", "event_timestamp": at("2024-01-05")}]

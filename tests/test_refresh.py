@@ -1,5 +1,7 @@
 """The daily refresh: its order, its failures and restarts, and the views that it publishes."""
 
+from datetime import date
+
 import pytest
 
 from keelson.definitions import plain_sql
@@ -131,6 +133,11 @@ def test_reconciliation_finds_altered_and_doubled_rows(spark, odd_source, wareho
     assert found == [(BI, "d_login", 2), (RAW, BATTLES, 1)]
 
 
+def test_run_id_is_not_reused_for_another_day(spark, sample_source, refreshed):
+    with pytest.raises(ValueError, match="for another job or day"):
+        layers.daily_refresh(spark, sample_source, refreshed, as_of=date(2024, 1, 31))
+
+
 def test_unknown_step_is_refused(spark, empty_source):
     with pytest.raises(ValueError, match="No step 'facts'"):
         layers.daily_refresh_resume(spark, empty_source, stop_before="facts")

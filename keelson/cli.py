@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.jobs import JOBS
-from keelson.plans.layers.refresh import publish_to_catalog
+from keelson.plans.layers.views import create_temporary_views
 from keelson.session import build_session
 from keelson.sources.inputs import catalog_source
 from keelson.sources.warehouse import Warehouse
@@ -41,7 +41,6 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A job's help and options come from its function."""
     parser = argparse.ArgumentParser("keelson", description="A game-telemetry warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; not for spark-submit")
-    parser.add_argument("--name", help="prefix of the warehouse's databases (default: its folder)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         _add_job_options(_add_command(commands, name, job), job)
@@ -72,10 +71,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the star and the KPI views of a refreshed warehouse."""
-    namespace = publish_to_catalog(Warehouse(spark, options.warehouse, options.name), options.as_of)
-    session = spark.newSession()
-    session.catalog.setCurrentDatabase(namespace)
-    _deliver(session.sql(options.statement), options)
+    create_temporary_views(Warehouse(spark, options.warehouse), options.as_of)
+    _deliver(spark.sql(options.statement), options)
 
 
 def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +98,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in parameters:
         if parameter.name == "output":
             command.add_argument("--output", help="warehouse folder (default: a scratch one)")
+            command.add_argument("--name", help="prefix of its databases (default: the folder's)")
             command.add_argument("--run-id", help="id of the run; give it again to resume the run")
         else:
             command.add_argument(

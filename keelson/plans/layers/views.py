@@ -101,6 +101,14 @@ def build_kpi_layer(warehouse: Warehouse, as_of: date | None) -> list[str]:
     )
 
 
+def create_temporary_views(warehouse: Warehouse, as_of: date | None) -> None:
+    """Name the star and the KPI views in the warehouse's session, leaving the catalog as it is."""
+    for name, rows in warehouse.layer(BI).items():
+        rows.createOrReplaceTempView(name)
+    for name, sql in kpi_view_definitions(FACT, DIMENSIONS[REGISTRATIONS].name, as_of).items():
+        warehouse.spark.sql(sql).createOrReplaceTempView(name)
+
+
 def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
     """Users and revenue for each period, read from the views in ``namespace``."""
     readings = {

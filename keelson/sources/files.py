@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from os import PathLike
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder, reached through Hadoop with the same settings and credentials as Spark's jobs."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self.path = str(path).rstrip("/")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keelson.session import side_by_side
+from keelson.sources.files import Folder
 from keelson.sources.schemas import EVENT_TABLES, SCHEMAS
 
 # Where a job's input comes from: a folder with a ``<table>.parquet`` file or folder per table, or
@@ -75,10 +76,13 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an input table as a stream of the files that land in it, by its declared schema.
 
-    A mapping must hold streaming DataFrames, which lets the same jobs run on any streaming source.
+    The table is checked against that schema first, unless no file has landed yet. A mapping must
+    hold streaming DataFrames, which lets the same jobs run on any streaming source.
     """
     if isinstance(source, Mapping):
         return source[name]
+    if (Folder(spark, source) / f"{name}.parquet").names():
+        read_checked(spark, source, name)
     # The braces make the path a pattern, which matches a single file as well as a folder.
     return (
         spark.readStream.schema(SCHEMAS[name])

@@ -6,6 +6,7 @@ they have seen lies in tables laid out by event day, and a micro-batch reads onl
 touches.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from keelson.sources.tables import StoredTable
 from keelson.sources.warehouse import STREAMS, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Every so many micro-batches, days that have been appended to as often are merged into one write,
 # and files that the last versions of a table no longer use are removed.
 TIDY_INTERVAL = 32
@@ -46,6 +49,7 @@ class Stream:
         def handle(batch: DataFrame, number: int) -> None:
             # A new checkpoint counts from 0 again, so the name includes the query's id.
             store(batch, f"{self._checkpoint.read_record('metadata')['id']}/{number}")
+            log.info("Stream %s has stored micro-batch %d", self._checkpoint.name, number)
             if (number + 1) % self._tidy_interval == 0:
                 for table in self._tables:
                     table.compact(self._tidy_interval).remove_superseded(self._tidy_interval)

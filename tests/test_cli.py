@@ -42,6 +42,10 @@ def test_refreshed_warehouse_serves_sql_and_other_jobs(spark, source, tmp_path,
     main(["sql", "SELECT 'users: ' || active_user_count FROM active_users_weekly", *warehouse])
     assert "users: 1" in capsys.readouterr().out
 
+    main(["sql", "SELECT 'users: ' || active_user_count FROM active_users_daily", *warehouse])
+    assert "users: 0" in capsys.readouterr().out
+    assert spark.table("game_bi.active_users_daily").first().active_user_count == 1
+
     main(["active_users", "--database", "game_raw", "--as-of", "2025-03-05"])
     assert "|weekly |1 " in capsys.readouterr().out
 

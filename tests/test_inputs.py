@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from keelson import streaming
 from keelson.plans import kpis, layers
 from keelson.sources.inputs import SchemaError, read_checked, read_table
 from keelson.sources.schemas import EVENT_SCHEMAS, PURCHASES, SCHEMAS, SESSIONS, WAREHOUSE_COLUMNS
@@ -39,7 +40,9 @@ def test_error_names_every_missing_and_mistyped_column(spark, drifted_source):
         read_checked(spark, drifted_source, PURCHASES)
 
 
-@pytest.mark.parametrize("job", [layers.raw_layer_load, layers.warehouse_layer_build])
+@pytest.mark.parametrize(
+    "job", [layers.raw_layer_load, layers.warehouse_layer_build, streaming.stream_hourly_revenue]
+)
 def test_no_table_is_written_if_one_does_not_match(spark, drifted_source, warehouse, job):
     with pytest.raises(SchemaError):
         job(spark, drifted_source, warehouse)

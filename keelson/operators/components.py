@@ -1,42 +1,42 @@
-"""Connected components by randomized contraction.
+"""Connected components by contraction.
 
-In each pass every node takes the label of its neighbour with the lowest hash. That removes a
-constant share of the nodes whatever the graph's shape, so even a long chain needs only a
-logarithmic number of passes: see Bögeholz, Brand and Todor, "In-database connected component
-analysis".
+In each pass every node takes the label of its first neighbour, until no edge is left. The first
+passes go by the nodes' own order, which folds a star around its lowest node at once. Later passes
+go by a new hash each. That removes a constant share of the nodes whatever the graph's shape, so
+even a long chain needs only a logarithmic number of passes: see Bögeholz, Brand and Todor,
+"In-database connected component analysis".
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.kernels import component_roots
-from keelson.operators.skew import HotKeys, rows_per_slice, spread_join
+from keelson.operators.skew import HotKeys, spread_join
 from keelson.sources.scratch import Scratch, staged
 
+ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge to another, with a ``root`` that its whole component shares.
+    """Each ``node`` that has an edge to another, with the lowest node of its component as ``root``.
 
-    ``edges`` has two string columns, ``node`` and ``other``. The graph is contracted until a count
-    shows that no more than one slice of edges is left, and one task then labels that remainder.
+    ``edges`` has two columns of one type, ``node`` and ``other``.
     """
-    spark = edges.sparkSession
-    with Scratch(spark) as scratch:
-        edges = scratch.stage(_simplified(edges))
-        contractions = []
-        while edges.count() > rows_per_slice(spark):
-            leaders = scratch.stage(_leaders(edges, seed=len(contractions)))
-            edges = scratch.stage(_contracted(edges, leaders))
-            contractions.append(leaders)
-
-        remainder = edges.groupBy(F.lit("remainder"))
-        roots = remainder.applyInArrow(component_roots, "node string, root string")
-        for leaders in reversed(contractions):
-            later = scratch.stage(roots).withColumnRenamed("node", "leader")
-            roots = spread_join(leaders, later, ["leader"], "left").select(
-                "node", F.coalesce("root", "leader").alias("root")
-            )
-        return staged(roots)
+    with Scratch(edges.sparkSession) as scratch:
+        return staged(_roots(scratch.stage(_simplified(edges)), 0, scratch))
+
+
+def _roots(edges: DataFrame, passes: int, scratch: Scratch) -> DataFrame:
+    """Contract the graph once more, and give each node the root of its leader in what is left."""
+    leaders = scratch.stage(_leaders(edges, passes))
+    left = scratch.stage(_contracted(edges, leaders))
+    if left.isEmpty():
+        roots = leaders.withColumnRenamed("leader", "root")
+    else:
+        later = _roots(left, passes + 1, scratch).withColumnRenamed("node", "leader")
+        roots = spread_join(leaders, later, ["leader"], "left").select(
+            "node", F.coalesce("root", "leader").alias("root")
+        )
+    return _named_for_lowest(scratch.stage(roots)) if passes == ORDERED_PASSES else roots
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -50,13 +50,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, passes: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in the order of this pass."""
+    if passes < ORDERED_PASSES:
+        first = F.min("candidate")
+    else:
+        first = F.min_by("candidate", F.xxhash64(F.lit(passes), "candidate"))
     return (
         _both_ways(edges)
         .select("node", F.explode(F.array("node", "other")).alias("candidate"))
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))
+        .agg(first.alias("leader"))
     )
 
 
@@ -68,3 +72,9 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         return hubs.join(edges, leaders).selectExpr("other AS node", "leader AS other")
 
     return _simplified(relabel_and_turn(relabel_and_turn(edges)))
+
+
+def _named_for_lowest(roots: DataFrame) -> DataFrame:
+    """Passes by hash leave any node as a component's root; this puts the lowest in its place."""
+    lowest = roots.groupBy("root").agg(F.min("node").alias("lowest"))
+    return spread_join(roots, lowest, ["root"]).selectExpr("node", "lowest AS root")

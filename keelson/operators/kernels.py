@@ -53,15 +53,3 @@ def best_unowned(
     offered = np.take_along_axis(owned, best, axis=1) == 0
     offsets = np.concatenate([[0], offered.sum(axis=1).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, items.take(best[offered]))
-
-
-def component_roots(edges: pa.Table) -> pa.Table:
-    """One ``root`` for all the nodes that the edges from ``node`` to ``other`` connect."""
-    ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": ends.dictionary, "root": ends.dictionary.take(root)})

@@ -38,13 +38,13 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
     edges = spread_join(on_devices, shared_devices, ["device_id"])
     members = connected_components(edges.selectExpr("user_id AS node", "other"))
-    groups = members.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    groups = members.groupBy("root").agg(F.count("*").alias("size"))
     linked = spread_join(members, groups, ["root"]).withColumnRenamed("node", "user_id")
     return (
         user_ids(uses)
         .join(linked, "user_id", "left")
         .selectExpr(
-            "user_id", "coalesce(lowest, user_id) AS group_id", "coalesce(size, 1) AS group_size"
+            "user_id", "coalesce(root, user_id) AS group_id", "coalesce(size, 1) AS group_size"
         )
     )
 

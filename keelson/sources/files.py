@@ -55,11 +55,15 @@ class Folder:
 
     def add_record(self, name: str, record: Any) -> None:
         """Store a JSON record under a new name. Readers see all of it or none."""
+        self.add_file(name, json.dumps(record, indent=1).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Store a small file under a new name. Readers see all of it or none."""
         files, path = (self / name)._open()
         _, draft = (self / f"_draft-{uuid.uuid4().hex}")._open()
         stream = files.create(draft, False)
         try:
-            stream.write(json.dumps(record, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if files.exists(path) or not files.rename(draft, path):

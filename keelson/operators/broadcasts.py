@@ -1,8 +1,11 @@
 """Filtering a large table by a set of keys, without shuffling it where the keys prove to be few."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators.events import pooled
 from keelson.operators.skew import spread_join
 
 # Keys that measure no more than this setting are broadcast.
@@ -12,13 +15,54 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 32
 
+# A bitmap of keys has at most this many rows of 64 bits, however many keys there are.
+BITMAP_WORDS = 2**20
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether ``keys``, measured now in one pass, are within the broadcast limit."""
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def measured_bytes(keys: DataFrame) -> int:
+    """What ``keys`` would take in a hash table, measured now in one pass."""
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
-    (size,) = keys.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    limit = keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    return size <= int(limit)
+    return keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether ``keys`` measure no more than the broadcast limit."""
+    return measured_bytes(keys) <= broadcast_limit(keys.sparkSession)
+
+
+def likely_among(rows: DataFrame, key: Column, *key_sets: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in each of ``key_sets``, and some others.
+
+    Each set has one column of the key's type. The sets are hashed into one bitmap of bounded size,
+    which is broadcast. Put before a shuffle, this keeps out most rows that would find no partner;
+    the more keys there are beyond some millions, the more it lets through.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
+
+    def bit(hashed: Column) -> Column:
+        return F.pmod(hashed, 64).cast("int")
+
+    hashes = pooled(
+        keys.select(F.xxhash64(keys[0]).alias("hash"), F.lit(number).alias("set"))
+        for number, keys in enumerate(key_sets)
+    )
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("hash")))
+    masks = (F.bit_or(F.when(F.col("set") == number, mask)) for number in range(len(key_sets)))
+    bitmap = (
+        hashes.groupBy(word(F.col("hash")).alias("_word"))
+        .agg(reduce(lambda a, b: a.bitwiseAND(b), masks).alias("_bits"))
+        .where("_bits != 0")
+    )
+    hashed = F.xxhash64(key)
+    is_set = (word(hashed) == F.col("_word")) & (F.getbit("_bits", bit(hashed)) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
 
 
 def narrowed_for_join(stored: DataFrame, keys: DataFrame) -> DataFrame:

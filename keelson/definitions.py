@@ -2,13 +2,16 @@
 
 A job whose result SQL can state has a ``<job>.sql`` file beside its module. These are written for
 DuckDB, as directly as possible and with no thought for scale, and the tests hold each job to its
-file. They build on the common table expressions in ``event_views.sql``.
+file. They build on the common table expressions in ``event_views.sql``, and write the reporting
+day as ``$as_of``.
 """
 
 import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from keelson.functions.dates import reporting_day
+
 
 def plain_sql(job: Callable) -> str | None:
     """One query that gives the result of ``job``, with its defaults, from the input tables."""
@@ -16,4 +19,5 @@ def plain_sql(job: Callable) -> str | None:
     if not definition.exists():
         return None
     views = Path(__file__).with_name("event_views.sql")
-    return f"{views.read_text()}\nSELECT * FROM (\n{definition.read_text()})"
+    sql = f"{views.read_text()}\nSELECT * FROM (\n{definition.read_text()})"
+    return sql.replace("$as_of", f"DATE '{reporting_day()}'")

@@ -56,11 +56,11 @@ fact AS (
     LEFT JOIN trades t ON t.join_key = s.join_key
 ),
 periods AS (
-    SELECT period, dates, DATE '2024-01-30' - dates + 1 AS period_start
+    SELECT period, dates, $as_of - dates + 1 AS period_start
     FROM (VALUES ('daily', 2), ('weekly', 8), ('monthly', 31)) lengths(period, dates)
 ),
 history AS (
-    SELECT DATE '2024-01-01' + unnest(range(30))::INT AS as_of, period, dates FROM periods
+    SELECT $as_of - 29 + unnest(range(30))::INT AS as_of, period, dates FROM periods
 ),
 -- The feed's top-level keys with their declared types, and each line's outcome.
 declared_columns AS (

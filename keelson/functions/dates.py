@@ -1,5 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
+import os
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -7,9 +8,11 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day that reports are made for, and the first day of its month, unless a job is given others.
-REPORTING_DAY = date(2024, 1, 30)
-REPORTING_MONTH_START = REPORTING_DAY.replace(day=1)
+# A scheduler or a backfill can name the reporting day of all the jobs that it starts here.
+REPORTING_DAY_VARIABLE = "KEELSON_AS_OF"
+
+# How many days a report on a range of days covers, unless it is given its first.
+REPORTED_DAYS = 30
 
 # Lengths of time, in seconds.
 MINUTE = 60
@@ -17,6 +20,23 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def named_day(as_of: date | None = None) -> date | None:
+    """``as_of``, or else the reporting day that the environment names, if it names one."""
+    named = os.environ.get(REPORTING_DAY_VARIABLE)
+    return as_of or (date.fromisoformat(named) if named else None)
+
+
+def reporting_day(as_of: date | None = None) -> date:
+    """The ``named_day``, or else today in UTC."""
+    return named_day(as_of) or datetime.now(UTC).date()
+
+
+def reported_days(first_day: date | None, last_day: date | None) -> tuple[date, date]:
+    """The ends of a range, which by default is the ``REPORTED_DAYS`` up to the reporting day."""
+    last_day = reporting_day(last_day)
+    return first_day or last_day - timedelta(REPORTED_DAYS - 1), last_day
+
+
 def slot(timestamp: Column | str, seconds: int) -> Column:
     """The number of the slot of ``seconds`` that holds ``timestamp``, counted from the epoch."""
     return F.floor(F.unix_seconds(timestamp) / seconds)

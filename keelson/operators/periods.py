@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import constant_map
-from keelson.functions.dates import between_days, on_or_after
+from keelson.functions.dates import between_days, on_or_after, reporting_day
 from keelson.operators.events import constant_rows, pooled
 
 # How many days before the reporting day each period starts. The reporting day itself is usually
@@ -21,17 +21,18 @@ class Periods:
 
     def __init__(
         self,
-        as_of: date,
+        as_of: date | None,
         lookback: Mapping[str, int] | Mapping[int, int] = LOOKBACK_DAYS,
         column: str = "period",
     ):
+        as_of = reporting_day(as_of)
         starts = {label: as_of - timedelta(days) for label, days in lookback.items()}
         self._column = column
         self._earliest = min(starts.values())
         self._each_period = F.explode(constant_map(starts)).alias(column, "period_start")
 
     @classmethod
-    def of_days(cls, as_of: date, days: Iterable[int]) -> Self:
+    def of_days(cls, as_of: date | None, days: Iterable[int]) -> Self:
         """Periods that are labelled, in a column ``days``, by how far they look back."""
         return cls(as_of, {count: count for count in days}, "days")
 

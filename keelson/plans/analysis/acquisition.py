@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import only_if
-from keelson.functions.dates import REPORTING_DAY, until_end_of, utc_date
+from keelson.functions.dates import reporting_day, until_end_of, utc_date
 from keelson.functions.money import ratio, total_or_zero
 from keelson.operators.events import attributable, each_once, first_day_per_user
 from keelson.operators.skew import HotKeys
@@ -28,12 +28,13 @@ FUNNEL = {
 
 
 def cohort_retention(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, days: int = COHORT_DAYS
+    spark: SparkSession, source: Source, as_of: date | None = None, days: int = COHORT_DAYS
 ) -> DataFrame:
     """For each day of first registration, the share of its users with a session on each later day.
 
     Offsets run from 0 to ``days``, as far as they have passed by ``as_of``.
     """
+    as_of = reporting_day(as_of)
     cohorts = first_day_per_user(_known_by(spark, source, REGISTRATIONS, as_of), "cohort_day")
     visits = (
         _known_by(spark, source, SESSIONS, as_of)
@@ -61,13 +62,14 @@ def cohort_retention(
 def campaign_revenue_per_user(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORTING_DAY,
+    as_of: date | None = None,
     days: Sequence[int] = PAYBACK_DAYS,
 ) -> DataFrame:
     """What each campaign's users spent in their first ``days``, once those are over by ``as_of``.
 
     A user belongs to the campaign of their first registration; organic installs are the null one.
     """
+    as_of = reporting_day(as_of)
     users = (
         _known_by(spark, source, REGISTRATIONS, as_of)
         .groupBy("user_id")

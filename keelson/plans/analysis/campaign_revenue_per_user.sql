@@ -12,5 +12,5 @@ SELECT campaign_instance, days, count(DISTINCT u.user_id) AS user_count,
 FROM (SELECT *, unnest([1, 7, 30]) AS days FROM firsts) u
 LEFT JOIN (SELECT DISTINCT * FROM purchases) p
     ON p.user_id = u.user_id AND p.day >= first_day AND p.day < first_day + days
-WHERE first_day + days - 1 <= DATE '2024-01-30'
+WHERE first_day + days - 1 <= $as_of
 GROUP BY campaign_instance, days

@@ -5,5 +5,5 @@ WITH cohorts AS (
 SELECT cohort_day, day_offset, count(DISTINCT c.user_id) AS cohort_size,
        count(DISTINCT s.user_id) AS returned_users, returned_users / cohort_size AS retention
 FROM cohorts c LEFT JOIN sessions s ON s.user_id = c.user_id AND s.day = cohort_day + day_offset
-WHERE cohort_day + day_offset <= DATE '2024-01-30'
+WHERE cohort_day + day_offset <= $as_of
 GROUP BY cohort_day, day_offset

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, utc_date
+from keelson.functions.dates import reported_days, utc_date
 from keelson.operators.events import attributable, pooled
 from keelson.operators.merge import replace_where
 from keelson.operators.periods import History, Periods
@@ -47,10 +47,11 @@ def approx_active_users(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    first_day: date = REPORTING_MONTH_START,
-    last_day: date = REPORTING_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Store a sketch for each day that the reporting days look back on, and estimate from those."""
+    first_day, last_day = reported_days(first_day, last_day)
     history = History(first_day, last_day)
     sketches = daily_user_sketches(history.covered(read_table(spark, source, SESSIONS)))
     table = open_warehouse(spark, output).table(MARTS, "daily_user_sketch")
@@ -59,7 +60,7 @@ def approx_active_users(
 
 
 def approx_spend_quantiles(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """The median, 90th and 99th percentile of what each period's paying users spent."""
     spends = user_revenue_totals(spark, source, as_of).where("revenue IS NOT NULL")

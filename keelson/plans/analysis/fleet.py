@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, until_end_of, utc_date
+from keelson.functions.dates import reported_days, until_end_of, utc_date
 from keelson.operators.co_ownership import item_pairs, owners_in_common
 from keelson.operators.events import attributable, each_once
 from keelson.operators.periods import Periods
@@ -17,14 +17,15 @@ from keelson.sources.scratch import staged
 def ship_holdings_daily(
     spark: SparkSession,
     source: Source,
-    first_day: date = REPORTING_MONTH_START,
-    last_day: date = REPORTING_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The ships that each user owns at the end of each day: those bought less those sold.
 
     All history before ``first_day`` collapses into that day's change, so the running balance sees
     at most one row per reported day. Each balance is then repeated until the next change.
     """
+    first_day, last_day = reported_days(first_day, last_day)
     trades = (
         attributable(read_table(spark, source, SHIP_TRANSACTIONS))
         .where("ship_id IS NOT NULL AND sc_amount != 0")
@@ -71,7 +72,7 @@ def ships_bought_together(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ship_usage_by_mode(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Rank the ships taken into battle in each period, mode and tier, with their share of entries.
 

@@ -1,7 +1,7 @@
 WITH users AS (
-    SELECT max(user_level) AS user_level, DATE '2024-01-30' - max(day) >= 14 AS lapsed
+    SELECT max(user_level) AS user_level, $as_of - max(day) >= 14 AS lapsed
     FROM sessions
-    WHERE user_id IS NOT NULL AND day <= DATE '2024-01-30'
+    WHERE user_id IS NOT NULL AND day <= $as_of
     GROUP BY user_id
 )
 SELECT user_level, count(*) AS user_count, count(*) FILTER (lapsed) AS lapsed_users,

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, until_end_of, utc_date
+from keelson.functions.dates import reporting_day, until_end_of, utc_date
 from keelson.operators.events import attributable, constant_rows, pooled
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import SESSIONS
@@ -25,12 +25,13 @@ _MOVES = """stack(2,
 
 
 def weekly_user_lifecycle(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, weeks: int = REPORTED_WEEKS
+    spark: SparkSession, source: Source, as_of: date | None = None, weeks: int = REPORTED_WEEKS
 ) -> DataFrame:
     """First-time, retained, returning and lapsed users in each of the last ``weeks`` weeks.
 
     Weeks start on Monday, and the last is that of ``as_of``. All earlier ones count as history.
     """
+    as_of = reporting_day(as_of)
     mondays = [as_of - timedelta(days=as_of.weekday(), weeks=back) for back in range(weeks)]
     history = Window.partitionBy("user_id").orderBy("week")
     moves = (
@@ -58,12 +59,13 @@ def weekly_user_lifecycle(
 
 
 def level_dropoff(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, days: int = LAPSE_DAYS
+    spark: SparkSession, source: Source, as_of: date | None = None, days: int = LAPSE_DAYS
 ) -> DataFrame:
     """For each level, the users who got no further, and the share of them who gave up there.
 
     A user has lapsed after ``days`` without a session.
     """
+    as_of = reporting_day(as_of)
     return (
         attributable(read_table(spark, source, SESSIONS))
         .where(until_end_of(as_of))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, utc_date
+from keelson.functions.dates import utc_date
 from keelson.functions.money import share, total, total_or_zero
 from keelson.functions.text import upper_code
 from keelson.operators.events import each_once
@@ -44,7 +44,7 @@ def top_spenders_by_country(
     )
 
 
-def product_sales(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def product_sales(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each product's purchases, refunds, buyers and share of the revenue in each period.
 
     The window sees one row for each product, not purchases.

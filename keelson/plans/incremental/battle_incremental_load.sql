@@ -3,7 +3,7 @@ WITH loaded AS (
     FROM battles
 )
 SELECT day AS event_date, count(*) AS row_count, count(*) FILTER (arrival > day) AS late_rows,
-       max(CASE WHEN arrival > '2024-01-29' THEN 3 WHEN arrival = '2024-01-29' THEN 2 ELSE 1 END)
+       max(CASE WHEN arrival > $as_of - 1 THEN 3 WHEN arrival = $as_of - 1 THEN 2 ELSE 1 END)
            AS last_run
 FROM loaded
 GROUP BY day

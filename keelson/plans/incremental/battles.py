@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, before, between_days, on_or_after, utc_date
+from keelson.functions.dates import before, between_days, on_or_after, reporting_day, utc_date
 from keelson.functions.keys import join_key
 from keelson.operators.events import whole_events_once
 from keelson.operators.merge import insert_new
@@ -32,12 +32,13 @@ def load_battles(table: StoredTable, battles: DataFrame, run: int) -> None:
 
 
 def battle_incremental_load(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Catch up in three runs by day of arrival: the backlog, the day before ``as_of``, the rest.
 
     Returns each stored day's rows, how many of them came late, and the last run that added any.
     """
+    as_of = reporting_day(as_of)
     battles = read_checked(spark, source, BATTLES)
     table = open_warehouse(spark, output).table(INCREMENTAL, BATTLES, partition_by="event_date")
     eve = as_of - timedelta(1)

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.functions.dates import REPORTING_DAY
 from keelson.plans.incremental.fact import refresh_fact
 from keelson.plans.layers.raw import keyed
 from keelson.plans.layers.refresh import run_steps, table_sizes
@@ -24,7 +23,7 @@ from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Output, Warehouse, ope
 
 
 def daily_append(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Add ``source``, a delivery of new events, to all layers, and count each table's rows.
 

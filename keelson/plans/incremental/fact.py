@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, before, on_or_after, utc_date
+from keelson.functions.dates import before, on_or_after, reporting_day, utc_date
 from keelson.functions.keys import key_or_stand_in
 from keelson.functions.money import total
 from keelson.operators.broadcasts import KeySet
@@ -44,12 +44,13 @@ def refresh_fact(
 
 
 def fact_incremental_refresh(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Bring the events from ``as_of`` on into the stored fact, and sum it up by session day.
 
     If no fact is stored yet, that of the earlier and the untimed events is stored first.
     """
+    as_of = reporting_day(as_of)
     tables = warehouse_tables(spark, source, *FACT_SOURCES)
     fact = open_warehouse(spark, output).table(BI, FACT, partition_by=FACT_DAY)
     if not fact.exists():

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, before, on_or_after
+from keelson.functions.dates import before, on_or_after, reporting_day
 from keelson.operators.events import attributable
 from keelson.operators.merge import fold_into
 from keelson.sources.inputs import Source, read_table
@@ -33,9 +33,10 @@ def merge_player_state(table: StoredTable, sessions: DataFrame) -> StoredTable:
 
 
 def player_state_upsert(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Merge the backlog of sessions, then those that arrived in the last week; return the table."""
+    as_of = reporting_day(as_of)
     sessions = read_table(spark, source, SESSIONS)
     table = open_warehouse(spark, output).table(INCREMENTAL, "player_state")
     week_start = as_of - timedelta(6)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import flag, only_if
-from keelson.functions.dates import REPORTING_DAY
 from keelson.functions.money import ratio, total
 from keelson.operators.events import user_ids
 from keelson.operators.periods import Periods
@@ -15,7 +14,7 @@ from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import REGISTRATIONS
 
 
-def general_kpis(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def general_kpis(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Active, new and spending users, revenue and both averages, for each period.
 
     These are the figures of eighteen views, at the cost of one of them and without a stored fact.

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, utc_date
+from keelson.functions.dates import utc_date
 from keelson.functions.keys import join_key
 from keelson.functions.money import ratio
 from keelson.operators.events import pooled, user_ids
@@ -33,21 +33,21 @@ def last_active_registered(spark: SparkSession, source: Source, periods: Periods
     return users.join(user_ids(read_table(spark, source, REGISTRATIONS)), "user_id")
 
 
-def active_users(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def active_users(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The number of users with a session in each period."""
     periods = Periods(as_of)
     users = last_active(read_table(spark, source, SESSIONS), periods)
     return periods.totals(users, "last_day", F.count("user_id").alias("active_user_count"))
 
 
-def new_users(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def new_users(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The number of each period's active users who have a registration."""
     periods = Periods(as_of)
     users = last_active_registered(spark, source, periods)
     return periods.totals(users, "last_day", F.count("user_id").alias("new_user_count"))
 
 
-def spenders(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def spenders(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The number of users whom a session in each period flags as a spender."""
     periods = Periods(as_of)
     users = last_active(read_table(spark, source, SESSIONS).where("user_is_spender"), periods)
@@ -57,7 +57,7 @@ def spenders(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -
 def retention_rates(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORTING_DAY,
+    as_of: date | None = None,
     days: Iterable[int] = RETENTION_DAYS,
 ) -> DataFrame:
     """Users who battled in a recent session, over the active users who have a registration.
@@ -70,7 +70,7 @@ def retention_rates(
 
 
 def seven_day_conversion_rate(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Users who paid in a session of the last week, over the active users with a registration.
 

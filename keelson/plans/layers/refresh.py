@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import constant_map
-from keelson.functions.dates import REPORTING_DAY
 from keelson.operators.counts import totals_by_layer
 from keelson.operators.events import constant_rows, pooled
 from keelson.plans.layers.raw import build_raw_layer
@@ -105,7 +104,7 @@ def finished_in(warehouse: Warehouse) -> dict[str, int]:
 
 
 def daily_refresh(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild all layers from ``source``, publish the KPI views, and count each table's rows."""
     warehouse = open_warehouse(spark, output)
@@ -117,7 +116,7 @@ def daily_refresh_resume(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    as_of: date = REPORTING_DAY,
+    as_of: date | None = None,
     stop_before: str = "fact",
 ) -> DataFrame:
     """Rehearse a restart: stop a refresh part-way, then finish it from its stored state alone.

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import REPORTING_DAY, utc_date_sql
+from keelson.functions.dates import named_day, utc_date_sql
 from keelson.functions.money import TOTAL_TYPE, ratio_sql
 from keelson.operators.events import pooled
 from keelson.operators.periods import LOOKBACK_DAYS
@@ -49,6 +49,7 @@ def kpi_view_definitions(
     """The SQL of every KPI view, by name. Without ``as_of`` they report on the day of reading."""
     fact = f"IDENTIFIER({sql_text(fact_table)})"
     registrations = f"IDENTIFIER({sql_text(new_user_table)})"
+    as_of = named_day(as_of)
     today = f"DATE '{as_of}'" if as_of else utc_date_sql("current_timestamp()")
 
     def recent(days: int) -> str:
@@ -128,7 +129,7 @@ def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def kpi_layer_publish(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the part of the star that the KPIs read, publish their views, and return headlines."""
     warehouse = open_warehouse(spark, output)

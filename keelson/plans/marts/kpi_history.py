@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import flag, only_if
-from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, utc_date
+from keelson.functions.dates import reported_days, utc_date
 from keelson.functions.money import ratio, total_or_zero
 from keelson.operators.events import attributable, each_once, pooled
 from keelson.operators.merge import replace_where
@@ -34,13 +34,14 @@ def kpi_history_backfill(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    first_day: date = REPORTING_MONTH_START,
-    last_day: date = REPORTING_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Store and return each reporting day's figures, as they stood at the end of that day.
 
     Stored days outside the range stay as they are.
     """
+    first_day, last_day = reported_days(first_day, last_day)
     history = History(first_day, last_day)
     sessions, purchases = (
         history.covered(attributable(read_table(spark, source, name))).withColumn("day", utc_date())

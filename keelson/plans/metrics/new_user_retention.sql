@@ -3,6 +3,6 @@ SELECT days, count(DISTINCT s.user_id) AS new_users, count(DISTINCT b.user_id) A
            ::DECIMAL(36, 2) AS retention_rate
 FROM (VALUES (1), (3), (7), (30)) spans(days)
 LEFT JOIN (FROM sessions SEMI JOIN registrations USING (user_id)) s
-    ON s.day >= DATE '2024-01-30' - days
+    ON s.day >= $as_of - days
 LEFT JOIN battles b ON b.session_id = s.session_id AND b.user_id = s.user_id
 GROUP BY days

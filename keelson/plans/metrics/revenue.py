@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import only_if
-from keelson.functions.dates import REPORTING_DAY, utc_date
+from keelson.functions.dates import utc_date
 from keelson.functions.money import total, total_or_zero
 from keelson.operators.events import each_once
 from keelson.operators.periods import Periods
@@ -14,7 +14,7 @@ from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import PURCHASES
 
 
-def booked_revenue(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+def booked_revenue(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each period's purchases, paying users and revenue. A purchase needs no user or session."""
     periods = Periods(as_of)
     return periods.totals(
@@ -27,7 +27,7 @@ def booked_revenue(spark: SparkSession, source: Source, as_of: date = REPORTING_
 
 
 def user_revenue_totals(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Each user's purchases and revenue, for the periods in which they bought."""
     periods = Periods(as_of)

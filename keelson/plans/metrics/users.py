@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import flag, only_if
-from keelson.functions.dates import REPORTING_DAY, utc_date
+from keelson.functions.dates import utc_date
 from keelson.functions.money import ratio
 from keelson.operators.events import attributable, in_session, pooled
 from keelson.operators.periods import Periods
@@ -18,7 +18,7 @@ RETENTION_DAYS = (1, 3, 7, 30)
 
 
 def registrations_per_period(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """The users who registered in each period, and those of them for whom it was no reinstall."""
     users = (
@@ -56,7 +56,7 @@ def unregistered_spenders(spark: SparkSession, source: Source) -> DataFrame:
 def new_user_retention(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORTING_DAY,
+    as_of: date | None = None,
     days: Iterable[int] = RETENTION_DAYS,
 ) -> DataFrame:
     """The share of the registered users with a recent session who battled in one."""
@@ -65,7 +65,7 @@ def new_user_retention(
 
 
 def new_user_conversion(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """The share of the registered users with a session in each period who bought in one."""
     periods = Periods(as_of)

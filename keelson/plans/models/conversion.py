@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import only_if
-from keelson.functions.dates import REPORTING_DAY, until_end_of
+from keelson.functions.dates import reporting_day, until_end_of
 from keelson.operators.events import first_day_per_user
 from keelson.plans.marts.users import user_days
 from keelson.plans.models.linear import LinearModel, fit_probability, log_total
@@ -18,10 +18,6 @@ from keelson.sources.warehouse import Output, open_warehouse
 MODEL_NAME = "conversion"
 CONVERSION_DAYS = 7
 
-# The latest two weeks of registrations whose outcomes are all known on the reporting day.
-LAST_DAY = REPORTING_DAY - timedelta(CONVERSION_DAYS)
-FIRST_DAY = LAST_DAY - timedelta(13)
-
 # The daily values whose totals, up to the end of the day of registration, are the features.
 FEATURES = {
     "first_sessions": "session_starts",
@@ -37,15 +33,18 @@ def new_user_conversion_prediction(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     train: bool = True,
 ) -> DataFrame:
     """The probability of a purchase 1 to 7 days after registering, for users new in those days.
 
     The model learns from the users whose seven days were over before ``first_day``. ``converted``
-    is what the events show so far. Without ``train``, the saved model is used.
+    is what the events show so far. Without ``train``, the saved model is used. The days default to
+    the latest two weeks whose outcomes are all known on the reporting day.
     """
+    last_day = last_day or reporting_day() - timedelta(CONVERSION_DAYS)
+    first_day = first_day or last_day - timedelta(13)
     warehouse = open_warehouse(spark, output)
     users = _first_days(spark, source, last_day + timedelta(CONVERSION_DAYS))
     if train:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import only_if
-from keelson.functions.dates import REPORTING_DAY, before
+from keelson.functions.dates import before, reporting_day
 from keelson.functions.money import total_or_zero
 from keelson.plans.marts.users import user_days
 from keelson.plans.models.linear import LinearModel, fit_amount, fit_probability, log_total
@@ -21,15 +21,17 @@ from keelson.sources.warehouse import Output, open_warehouse
 
 HORIZON_DAYS = 14
 
-# The latest cutoff whose outcomes are all known on the reporting day.
-CUTOFF = REPORTING_DAY - timedelta(HORIZON_DAYS - 1)
+
+def latest_cutoff() -> date:
+    """The default cutoff: the latest whose outcomes are all known on the reporting day."""
+    return reporting_day() - timedelta(HORIZON_DAYS - 1)
 
 
 def churn_prediction(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    cutoff: date = CUTOFF,
+    cutoff: date | None = None,
     train: bool = True,
 ) -> DataFrame:
     """Each user's probability of having no session in the two weeks from ``cutoff``.
@@ -48,7 +50,7 @@ def user_revenue_forecast(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    cutoff: date = CUTOFF,
+    cutoff: date | None = None,
     train: bool = True,
 ) -> DataFrame:
     """What each user is expected to spend in the two weeks from ``cutoff``.
@@ -67,9 +69,10 @@ def user_revenue_forecast(
 
 
 def _snapshots(
-    spark: SparkSession, source: Source, cutoff: date, train: bool
+    spark: SparkSession, source: Source, cutoff: date | None, train: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The users to train on, as of two weeks before ``cutoff``, and the users to predict for."""
+    cutoff = cutoff or latest_cutoff()
     known = before(cutoff + timedelta(HORIZON_DAYS))
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
     days = user_days({name: read_table(spark, source, name).where(known) for name in tables})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.functions.dates import before
 from keelson.operators.co_ownership import recommended_items
 from keelson.operators.events import pooled
-from keelson.plans.models.outlook import CUTOFF
+from keelson.plans.models.outlook import latest_cutoff
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
@@ -20,13 +20,14 @@ def ship_recommendations(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    cutoff: date = CUTOFF,
+    cutoff: date | None = None,
     top: int = RECOMMENDATIONS,
 ) -> DataFrame:
     """Store and return the ``top`` ships for each user, among those that only others know.
 
     A user knows the ships that they bought or took into battle before ``cutoff``.
     """
+    cutoff = cutoff or latest_cutoff()
     sightings = [
         read_table(spark, source, BATTLES),
         read_table(spark, source, SHIP_TRANSACTIONS).where("sc_amount < 0"),

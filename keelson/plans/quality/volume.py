@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import flag
-from keelson.functions.dates import REPORTING_DAY, REPORTING_MONTH_START, between_days, utc_date
+from keelson.functions.dates import between_days, reported_days, utc_date
 from keelson.operators.events import constant_rows, each_once, pooled
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import EVENT_TABLES
@@ -19,14 +19,15 @@ ALERT_FACTOR = 2
 def event_volume_monitor(
     spark: SparkSession,
     source: Source,
-    first_day: date = REPORTING_MONTH_START,
-    last_day: date = REPORTING_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Each table's events on each day, against the median of the seven days before.
 
     ``alert`` is drop below half of that and spike above twice it, which is how a broken sender or a
     lost delivery shows before it reaches the KPIs. A day without events is reported too.
     """
+    first_day, last_day = reported_days(first_day, last_day)
     earliest = first_day - timedelta(BASELINE_DAYS)
     day = utc_date().alias("event_date")
     events = (

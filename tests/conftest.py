@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from keelson.functions.dates import REPORTING_DAY_VARIABLE
 from keelson.operators.broadcasts import BROADCAST_SETTING
 from keelson.operators.skew import SLICE_SETTING
 from keelson.session import build_session
@@ -16,6 +17,9 @@ from tests.support import write_source
 
 TESTS_AT_ONCE = 6
 
+# The day on which the sample events end.
+os.environ[REPORTING_DAY_VARIABLE] = "2024-01-30"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

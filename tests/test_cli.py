@@ -1,10 +1,12 @@
 """The command line runs jobs and looks into warehouses."""
 
 import csv
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from keelson.cli import build_parser, main
+from keelson.functions.dates import REPORTING_DAY_VARIABLE
 from keelson.jobs import JOBS
 from keelson.sources.schemas import SESSIONS
 from tests.support import at, data_files, write_source
@@ -35,6 +37,17 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, source, tmp_path):
     assert dict(rows) == {"daily": "0", "weekly": "1", "monthly": "1"}
 
 
+def test_without_a_named_day_a_job_reports_on_today(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv(REPORTING_DAY_VARIABLE)
+    times = (datetime.now(UTC) - timedelta(days) for days in (0, 4, 20, 60))
+    sessions = [{"user_id": str(time), "event_timestamp": time} for time in times]
+
+    main(["active_users", "--source", write_source(tmp_path, {SESSIONS: sessions})])
+
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ("|daily|1|", "|weekly|2|", "|monthly|3|"))
+
+
 def test_refreshed_warehouse_serves_sql_and_other_jobs(spark, source, tmp_path, capsys):
     main(["daily_refresh", "--source", source, "--output", str(tmp_path / "game")])
     warehouse = ["--warehouse", str(tmp_path / "game"), "--as-of", "2025-03-05"]

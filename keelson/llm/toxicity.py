@@ -18,21 +18,28 @@ from pyspark.sql import functions as F
 
 from keelson.llm.corpus import ids_and_texts
 from keelson.llm.tasks import Workspace, map_batches, text_function
-from keelson.llm.toxicity_features import Lexicon, entry_counts, feature_lists, features_by_fold
+from keelson.llm.toxicity_features import (
+    MAX_USES_PER_TEXT,
+    Lexicon,
+    entry_counts,
+    feature_lists,
+    features_by_fold,
+)
 
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_LEXICON_ENTRIES = 20_000
 THRESHOLD = 0.7
 
 FOLDS = 5
-TREES = 20
+TREES = 15
 TREE_DEPTH = 3
 
 # The features of a bounded sample are small, and each level of each tree is a job over them.
 TRAINING_TASKS = 4
 
-# An entry joins the lexicon if its texts are surely this much of the way from usual to all toxic.
-MIN_ENTRY_WEIGHT = 0.3
+# An entry joins the lexicon if more than one toxic text uses it, and the toxic share of its uses is
+# surely this much of the way from the usual share to all of them.
+MIN_ENTRY_WEIGHT = 0.25
 CONFIDENCE_SIGMAS = 2
 
 
@@ -115,7 +122,8 @@ def _lexicons(examples: DataFrame, base_rate: float) -> list[Lexicon]:
             for kind in ("clean", "toxic")
         )
         lift = (_least_share(toxic, toxic + clean) - base_rate) / (1 - base_rate)
-        return F.when(lift >= MIN_ENTRY_WEIGHT, lift).otherwise(0.0).alias(f"weight_{left_out}")
+        joins = (lift >= MIN_ENTRY_WEIGHT) & (toxic > MAX_USES_PER_TEXT)
+        return F.when(joins, lift).otherwise(0.0).alias(f"weight_{left_out}")
 
     weights = [f"weight_{left_out}" for left_out in range(FOLDS + 1)]
     found = (
@@ -154,7 +162,13 @@ def _calibration_fold(rows: DataFrame) -> int:
 
 def _fit_trees(rows: DataFrame) -> GBTClassificationModel:
     trees = GBTClassifier(
-        maxIter=TREES, maxDepth=TREE_DEPTH, maxBins=128, stepSize=0.3, checkpointInterval=-1, seed=0
+        maxIter=TREES,
+        maxDepth=TREE_DEPTH,
+        maxBins=256,
+        stepSize=0.3,
+        minWeightFractionPerNode=0.01,
+        checkpointInterval=-1,
+        seed=0,
     )
     return trees.fit(rows.select("label", array_to_vector("features").alias("features")))
 
@@ -162,7 +176,8 @@ def _fit_trees(rows: DataFrame) -> GBTClassificationModel:
 def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     voted = trees.transform(rows.withColumn("features", array_to_vector("features")))
     others = [name for name in rows.columns if name != "features"]
-    return voted.select(*others, vector_to_array("probability")[1].alias("raw_score"))
+    # Without rounding, the calibration would step between scores that differ by mere noise.
+    return voted.select(*others, F.round(vector_to_array("probability")[1], 2).alias("raw_score"))
 
 
 def _calibrate(trees: GBTClassificationModel, rows: DataFrame) -> IsotonicRegressionModel:

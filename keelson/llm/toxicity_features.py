@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keelson.llm.arrays import changes, lists, owners
+from keelson.llm.arrays import changes, lists, owners, runs
 
 # Common English insults, swear words and words of violence. Other languages and communities have
 # their own, which are learned from labelled texts.
@@ -17,7 +17,7 @@ INSULTS = """
     morons pathetic scum stupid trash ugly useless vermin worthless
 """.split()
 SWEARING = "asshole bastard bitch bullshit crap damn dick fuck fucked fucking piss shit".split()
-VIOLENCE = "beat choke destroy die hang hate hurt kill murder punch shoot stab strangle".split()
+VIOLENCE = "beat choke destroy hang hate hurt kill murder punch shoot stab strangle".split()
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = """
@@ -32,15 +32,16 @@ STAND_INS, LETTERS = "013457@$!", "oieastasi"
 
 STEM_LETTERS = (4, 5)
 NEARBY_WORDS = 5
+MAX_USES_PER_TEXT = 4
 
 FEATURES = (
-    "log_words",
     "insult_density",
     "swearing_density",
     "violence_density",
     "learned_word_density",
     "learned_stem_density",
     "abuse_density",
+    "abusive_spellings",
     "strongest_abuse",
     "second_person_density",
     "abuse_near_second_person",
@@ -114,18 +115,19 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     addresses = words.among(SECOND_PERSON)[words.spelling]
     strongest = np.zeros(len(texts))
     np.maximum.at(strongest, words.text[abuse > 0], abuse[abuse > 0])
+    abusing, _, _ = _distinct_pairs(words.text[abuse > 0], words.spelling[abuse > 0])
     spellings = words.spellings
     shouted = pc.and_(pc.utf8_is_upper(spellings), pc.greater(pc.utf8_length(words.terms), 1))
     marks = pc.add(pc.count_substring(spellings, "!"), pc.count_substring(spellings, "?"))
     return np.column_stack(
         [
-            np.log(words.counts),
             words.density(insults),
             words.density(swearing),
             words.density(words.among(VIOLENCE)),
             words.density(learned),
             words.density(stems),
             words.mean(abuse),
+            np.bincount(abusing, minlength=len(texts)),
             strongest,
             words.mean(addresses),
             words.mean(abuse * _near(addresses, words.text)),
@@ -151,19 +153,29 @@ def features_by_fold(lexicons: list[Lexicon], examples: pa.RecordBatch) -> pa.Re
 
 
 def entry_counts(tallies: list[str], examples: pa.RecordBatch) -> pa.RecordBatch:
-    """For each word and stem, the texts that have it, in a tally for each ``fold`` and ``label``."""
+    """For each word and stem, how often texts use it, in a tally for each ``fold`` and ``label``.
+
+    A text counts once for each distinct spelling that it has, up to ``MAX_USES_PER_TEXT``.
+    """
     words = Words(examples["text"])
     kinds = [words.terms, *words.stems()]
     numbered = pa.concat_arrays(kinds).dictionary_encode()
     entries = numbered.indices.to_numpy().astype(np.int64).reshape(len(kinds), -1)
-    pairs = np.sort(entries[:, words.spelling] << 32 | words.text, axis=None)
-    pairs = pairs[changes(pairs)]
-    tally = (2 * examples["fold"].to_numpy() + examples["label"].to_numpy())[pairs & 0xFFFFFFFF]
+    spelling, text, _ = _distinct_pairs(words.spelling.astype(np.int64), words.text)
+    entry, text, uses = _distinct_pairs(entries[:, spelling], text)
+    tally = (2 * examples["fold"].to_numpy() + examples["label"].to_numpy())[text]
     counts = np.zeros((len(tallies), len(numbered.dictionary)), np.int32)
-    np.add.at(counts, (tally, pairs >> 32), 1)
+    np.add.at(counts, (tally, entry), np.minimum(uses, MAX_USES_PER_TEXT).astype(np.int32))
     return pa.record_batch({"entry": numbered.dictionary, **dict(zip(tallies, counts))})
 
 
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two sides of each distinct pair of small numbers, and how often it occurs."""
+    pairs = np.sort(a << 32 | b, axis=None)
+    starts, counts = runs(changes(pairs))
+    return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, counts
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return lists(matrix.ravel(), np.full(len(matrix), len(FEATURES)))
 

@@ -68,7 +68,9 @@ def split_units(
     ``digest`` a 64-bit hash of that.
     """
     data, offsets = flat(batch["text"])
-    bounds = np.union1d(offsets, np.flatnonzero(splitter(data)) + 1)
+    # A zero byte before each text keeps the end of one from deciding how the next is cut.
+    starts = np.flatnonzero(splitter(np.insert(data, offsets, 0))) + 1
+    bounds = np.union1d(offsets, starts - (offsets + np.arange(len(offsets))).searchsorted(starts))
     texts = normalised(cut(data, bounds), fold_digits)
     content, edges = flat(texts)
     content = content.tobytes()

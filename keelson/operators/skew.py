@@ -23,12 +23,20 @@ MAX_SLICES = 100_000
 # and holds at most a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Hot keys are sought in a sample, in which a key that is just hot is expected this often.
+SIGHTINGS = 200
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key a task may be given."""
     return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def sampled_share(spark: SparkSession) -> float:
+    """The share of the rows that is enough to tell the hot keys."""
+    return min(SIGHTINGS / rows_per_slice(spark), 1.0)
+
+
 def heaviest(keys: DataFrame, weight: str) -> DataFrame | None:
     """The ``MAX_HOT_KEYS`` heaviest of ``keys``, computed now and broadcast; None without any."""
     found = keys.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).toArrow()
@@ -57,14 +65,17 @@ def every_slice(slices: Column) -> Column:
 class HotKeys:
     """The keys of ``rows`` that exceed one slice, null included.
 
-    Finding them takes one pass over the key columns, with counts combined before the shuffle. Where
-    there are none, every method falls back on the plain operation.
+    Finding them takes one pass over the key columns, of which only a sample is shuffled. A key near
+    the limit may fall on either side, which changes no result. Where there are no hot keys, every
+    method falls back on the plain operation.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        slices = F.ceil(F.count("*") / rows_per_slice(rows.sparkSession))
-        keys = rows.groupBy(*(F.col(column).alias(f"_hot_{column}") for column in self.on))
+        share = sampled_share(rows.sparkSession)
+        slices = F.ceil(F.count("*") / share / rows_per_slice(rows.sparkSession))
+        keys = rows.select(*(F.col(column).alias(f"_hot_{column}") for column in self.on))
+        keys = keys.sample(share, seed=0).groupBy(*keys.columns)
         self._keys = heaviest(keys.agg(slices.alias("_slices")).where("_slices > 1"), "_slices")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -85,10 +96,11 @@ class HotKeys:
             return rows.join(lookup, self.on, how)
         keys, is_hot = self._keys, self._is_hot()
         slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
-        sliced = scattered(rows.join(keys, is_hot, "left"), slices, rows.columns)
+        ordinary = rows.join(keys, is_hot, "anti").withColumn("_slice", F.lit(0))
+        sliced = scattered(rows.join(keys, is_hot), slices, rows.columns)
         copied = lookup.join(keys, is_hot, "left").withColumn("_slice", every_slice(slices))
         return (
-            sliced.drop(*keys.columns)
+            ordinary.union(sliced.drop(*keys.columns))
             .join(copied.drop(*keys.columns), [*self.on, "_slice"], how)
             .drop("_slice")
         )

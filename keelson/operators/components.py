@@ -10,10 +10,11 @@ even a long chain needs only a logarithmic number of passes: see Bögeholz, Bran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.skew import HotKeys, spread_join
+from keelson.operators.broadcasts import broadcast_limit, measured_bytes
+from keelson.operators.skew import spread_join
 from keelson.sources.scratch import Scratch, staged
 
-ORDERED_PASSES = 3
+ORDERED_PASSES = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,18 +28,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, passes: int, scratch: Scratch) -> DataFrame:
     """Contract the graph once more, and give each node the root of its leader in what is left."""
+    size = measured_bytes(edges)
+    if not size:
+        return edges.where("false").withColumnRenamed("other", "root")
+    # A table with a row for each node is at most twice as large as the edges.
+    join = _broadcast_join if 2 * size <= broadcast_limit(edges.sparkSession) else spread_join
+
+    def relabel_and_turn(edges: DataFrame) -> DataFrame:
+        return join(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+
     leaders = scratch.stage(_leaders(edges, passes))
-    left = scratch.stage(_contracted(edges, leaders))
-    if left.isEmpty():
-        roots = leaders.withColumnRenamed("leader", "root")
-    else:
-        later = _roots(left, passes + 1, scratch).withColumnRenamed("node", "leader")
-        roots = spread_join(leaders, later, ["leader"], "left").select(
-            "node", F.coalesce("root", "leader").alias("root")
-        )
+    left = scratch.stage(_simplified(relabel_and_turn(relabel_and_turn(edges))))
+    later = _roots(left, passes + 1, scratch).withColumnRenamed("node", "leader")
+    roots = join(leaders, later, ["leader"], "left")
+    roots = roots.select("node", F.coalesce("root", "leader").alias("root"))
     return _named_for_lowest(scratch.stage(roots)) if passes == ORDERED_PASSES else roots
 
 
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    return rows.join(F.broadcast(lookup), on, how)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, and none from a node to itself."""
     ends = ["node", "other"]
@@ -64,16 +76,6 @@ def _leaders(edges: DataFrame, passes: int) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between the leaders of each edge's two ends."""
-    hubs = HotKeys(_both_ways(edges), ["node"])
-
-    def relabel_and_turn(edges: DataFrame) -> DataFrame:
-        return hubs.join(edges, leaders).selectExpr("other AS node", "leader AS other")
-
-    return _simplified(relabel_and_turn(relabel_and_turn(edges)))
-
-
 def _named_for_lowest(roots: DataFrame) -> DataFrame:
     """Passes by hash leave any node as a component's root; this puts the lowest in its place."""
     lowest = roots.groupBy("root").agg(F.min("node").alias("lowest"))

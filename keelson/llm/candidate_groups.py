@@ -6,9 +6,10 @@ consists of near copies, that already connects nearly all of it in linear time.
 that it leaves out are then compared with every slice, so no connection is lost.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, repeat
 from typing import Protocol
 
 import numpy as np
@@ -23,10 +24,13 @@ from keelson.session import shuffle_partitions
 
 SLICE_MEMBERS = 1024
 SLICE_BYTES = 4 * 2**20
-TILES_PER_BATCH = 256
+ROWS_PER_BATCH = 10_000
 
 _TILE = ["group", "slice", "probe_slice"]
 
+# Gives rows of integers for the members of one tile.
+TileStep = Callable[[pa.RecordBatch], Iterator[tuple]]
+
 
 class Matcher(Protocol):
     """Compares the members of one tile, which are known by their row numbers."""
@@ -66,7 +70,7 @@ class CandidateGroups:
 
     def spanning_edges(self, matcher: Callable[[pa.RecordBatch], Matcher]) -> DataFrame:
         """Edges from ``node`` to ``other`` that connect exactly what all alike pairs would."""
-        step, columns = partial(_connect, matcher), "group long, member long, root long"
+        step, columns = partial(_connect, matcher), ["group", "member", "root", "lowest"]
         slices = F.col("slices")
         own = F.when(F.col("member") == F.col("pivot"), F.sequence(F.lit(0), slices - 1))
         own = own.otherwise(F.array(_slice_among(slices)))
@@ -83,9 +87,9 @@ class CandidateGroups:
             )
             places = self._crossed(split, F.col("root") != F.col("pivot"))
             edges = edges.union(self._on_tiles(places, step, columns))
-        return edges.selectExpr("member AS node", "root AS other")
+        return edges.selectExpr("member AS node", "lowest AS other")
 
-    def compare_all(self, step: Callable[[pa.RecordBatch], dict], columns: str) -> DataFrame:
+    def compare_all(self, step: TileStep, columns: list[str]) -> DataFrame:
         """Run ``step`` on tiles in which each member is a probe once for each target of its group.
 
         The work grows with the square of a group's size. Targets come first in a tile.
@@ -106,15 +110,14 @@ class CandidateGroups:
         probes = _placed(probes, every_slice(slices), _slice_among(probe_slices), probes=True)
         return targets.union(probes)
 
-    def _on_tiles(
-        self, places: DataFrame, step: Callable[[pa.RecordBatch], dict], columns: str
-    ) -> DataFrame:
+    def _on_tiles(self, places: DataFrame, step: TileStep, columns: list[str]) -> DataFrame:
         tiles = (
             places.join(self._members.drop("groups", "bytes"), "member")
             .repartition(shuffle_partitions(places.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE, F.desc("is_target"), "rank", "member")
         )
-        return map_partitions(tiles, partial(_each_tile, step), columns)
+        schema = ", ".join(f"{name} long" for name in columns)
+        return map_partitions(tiles, partial(_each_tile, step, columns), schema)
 
 
 def _slice_among(slices: Column) -> Column:
@@ -136,16 +139,15 @@ def _placed(
 
 
 def _each_tile(
-    step: Callable[[pa.RecordBatch], dict], batches: Iterator[pa.RecordBatch]
+    step: TileStep, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tiles = (
-        pa.concat_batches([rows for _, rows in pieces])
+        [rows for _, rows in pieces]
         for _, pieces in groupby(_tile_pieces(batches), lambda piece: piece[0])
     )
-    for results in batched(map(step, tiles), TILES_PER_BATCH):
-        yield pa.record_batch(
-            {name: np.concatenate([result[name] for result in results]) for name in results[0]}
-        )
+    whole = (pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces) for pieces in tiles)
+    for rows in batched(chain.from_iterable(map(step, whole)), ROWS_PER_BATCH):
+        yield pa.record_batch(dict(zip(names, np.array(rows, np.int64).T)))
 
 
 def _tile_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
@@ -155,10 +157,10 @@ def _tile_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.R
             yield [key[start] for key in keys], batch.slice(start, length)
 
 
-def _connect(matcher: Callable[[pa.RecordBatch], Matcher], tile: pa.RecordBatch) -> dict:
-    """Tie each member to the first row that it is connected with. Known ties are not verified."""
+def _connect(matcher: Callable[[pa.RecordBatch], Matcher], tile: pa.RecordBatch) -> Iterator[tuple]:
+    """Give each connected member the first and the lowest of its set. Known ties are skipped."""
     match = matcher(tile)
-    members, labels = tile["member"].to_numpy(), tile["root"].to_numpy().copy()
+    labels = tile["root"].to_numpy().copy()
     targets = tile["is_target"].true_count
     for probe in range(max(len(tile) - tile["is_probe"].true_count, 1), len(tile)):
         others, at_once = match.candidates(probe, min(probe, targets)), 1
@@ -166,7 +168,10 @@ def _connect(matcher: Callable[[pa.RecordBatch], Matcher], tile: pa.RecordBatch)
             for label in set(labels[match.verified(probe, others[:at_once])]):
                 labels[labels == label] = labels[probe]
             others, at_once = others[at_once:], 4 * at_once
-    _, firsts, sets = np.unique(labels, return_index=True, return_inverse=True)
-    roots = members[firsts[sets]]
-    tied = roots != members
-    return {"group": tile["group"].to_numpy()[tied], "member": members[tied], "root": roots[tied]}
+    sets = defaultdict(list)
+    for member, label in zip(tile["member"].to_numpy().tolist(), labels.tolist()):
+        sets[label].append(member)
+    group = tile["group"][0].as_py()
+    for members in sets.values():
+        if len(members) > 1:
+            yield from zip(repeat(group), members, repeat(members[0]), repeat(min(members)))

@@ -16,6 +16,7 @@ and Feng, "Can we beat the prefix filtering?".
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -293,22 +294,21 @@ class _PrefixIndex:
 
 def _link_counts(groups: CandidateGroups, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """``n_links`` for each document that can link: to its own class, and to the others."""
-    counts = groups.compare_all(partial(_count_in_tile, similarity), "member long, links long")
+    counts = groups.compare_all(partial(_count_in_tile, similarity), ["member", "links"])
     totals = counts.groupBy("member").agg(F.sum("links").alias("links"))
     return spread_join(copies, totals, ["member"], "left").selectExpr(
         "doc_id", "zeroifnull(links) + copies - 1 AS n_links"
     )
 
 
-def _count_in_tile(similarity: Similarity, tile: pa.RecordBatch) -> dict:
+def _count_in_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:
     """Each probe's links. A pair counts only in the group of its first common shingle."""
     index, targets = _PrefixIndex(similarity, tile), tile["is_target"].true_count
     members, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
     here = tile["owners"].flatten().to_numpy() == tile["group"][0].as_py()
     starts = offsets_of(tile["owners"].value_lengths().to_numpy())
-    links = np.zeros(len(tile), np.int64)
     for probe in range(targets, len(tile)):
         others = index.candidates(probe, targets)
         linked = index.verified(probe, others[members[others] != members[probe]])
-        links[probe] = copies[linked] @ here[starts[linked] + index.first_common(probe, linked)]
-    return {"member": members[links > 0], "links": links[links > 0]}
+        counted_here = here[starts[linked] + index.first_common(probe, linked)]
+        yield members[probe], copies[linked[counted_here]].sum()

@@ -31,7 +31,7 @@ _LARGE_PRIMES = [2**61 - 1, 2**62 - 57, 2**60 - 93, 2**59 - 55, 10**18 + 9, 10**
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``share`` times the corpus's words, and no document over ``max_epochs`` times."""
+    """A mix has ``share`` times the corpus's words, and no document over ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -45,9 +45,9 @@ class Mix:
     """What a mix takes from a corpus.
 
     ``sizes`` has each document's ``size`` in words, with its source's ``source_size`` and
-    ``target``. ``draws`` has a row for each time that a document is taken: its ``epoch``, ``shard``,
-    ``position`` there, and the ``words`` taken. Those are all its words, except in the one draw per
-    source that reaches the target.
+    ``target``. ``draws`` has a row for each time that a document is taken: its ``epoch``,
+    ``shard``, ``position`` there, and the ``words`` taken. Those are all its words, except in the
+    one draw per source that reaches the target.
     """
 
     corpus: DataFrame
@@ -79,8 +79,8 @@ def mix_sources(
     rows are ordered or partitioned.
 
     A null source is a source of its own. A null or empty text has no words and is never drawn. Null
-    and repeated ids are as in ``distinct_documents``, and other columns pass through. An empty table
-    gives an empty mix. More than ``MAX_SOURCES`` sources raise a ``ValueError``.
+    and repeated ids are as in ``distinct_documents``, and other columns pass through. An empty
+    table gives an empty mix. More than ``MAX_SOURCES`` sources raise a ``ValueError``.
     """
     docs = distinct_documents(docs)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")

@@ -178,8 +178,8 @@ def apply_quality_rules(
     """Add a struct ``quality``: the rule that a text was ``rejected_by``, or null if it passed all.
 
     The ``measures`` of ``Document`` that are named are reported in it for every text. Without a
-    ``cascade``, one is planned on ``docs``; timings vary, so give one to have the same rule named on
-    every run where several would reject.
+    ``cascade``, one is planned on ``docs``; timings vary, so give one to have the same rule named
+    on every run where several would reject.
 
     Every row is judged on its own, whole, whatever its other columns hold. A null text is empty,
     and so too short. A column named ``quality`` is replaced, and an empty table stays empty.

@@ -31,11 +31,11 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Cut from each ``text`` the units that repeat an earlier one, and list them in ``removed``.
 
-    ``unit`` is ``units.lines`` or ``units.paragraphs``. Units are equal if they differ only in case,
-    punctuation and spacing. The occurrence with the lowest ``rank`` stays, a number for each
+    ``unit`` is ``units.lines`` or ``units.paragraphs``. Units are equal if they differ only in
+    case, punctuation and spacing. The occurrence with the lowest ``rank`` stays, a number for each
     document; nulls come last, and ties go by ``doc_id`` and then by position. Units of fewer than
-    ``min_bytes`` repeat by chance and always stay. ``removed`` has the ``start`` and ``end`` of each
-    removed run in the UTF-8 bytes of the original text.
+    ``min_bytes`` repeat by chance and always stay. ``removed`` has the ``start`` and ``end`` of
+    each removed run in the UTF-8 bytes of the original text.
 
     A passage that was pasted into a line leaves that line unique. So with ``inside_units`` the
     sentences are hashed as well, and a run of repeated ones goes if one of them has ``min_bytes``.

@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from keelson.llm.arrays import changes, cut, flat, offsets_of, ranges, records, runs, scrambled
 from keelson.llm.tasks import map_batches, map_groups
-from keelson.operators.skew import rows_per_slice
+from keelson.operators.skew import rows_per_slice, sampled_share
 from keelson.session import shuffle_partitions
 
 RECORDS_PER_BUCKET = 400_000
 
-# A key that is just hot is expected this often in the sample.
-SIGHTINGS = 200
-
 # Bounds the list of hot keys, which is broadcast, to 32 MB. A key that misses it has less than a
 # millionth of all records.
 MAX_HOT_KEYS = 1_000_000
@@ -41,8 +38,8 @@ class KeyRuns:
     """One bucket's ``records`` in the order of their keys, and for each what is known of its key.
 
     ``count`` is how many records have the key, and ``key_number`` a short name for it.
-    ``first_item`` and ``first_detail`` are those of its lowest record. Where a key is ``hot``, these
-    describe the sample, and so are still the same in every bucket.
+    ``first_item`` and ``first_detail`` are those of its lowest record. Where a key is ``hot``,
+    these describe the sample, and so are still the same in every bucket.
     """
 
     def __init__(self, found: np.ndarray, bucket: int, hot_keys: np.ndarray):
@@ -105,8 +102,7 @@ class KeyMatching(ABC):
         return map_groups(by_item, ["bucket"], self._finish, self.columns)
 
     def _hot_keys(self, rows: DataFrame) -> np.ndarray:
-        limit = rows_per_slice(rows.sparkSession)
-        share = min(SIGHTINGS / limit, 1.0)
+        limit, share = rows_per_slice(rows.sparkSession), sampled_share(rows.sparkSession)
         sample = rows.sample(share, seed=0)
         found = (
             map_batches(sample, self._as_rows, "key long, item long, detail long")

@@ -42,8 +42,9 @@ def common_prefixes(
     """For each suffix in ``order``, the bytes up to ``depth`` that it shares with the one before.
 
     ``data`` ends with ``END_MARK``. This is the algorithm of Kasai et al.: going through the text,
-    a suffix shares at most one byte less than the previous one did, so comparing resumes from there.
-    The text is cut into lanes that advance together. Suffixes of equal rank need no comparing.
+    a suffix shares at most one byte less than the previous one did, so comparing resumes from
+    there. The text is cut into lanes that advance together. Suffixes of equal rank need no
+    comparing.
     """
     words = eights(data)
     neighbour = np.empty_like(order)

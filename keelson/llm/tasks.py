@@ -1,13 +1,17 @@
 """Running NumPy steps inside Spark tasks, on batches of bounded size."""
 
+import gc
 import io
+import math
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from keelson.sources.scratch import Scratch
 # A step needs up to some tens of bytes for each byte of text, so Spark's 64 MB are too many.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,7 +67,12 @@ def map_partitions(
 ) -> DataFrame:
     """Apply ``step`` to the stream of batches of each partition."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
+        return step(batches)
+
+    return rows.mapInArrow(on_partition, schema)
 
 
 def map_batches(
@@ -72,6 +82,19 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
+def map_slices(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``step`` to a few rows at a time, so that its passes stay in the CPU's cache."""
+
+    def in_slices(batch: pa.RecordBatch) -> pa.RecordBatch:
+        count = math.ceil(len(batch) * SLICE_BYTES / batch.nbytes)
+        starts = range(0, len(batch), count)
+        return pa.concat_batches([step(batch.slice(start, count)) for start in starts])
+
+    return map_batches(rows, in_slices, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -79,6 +102,7 @@ def map_groups(
     prepare(rows.sparkSession)
 
     def on_group(group: pa.Table) -> pa.Table:
+        _settle_worker()
         return step(group)
 
     return rows.groupBy(*keys).applyInArrow(on_group, schema)
@@ -92,11 +116,21 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
+        _settle_worker()
         return step(texts)
 
     return lambda column: on_texts(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare the later tasks of this Python process two costs that do not depend on their data."""
+    # Freeing one large block makes glibc keep such memory, rather than fault it in for each batch.
+    pa.array(np.empty(30 * 2**20, np.uint8))
+    # Spark collects garbage after each task, which would walk all the loaded libraries every time.
+    gc.freeze()
+
+
 def _package_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

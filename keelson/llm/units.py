@@ -45,7 +45,8 @@ def sentences(data: np.ndarray) -> np.ndarray:
 def normalised(texts: pa.Array, fold_digits: bool = False) -> pa.Array:
     """The words of each text in small letters, separated by single spaces.
 
-    Any ASCII character but a letter or digit separates words. With ``fold_digits`` all digits are 0.
+    Any ASCII character but a letter or digit separates words. With ``fold_digits`` all digits are
+    0.
     """
     data, offsets = flat(pc.utf8_lower(texts))
     digit = between(data, "0", "9")

@@ -41,7 +41,8 @@ def sentence(chance: random.Random, count: int = 12) -> str:
 
 def prose(chance: random.Random, lines: int) -> str:
     def line() -> str:
-        return " ".join(sentence(chance, chance.randint(4, 16)) for _ in range(chance.randint(1, 4)))
+        count = chance.randint(1, 4)
+        return " ".join(sentence(chance, chance.randint(4, 16)) for _ in range(count))
 
     return "\n".join(line() for _ in range(lines))
 

@@ -52,7 +52,12 @@ def corpus():
 
 @pytest.mark.parametrize(
     "hot_keys, similarity",
-    [(False, Similarity()), (True, Similarity()), (True, Similarity(2, 55)), (False, Similarity(3, 100))],
+    [
+        (False, Similarity()),
+        (True, Similarity()),
+        (True, Similarity(2, 55)),
+        (False, Similarity(3, 100)),
+    ],
 )
 def test_equals_comparing_all_pairs(spark, strained_spark, hot_keys, similarity):
     rows = corpus()

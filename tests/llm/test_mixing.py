@@ -106,7 +106,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 
 def test_named_weights_odd_ids_and_clashing_columns(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (2, "e f", None), (3, "g " * 4, "y")]
+    rows = [(1, "a b", "x")] * 2 + [(None, "c d", "x"), (2, "e f", None), (3, "g " * 4, "y")]
     docs = with_clashes(documents(spark, rows, COLUMNS))
 
     drawn = mix_sources(docs, {"x": 3, None: 1}).documents().collect()

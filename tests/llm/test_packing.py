@@ -56,7 +56,7 @@ def test_every_id_of_every_row_lies_in_one_piece(spark):
 def test_instructions_stay_whole_where_they_fit_and_only_replies_bear_loss(spark):
     # The prompts and replies are made up for the test.
     chance = random.Random(5)
-    rows = [(n, sentence(chance, chance.randint(2, 20)), sentence(chance, n % 9 + 2)) for n in range(80)]
+    rows = [(n, sentence(chance, n % 19 + 2), sentence(chance, n % 9 + 2)) for n in range(80)]
     rows += [(80, None, "reply"), (81, "prompt", None), (82, "short", sentence(chance, 30))]
     examples = documents(spark, rows, "doc_id long, prompt string, reply string")
     limits, parts = Limits(256, 5, 64), F.array(part("prompt", False), part("reply"))

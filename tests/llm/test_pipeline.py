@@ -34,7 +34,8 @@ def folder(spark, tmp_path_factory):
     texts = [f"{prose(chance, 600 if n == 9 else 6)}\n{FOOTER}" for n in CLEAN]
     texts += [prose(chance, 6).replace("Ta ", "You idiot ") for _ in TOXIC]
     texts += [texts[1], texts[2].replace("\n", " "), *ODD_TEXTS]
-    rows = [(n, text, None, ["a", "b", None][n % 3], len(text or "")) for n, text in enumerate(texts)]
+    sources = ["a", "b", None]
+    rows = [(n, text, None, sources[n % 3], len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[3], (None, "no id", None, None, None)]
     labels = [(n, int(n in TOXIC)) for n in range(80)]
     path = tmp_path_factory.mktemp("corpus")

@@ -57,6 +57,15 @@ class Folder:
         """Store a JSON record under a new name. Readers see all of it or none."""
         self.add_file(name, json.dumps(record, indent=1).encode())
 
+    def last_record(self) -> Any:
+        """The record that ``add_last_record`` stored last; None if there is none."""
+        names = self.names()
+        return self.read_record(names[-1]) if names else None
+
+    def add_last_record(self, record: Any) -> None:
+        """Store the next of a numbered series of records, which is all that this folder holds."""
+        self.add_record(f"{len(self.names()):010d}.json", record)
+
     def add_file(self, name: str, content: bytes) -> None:
         """Store a small file under a new name. Readers see all of it or none."""
         files, path = (self / name)._open()

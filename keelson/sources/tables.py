@@ -4,11 +4,12 @@ Overwriting Parquet in place deletes the old rows before the new ones exist, and
 table that it replaces. So Spark writes every change to a new folder, and a small commit record then
 names the folders that make up the table::
 
-    <table>/write=<run>-<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/_data/write=<run>-<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_commits/0000000007.json
 
 Readers see the table before a change or after it, and a failed change leaves it as it was. A table
-has one writer at a time.
+has one writer at a time. A plain Parquet read of the folder would add up all versions, so they are
+hidden from it, and it fails on the one file that it does see.
 """
 
 import uuid
@@ -16,13 +17,17 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelson.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+NOTICE = "read-this-table-through-keelson.txt"
+NOTICE_TEXT = b"The latest record in _commits names the folders of _data that hold the rows.\n"
+
 # Some of a table's partitions, by the values that their folders are named for. None is all of them.
 Partitions = Collection[str] | None
 
@@ -55,6 +60,7 @@ class StoredTable:
         on_change: Callable[[], object] = lambda: None,
     ):
         self.folder = folder
+        self.data = folder / "_data"
         self._own_prefix = f"write={run_id}-"
         self._on_change = on_change
         self._commits = folder / "_commits"
@@ -90,6 +96,19 @@ class StoredTable:
         """The rows that the last micro-batch wrote."""
         return self._read(self.current().batch_folders)
 
+    def last_write(self) -> str:
+        """The name of the latest write of a table without partitions."""
+        return self.current().folders[-1]
+
+    def read_after(self, write: str | None) -> DataFrame | None:
+        """The rows appended since ``write``; None if the table does not include that write."""
+        folders = self.current().folders
+        return self._read(folders[folders.index(write) + 1 :]) if write in folders else None
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files of a table without partitions, as ``file_of_row`` names them."""
+        return self._read(sorted(files))
+
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
         return {_partition_value(name) for name in self.current().folders}
@@ -107,11 +126,16 @@ class StoredTable:
         return {name or NULL_PARTITION for (name,) in names}
 
     def replace(
-        self, rows: DataFrame, partitions: Partitions = None, batch: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions = None,
+        batch: str | None = None,
+        unmoved: DataFrame | None = None,
     ) -> "StoredTable":
         """Drop ``partitions`` and add ``rows`` in one step; other partitions keep their files.
 
-        The rows may be computed from the table itself.
+        The rows may be computed from the table itself. ``unmoved`` are further rows that come
+        straight from its files, and so are written back without a shuffle.
         """
         if self.holds(batch):
             return self
@@ -122,7 +146,9 @@ class StoredTable:
         if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(base.schema)):
             raise ValueError(f"The rows do not have the columns of {self.folder.path}")
         write_id = uuid.uuid4().hex[:12]
-        written = self._write(rows, self._own_prefix + write_id)
+        written = self._write(rows, unmoved, self._own_prefix + write_id)
+        if not base.version and not self.folder.has(NOTICE):
+            self.folder.add_file(NOTICE, NOTICE_TEXT)
         commit = Commit(
             version=base.version + 1,
             write_id=write_id,
@@ -157,17 +183,17 @@ class StoredTable:
         }
         live_writes = {name.split("/")[0] for name in live}
         found = []
-        for write in self.folder.names():
+        for write in self.data.names():
             if write not in live_writes:
                 found.append(write)
             elif write not in live:
-                parts = (f"{write}/{part}" for part in (self.folder / write).names())
+                parts = (f"{write}/{part}" for part in (self.data / write).names())
                 found.extend(part for part in parts if part not in live)
-        return [f"{self.folder.path}/{name}" for name in found]
+        return [f"{self.data.path}/{name}" for name in found]
 
     def remove_superseded(self, versions_kept: int = 1) -> list[str]:
         """Remove the superseded folders that this run wrote, and return those of other runs."""
-        own = (self.folder / self._own_prefix).path
+        own = (self.data / self._own_prefix).path
         others = []
         for path in self.superseded(versions_kept):
             if path.startswith(own):
@@ -176,26 +202,31 @@ class StoredTable:
                 others.append(path)
         return others
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        target = self.folder / name
-        if not self.partition_by:
-            rows.write.parquet(target.path)
-            return [name]
-        # Rebalancing merges small days into few files and splits a large day over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target.path)
-        return [f"{name}/{part}" for part in target.names()]
+    def _write(self, rows: DataFrame, unmoved: DataFrame | None, name: str) -> list[str]:
+        target = self.data / name
+        if self.partition_by:
+            # Rebalancing merges small days into few files and splits a large day over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        if unmoved is not None:
+            rows = rows.unionByName(unmoved)
+        rows.write.parquet(target.path, partitionBy=self.partition_by)
+        return [f"{name}/{part}" for part in target.names()] if self.partition_by else [name]
 
     def _read(self, folders: list[str]) -> DataFrame:
         commit = self._commit
         if not commit.version:
             raise FileNotFoundError(f"No table has been stored in {self.folder.path}")
         schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.folder.path}/{name}" for name in folders]
+        paths = [f"{self.data.path}/{name}" for name in folders]
         reader = self.spark.read.schema(schema)
         if not (commit.partition_by and paths):
             return reader.parquet(*paths)
-        return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*schema.names)
+        return reader.option("basePath", self.data.path).parquet(*paths).selectExpr(*schema.names)
+
+
+def file_of_row() -> Column:
+    """The file that a row of a table without partitions is read from."""
+    return F.substring_index("_metadata.file_path", "/", -2)
 
 
 def _partition_value(folder: str) -> str:

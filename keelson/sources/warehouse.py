@@ -1,5 +1,6 @@
 """A warehouse: one folder per layer, one stored table per folder in it, and their catalog names."""
 
+import copy
 import re
 import uuid
 from collections.abc import Iterable, Mapping
@@ -22,7 +23,11 @@ LANDED = "landed"
 DEDUPLICATED = "deduplicated"
 NORMALIZED = "normalized"
 INCREMENTAL = "incremental"
+FACT_EVENTS = "fact_events"
+INDEXES = "indexes"
 RETAINED = "retained"
+RESTATED = "restated"
+EXPORT = "export"
 MARTS = "marts"
 MODELS = "models"
 STREAMS = "streams"
@@ -49,6 +54,12 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.run_id, flags=re.ASCII):
             raise ValueError(f"A run id holds only letters, digits and underscores: {run_id!r}")
 
+    def as_run(self, run_id: str) -> "Warehouse":
+        """The same warehouse, written to by the run ``run_id``."""
+        other = copy.copy(self)
+        other.run_id = run_id
+        return other
+
     def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
         """The table ``name`` of ``layer``, whether or not it has been stored yet."""
         folder = self.root / layer / name
@@ -82,6 +93,14 @@ class Warehouse:
         """The catalog database of ``layer``."""
         return f"{self.name}_{layer}"
 
+    def database(self, layer: str) -> str:
+        """Create the catalog database of ``layer`` unless it is there, and return its name."""
+        namespace, location = self.namespace(layer), sql_text((self.root / layer).qualified_path())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+        if not self._owns_namespace(layer):
+            raise ValueError(f"The database {namespace} is not this warehouse's; use another name")
+        return namespace
+
     def register(self, layer: str, name: str) -> str:
         """Make a table readable from SQL, now and after later changes, and return its name there.
 
@@ -89,12 +108,10 @@ class Warehouse:
         switches all partitions at once, and every view built on it follows.
         """
         table = self.table(layer, name)
-        namespace = self.namespace(layer)
+        if not table.exists():
+            raise FileNotFoundError(f"No table has been stored in {table.folder.path}")
+        namespace = self.database(layer)
         pinned = f"{name}__{table.current().write_id}"
-        location = sql_text((self.root / layer).qualified_path())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
-        if not self._owns_namespace(layer):
-            raise ValueError(f"The database {namespace} is not this warehouse's; use another name")
         earlier = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__*'").collect()
         self._create_external_table(f"{namespace}.{pinned}", table)
         self.spark.sql(
@@ -120,7 +137,7 @@ class Warehouse:
 
     def _create_external_table(self, name: str, table: StoredTable) -> None:
         commit = table.current()
-        base = table.folder.qualified_path()
+        base = table.data.qualified_path()
         schema = StructType.fromJson(commit.schema)
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = ", ".join(filter(None, ["write", commit.partition_by]))

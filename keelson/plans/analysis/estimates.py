@@ -10,7 +10,7 @@ from keelson.operators.events import attributable, pooled
 from keelson.operators.merge import replace_where
 from keelson.operators.periods import History, Periods
 from keelson.plans.metrics.revenue import user_revenue_totals
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present, read_table
 from keelson.sources.schemas import BATTLES, SESSIONS
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
 
@@ -53,7 +53,7 @@ def approx_active_users(
     """Store a sketch for each day that the reporting days look back on, and estimate from those."""
     first_day, last_day = reported_days(first_day, last_day)
     history = History(first_day, last_day)
-    sketches = daily_user_sketches(history.covered(read_table(spark, source, SESSIONS)))
+    sketches = daily_user_sketches(history.covered(read_present(spark, source, SESSIONS)))
     table = open_warehouse(spark, output).table(MARTS, "daily_user_sketch")
     replace_where(table, sketches, F.col("day").between(history.earliest, last_day))
     return active_user_estimates(table.read(), history)

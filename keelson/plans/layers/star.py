@@ -16,6 +16,7 @@ from keelson.sources.schemas import (
     REGISTRATIONS,
     SESSIONS,
     SHIP_TRANSACTIONS,
+    WAREHOUSE_COLUMNS,
 )
 from keelson.sources.warehouse import BI, Output, Warehouse, open_warehouse
 
@@ -93,7 +94,7 @@ def build_fact(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFra
 
 def warehouse_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
     """The warehouse form of some event tables, straight from ``source``."""
-    events = read_all_checked(spark, source, names)
+    events = read_all_checked(spark, source, names, WAREHOUSE_COLUMNS)
     return {name: slimmed(rows, name) for name, rows in events.items()}
 
 

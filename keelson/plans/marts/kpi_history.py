@@ -12,7 +12,7 @@ from keelson.operators.events import attributable, each_once, pooled
 from keelson.operators.merge import replace_where
 from keelson.operators.periods import History
 from keelson.session import shuffle_partitions
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present, read_table
 from keelson.sources.schemas import PURCHASES, SESSIONS
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
 
@@ -44,8 +44,8 @@ def kpi_history_backfill(
     first_day, last_day = reported_days(first_day, last_day)
     history = History(first_day, last_day)
     sessions, purchases = (
-        history.covered(attributable(read_table(spark, source, name))).withColumn("day", utc_date())
-        for name in (SESSIONS, PURCHASES)
+        history.covered(attributable(rows)).withColumn("day", utc_date())
+        for rows in (read_present(spark, source, SESSIONS), read_present(spark, source, PURCHASES))
     )
     takings = (
         each_once(purchases, "day", "usd_cost")

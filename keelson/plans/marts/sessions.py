@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import flag, only_if
 from keelson.functions.money import total_or_zero
 from keelson.operators.events import each_once, in_session, pooled
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, LOGINS, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
 
@@ -18,7 +18,7 @@ def session_summary_fact(spark: SparkSession, source: Source, output: Output = N
     """
 
     def events(name: str) -> DataFrame:
-        return in_session(read_table(spark, source, name))
+        return in_session(read_present(spark, source, name))
 
     shared = ["session_id", "user_id", "event_timestamp"]
     activity = pooled(

@@ -10,7 +10,7 @@ from keelson.functions.columns import flag
 from keelson.functions.dates import between_days, day_range, utc_date
 from keelson.functions.money import total_or_zero
 from keelson.operators.events import attributable, each_once, pooled
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import (
     BATTLES,
     LOGINS,
@@ -68,7 +68,7 @@ def user_day_rollup(
     """
     if (first_day is None) != (last_day is None):
         raise ValueError("Give both the first and the last day, or neither")
-    tables = {name: read_table(spark, source, name) for name in DAILY_COUNTS}
+    tables = {name: read_present(spark, source, name) for name in DAILY_COUNTS}
     days = None
     if first_day:
         days, in_range = day_range(first_day, last_day), between_days(first_day, last_day)
@@ -81,7 +81,7 @@ def player_profile(spark: SparkSession, source: Source, output: Output = None) -
     """Store and return one overview row for each user of any event table."""
 
     def events(name: str) -> DataFrame:
-        return read_table(spark, source, name).where("user_id IS NOT NULL")
+        return read_present(spark, source, name).where("user_id IS NOT NULL")
 
     sessions = (
         events(SESSIONS)

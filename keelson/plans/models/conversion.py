@@ -10,7 +10,7 @@ from keelson.functions.dates import reporting_day, until_end_of
 from keelson.operators.events import first_day_per_user
 from keelson.plans.marts.users import user_days
 from keelson.plans.models.linear import LinearModel, fit_probability, log_total
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, PURCHASES, REGISTRATIONS, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
 from keelson.sources.warehouse import Output, open_warehouse
@@ -61,7 +61,7 @@ def _first_days(spark: SparkSession, source: Source, known_until: date) -> DataF
     """Each registered user's features and outcome."""
 
     def events(name: str) -> DataFrame:
-        return read_table(spark, source, name).where(until_end_of(known_until))
+        return read_present(spark, source, name).where(until_end_of(known_until))
 
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
     day = F.datediff("event_date", "registration_day")

@@ -14,7 +14,7 @@ from keelson.functions.dates import before, reporting_day
 from keelson.functions.money import total_or_zero
 from keelson.plans.marts.users import user_days
 from keelson.plans.models.linear import LinearModel, fit_amount, fit_probability, log_total
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
 from keelson.sources.warehouse import Output, open_warehouse
@@ -75,7 +75,7 @@ def _snapshots(
     cutoff = cutoff or latest_cutoff()
     known = before(cutoff + timedelta(HORIZON_DAYS))
     tables = (SESSIONS, BATTLES, PURCHASES, SHIP_TRANSACTIONS)
-    days = user_days({name: read_table(spark, source, name).where(known) for name in tables})
+    days = user_days({name: read_present(spark, source, name).where(known) for name in tables})
     if train:
         days = staged(days)
     features = _features()

@@ -8,7 +8,7 @@ from keelson.functions.dates import before
 from keelson.operators.co_ownership import recommended_items
 from keelson.operators.events import pooled
 from keelson.plans.models.outlook import latest_cutoff
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
 from keelson.sources.warehouse import MARTS, Output, open_warehouse
@@ -29,8 +29,8 @@ def ship_recommendations(
     """
     cutoff = cutoff or latest_cutoff()
     sightings = [
-        read_table(spark, source, BATTLES),
-        read_table(spark, source, SHIP_TRANSACTIONS).where("sc_amount < 0"),
+        read_present(spark, source, BATTLES),
+        read_present(spark, source, SHIP_TRANSACTIONS).where("sc_amount < 0"),
     ]
     known = pooled(
         rows.where(before(cutoff)).selectExpr("user_id AS owner", "ship_id AS item")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import flag
 from keelson.operators.events import each_once, pooled
 from keelson.session import side_by_side
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 from keelson.sources.scratch import staged
 
@@ -36,7 +36,7 @@ def player_segments(spark: SparkSession, source: Source, segments: int = SEGMENT
     on the distinct points, weighted by their users.
     """
     events = pooled(
-        each_once(read_table(spark, source, table), "user_id", flag(count))
+        each_once(read_present(spark, source, table), "user_id", flag(count))
         for table, count in COUNTS.items()
     )
     users = staged(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import only_if
 from keelson.operators.events import each_once
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES
 from keelson.sources.scratch import Scratch
 from keelson.sources.warehouse import NORMALIZED, Output, open_warehouse
@@ -23,7 +23,7 @@ def battle_normalize(spark: SparkSession, source: Source, output: Output = None)
     """
     columns = ["event_id", BATTLE_ID, "event_timestamp", *BATTLE_SETTINGS, *PLAYER_COLUMNS]
     with Scratch(spark) as scratch:
-        events = scratch.stage(each_once(read_table(spark, source, BATTLES), *columns))
+        events = scratch.stage(each_once(read_present(spark, source, BATTLES), *columns))
         assigned = events.where(F.isnotnull(BATTLE_ID))
         tables = {
             "battle": _battles(assigned),

@@ -8,7 +8,7 @@ from keelson.functions.dates import utc_date
 from keelson.functions.text import lower_code, upper_code
 from keelson.operators.events import each_once, latest_values
 from keelson.operators.timelines import versions
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import REGISTRATIONS, SESSIONS
 from keelson.sources.warehouse import NORMALIZED, Output, open_warehouse
 
@@ -25,7 +25,7 @@ def player_history_dimension(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Store and return a version of each user for every stretch of sessions in the same state."""
-    sessions = read_table(spark, source, SESSIONS)
+    sessions = read_present(spark, source, SESSIONS)
     history = versions(sessions, "user_id", "event_timestamp", "event_id", TRACKED_STATE)
     return open_warehouse(spark, output).store(NORMALIZED, "player_history", history)
 
@@ -43,7 +43,7 @@ def player_demographics(spark: SparkSession, source: Source, output: Output = No
         "email_domain": lower_code(F.regexp_extract("email", "@([^@]*)$", 1)),
     }
     cleaned = (
-        read_table(spark, source, REGISTRATIONS)
+        read_present(spark, source, REGISTRATIONS)
         .where("user_id IS NOT NULL")
         .withColumns(attributes)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.events import latest_values, pooled
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import BATTLES, SHIP_TRANSACTIONS
 from keelson.sources.warehouse import NORMALIZED, Output, open_warehouse
 
@@ -18,7 +18,7 @@ def ship_dimension(spark: SparkSession, source: Source, output: Output = None) -
     are first reduced to the few distinct descriptions of each ship.
     """
     sightings = pooled(
-        read_table(spark, source, name).select(
+        read_present(spark, source, name).select(
             "ship_id",
             *SHIP_ATTRIBUTES,
             F.struct("event_timestamp", F.lit(rank).alias("rank"), "event_id").alias("recency"),

@@ -19,7 +19,7 @@ MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table is missing, lacks a declared column, or holds one with another type."""
 
 
 def catalog_source(spark: SparkSession, database: str) -> dict[str, DataFrame]:
@@ -32,29 +32,48 @@ def catalog_source(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an input table by its declared schema, without opening any file yet."""
     if isinstance(source, Mapping):
-        return source[name]
+        return _given(source, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
-def read_checked(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read an input table after checking it against its declared schema.
+def read_checked(
+    spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Read an input table, or some of its ``columns``, after checking them against its schema.
 
     Parquet reads a missing column as nulls, so jobs that store what they read check first.
     """
-    if isinstance(source, Mapping):
-        found = source[name]
-        check_schema(name, found.schema, SCHEMAS[name])
-        return found.selectExpr(*SCHEMAS[name].names)
-    check_schema(name, spark.read.parquet(f"{source}/{name}.parquet").schema, SCHEMAS[name])
-    return read_table(spark, source, name)
+    declared = StructType([SCHEMAS[name][column] for column in columns or SCHEMAS[name].names])
+    found = _as_found(spark, source, name)
+    check_schema(name, found.schema, declared)
+    return found.selectExpr(*declared.names)
+
+
+def read_present(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read those declared columns that an input table really has, after checking their types.
+
+    A job then fails, naming the column, only if it uses one that is missing. So a stored layer with
+    fewer columns is a source for all the jobs that need no more.
+    """
+    found = _as_found(spark, source, name)
+    present = {column.lower() for column in found.columns}
+    declared = StructType([field for field in SCHEMAS[name] if field.name in present])
+    check_schema(name, found.schema, declared)
+    return found.selectExpr(*declared.names)
 
 
 def read_all_checked(
-    spark: SparkSession, source: Source, names: Sequence[str] = EVENT_TABLES
+    spark: SparkSession,
+    source: Source,
+    names: Sequence[str] = EVENT_TABLES,
+    columns: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """The event tables, or some of them, by name, all checked against their declared schemas."""
-    tables = side_by_side(spark, lambda name: read_checked(spark, source, name), names)
-    return dict(zip(names, tables))
+
+    def read(name: str) -> DataFrame:
+        return read_checked(spark, source, name, columns and columns[name])
+
+    return dict(zip(names, side_by_side(spark, read, names)))
 
 
 def check_schema(name: str, found: StructType, declared: StructType) -> None:
@@ -80,7 +99,7 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     hold streaming DataFrames, which lets the same jobs run on any streaming source.
     """
     if isinstance(source, Mapping):
-        return source[name]
+        return _given(source, name)
     if (Folder(spark, source) / f"{name}.parquet").names():
         read_checked(spark, source, name)
     # The braces make the path a pattern, which matches a single file as well as a folder.
@@ -89,3 +108,15 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         .option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
         .parquet(f"{source}/{{{name}.parquet}}")
     )
+
+
+def _given(source: Mapping[str, DataFrame], name: str) -> DataFrame:
+    if name not in source:
+        raise SchemaError(f"Table {name} is missing; the source has: {', '.join(source) or 'none'}")
+    return source[name]
+
+
+def _as_found(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    if isinstance(source, Mapping):
+        return _given(source, name)
+    return spark.read.parquet(f"{source}/{name}.parquet")

@@ -1,15 +1,21 @@
 """Input tables are held to their declared schemas."""
 
+import inspect
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from keelson import streaming
+from keelson.jobs import JOBS
 from keelson.plans import kpis, layers
 from keelson.sources.inputs import SchemaError, read_checked, read_table
 from keelson.sources.schemas import EVENT_SCHEMAS, PURCHASES, SCHEMAS, SESSIONS, WAREHOUSE_COLUMNS
 from tests.support import assert_matches_definition, data_files, write_source
 
+STORING_JOBS = [job for job in JOBS.values() if "output" in inspect.signature(job).parameters]
+
 
 @pytest.fixture
 def drifted_source(tmp_path):
@@ -56,3 +62,28 @@ def test_dataframes_with_upper_case_columns_are_a_source_too(spark, odd_source):
 
     for job in (kpis.active_users, layers.session_dimension):
         assert_matches_definition(job(spark, source), job, odd_source)
+
+
+def test_missing_table_is_named(spark):
+    with pytest.raises(SchemaError, match="Table session_started is missing"):
+        kpis.active_users(spark, {})
+
+
+@pytest.fixture(scope="module")
+def source_without_times(tmp_path_factory):
+    """Tables that lack the time of their rows, which every job that stores a table needs."""
+    source = write_source(tmp_path_factory.mktemp("timeless"), {})
+    for file in data_files(source):
+        table = pq.read_table(file)
+        times = {"event_timestamp", "landed_at"}.intersection(table.column_names)
+        pq.write_table(table.drop_columns(times), file)
+    return source
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job", STORING_JOBS)
+def test_storing_job_fails_on_a_missing_column(spark, source_without_times, warehouse, job):
+    with pytest.raises((SchemaError, AnalysisException), match="event_timestamp|landed_at"):
+        job(spark, source_without_times, warehouse)
+
+    assert not data_files(warehouse.root.path)

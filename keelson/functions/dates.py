@@ -92,6 +92,12 @@ def shifted_days(days: Iterable[str], *offsets: int) -> set[str]:
     return {_as_spark_writes(np.datetime64(day) + offset) for day in days for offset in offsets}
 
 
+def days_from(starts: Iterable[str], days: Iterable[str]) -> set[str]:
+    """The day partitions among ``days`` that are not before all of ``starts``."""
+    first = min(map(np.datetime64, starts))
+    return {day for day in days if np.datetime64(day) >= first}
+
+
 def _as_spark_writes(day: np.datetime64) -> str:
     year, month, day_of_month = str(day).rsplit("-", 2)
     year_format = "04d" if 0 <= int(year) <= 9999 else "+05d"

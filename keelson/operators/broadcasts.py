@@ -1,10 +1,12 @@
 """Filtering a large table by a set of keys, without shuffling it where the keys prove to be few."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.keys import content_hash
 from keelson.operators.events import pooled
 from keelson.operators.skew import spread_join
 
@@ -98,3 +100,21 @@ class KeySet:
         else:
             kept = spread_join(rows, self._keys, self._keys.columns, how)
         return kept.selectExpr(*rows.columns)
+
+
+class TouchedKeys:
+    """Tells the stored rows that a delivery's keys touch from those that it leaves alone.
+
+    Keys go by their hashes. So null equals null, and now and then an untouched key counts as
+    touched, which must do no harm.
+    """
+
+    def __init__(self, delivery: DataFrame, key: Sequence[str]):
+        self._hash = content_hash(key).alias("_touched")
+        self._hashes = KeySet(delivery.select(self._hash).distinct())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return self._hashes.matching(rows.select("*", self._hash)).drop("_touched")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return self._hashes.others(rows.select("*", self._hash)).drop("_touched")

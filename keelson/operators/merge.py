@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from keelson.operators.broadcasts import KeySet, narrowed_for_join
+from keelson.operators.broadcasts import KeySet, TouchedKeys, narrowed_for_join
 from keelson.sources.tables import StoredTable
 
 
@@ -38,16 +38,17 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTab
         return table.replace(rows)
     changed = KeySet(rows.select(*key))
     touched = table.partitions_of(rows.unionByName(changed.matching(table.read())))
-    return table.replace(rows.unionByName(changed.others(table.read(touched))), touched)
+    return table.replace(rows, touched, unmoved=changed.others(table.read(touched)))
 
 
 def fold_into(
     table: StoredTable,
     rows: DataFrame,
+    key: Sequence[str],
     fold: Callable[[DataFrame], DataFrame],
     batch: str | None = None,
 ) -> StoredTable:
-    """Combine ``rows`` with the stored rows of the same partitions.
+    """Combine ``rows`` with the stored rows of the same keys; the others are not shuffled.
 
     ``rows`` have the table's columns, and ``fold`` reduces any number of them to one for each key,
     so a stored total is never recomputed from its events.
@@ -56,8 +57,10 @@ def fold_into(
         return table
     if not table.exists():
         return table.append(fold(rows), batch)
-    touched = table.partitions_of(rows)
-    return table.replace(fold(table.read(touched).unionByName(rows)), touched, batch)
+    partitions = table.partitions_of(rows)
+    stored, touched = table.read(partitions), TouchedKeys(rows, key)
+    folded = fold(touched.matching(stored).unionByName(rows))
+    return table.replace(folded, partitions, batch, unmoved=touched.others(stored))
 
 
 def replace_where(table: StoredTable, rows: DataFrame, condition: Column) -> StoredTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions.dates import before, on_or_after, reporting_day
 from keelson.operators.events import attributable
 from keelson.operators.merge import fold_into
-from keelson.sources.inputs import Source, read_table
+from keelson.sources.inputs import Source, read_present
 from keelson.sources.schemas import COLLECTED_AT, SESSIONS
 from keelson.sources.tables import StoredTable
 from keelson.sources.warehouse import INCREMENTAL, Output, open_warehouse
@@ -29,7 +29,7 @@ def merge_player_state(table: StoredTable, sessions: DataFrame) -> StoredTable:
         "event_id AS last_event_id",
         *STATE,
     )
-    return fold_into(table, sightings, _one_per_user)
+    return fold_into(table, sightings, ["user_id"], _one_per_user)
 
 
 def player_state_upsert(
@@ -37,7 +37,7 @@ def player_state_upsert(
 ) -> DataFrame:
     """Merge the backlog of sessions, then those that arrived in the last week; return the table."""
     as_of = reporting_day(as_of)
-    sessions = read_table(spark, source, SESSIONS)
+    sessions = read_present(spark, source, SESSIONS)
     table = open_warehouse(spark, output).table(INCREMENTAL, "player_state")
     week_start = as_of - timedelta(6)
     backlog = before(week_start, COLLECTED_AT) | F.isnull(COLLECTED_AT)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import MINUTE, shifted_days, slot, utc_date
+from keelson.functions.dates import MINUTE, days_from, shifted_days, slot, utc_date
+from keelson.operators.broadcasts import TouchedKeys
 from keelson.operators.events import attributable, whole_events_once
 from keelson.operators.merge import insert_new
 from keelson.operators.timelines import merged_intervals
@@ -39,7 +40,8 @@ def stream_play_periods(
 ) -> DataFrame:
     """Keep each user's periods of play: battles that follow one another within half an hour.
 
-    A late battle extends a stored period or joins two into one, and the old ones are replaced.
+    A late battle extends a stored period or joins two into one, and the old ones are replaced. Only
+    the periods of a micro-batch's own players are shuffled.
     """
     stream = Stream(open_warehouse(spark, output), "play_periods")
     seen = stream.table("play_period_battle", "event_date")
@@ -57,10 +59,12 @@ def stream_play_periods(
             )
             .drop("slot")
         )
-        days = set()
+        days, others = set(), None
         if periods.exists():
-            days = _days_within_reach(periods, seen.last_batch_partitions())
-            pieces = pieces.unionByName(periods.read(days).drop("last_day"))
+            players = TouchedKeys(seen.read_last_batch(), ["user_id"])
+            days = _days_within_reach(periods, players, seen.last_batch_partitions())
+            pieces = pieces.unionByName(players.matching(periods.read(days)).drop("last_day"))
+            others = players.others(periods.read(days))
         merged = merged_intervals(
             pieces,
             "user_id",
@@ -68,8 +72,8 @@ def stream_play_periods(
             "last_battle_at",
             PLAY_GAP,
             F.sum("battle_count").alias("battle_count"),
-        )
-        periods.replace(merged.withColumn("last_day", utc_date("last_battle_at")), days, batch)
+        ).withColumn("last_day", utc_date("last_battle_at"))
+        periods.replace(merged, days, batch, unmoved=others)
 
     battles = attributable(stream_table(spark, source, BATTLES)).select(
         "event_id", "user_id", "event_timestamp", utc_date().alias("event_date")
@@ -78,15 +82,15 @@ def stream_play_periods(
     return periods.read().drop("last_day")
 
 
-def _days_within_reach(periods: StoredTable, battle_days: set[str]) -> set[str]:
-    """The partitions that hold a period which a battle on one of ``battle_days`` could join.
+def _days_within_reach(periods: StoredTable, players: TouchedKeys, days: set[str]) -> set[str]:
+    """The partitions with a period of ``players`` that a battle on one of ``days`` could join.
 
     Such a period overlaps that day or a neighbouring one, but is filed under the day that it ends.
     """
-    near = shifted_days(battle_days, -1, 0, 1)
+    near = shifted_days(days, -1, 0, 1)
     if not near:
         return near
     dates, last_day = F.lit(list(near)).cast("array<date>"), F.col("last_day")
-    ending_later = periods.read(periods.partitions() - near).where(last_day > F.array_min(dates))
     spans_one = F.exists(dates, lambda day: day.between(utc_date("first_battle_at"), last_day))
-    return near | periods.partitions_of(ending_later.where(spans_one))
+    theirs = players.matching(periods.read(days_from(near, periods.partitions())))
+    return periods.partitions_of(theirs.where(spans_one))

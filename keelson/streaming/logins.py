@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import shifted_days, utc_date
+from keelson.operators.broadcasts import TouchedKeys
 from keelson.operators.events import attributable
 from keelson.operators.merge import insert_new
 from keelson.sources.inputs import Source, stream_table
@@ -31,8 +32,8 @@ def stream_login_failure_alerts(
 ) -> DataFrame:
     """Keep one alert for each user and ten-minute window with at least five failed logins.
 
-    A micro-batch recomputes the alerts of the days that its failures touch. Windows run over
-    midnight, so that takes in the day before, and reads the failures of the day after.
+    A micro-batch recomputes the alerts of its own users on the days that it touches. Windows run
+    over midnight, so that takes in the day before, and reads the failures of the day after.
     """
     stream = Stream(open_warehouse(spark, output), "login_failure_alerts")
     seen = stream.table("login_failure", "event_date")
@@ -41,12 +42,14 @@ def stream_login_failure_alerts(
     def store(failures: DataFrame, batch: str) -> None:
         insert_new(seen, failures.distinct(), ["event_id"], batch)
         days = shifted_days(seen.last_batch_partitions(), -1, 0)
+        users = TouchedKeys(seen.read_last_batch(), ["user_id"])
         current = (
-            failure_alerts(seen.read(shifted_days(days, 0, 1)))
+            failure_alerts(users.matching(seen.read(shifted_days(days, 0, 1))))
             .withColumn("alert_day", utc_date("window_start"))
             .where(F.col("alert_day").cast("string").isin(days))
         )
-        alerts.replace(current, days, batch)
+        others = users.others(alerts.read(days)) if alerts.exists() else None
+        alerts.replace(current, days, batch, unmoved=others)
 
     failures = (
         attributable(stream_table(spark, source, LOGINS))

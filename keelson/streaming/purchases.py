@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.dates import DAY, HOUR, seconds_between, shifted_days, slot, utc_date
-from keelson.functions.keys import hash_bucket
 from keelson.functions.money import total
-from keelson.operators.broadcasts import narrowed_for_join
+from keelson.operators.broadcasts import TouchedKeys, narrowed_for_join
 from keelson.operators.events import attributable, in_session, pooled
 from keelson.operators.fan_out import Side, fan_out_join
 from keelson.operators.merge import fold_into, insert_new
@@ -15,8 +14,6 @@ from keelson.sources.schemas import PURCHASES, SESSIONS
 from keelson.sources.warehouse import Output, open_warehouse
 from keelson.streaming.runner import Stream
 
-PAYER_BUCKETS = 16
-
 
 def stream_hourly_revenue(
     spark: SparkSession, source: Source, output: Output = None, every: str | None = None
@@ -35,7 +32,7 @@ def stream_hourly_revenue(
             F.when(F.col("usd_cost") < 0, 1).otherwise(0).alias("refund_count"),
             F.col("usd_cost").alias("revenue"),
         )
-        fold_into(hours, entries, _one_per_hour, batch)
+        fold_into(hours, entries, ["hour_start", "platform"], _one_per_hour, batch)
 
     timed = stream_table(spark, source, PURCHASES).where("event_timestamp IS NOT NULL")
     stream.run(_dated(timed, "platform", "usd_cost"), store, every)
@@ -45,10 +42,14 @@ def stream_hourly_revenue(
 def stream_payer_totals(
     spark: SparkSession, source: Source, output: Output = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each buyer's first and last purchase and their lifetime spend, each purchase once."""
+    """Keep each buyer's first and last purchase and their lifetime spend, each purchase once.
+
+    Buyers are filed under the day of their last purchase. Those who buy often thus lie in the last
+    few days, and a micro-batch rewrites only the days that its own buyers leave.
+    """
     stream = Stream(open_warehouse(spark, output), "payer_totals")
     seen = stream.table("payer_purchase", "event_date")
-    payers = stream.table("payer_totals", "bucket")
+    payers = stream.table("payer_totals", "last_day")
 
     def store(purchases: DataFrame, batch: str) -> None:
         new = insert_new(seen, purchases.distinct(), ["event_id"], batch).read_last_batch()
@@ -60,12 +61,18 @@ def stream_payer_totals(
             "event_timestamp AS last_purchase_at",
             "1L AS purchase_count",
             "usd_cost AS revenue",
-        ).withColumn("bucket", hash_bucket("user_id", PAYER_BUCKETS))
-        fold_into(payers, entries, _one_per_payer, batch)
+        )
+        days, others = set(), None
+        if payers.exists():
+            buyers = TouchedKeys(new, ["user_id"])
+            days = payers.partitions_of(buyers.matching(payers.read()))
+            entries = pooled([entries, buyers.matching(payers.read(days))])
+            others = buyers.others(payers.read(days))
+        payers.replace(_one_per_payer(entries), days, batch, unmoved=others)
 
     purchases = attributable(stream_table(spark, source, PURCHASES))
     stream.run(_dated(purchases, "user_id", "product_name", "usd_cost"), store, every)
-    return payers.read().drop("first_event_id", "bucket")
+    return payers.read().drop("first_event_id", "last_day")
 
 
 def stream_session_purchases(
@@ -111,14 +118,15 @@ def _one_per_hour(entries: DataFrame) -> DataFrame:
 
 def _one_per_payer(entries: DataFrame) -> DataFrame:
     return (
-        entries.groupBy("user_id", "bucket")
+        entries.groupBy("user_id")
         .agg(
             F.min(F.struct("first_purchase_at", "first_event_id", "first_product")).alias("first"),
             F.max("last_purchase_at").alias("last_purchase_at"),
             F.sum("purchase_count").alias("purchase_count"),
             total("revenue").alias("revenue"),
         )
-        .select("user_id", "first.*", "last_purchase_at", "purchase_count", "revenue", "bucket")
+        .select("user_id", "first.*", "last_purchase_at", "purchase_count", "revenue")
+        .withColumn("last_day", utc_date("last_purchase_at"))
     )
 
 

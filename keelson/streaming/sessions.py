@@ -42,7 +42,7 @@ def stream_daily_active_users(
         entries = new.join(registered, "user_id", "left").select(
             "event_date", *(F.expr(adds).cast("int").alias(name) for name, adds in _COUNTS.items())
         )
-        fold_into(counts, entries, _one_per_day, batch)
+        fold_into(counts, entries, ["event_date"], _one_per_day, batch)
 
     roles = F.when(F.col("user_is_spender"), F.lit(["player", "spender"])).otherwise(
         F.lit(["player"])

@@ -37,6 +37,14 @@ def test_table_is_replaced_from_its_own_rows_while_a_reader_keeps_the_old(table)
     assert rows_of(before) == ROWS
 
 
+@pytest.mark.parametrize("schema", [None, COLUMNS])
+def test_plain_read_of_the_folder_fails_rather_than_add_up_versions(spark, table, schema):
+    table.replace(table.read())
+
+    with pytest.raises(Exception, match="read-this-table-through-keelson"):
+        spark.read.load(table.folder.path, "parquet", schema).count()
+
+
 def test_failed_replacement_leaves_the_old_rows(table, warehouse):
     failing = table.read().withColumn("id", F.expr("if(id = 3, raise_error('disk full'), id)"))
 
@@ -127,7 +135,7 @@ def test_fold_into_adds_to_stored_totals(spark, table):
     def add_up(rows):
         return rows.groupBy("id", "day").agg(F.sum("amount").alias("amount"))
 
-    fold_into(table, frame(spark, [(1, 1, 1), (1, 1, 2), (6, 3, 4)], COLUMNS), add_up)
+    fold_into(table, frame(spark, [(1, 1, 1), (1, 1, 2), (6, 3, 4)], COLUMNS), ["id"], add_up)
 
     assert rows_of(table.read()) == [(1, 1, 13), *ROWS[1:], (6, 3, 4)]
 

@@ -27,13 +27,28 @@ class Side(NamedTuple):
 
 
 def fan_out_join(parent: Side, children: Sequence[Side]) -> DataFrame:
-    """Left-join ``parent`` to each of ``children``. Column names must differ between the sides."""
-    keyed = [child._replace(rows=child.rows.where(F.isnotnull(child.key))) for child in children]
-    grid = _slices_of_hot_keys([parent, *keyed])
-    if grid is not None:
-        return _join_in_cells([parent, *keyed], grid)
+    """Left-join ``parent`` to each of ``children``. Column names must differ between the sides.
+
+    Rows without a key match nothing and go past the join, and only hot keys go through cells.
+    """
+    keyless = parent.rows.where(F.isnull(parent.key))
+    sides = [
+        side._replace(rows=side.rows.where(F.isnotnull(side.key))) for side in (parent, *children)
+    ]
+    grid = _slices_of_hot_keys(sides)
+    if grid is None:
+        return pooled([_join_plainly(sides), keyless])
+    ordinary = [
+        side._replace(rows=side.rows.join(grid, F.col(side.key) == F.col("_key"), "anti"))
+        for side in sides
+    ]
+    return pooled([_join_plainly(ordinary), _join_in_cells(sides, grid), keyless])
+
+
+def _join_plainly(sides: Sequence[Side]) -> DataFrame:
+    parent, *children = sides
     joined = parent.rows
-    for child in keyed:
+    for child in children:
         joined = joined.join(child.rows, F.col(parent.key) == F.col(child.key), "left")
     return joined
 
@@ -82,7 +97,7 @@ def _join_in_cells(sides: Sequence[Side], grid: DataFrame) -> DataFrame:
 
 
 def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
-    """The rows of one side, copied to every cell that holds their slice.
+    """The hot keys' rows of one side, copied to every cell that holds their slice.
 
     A cell's number has one digit for each side. A row fixes its own side's digit, and its copies
     run through all values of the digits below and above that.
@@ -92,7 +107,7 @@ def _in_cells(sides: Sequence[Side], index: int, grid: DataFrame) -> DataFrame:
     own = F.col(names[index])
     below = math.prod(map(F.col, names[:index]), start=F.lit(1))
     above = math.prod(map(F.col, names[index + 1 :]), start=F.lit(1))
-    rows = side.rows.join(grid, F.equal_null(side.key, "_key"), "left").fillna(1, names)
+    rows = side.rows.join(grid, F.col(side.key) == F.col("_key"))
     cell = F.col("_below") + below * (F.col("_slice") + own * F.col("_above"))
     return (
         scattered(rows, own, [side.key, side.row_id])

@@ -18,6 +18,8 @@ from keelson.operators.periods import Periods
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import BATTLES, PURCHASES, SESSIONS, SHIP_TRANSACTIONS
 
+_SIDES = (SESSIONS, PURCHASES, BATTLES, SHIP_TRANSACTIONS)
+
 
 def per_key(events: DataFrame, *measures: Column, by: Sequence[Column | str] = ()) -> DataFrame:
     """Aggregate events per ``match_key``, the column that the folded fact is joined on."""
@@ -47,7 +49,6 @@ def session_purchases(purchases: DataFrame) -> DataFrame:
 def folded_fact(
     spark: SparkSession,
     source: Source,
-    within: Periods | None = None,
     battles_by: Sequence[Column | str] = (),
     ships_by: Sequence[Column | str] = (),
 ) -> DataFrame:
@@ -55,15 +56,37 @@ def folded_fact(
 
     ``fact_rows`` is how many rows of the fact a row stands for, and ``revenue`` their summed
     cost. ``purchase_day`` is the session's earliest, and ``battle_rows`` is null without a battle.
-    ``battles_by`` and ``ships_by`` split the groups further, and ``within`` keeps recent sessions.
+    ``battles_by`` and ``ships_by`` split the groups further.
+    """
+    return _folded(*(read_table(spark, source, name) for name in _SIDES), battles_by, ships_by)
+
+
+def recent_revenue(spark: SparkSession, source: Source, periods: Periods) -> DataFrame:
+    """The ``revenue`` and ``purchase_day`` of ``folded_fact``, for the sessions in ``periods``.
+
+    Battles and ships of any date can repeat a purchase, but only those of a recent session that has
+    one. The others, an ever larger share as history grows, are dropped before their shuffle.
     """
-    sessions = read_table(spark, source, SESSIONS)
-    purchases = read_table(spark, source, PURCHASES)
-    battles = read_table(spark, source, BATTLES)
-    ships = read_table(spark, source, SHIP_TRANSACTIONS)
+    sessions, purchases, *others = (read_table(spark, source, name) for name in _SIDES)
+    sessions = periods.recent(sessions)
+    paying = sessions.select(join_key()), purchases.select(join_key())
+    battles, ships = (likely_among(rows, join_key(), *paying) for rows in others)
+    return _folded(sessions, purchases, battles, ships).select(
+        "session_user_id", "session_day", "is_spender", "purchase_day", "usd_cost", "revenue"
+    )
+
+
+def _folded(
+    sessions: DataFrame,
+    purchases: DataFrame,
+    battles: DataFrame,
+    ships: DataFrame,
+    battles_by: Sequence[Column | str] = (),
+    ships_by: Sequence[Column | str] = (),
+) -> DataFrame:
     rows = F.count("*")
     return (
-        session_starts(within.recent(sessions) if within else sessions)
+        session_starts(sessions)
         .join(session_purchases(purchases), "match_key", "left")
         .join(per_key(battles, rows.alias("battle_rows"), by=battles_by), "match_key", "left")
         .join(per_key(ships, rows.alias("ship_rows"), by=ships_by), "match_key", "left")

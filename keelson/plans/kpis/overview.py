@@ -9,7 +9,7 @@ from keelson.functions.columns import flag, only_if
 from keelson.functions.money import ratio, total
 from keelson.operators.events import user_ids
 from keelson.operators.periods import Periods
-from keelson.plans.kpis.folded_fact import folded_fact
+from keelson.plans.kpis.folded_fact import recent_revenue
 from keelson.sources.inputs import Source, read_table
 from keelson.sources.schemas import REGISTRATIONS
 
@@ -22,7 +22,7 @@ def general_kpis(spark: SparkSession, source: Source, as_of: date | None = None)
     periods = Periods(as_of)
     registered = user_ids(read_table(spark, source, REGISTRATIONS))
     return (
-        periods.label(folded_fact(spark, source, periods), "session_day")
+        periods.label(recent_revenue(spark, source, periods), "session_day")
         .groupBy("period", F.col("session_user_id").alias("user_id"))
         .agg(
             F.bool_or("is_spender").alias("is_spender"),

@@ -11,27 +11,27 @@ from pyspark.sql import functions as F
 
 from keelson.functions.money import ratio, total
 from keelson.operators.periods import Periods
-from keelson.plans.kpis.folded_fact import folded_fact
+from keelson.plans.kpis.folded_fact import folded_fact, recent_revenue
 from keelson.sources.inputs import Source
 
 
 def fact_revenue(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The fact's revenue in each period, null if it has no priced purchase."""
     periods = Periods(as_of)
-    paid = folded_fact(spark, source, periods).where("usd_cost IS NOT NULL")
+    paid = recent_revenue(spark, source, periods).where("usd_cost IS NOT NULL")
     return periods.totals(paid, "session_day", total("revenue").alias("revenue"))
 
 
 def arpu(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Average revenue per active user in each period, with its two terms."""
     periods = Periods(as_of)
-    return _average(folded_fact(spark, source, periods), periods, "active_users", "arpu")
+    return _average(recent_revenue(spark, source, periods), periods, "active_users", "arpu")
 
 
 def arrpu(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Average revenue per spender in each period. Both terms use only sessions flagged as such."""
     periods = Periods(as_of)
-    flagged = folded_fact(spark, source, periods).where("is_spender")
+    flagged = recent_revenue(spark, source, periods).where("is_spender")
     return _average(flagged, periods, "spenders", "arrpu")
 
 
@@ -45,7 +45,7 @@ def period_rev_per_user(
 ) -> DataFrame:
     """Each buyer's revenue per day with a session, for the periods in which they bought."""
     periods = Periods(as_of)
-    fact = periods.label(folded_fact(spark, source, periods), "session_day")
+    fact = periods.label(recent_revenue(spark, source, periods), "session_day")
     return _per_active_day(fact, ["period"], "rev_per_user")
 
 

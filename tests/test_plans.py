@@ -5,13 +5,15 @@ import re
 
 import pytest
 
+from keelson import streaming
 from keelson.jobs import JOBS
 from keelson.operators.events import whole_events_once
-from keelson.plans import analysis, kpis, layers, metrics, quality
+from keelson.plans import analysis, incremental, kpis, layers, metrics, quality
+from keelson.plans.layers.star import FACT_SOURCES, warehouse_tables, wide_fact
 from keelson.sources.inputs import read_table
-from keelson.sources.schemas import BATTLES, EVENT_SCHEMAS
-from keelson.sources.warehouse import BI
-from tests.support import plan_of
+from keelson.sources.schemas import BATTLES, EVENT_SCHEMAS, LOGINS, PURCHASES, SESSIONS
+from keelson.sources.warehouse import BI, Warehouse
+from tests.support import at, plan_of, write_source
 
 REPORTS = [job for job in JOBS.values() if "output" not in inspect.signature(job).parameters]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
@@ -30,7 +32,8 @@ def test_report_reads_few_columns_and_uses_only_scalable_steps(large_spark, empt
     plan = plan_of(job(large_spark, empty_source))
 
     assert not [step for step in UNSCALABLE if step in plan]
-    assert "BroadcastExchange" not in plan
+    # Nothing is broadcast but bitmaps, whose size is fixed.
+    assert all("_bits" in sent for sent in re.findall(r"\) BroadcastExchange\n(.*)", plan))
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
     widths = [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)]
     if job is quality.raw_column_profile:
@@ -52,8 +55,69 @@ def test_folded_fact_shuffles_nothing_but_totals(large_spark, empty_source):
     tree = plan_of(kpis.fact_revenue(large_spark, empty_source)).partition("\n\n")[0]
 
     shuffled = re.findall(r"Exchange \(\d+\)\n[ :+-]*(\w+)", tree)
-    # One for each of the four tables, one to bring a key's session days together, one for periods.
-    assert shuffled == ["HashAggregate"] * 6
+    # One for each of the four tables, one to bring a key's session days together, one for periods,
+    # and the bitmap of paying sessions for each of two tables.
+    assert shuffled == ["HashAggregate"] * 8
+
+
+@pytest.mark.parametrize(
+    "job", [kpis.fact_revenue, kpis.arpu, kpis.arrpu, kpis.general_kpis, kpis.period_rev_per_user]
+)
+def test_battles_and_ships_are_narrowed_before_their_shuffle(large_spark, empty_source, job):
+    tree = plan_of(job(large_spark, empty_source)).partition("\n\n")[0]
+
+    steps = " ".join(re.findall(r"[A-Z]\w+", tree))
+    assert len(re.findall(r"Exchange HashAggregate Project BroadcastHashJoin LeftSemi", steps)) == 2
+
+
+def test_sessions_without_a_key_do_not_bring_in_the_plan_for_hot_keys(strained_spark, tmp_path):
+    source = write_source(tmp_path, {SESSIONS: [{}] * 100 + [{"user_id": "a", "session_id": "s"}]})
+
+    plan = plan_of(wide_fact(warehouse_tables(strained_spark, source, *FACT_SOURCES)))
+
+    assert "Generate" not in plan and "BroadcastExchange" not in plan
+    assert len(re.findall(r"\) Sort\n", plan)) == 4
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (incremental.player_state_upsert, SESSIONS),
+        (streaming.stream_payer_totals, PURCHASES),
+        (streaming.stream_play_periods, BATTLES),
+        (streaming.stream_login_failure_alerts, LOGINS),
+    ],
+)
+def test_batch_of_one_user_shuffles_no_rows_of_the_others(spark, tmp_path, job, name):
+    def deliver(folder, users):
+        event = {"event_timestamp": at("2024-01-30"), "login_successful": False}
+        return write_source(folder, {name: [{"user_id": user, **event} for user in users * 5]})
+
+    class Watched(Warehouse):
+        """Notes the users of the rows that are computed anew, rather than passed on unmoved."""
+
+        def table(self, *place, **layout):
+            table = super().table(*place, **layout)
+            replace = table.replace
+
+            def watch(rows, *more, unmoved=None):
+                computed.update(user for (user,) in rows.select("user_id").collect())
+                if unmoved is not None:
+                    assert "Exchange" not in plan_of(unmoved).partition("BroadcastExchange")[0]
+                return replace(rows, *more, unmoved=unmoved)
+
+            table.replace = watch
+            return table
+
+    computed, users = set(), [f"user {n}" for n in range(50)]
+    job(spark, deliver(tmp_path / "in", users), tmp_path / "out")
+    folder = tmp_path / ("next" if name == SESSIONS else "in")
+
+    result = job(spark, deliver(folder, users[:1]), Watched(spark, tmp_path / "out"))
+
+    assert computed == {users[0]}
+    assert {row.user_id for row in result.collect()} == set(users)
 
 
 def test_rank_limits_apply_before_the_shuffle(large_spark, empty_source):

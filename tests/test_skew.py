@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.operators.broadcasts import KeySet, narrowed_for_join
+from keelson.operators.broadcasts import KeySet, likely_among, narrowed_for_join
 from keelson.operators.fan_out import Side, fan_out_join
 from keelson.operators.skew import HotKeys, scattered, spread_join
 from tests.support import frame, plan_of, rows_of
@@ -87,6 +87,14 @@ def test_table_is_narrowed_only_by_keys_within_the_limit(spark, strained_spark):
     assert (narrowed(spark), narrowed(strained_spark)) == (2, 100)
 
 
+def test_bitmap_keeps_every_row_whose_key_is_in_all_sets_and_few_others(spark):
+    sets = spark.range(0, 30_000, 2), spark.range(0, 30_000, 3)
+
+    kept = {row.id for row in likely_among(spark.range(100_000), F.col("id"), *sets).collect()}
+
+    assert set(range(0, 30_000, 6)) <= kept and len(kept) < 5050
+
+
 def test_fan_out_join_equals_the_chain_of_left_joins(strained_spark):
     parent = side(strained_spark, "p", ["all"] * 3 + ["some"] * 2 + ["none", "cold"] + [None] * 20)
     children = [

@@ -5,23 +5,19 @@ shuffles one row per owner, where a self-join of each owner's items would make a
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import flag
 from keelson.functions.keys import hash_bucket
 from keelson.operators.events import pooled
-from keelson.operators.kernels import BLOCK_ROWS, best_unowned, shared_owners
-from keelson.operators.skew import rows_per_slice, spread_join
+from keelson.operators.kernels import best_offers, shared_owners
+from keelson.operators.skew import every_slice, rows_per_slice
 from keelson.sources.scratch import staged
 
 # The catalogue is hashed into tiles of about this many items, which bounds a basket and a block.
 TILE_ITEMS = 1024
+SHARD_ITEMS = 4096
 
 
 def owners_in_common(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -69,69 +65,41 @@ def recommended_items(holdings: DataFrame, count: int, tile_items: int = TILE_IT
     to the owner's items, over all of them. Ties, and items like none of them, go by popularity and
     then by name. Similarities are whole millionths, so sums are exact in any order.
 
-    A catalogue of at most one tile is broadcast as a matrix. A larger one is joined.
+    The catalogue is scored tile by tile. A task gets a shard of the owners, and the similarities of
+    just their items to one tile; it passes on each owner's best ``count`` of that tile.
     """
     counts = staged(owners_in_common(holdings, tile_items))
     catalogue = counts.where("item_a = item_b").selectExpr("item_a AS item", "owners")
-    similar = item_pairs(counts).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, other)",
-        "ceil(1e6 * owners / sqrt(double(a_owners) * b_owners)) AS weight",
-    )
-    rank = _rank_by_matrix if catalogue.count() <= tile_items else _rank_by_joins
-    return rank(holdings, catalogue, similar, count)
-
-
-def _rank_by_matrix(
-    holdings: DataFrame, catalogue: DataFrame, similar: DataFrame, count: int
-) -> DataFrame:
-    by_popularity = catalogue.toArrow().sort_by([("owners", "descending"), ("item", "ascending")])
-    items = by_popularity["item"].combine_chunks()
-    entries = similar.toArrow()
-    weights = np.zeros((len(items), len(items)))
-    i, j = (pc.index_in(entries[column], items).to_numpy() for column in ("item", "other"))
-    weights[i, j] = entries["weight"].to_numpy()
-    model = holdings.sparkSession.sparkContext.broadcast((items, weights))
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                block = batch.slice(start, BLOCK_ROWS)
-                best = best_unowned(block["items"], *model.value, count)
-                yield pa.record_batch({"owner": block["owner"], "items": best})
-
-    return (
-        holdings.groupBy("owner")
-        .agg(F.collect_list("item").alias("items"))
-        .mapInArrow(offer, "owner string, items array<string>")
-        .select("owner", F.posexplode("items").alias("place", "item"))
-        .selectExpr("owner", "place + 1 AS rank", "item")
+    items, held = catalogue.agg(F.count("*"), F.zeroifnull(F.sum("owners"))).first()
+    tiles = max(math.ceil(items / tile_items), 1)
+    # A shard's weights have a row for each item that it holds, so a large catalogue needs more.
+    per_shard = rows_per_slice(holdings.sparkSession) if items <= SHARD_ITEMS else SHARD_ITEMS
+    shards = max(math.ceil(held / per_shard), 1)
+    holdings = holdings.withColumn("shard", hash_bucket("owner", shards))
+
+    baskets = holdings.groupBy("shard", "owner").agg(F.collect_list("item").alias("items"))
+    likenesses = (
+        item_pairs(counts)
+        .selectExpr(
+            "stack(2, item_a, item_b, item_b, item_a) AS (item, other)",
+            "ceil(1e6 * owners / sqrt(double(a_owners) * b_owners)) AS weight",
+        )
+        .groupBy("item", hash_bucket("other", tiles).alias("tile"))
+        .agg(F.collect_list(F.struct("other", "weight")).alias("similar"))
     )
-
-
-def _rank_by_joins(
-    holdings: DataFrame, catalogue: DataFrame, similar: DataFrame, count: int
-) -> DataFrame:
-    """Score the items that are similar to an owner's, and fill up with the most popular.
-
-    Among the ``count + n`` most popular items, an owner of n lacks at least ``count``. Numbering
-    them sorts one row per item, however many owners there are.
-    """
-    by_popularity = Window.orderBy(F.desc("owners"), "item")
-    places = staged(catalogue.select("item", F.row_number().over(by_popularity).alias("place")))
-    offers = similar.join(places.withColumnRenamed("item", "other"), "other").drop("other")
-    related = spread_join(holdings, pooled([offers, places.select("*", flag("owned"))]), ["item"])
-    popular = (
-        holdings.groupBy("owner")
-        .agg(F.sequence(F.lit(1), F.count("*").cast("int") + count).alias("places"))
-        .select("owner", F.explode("places").alias("place"), F.lit(0).alias("weight"))
+    offers = catalogue.groupBy(hash_bucket("item", tiles).alias("tile")).agg(
+        F.collect_list(F.struct("item", "owners")).alias("offers")
     )
-    by_score = Window.partitionBy("owner").orderBy(F.desc("score"), "place")
-    best = (
-        pooled([related, popular])
-        .groupBy("owner", "place")
-        .agg(F.sum("weight").alias("score"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-        .withColumn("rank", F.row_number().over(by_score))
+    blocks = [
+        baskets.withColumn("tile", every_slice(F.lit(tiles))),
+        holdings.select("shard", "item").distinct().join(likenesses, "item"),
+        offers.withColumn("shard", every_slice(F.lit(shards))),
+    ]
+    by_score = Window.partitionBy("owner").orderBy(F.desc("score"), F.desc("owners"), "item")
+    return (
+        pooled(blocks)
+        .groupBy("shard", "tile")
+        .applyInArrow(best_offers(count), "owner string, item string, owners bigint, score bigint")
+        .select("owner", F.row_number().over(by_score).alias("rank"), "item")
         .where(F.col("rank") <= count)
     )
-    return spread_join(staged(best), places, ["place"]).select("owner", "rank", "item")

@@ -1,6 +1,7 @@
 """NumPy steps that Spark runs inside tasks, each on a block of bounded size."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 4096
+SCORED_ROWS = 1024
 
 
 def incidence(baskets: pa.ListArray, items: pa.Array, dtype: type) -> np.ndarray:
@@ -40,16 +42,41 @@ def shared_owners(block: pa.Table) -> pa.Table:
     return pairs
 
 
-def best_unowned(
-    baskets: pa.ListArray, items: pa.Array, weights: np.ndarray, count: int
-) -> pa.ListArray:
-    """For each basket, the ``count`` other items with the most weight from its own, best first.
+def best_offers(count: int) -> Callable[[pa.Table], pa.Table]:
+    """A step that gives each owner the ``count`` items of a tile with most weight from their own.
 
-    Ties go to the item that comes first in ``items``.
+    A block has a row with the ``items`` of each ``owner``, one with what is ``similar`` to each
+    ``item`` that they hold, and one with the tile's ``offers``. Ties go by popularity, then by
+    name.
     """
-    owned = incidence(baskets, items, np.float64)
-    scores = np.where(owned, -np.inf, owned @ weights)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    offered = np.take_along_axis(owned, best, axis=1) == 0
-    offsets = np.concatenate([[0], offered.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, items.take(best[offered]))
+
+    def on_block(block: pa.Table) -> pa.Table:
+        baskets, likenesses, tile = (
+            block.filter(block[column].is_valid()) for column in ("items", "similar", "offers")
+        )
+        offers = pa.Table.from_struct_array(tile["offers"].combine_chunks().flatten())
+        offers = offers.sort_by([("owners", "descending"), ("item", "ascending")])
+        owned = baskets["items"].combine_chunks()
+        items = pa.concat_arrays([*offers["item"].chunks, owned.flatten()]).unique()
+
+        similar = likenesses["similar"].combine_chunks()
+        others, amounts = similar.flatten().flatten()
+        rows = pc.index_in(likenesses["item"], items).take(similar.value_parent_indices())
+        weights = np.zeros((len(items), len(offers)))
+        weights[rows.to_numpy(), pc.index_in(others, items).to_numpy()] = amounts.to_numpy()
+
+        found = []
+        for start in range(0, len(owned) + 1, SCORED_ROWS):
+            holds = incidence(owned.slice(start, SCORED_ROWS), items, np.float64)
+            scores = np.where(holds[:, : len(offers)], -1, holds @ weights).astype(np.int64)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            basket, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
+            offer = best[basket, place]
+            found.append(
+                offers.take(offer)
+                .append_column("owner", baskets["owner"].take(start + basket))
+                .append_column("score", pa.array(scores[basket, offer]))
+            )
+        return pa.concat_tables(found)
+
+    return on_block

@@ -65,6 +65,7 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(strained_spark):
     found = grouped((root, node) for node, root in rows_of(roots))
     expected = [{node for edge in part for node in edge} for part in (cycle, star, chain)]
     assert sorted(found.values(), key=len) == expected
+    assert all(root == min(nodes) for root, nodes in found.items())
     assert roots.count() == sum(map(len, expected))
 
 

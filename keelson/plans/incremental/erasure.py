@@ -1,6 +1,6 @@
 """Deleting every row of the users whose erasure was granted."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from keelson.operators.broadcasts import KeySet
 from keelson.operators.counts import totals_by_table
 from keelson.operators.events import pooled, user_ids
 from keelson.session import side_by_side
-from keelson.sources.inputs import Source, read_checked
+from keelson.sources.inputs import Source, read_all_checked
 from keelson.sources.schemas import ERASED_AT, EVENT_TABLES
 from keelson.sources.scratch import staged
 from keelson.sources.tables import StoredTable
@@ -28,8 +28,10 @@ class FilesLeftError(RuntimeError):
         self.folders = folders
 
 
-def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable) -> DataFrame:
-    """Delete from ``tables`` all rows of the users who are marked as erased in any of them.
+def purge_erased_users(
+    tables: Mapping[str, StoredTable], pending: StoredTable, grants: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """Delete from ``tables`` all rows of the users marked as erased in them or in ``grants``.
 
     Marked rows without a user go too. The purge deletes the very marks that it goes by, so the
     users are first noted in ``pending``, which is emptied once every table is done. After a stop,
@@ -40,7 +42,8 @@ def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable)
     """
     spark = pending.spark
     stored = {name: table.read() for name, table in tables.items()}
-    marked = [rows.where(_is_marked(rows)).select("user_id") for rows in stored.values()]
+    evidence = (*stored.values(), *grants)
+    marked = [rows.where(_is_marked(rows)).select("user_id") for rows in evidence]
     if pending.exists():
         marked.append(pending.read())
     erased = pending.replace(user_ids(pooled(marked))).read()
@@ -70,15 +73,33 @@ def purge_erased_users(tables: Mapping[str, StoredTable], pending: StoredTable)
 
 
 def erased_users_purge(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Store copies of the six event tables where there are none yet, and purge them."""
+    """Store copies of the six event tables where there are none yet, and purge them.
+
+    Grants count whether the copies or only ``source`` has them. A purge that was stopped is carried
+    on by the next call for the same warehouse, under the stopped run's id.
+    """
     warehouse = open_warehouse(spark, output)
+    events = read_all_checked(spark, source)
+    runs = warehouse.root / RETAINED / "_purges"
+    number = len((runs / "ended").names())
+    if not (runs / "begun").has(f"{number}.json"):
+        (runs / "begun").add_record(f"{number}.json", {"run_id": warehouse.run_id})
+    run = (runs / "begun").read_record(f"{number}.json")
+    warehouse = warehouse.as_run(run["run_id"])
 
     def stored_copy(name: str) -> StoredTable:
         table = warehouse.table(RETAINED, name)
-        return table if table.exists() else table.replace(read_checked(spark, source, name))
+        return table if table.exists() else table.replace(events[name])
 
     tables = dict(zip(EVENT_TABLES, side_by_side(spark, stored_copy, EVENT_TABLES)))
-    return purge_erased_users(tables, warehouse.table(RETAINED, "pending_erasure"))
+    pending = warehouse.table(RETAINED, "pending_erasure")
+    try:
+        report = purge_erased_users(tables, pending, events.values())
+    except FilesLeftError:
+        (runs / "ended").add_record(f"{number}.json", run)
+        raise
+    (runs / "ended").add_record(f"{number}.json", run)
+    return report
 
 
 def _is_marked(rows: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from keelson.plans.incremental import erased_users_purge
 from keelson.plans.incremental.erasure import FilesLeftError
 from keelson.sources.inputs import read_table
 from keelson.sources.schemas import BATTLES, ERASED_AT, EVENT_TABLES, LOGINS
-from keelson.sources.warehouse import RETAINED, Warehouse
+from keelson.sources.warehouse import RETAINED
 from tests.support import at, crash, data_files, rows_of, write_source
 
 pytestmark = pytest.mark.concurrent
@@ -40,8 +40,7 @@ def test_restart_finishes_the_purge_after_the_marks_are_gone(spark, source, ware
     crash(erased_users_purge, source, warehouse, on_writing=BATTLES)
     assert users_in_files(warehouse.table(RETAINED, LOGINS).folder.path) == {"stays"}
 
-    resumed = Warehouse(spark, warehouse.root.path, run_id=warehouse.run_id)
-    report = erased_users_purge(spark, source, resumed)
+    report = erased_users_purge(spark, source, warehouse.root.path)
 
     assert rows_of(report.where("rows_deleted > 0")) == [(BATTLES, 2, 1, 1, 1)]
     assert users_in_files(warehouse.root.path) == {"stays"}
@@ -59,3 +58,15 @@ def test_old_files_are_left_for_the_run_that_wrote_them(spark, source, warehouse
 
     erased_users_purge(spark, source, warehouse)
     assert users_in_files(warehouse.root.path) == {"stays"}
+
+
+def test_later_grant_in_the_source_is_applied_and_names_the_old_files(spark, tmp_path, warehouse):
+    source = write_source(tmp_path, {BATTLES: [{"user_id": "stays"}, {"user_id": "asks later"}]})
+    erased_users_purge(spark, source, warehouse.root.path)
+    write_source(tmp_path, {LOGINS: [{"user_id": "asks later", ERASED_AT: at("2024-02-01")}]})
+
+    with pytest.raises(FilesLeftError) as failure:
+        erased_users_purge(spark, source, warehouse.root.path)
+
+    assert rows_of(warehouse.table(RETAINED, BATTLES).read().select("user_id")) == [("stays",)]
+    assert list(map(users_in_files, failure.value.folders)) == [{"stays", "asks later"}]

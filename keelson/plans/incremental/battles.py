@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import before, between_days, on_or_after, reporting_day, utc_date
 from keelson.functions.keys import join_key
+from keelson.operators.arrivals import day_checksums, on_days
 from keelson.operators.events import whole_events_once
 from keelson.operators.merge import insert_new
 from keelson.sources.inputs import Source, read_checked
@@ -15,28 +16,35 @@ from keelson.sources.tables import StoredTable
 from keelson.sources.warehouse import INCREMENTAL, Output, open_warehouse
 
 
-def load_battles(table: StoredTable, battles: DataFrame, run: int) -> None:
-    """Add the battles that ``table`` lacks to their event days, and record ``run`` as done.
+def load_battles(table: StoredTable, battles: DataFrame, first_run: int = 1) -> None:
+    """Add the battles that ``table`` lacks to their event days, as a run numbered after the last.
 
-    Only the ids of the days that the run touches are read, and no stored file is rewritten. A run
-    that is done is skipped; one that was stopped just before its record finds nothing new.
+    A run's record has a checksum for each day of arrival loaded so far. Days whose events are still
+    the same are passed over, and if all are, there is no run. Of the table, only the ids of the
+    days that the run touches are read, and no file is rewritten. A run that was stopped just before
+    its record finds nothing new.
     """
-    done = table.folder / "_loads"
-    if done.has(f"{run}.json"):
+    records = table.folder / "_loads"
+    last = records.last_record() or {"run": 0, "arrivals": []}
+    new = day_checksums(battles, COLLECTED_AT) - set(map(tuple, last["arrivals"]))
+    if table.exists() and not new:
         return
-    rows = whole_events_once(battles).select(
+    run = max(last["run"] + 1, first_run)
+    arrived = battles.where(on_days({day for day, _ in new}, COLLECTED_AT))
+    rows = whole_events_once(arrived).select(
         "*", join_key(), F.lit(run).alias("load_run"), utc_date().alias("event_date")
     )
     insert_new(table, rows, ["event_id"])
-    done.add_record(f"{run}.json", {"version": table.current().version})
+    records.add_last_record({"run": run, "arrivals": [*last["arrivals"], *new]})
 
 
 def battle_incremental_load(
     spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
-    """Catch up in three runs by day of arrival: the backlog, the day before ``as_of``, the rest.
+    """Catch up in up to three runs by arrival: the backlog, the day before ``as_of``, the rest.
 
-    Returns each stored day's rows, how many of them came late, and the last run that added any.
+    ``source`` may hold all battles so far or only the latest. Returns each stored day's rows, how
+    many of them came late, and the last run that added any.
     """
     as_of = reporting_day(as_of)
     battles = read_checked(spark, source, BATTLES)

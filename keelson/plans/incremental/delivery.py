@@ -4,11 +4,17 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.plans.incremental.fact import refresh_fact
+from keelson.functions.dates import on_or_after, reporting_day
+from keelson.operators.arrivals import delivery_name
+from keelson.operators.broadcasts import TouchedKeys
+from keelson.operators.events import pooled
+from keelson.operators.merge import fold_into
+from keelson.plans.incremental.fact import refresh_fact, units_of
 from keelson.plans.layers.raw import keyed
-from keelson.plans.layers.refresh import run_steps, table_sizes
-from keelson.plans.layers.slim import USERS, slimmed, unregistered_users
+from keelson.plans.layers.refresh import publish_to_catalog, run_steps, table_sizes
+from keelson.plans.layers.slim import USERS, latest_sessions, slimmed, unregistered_users
 from keelson.plans.layers.star import (
     FACT,
     FACT_SOURCES,
@@ -19,7 +25,7 @@ from keelson.plans.layers.star import (
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source, read_all_checked
 from keelson.sources.schemas import REGISTRATIONS, SESSIONS
-from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Output, Warehouse, open_warehouse
+from keelson.sources.warehouse import BI, INDEXES, RAW, WAREHOUSE, Output, Warehouse, open_warehouse
 
 
 def daily_append(
@@ -28,21 +34,42 @@ def daily_append(
     """Add ``source``, a delivery of new events, to all layers, and count each table's rows.
 
     The tables end up as ``daily_refresh`` would build them from all deliveries so far. But stored
-    events are not written again, and the fact changes only on days whose sessions are touched.
-    Name the run for the delivery: under the same run id, it is added once however often it is run.
+    events are not written again, and only the sessions and users that the delivery touches are
+    rebuilt. A delivery is known by its rows, so it is added once however often it is offered, and a
+    stopped one is finished by offering it again.
+
+    The first delivery of a warehouse is usually all of history. Its events before ``as_of`` are
+    loaded as a backlog, and the rest is then appended to that.
     """
     warehouse = open_warehouse(spark, output)
-    raw = {name: keyed(rows) for name, rows in read_all_checked(spark, source).items()}
+    events = read_all_checked(spark, source)
+    name, deliveries = delivery_name(events), warehouse.root / "_deliveries"
+    if not deliveries.has(f"{name}.json"):
+        backlog_end = None if warehouse.tables(RAW) else str(reporting_day(as_of))
+        deliveries.add_record(f"{name}.json", {"backlog_end": backlog_end})
+
+    parts = {"delivery": F.lit(True)}
+    if backlog_end := deliveries.read_record(f"{name}.json")["backlog_end"]:
+        is_new = on_or_after(date.fromisoformat(backlog_end))
+        parts = {"backlog": ~is_new | F.isnull("event_timestamp"), "delivery": is_new}
+    for part, belongs in parts.items():
+        tables = {table: rows.where(belongs) for table, rows in events.items()}
+        _append(warehouse.as_run(f"{part}_{name}"), tables)
+    publish_to_catalog(warehouse, as_of)
+    return table_sizes(warehouse)
+
+
+def _append(warehouse: Warehouse, events: Mapping[str, DataFrame]) -> None:
+    raw = {name: keyed(rows) for name, rows in events.items()}
     slim = {name: slimmed(rows, name) for name, rows in raw.items()}
     steps = {
         "raw": lambda: _append_once(warehouse, RAW, raw),
         "warehouse": lambda: _append_once(warehouse, WAREHOUSE, slim),
         "dimensions": lambda: _append_once(warehouse, BI, as_dimensions(slim)),
-        "users": lambda: _rebuild_users(warehouse),
+        "users": lambda: _update_users(warehouse, slim),
         "fact": lambda: _update_fact(warehouse, {name: slim[name] for name in FACT_SOURCES}),
     }
-    run_steps(warehouse, steps, as_of)
-    return table_sizes(warehouse)
+    run_steps(warehouse, steps)
 
 
 def _append_once(warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame]) -> None:
@@ -54,16 +81,32 @@ def _append_once(warehouse: Warehouse, layer: str, tables: Mapping[str, DataFram
     side_by_side(warehouse.spark, append, tables)
 
 
-def _rebuild_users(warehouse: Warehouse) -> None:
-    """A new registration takes its user out of the user table, so that cannot be appended to."""
-    stored = warehouse.layer(WAREHOUSE, [SESSIONS, REGISTRATIONS])
-    users = unregistered_users(stored[SESSIONS], stored[REGISTRATIONS])
-    build_dimensions(warehouse, {USERS: warehouse.store(WAREHOUSE, USERS, users)})
+def _update_users(warehouse: Warehouse, new: Mapping[str, DataFrame]) -> None:
+    """Redo the rows of the users with a new session or registration, from their latest session."""
+    users, latest = warehouse.table(WAREHOUSE, USERS), _latest_sessions(warehouse)
+    registrations, others = warehouse.table(WAREHOUSE, REGISTRATIONS).read(), None
+    if users.exists():
+        ids = pooled(new[name].select("user_id") for name in (SESSIONS, REGISTRATIONS))
+        touched = TouchedKeys(ids, ["user_id"])
+        latest, registrations = touched.matching(latest), touched.matching(registrations)
+        others = touched.others(users.read())
+    users.replace(unregistered_users(latest, registrations), unmoved=others)
+    build_dimensions(warehouse, {USERS: users.read()})
+
+
+def _latest_sessions(warehouse: Warehouse) -> DataFrame:
+    """Each user's latest session. All sessions are read only after the table was replaced."""
+    sessions = warehouse.table(WAREHOUSE, SESSIONS)
+    latest = warehouse.table(INDEXES, "latest_session")
+    appended = sessions.read_after(latest.current().batch)
+    if appended is None:
+        return latest.replace(latest_sessions(sessions.read()), batch=sessions.last_write()).read()
+    new = latest_sessions(appended)
+    return fold_into(latest, new, ["user_id"], latest_sessions, sessions.last_write()).read()
 
 
 def _update_fact(warehouse: Warehouse, new: Mapping[str, DataFrame]) -> None:
-    fact, stored = warehouse.table(BI, FACT), warehouse.layer(WAREHOUSE, FACT_SOURCES)
-    if fact.exists():
-        refresh_fact(fact, stored, new)
+    if warehouse.table(BI, FACT).exists():
+        refresh_fact(warehouse, WAREHOUSE, units_of(new))
     else:
-        build_fact(warehouse, stored)
+        build_fact(warehouse, warehouse.layer(WAREHOUSE, FACT_SOURCES))

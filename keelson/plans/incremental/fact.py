@@ -3,63 +3,80 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import before, on_or_after, reporting_day, utc_date
-from keelson.functions.keys import key_or_stand_in
+from keelson.functions.dates import before, reporting_day, utc_date
+from keelson.functions.keys import content_hash, key_or_stand_in
 from keelson.functions.money import total
+from keelson.operators.arrivals import day_checksums, missing_copies, on_days, read_by_keys
 from keelson.operators.broadcasts import KeySet
 from keelson.operators.events import pooled
-from keelson.plans.layers.star import FACT, FACT_DAY, FACT_SOURCES, warehouse_tables, wide_fact
+from keelson.plans.layers.star import (
+    DIMENSIONS,
+    FACT,
+    FACT_DAY,
+    FACT_SOURCES,
+    build_fact,
+    warehouse_tables,
+    wide_fact,
+)
 from keelson.session import side_by_side
 from keelson.sources.inputs import Source
 from keelson.sources.schemas import SESSIONS
 from keelson.sources.scratch import Scratch
 from keelson.sources.tables import StoredTable
-from keelson.sources.warehouse import BI, Output, open_warehouse
+from keelson.sources.warehouse import BI, FACT_EVENTS, INDEXES, Output, Warehouse, open_warehouse
 
 
-def refresh_fact(
-    fact: StoredTable, tables: Mapping[str, DataFrame], new: Mapping[str, DataFrame]
-) -> StoredTable:
-    """Replace the fact rows of the sessions that the ``new`` events touch.
+def refresh_fact(warehouse: Warehouse, layer: str, units: DataFrame) -> StoredTable:
+    """Replace the fact rows of ``units``, as ``units_of`` gives them, from the events in ``layer``.
 
-    ``tables`` are the four warehouse tables with all their events, the new ones included. A touched
-    session is rebuilt from them whole, so repeating a refresh changes nothing. Days without such a
-    session keep their files.
+    A unit is rebuilt whole, so repeating a refresh changes nothing. Of the events, only the files
+    that hold such a unit are read, and of the fact only the days; its other rows are not shuffled.
     """
-    with Scratch(fact.spark) as scratch:
-        units = (_by_unit(name, rows).select("_unit") for name, rows in new.items())
-        touched = KeySet(scratch.stage(pooled(units).distinct()))
+    fact = warehouse.table(BI, FACT, partition_by=FACT_DAY)
+    with Scratch(warehouse.spark) as scratch:
+        touched = KeySet(scratch.stage(units))
 
         def events_touched(name: str) -> DataFrame:
-            return scratch.stage(touched.matching(_by_unit(name, tables[name])).drop("_unit"))
+            index = warehouse.table(INDEXES, f"{layer}_{name}")
+            rows = read_by_keys(warehouse.table(layer, name), index, _unit(name), touched)
+            return scratch.stage(touched.matching(rows.select("*", _unit(name))).drop("_unit"))
 
         events = dict(zip(FACT_SOURCES, side_by_side(fact.spark, events_touched, FACT_SOURCES)))
         days = fact.partitions_of(events[SESSIONS].withColumn(FACT_DAY, utc_date()))
-        stored = _with_unit(fact.read(days), "session_android_join_key", "session_event_id")
-        kept = touched.others(stored).drop("_unit")
-        return fact.replace(wide_fact(events).unionByName(kept), days)
+        kept = touched.others(fact.read(days).select("*", _fact_unit())).drop("_unit")
+        return fact.replace(wide_fact(events), days, unmoved=kept)
+
+
+def units_of(new: Mapping[str, DataFrame]) -> DataFrame:
+    """What the ``new`` rows of the fact's four tables have to be rebuilt with."""
+    return pooled(rows.select(_unit(name)) for name, rows in new.items()).dropna().distinct()
 
 
 def fact_incremental_refresh(
     spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
-    """Bring the events from ``as_of`` on into the stored fact, and sum it up by session day.
+    """Bring every event that it lacks into the stored fact, and sum it up by session day.
 
-    If no fact is stored yet, that of the earlier and the untimed events is stored first.
+    ``source`` may hold all events so far or only the latest, and their times do not matter: the job
+    keeps the events that it has applied. If no fact is stored yet, that of the untimed events and
+    those before ``as_of`` is stored first. A fact that another job has written since is compared in
+    full once, and must then have no session whose events this job was never given.
     """
-    as_of = reporting_day(as_of)
-    tables = warehouse_tables(spark, source, *FACT_SOURCES)
-    fact = open_warehouse(spark, output).table(BI, FACT, partition_by=FACT_DAY)
-    if not fact.exists():
-        earlier = before(as_of) | F.isnull("event_timestamp")
-        fact.replace(wide_fact({name: rows.where(earlier) for name, rows in tables.items()}))
-    new = {name: rows.where(on_or_after(as_of)) for name, rows in tables.items()}
+    warehouse = open_warehouse(spark, output)
+    offered = warehouse_tables(spark, source, *FACT_SOURCES)
+    if not warehouse.table(BI, FACT).exists():
+        earlier = before(reporting_day(as_of)) | F.isnull("event_timestamp")
+        _take_in(warehouse, {name: rows.where(earlier) for name, rows in offered.items()})
+        build_fact(warehouse, warehouse.layer(FACT_EVENTS, FACT_SOURCES))
+        _note_applied(warehouse)
+    _take_in(warehouse, offered)
+    fact = refresh_fact(warehouse, FACT_EVENTS, _units_not_applied(warehouse))
+    _note_applied(warehouse)
     return (
-        refresh_fact(fact, tables, new)
-        .read()
+        fact.read()
         .groupBy(FACT_DAY)
         .agg(
             F.count("*").alias("fact_rows"),
@@ -71,12 +88,60 @@ def fact_incremental_refresh(
     )
 
 
-def _by_unit(name: str, events: DataFrame) -> DataFrame:
-    """The events of the warehouse table ``name`` that can be in the fact, with their unit."""
-    joinable = events if name == SESSIONS else events.where("join_key IS NOT NULL")
-    return _with_unit(joinable, "join_key", "event_id")
+def _take_in(warehouse: Warehouse, offered: Mapping[str, DataFrame]) -> None:
+    """Append the rows that the kept events lack. Days that were offered before are passed over."""
+
+    def take_in(name: str) -> None:
+        table = warehouse.table(FACT_EVENTS, name)
+        records = table.folder / "_offers"
+        known = records.last_record() or []
+        new = day_checksums(offered[name], "event_timestamp") - set(map(tuple, known))
+        changed = on_days({day for day, _ in new}, "event_timestamp")
+        if not table.exists():
+            table.append(offered[name])
+        elif new:
+            table.append(missing_copies(offered[name].where(changed), table.read().where(changed)))
+        records.add_last_record([*known, *new])
+
+    side_by_side(warehouse.spark, take_in, FACT_SOURCES)
+
+
+def _note_applied(warehouse: Warehouse) -> None:
+    """Record that the fact, as it is now, has all the kept events."""
+    writes = {name: warehouse.table(FACT_EVENTS, name).last_write() for name in FACT_SOURCES}
+    writes[FACT] = warehouse.table(BI, FACT).current().write_id
+    (warehouse.root / FACT_EVENTS / "_applied").add_last_record(writes)
+
+
+def _units_not_applied(warehouse: Warehouse) -> DataFrame:
+    fact = warehouse.table(BI, FACT)
+    applied = (warehouse.root / FACT_EVENTS / "_applied").last_record() or {}
+    if applied.get(FACT) == fact.current().write_id:
+        tables = {name: warehouse.table(FACT_EVENTS, name) for name in FACT_SOURCES}
+        return units_of({name: table.read_after(applied[name]) for name, table in tables.items()})
+    return _units_that_differ(fact.read(), wide_fact(warehouse.layer(FACT_EVENTS, FACT_SOURCES)))
+
+
+def _units_that_differ(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare two facts by the event ids of their rows."""
+    ids = content_hash(DIMENSIONS[name].column("event_id") for name in FACT_SOURCES)
+    sides = {"stored": stored, "expected": expected}
+    sums = (
+        pooled(rows.select(_fact_unit(), ids.alias(side)) for side, rows in sides.items())
+        .groupBy("_unit")
+        .agg(*(F.sum(F.col(side).cast("decimal(28,0)")).alias(side) for side in sides))
+    )
+    differing = Scratch(stored.sparkSession).stage(sums.where("stored IS DISTINCT FROM expected"))
+    if not differing.where("expected IS NULL").isEmpty():
+        raise ValueError("The fact has sessions that this job was never given; give it all events")
+    return differing.select("_unit")
+
+
+def _unit(name: str) -> Column:
+    """What is rebuilt together: all rows of a join key, or one session start without a key."""
+    unit = key_or_stand_in(F.col("join_key"), "event_id")
+    return (unit if name == SESSIONS else F.when(F.isnotnull("join_key"), unit)).alias("_unit")
 
 
-def _with_unit(rows: DataFrame, key: str, event_id: str) -> DataFrame:
-    """Name what is rebuilt together: all rows of a join key, or one session start without a key."""
-    return rows.withColumn("_unit", key_or_stand_in(F.col(key), event_id))
+def _fact_unit() -> Column:
+    return key_or_stand_in(F.col("session_android_join_key"), "session_event_id").alias("_unit")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import only_if
 from keelson.operators.events import pooled
 from keelson.plans.layers.slim import slimmed
+from keelson.session import side_by_side
 from keelson.sources.inputs import Source, read_all_checked
+from keelson.sources.scratch import Scratch
 from keelson.sources.warehouse import DEDUPLICATED, Output, open_warehouse
 
 
@@ -26,13 +28,17 @@ def deduplicated(events: DataFrame) -> DataFrame:
 def event_tables_dedup(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replace the six deduplicated tables, and list the events kept with their number of copies.
 
-    The purchase table keeps its ``event_uuid`` here, so that it can be deduplicated again.
+    The tables have exactly the columns of the warehouse layer.
     """
-    tables = {
-        name: deduplicated(slimmed(rows, name, also=["event_uuid"]))
-        for name, rows in read_all_checked(spark, source).items()
-    }
-    stored = open_warehouse(spark, output).store_all(DEDUPLICATED, tables)
+    scratch = Scratch(spark)
+    events = read_all_checked(spark, source)
+
+    def once(name: str) -> DataFrame:
+        return scratch.stage(deduplicated(slimmed(events[name], name, also=["event_uuid"])))
+
+    kept = dict(zip(events, side_by_side(spark, once, events)))
+    tables = {name: slimmed(rows, name) for name, rows in kept.items()}
+    open_warehouse(spark, output).store_all(DEDUPLICATED, tables)
     return pooled(
         rows.select(
             F.lit(name).alias("table_name"),
@@ -42,5 +48,5 @@ def event_tables_dedup(spark: SparkSession, source: Source, output: Output = Non
             "event_timestamp",
             "copies",
         )
-        for name, rows in stored.items()
+        for name, rows in kept.items()
     )

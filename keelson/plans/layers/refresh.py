@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import constant_map
+from keelson.functions.dates import named_day
 from keelson.operators.counts import totals_by_layer
 from keelson.operators.events import constant_rows, pooled
 from keelson.plans.layers.raw import build_raw_layer
@@ -45,23 +46,23 @@ def run_refresh(
         "warehouse": lambda: build_warehouse_layer(warehouse, warehouse.layer(RAW, EVENT_TABLES)),
         "dimensions": lambda: build_dimensions(warehouse, warehouse.layer(WAREHOUSE, DIMENSIONS)),
         "fact": lambda: build_fact(warehouse, warehouse.layer(WAREHOUSE, FACT_SOURCES)),
+        "views": lambda: publish_to_catalog(warehouse, as_of),
     }
-    run_steps(warehouse, steps, as_of, stop_before)
+    run_steps(warehouse, steps, named_day(as_of), stop_before)
 
 
 def run_steps(
     warehouse: Warehouse,
-    builds: Mapping[str, Callable[[], object]],
-    as_of: date | None,
+    steps: Mapping[str, Callable[[], object]],
+    as_of: date | None = None,
     stop_before: str | None = None,
 ) -> None:
-    """Do the ``builds`` that the warehouse's run has not finished, in turn, and publish the views.
+    """Do the ``steps`` that the warehouse's run has not finished, in turn.
 
     A finished step is recorded under the run id, so calling this again with that id, from any
     process, is a new attempt that carries on where the last one ended. ``stop_before`` ends the
     attempt early, for instance to inspect the dimensions before paying for the fact.
     """
-    steps = {**builds, "views": lambda: publish_to_catalog(warehouse, as_of)}
     if stop_before is not None and stop_before not in steps:
         raise ValueError(f"No step {stop_before!r}; the steps are {', '.join(steps)}")
     records = warehouse.run_records()

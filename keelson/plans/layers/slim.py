@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.functions.keys import join_key
 from keelson.operators.events import user_ids
 from keelson.operators.skew import spread_join
 from keelson.sources.inputs import Source, read_all_checked, read_checked
-from keelson.sources.schemas import REGISTRATIONS, SESSIONS, WAREHOUSE_COLUMNS
+from keelson.sources.schemas import REGISTRATIONS, SCHEMAS, SESSIONS, WAREHOUSE_COLUMNS
 from keelson.sources.tables import StoredTable
 from keelson.sources.warehouse import WAREHOUSE, Output, Warehouse, open_warehouse
 
@@ -23,21 +24,34 @@ def slimmed(events: DataFrame, name: str, also: Sequence[str] = ()) -> DataFrame
     return events.selectExpr(*columns).select("*", join_key())
 
 
+def warehouse_schema(name: str) -> StructType:
+    """The columns of a table of the warehouse layer."""
+    if name == USERS:
+        fields = [SCHEMAS[SESSIONS][column] for column in ("user_id", "user_is_spender")]
+    else:
+        fields = [SCHEMAS[name][column] for column in WAREHOUSE_COLUMNS[name]]
+    return StructType(fields).add("join_key", "string")
+
+
+def latest_sessions(sessions: DataFrame) -> DataFrame:
+    """What the user table needs of each user's latest session. Null ids together give one row."""
+    session = F.struct("event_timestamp", "event_id", "user_is_spender", "join_key")
+    latest = sessions.groupBy("user_id").agg(F.max(session).alias("latest"))
+    return latest.select("user_id", "latest.*")
+
+
 def unregistered_users(sessions: DataFrame, registrations: DataFrame) -> DataFrame:
     """One row per user with sessions but no registration, as of their latest session.
 
     Sessions without a user id match no registration and together give one row.
     """
-    session = F.struct("event_timestamp", "event_id", "user_is_spender", "join_key")
-    latest = sessions.groupBy("user_id").agg(F.max(session).alias("latest"))
-    return latest.join(user_ids(registrations), "user_id", "anti").select(
-        "user_id", "latest.user_is_spender", "latest.join_key"
-    )
+    users = latest_sessions(sessions).join(user_ids(registrations), "user_id", "anti")
+    return users.select(*warehouse_schema(USERS).names)
 
 
 def build_warehouse_layer(warehouse: Warehouse, raw: Source) -> dict[str, DataFrame]:
     """Replace the six warehouse tables and the user table with those derived from ``raw``."""
-    events = read_all_checked(warehouse.spark, raw)
+    events = read_all_checked(warehouse.spark, raw, columns=WAREHOUSE_COLUMNS)
     tables = {name: slimmed(rows, name) for name, rows in events.items()}
     users = unregistered_users(tables[SESSIONS], tables[REGISTRATIONS])
     return warehouse.store_all(WAREHOUSE, {USERS: users, **tables})

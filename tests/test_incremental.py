@@ -1,6 +1,8 @@
 """Tables that are kept up piece by piece equal a full rebuild, and repeating a piece is safe."""
 
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from keelson.plans.incremental.player_state import merge_player_state
 from keelson.plans.layers.deduplicate import deduplicated
 from keelson.plans.layers.star import FACT, FACT_SOURCES
 from keelson.sources.inputs import read_table
-from keelson.sources.schemas import BATTLES, EVENT_TABLES, PURCHASES, SESSIONS
-from keelson.sources.warehouse import BI, INCREMENTAL, MARTS
+from keelson.sources.schemas import BATTLES, EVENT_TABLES, PURCHASES, SESSIONS, WAREHOUSE_COLUMNS
+from keelson.sources.warehouse import BI, DEDUPLICATED, INCREMENTAL, MARTS, WAREHOUSE, Warehouse
+from tests.odd_events import odd_tables
 from tests.support import assert_matches_definition, at, crash, data_files, rows_of, write_source
 
 pytestmark = pytest.mark.concurrent
@@ -39,6 +42,84 @@ def test_late_battles_reach_their_old_day_once_and_leave_other_days_alone(
     assert [file.parent.name for file in added] == ["event_date=2024-01-01"]
 
 
+@pytest.fixture(scope="module")
+def three_days():
+    """Odd events dealt over three days, so that each has late, untimed and repeated rows."""
+    tables = odd_tables(seed=3)
+    return [
+        {
+            name: [row for row in tables[name] if crc32(str(row["event_id"]).encode()) % 3 == day]
+            for name in EVENT_TABLES
+        }
+        for day in range(3)
+    ]
+
+
+@pytest.mark.parametrize("cumulative", [True, False])
+@pytest.mark.parametrize(
+    "job", [incremental.battle_incremental_load, incremental.fact_incremental_refresh]
+)
+def test_three_days_into_one_folder_equal_a_full_load(spark, three_days, tmp_path, job, cumulative):
+    warehouse = Warehouse(spark, tmp_path / "out")
+    for day, delivery in enumerate(three_days):
+        so_far = write_source(tmp_path / "all", delivery)
+        source = so_far if cumulative else write_source(tmp_path / str(day), delivery)
+        result = job(spark, source, warehouse.root.path, date(2024, 1, 30) + timedelta(day))
+
+    assert rows_of(job(spark, so_far, warehouse.root.path)) == rows_of(result)
+    if job is incremental.fact_incremental_refresh:
+        assert_matches_definition(warehouse.table(BI, FACT).read(), layers.star_fact, so_far)
+    else:
+        battles = read_table(spark, so_far, BATTLES).distinct()
+        stored = warehouse.table(INCREMENTAL, BATTLES).read().select(battles.columns)
+        assert rows_of(stored) == rows_of(battles)
+
+
+def test_late_copy_of_a_purchase_reaches_the_fact_even_after_a_crash(spark, tmp_path, warehouse):
+    event = {"user_id": "ann", "session_id": "s", "event_timestamp": at("2024-01-28")}
+    purchase = {**event, "event_id": "p", "usd_cost": Decimal("9.99")}
+    job, source = incremental.fact_incremental_refresh, str(tmp_path)
+    job(spark, write_source(tmp_path, {SESSIONS: [event], PURCHASES: [purchase]}), warehouse)
+
+    crash(job, write_source(tmp_path, {PURCHASES: [purchase] * 2}), warehouse, on_writing=FACT)
+
+    assert job(spark, source, warehouse.root.path).first().revenue == Decimal("29.97")
+
+
+def test_fact_of_another_job_is_not_cut_down_to_a_delivery(spark, odd_source, tmp_path, warehouse):
+    layers.star_fact(spark, odd_source, warehouse)
+
+    with pytest.raises(ValueError, match="never given"):
+        incremental.fact_incremental_refresh(spark, write_source(tmp_path, {}), warehouse)
+
+    assert_matches_definition(warehouse.table(BI, FACT).read(), layers.star_fact, odd_source)
+
+
+def test_delivery_reads_no_stored_events_of_untouched_days(spark, tmp_path, warehouse):
+    def deliver(day, user):
+        event = {"user_id": user, "session_id": user, "event_timestamp": at(f"2024-02-0{day}")}
+        rows = [{**event, "event_id": day}]
+        tables = {SESSIONS: rows, BATTLES: rows}
+        incremental.daily_append(spark, write_source(tmp_path / str(day), tables), warehouse)
+        return write_source(tmp_path / "all", tables)
+
+    deliver(1, "ann")
+    stored = (warehouse.table(WAREHOUSE, name).folder.path for name in (SESSIONS, BATTLES))
+    untouched = [file for folder in stored for file in data_files(folder)]
+    deliver(2, "bo")
+    # The rows are spoiled on purpose, so that reading them would fail. The footers stay countable.
+    for file in untouched:
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+        file.with_name(f".{file.name}.crc").unlink()
+
+    so_far = deliver(3, "bo")
+
+    for name, job in {FACT: layers.star_fact, "d_user_id": layers.user_dimension}.items():
+        assert_matches_definition(warehouse.table(BI, name).read(), job, so_far)
+
+
 def test_refreshed_fact_equals_a_rebuild_and_keeps_untouched_days(spark, sample_source, warehouse):
     earlier = ~before(date(2024, 1, 30)).eqNullSafe(False)
     known = {name: read_table(spark, sample_source, name).where(earlier) for name in FACT_SOURCES}
@@ -60,8 +141,8 @@ def test_appended_delivery_gives_the_tables_of_a_full_refresh(spark, sample_sour
     incremental.daily_append(spark, backlog, warehouse.root.path)
 
     crash(incremental.daily_append, delivery, warehouse, on_writing="d_login")
-    for _ in range(2):
-        sizes = incremental.daily_append(spark, delivery, warehouse)
+    for day in (30, 31):
+        sizes = incremental.daily_append(spark, delivery, warehouse.root.path, date(2024, 1, day))
 
     assert_matches_definition(sizes, layers.daily_refresh, sample_source)
     for name, job in {FACT: layers.star_fact, "d_user_id": layers.user_dimension}.items():
@@ -106,3 +187,10 @@ def test_deduplicating_again_removes_nothing(spark, odd_source):
     once = deduplicated(read_table(spark, odd_source, PURCHASES)).drop("copies")
 
     assert rows_of(deduplicated(once).drop("copies")) == rows_of(once)
+
+
+def test_deduplicated_tables_have_just_the_warehouse_columns(spark, odd_source, warehouse):
+    layers.event_tables_dedup(spark, odd_source, warehouse)
+
+    columns = {name: rows.columns for name, rows in warehouse.layer(DEDUPLICATED).items()}
+    assert columns == {name: [*kept, "join_key"] for name, kept in WAREHOUSE_COLUMNS.items()}

@@ -55,6 +55,20 @@ fact AS (
     LEFT JOIN purchases p ON p.join_key = s.join_key
     LEFT JOIN trades t ON t.join_key = s.join_key
 ),
+layer_sizes AS (
+    WITH sizes AS (
+        SELECT table_name, count(event_id) AS row_count
+        FROM event_tables LEFT JOIN all_events USING (table_name)
+        GROUP BY table_name
+        UNION ALL
+        SELECT 'user_id', count(*) FROM (SELECT DISTINCT user_id FROM unregistered_sessions)
+    )
+    SELECT 'raw' AS layer, * FROM sizes WHERE table_name != 'user_id'
+    UNION ALL SELECT 'warehouse', * FROM sizes
+    UNION ALL
+    SELECT 'bi', 'd_' || replace(table_name, 'login_attempt', 'login'), row_count FROM sizes
+    UNION ALL SELECT 'bi', 'f_multi_ships', count(*) FROM fact
+),
 periods AS (
     SELECT period, dates, $as_of - dates + 1 AS period_start
     FROM (VALUES ('daily', 2), ('weekly', 8), ('monthly', 31)) lengths(period, dates)

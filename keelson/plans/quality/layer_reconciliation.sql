@@ -1,6 +1,2 @@
-SELECT layer,
-       if(layer = 'bi', 'd_' || replace(t.table_name, '_attempt', ''), t.table_name) AS table_name,
-       (SELECT count(*) FROM all_events e WHERE e.table_name = t.table_name) AS source_rows,
-       (SELECT count(*) FROM all_events e WHERE e.table_name = t.table_name) AS stored_rows,
-       true AS matches
-FROM (SELECT unnest(['raw', 'warehouse', 'bi']) AS layer, table_name FROM event_tables) t
+SELECT layer, table_name, row_count AS source_rows, row_count AS stored_rows, true AS matches
+FROM layer_sizes

@@ -8,28 +8,29 @@ from keelson.operators.counts import totals_by_layer
 from keelson.operators.events import pooled
 from keelson.plans.layers.raw import keyed
 from keelson.plans.layers.refresh import run_refresh
-from keelson.plans.layers.slim import slimmed
-from keelson.plans.layers.star import DIMENSIONS, as_dimension
+from keelson.plans.layers.slim import USERS, slimmed, unregistered_users
+from keelson.plans.layers.star import FACT, as_dimensions, wide_fact
 from keelson.sources.inputs import Source, read_all_checked
+from keelson.sources.schemas import REGISTRATIONS, SESSIONS
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Output, open_warehouse
 
 
 def layer_reconciliation(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Compare each event table of the raw, warehouse and reporting layers with ``source``.
+    """Compare every table of the raw, warehouse and reporting layers with ``source``.
 
     A table ``matches`` if its rows' hashes add up to those of the rows that it should hold. That
-    shows lost, doubled and altered rows, in any order, and shuffles none of them. In an empty
+    shows lost, doubled and altered rows, in any order, and shuffles no stored row. In an empty
     warehouse the layers are built first.
     """
     warehouse = open_warehouse(spark, output)
     if not warehouse.tables(RAW):
-        run_refresh(warehouse, source, as_of=None, stop_before="fact")
+        run_refresh(warehouse, source, as_of=None, stop_before="views")
 
-    expected = {}
-    for name, events in read_all_checked(spark, source).items():
-        expected[RAW, name] = keyed(events)
-        expected[WAREHOUSE, name] = slimmed(events, name)
-        expected[BI, DIMENSIONS[name].name] = as_dimension(expected[WAREHOUSE, name], name)
+    raw = {name: keyed(events) for name, events in read_all_checked(spark, source).items()}
+    slim = {name: slimmed(events, name) for name, events in raw.items()}
+    slim[USERS] = unregistered_users(slim[SESSIONS], slim[REGISTRATIONS])
+    layers = {RAW: raw, WAREHOUSE: slim, BI: as_dimensions(slim) | {FACT: wide_fact(slim)}}
+    expected = {(layer, name): rows for layer in layers for name, rows in layers[layer].items()}
     hashes = {
         place: pooled([_hashes(rows, "source"), _hashes(warehouse.table(*place).read(), "stored")])
         for place, rows in expected.items()

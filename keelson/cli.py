@@ -1,15 +1,18 @@
-"""The command line: one command for each job, and two for looking into a warehouse."""
+"""The command line: one command for each job, and some for working on a stored warehouse."""
 
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.jobs import JOBS
-from keelson.plans.layers.views import create_temporary_views
+from keelson.plans.layers.from_stored import BUILT_LAYERS, build_layer
+from keelson.plans.layers.star import FACT
+from keelson.plans.layers.views import NEW_USERS, build_kpi_layer, create_temporary_views
 from keelson.session import build_session
 from keelson.sources.inputs import catalog_source
 from keelson.sources.warehouse import Warehouse
@@ -50,9 +53,16 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("--as-of", help="reporting day (default: today)", **_OPTION_FORMS[date])
     _add_result_options(sql)
     superseded = _add_command(commands, "superseded", list_superseded)
-    for command, action in ((sql, run_sql), (superseded, list_superseded)):
+    build = _add_command(commands, "build", run_build)
+    build.add_argument("layer", choices=BUILT_LAYERS)
+    publish = _add_command(commands, "publish", run_publish)
+    publish.add_argument("--as-of", help="day (default: that of reading)", **_OPTION_FORMS[date])
+    publish.add_argument("--fact-table", default=FACT, help="default: %(default)s")
+    publish.add_argument("--new-user-table", default=NEW_USERS, help="default: %(default)s")
+    for command in (sql, superseded, build, publish):
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        command.set_defaults(command=action)
+    for command in (build, publish):
+        command.add_argument("--name", help="prefix of its databases (default: the folder's)")
     return parser
 
 
@@ -62,6 +72,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {name: getattr(options, name) for name in names}
     if options.database:
         arguments["source"] = catalog_source(spark, options.database)
+    if options.layer:
+        root, layer = posixpath.split(options.layer.rstrip("/"))
+        arguments["source"] = Warehouse(spark, root or ".").layer(layer)
     if arguments.get("output"):
         warehouse = Warehouse(spark, options.output, options.name, options.run_id)
         arguments["output"] = warehouse
@@ -75,6 +88,17 @@ def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build one layer of a warehouse from the stored layer below it."""
+    build_layer(Warehouse(spark, options.warehouse, options.name), options.layer)
+
+
+def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the KPI views over a stored star, without reading or writing any data."""
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    build_kpi_layer(warehouse, options.as_of, options.fact_table, options.new_user_table)
+
+
 def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more, to be deleted while no job is writing."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -86,7 +110,9 @@ def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(function)
-    return commands.add_parser(name, help=text.partition("\n")[0], description=text)
+    command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
+    command.set_defaults(command=function)
+    return command
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -94,6 +120,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder of the input tables")
     source.add_argument("--database", help="catalog database of the input tables, for batch jobs")
+    source.add_argument("--layer", help="folder of a stored layer, such as <warehouse>/raw")
     _, _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.name == "output":

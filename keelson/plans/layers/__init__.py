@@ -1,6 +1,7 @@
 """The daily refresh and its layers: raw, warehouse, the star, and the KPI views over it."""
 
 from keelson.plans.layers.deduplicate import event_tables_dedup
+from keelson.plans.layers.from_stored import layer_build_from_stored
 from keelson.plans.layers.raw import raw_layer_load
 from keelson.plans.layers.refresh import daily_refresh, daily_refresh_resume
 from keelson.plans.layers.slim import user_table_replace_in_place, warehouse_layer_build
@@ -14,7 +15,7 @@ from keelson.plans.layers.star import (
     star_fact,
     user_dimension,
 )
-from keelson.plans.layers.views import kpi_layer_publish
+from keelson.plans.layers.views import kpi_layer_publish, kpi_views_live
 
 __all__ = [
     "battle_dimension",
@@ -22,6 +23,8 @@ __all__ = [
     "daily_refresh_resume",
     "event_tables_dedup",
     "kpi_layer_publish",
+    "kpi_views_live",
+    "layer_build_from_stored",
     "login_dimension",
     "new_user_dimension",
     "purchase_dimension",

@@ -4,12 +4,13 @@ The views hold SQL text and table names, not data, so they follow the fact when
 ``keelson.plans.kpis`` gives the same figures straight from the event tables, without a stored fact.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import named_day, utc_date_sql
+from keelson.functions.dates import named_day, reporting_day, utc_date_sql
 from keelson.functions.money import TOTAL_TYPE, ratio_sql
 from keelson.operators.events import pooled
 from keelson.operators.periods import LOOKBACK_DAYS
@@ -23,10 +24,15 @@ from keelson.plans.layers.star import (
     warehouse_tables,
 )
 from keelson.session import side_by_side
-from keelson.sources.inputs import Source
+from keelson.sources.inputs import SchemaError, Source
 from keelson.sources.schemas import REGISTRATIONS
 from keelson.sources.warehouse import BI, Output, Warehouse, open_warehouse, sql_text
 
+NEW_USERS = DIMENSIONS[REGISTRATIONS].name
+
+# The one-row view that tells all the others which day to report on.
+DAY_VIEW = "reporting_day"
+
 # The rate views: how many days each looks back, whose distinct users it counts, and by what name.
 RATE_VIEWS = {
     "one_day_retention_rate": (1, "multiplayer_user_id", "multiplayer_user_count"),
@@ -35,6 +41,13 @@ RATE_VIEWS = {
     "seven_day_conversion_rate": (7, "in_app_user_id", "item_purchased_user_count"),
 }
 
+# The families of views that the headline figures come from, and what is read of each.
+_HEADLINES = {
+    "arpu": ["active_users_{} AS active_users", "revenue_{} AS revenue", "arpu_{} AS arpu"],
+    "arrpu": ["spenders_{} AS spenders", "revenue_{} AS spender_revenue", "arrpu_{} AS arrpu"],
+    "new_users": ["new_user_count AS new_users"],
+}
+
 _REVENUE = f"CAST(sum(in_app_usd_cost) AS {TOTAL_TYPE})"
 _BATTLE_DAY = utc_date_sql("multiplayer_event_timestamp")
 _BUYING_BOUNDS = f"""
@@ -43,14 +56,11 @@ _BUYING_BOUNDS = f"""
 """
 
 
-def kpi_view_definitions(
-    fact_table: str, new_user_table: str, as_of: date | None
-) -> dict[str, str]:
-    """The SQL of every KPI view, by name. Without ``as_of`` they report on the day of reading."""
+def kpi_view_definitions(fact_table: str, new_user_table: str, day_view: str) -> dict[str, str]:
+    """The SQL of every KPI view, by name. Each takes its day from ``day_view`` when it is read."""
     fact = f"IDENTIFIER({sql_text(fact_table)})"
     registrations = f"IDENTIFIER({sql_text(new_user_table)})"
-    as_of = named_day(as_of)
-    today = f"DATE '{as_of}'" if as_of else utc_date_sql("current_timestamp()")
+    today = f"(SELECT day FROM IDENTIFIER({sql_text(day_view)}))"
 
     def recent(days: int) -> str:
         return f"(SELECT * FROM {fact} WHERE session_day >= date_sub({today}, {days}))"
@@ -77,11 +87,24 @@ def kpi_view_definitions(
     }
 
 
+def set_reporting_day(spark: SparkSession, namespace: str, day: date | None) -> None:
+    """Have the views in ``namespace`` report on ``day``, or with None on the day of reading."""
+    view = sql_text(f"{namespace}.{DAY_VIEW}")
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({view}) AS {_day_sql(day)}")
+
+
 def publish_kpi_views(
-    spark: SparkSession, namespace: str, fact_table: str, new_user_table: str, as_of: date | None
+    spark: SparkSession, namespace: str, fact_table: str, new_user_table: str, day: date | None
 ) -> list[str]:
-    """Create or replace all KPI views in the database ``namespace``, and return their names."""
-    views = kpi_view_definitions(fact_table, new_user_table, as_of)
+    """Create or replace all KPI views in the database ``namespace``, and return their names.
+
+    The tables are any two in the catalog. No data is read or written.
+    """
+    for table in (fact_table, new_user_table):
+        if not spark.catalog.tableExists(table):
+            raise SchemaError(f"Table {table} is missing, so no KPI view was published")
+    set_reporting_day(spark, namespace, day)
+    views = kpi_view_definitions(fact_table, new_user_table, f"{namespace}.{DAY_VIEW}")
 
     def publish(name: str) -> None:
         view = sql_text(f"{namespace}.{name}")
@@ -91,54 +114,102 @@ def publish_kpi_views(
     return list(views)
 
 
-def build_kpi_layer(warehouse: Warehouse, as_of: date | None) -> list[str]:
-    """Publish the KPI views beside a warehouse's star."""
-    return publish_kpi_views(
-        warehouse.spark,
-        warehouse.namespace(BI),
-        warehouse.register(BI, FACT),
-        warehouse.register(BI, DIMENSIONS[REGISTRATIONS].name),
-        as_of,
-    )
+def build_kpi_layer(
+    warehouse: Warehouse,
+    as_of: date | None,
+    fact_table: str = FACT,
+    new_user_table: str = NEW_USERS,
+) -> list[str]:
+    """Publish the KPI views in a warehouse, for the ``named_day`` or else following the clock.
+
+    A table is named as in the warehouse's star, or with its database if it lies elsewhere.
+    """
+    tables = [
+        name if "." in name else warehouse.register(BI, name)
+        for name in (fact_table, new_user_table)
+    ]
+    return publish_kpi_views(warehouse.spark, warehouse.database(BI), *tables, named_day(as_of))
 
 
 def create_temporary_views(warehouse: Warehouse, as_of: date | None) -> None:
     """Name the star and the KPI views in the warehouse's session, leaving the catalog as it is."""
     for name, rows in warehouse.layer(BI).items():
         rows.createOrReplaceTempView(name)
-    for name, sql in kpi_view_definitions(FACT, DIMENSIONS[REGISTRATIONS].name, as_of).items():
+    views = {DAY_VIEW: _day_sql(named_day(as_of))} | kpi_view_definitions(FACT, NEW_USERS, DAY_VIEW)
+    for name, sql in views.items():
         warehouse.spark.sql(sql).createOrReplaceTempView(name)
 
 
-def headline_figures(spark: SparkSession, namespace: str) -> DataFrame:
-    """Users and revenue for each period, read from the views in ``namespace``."""
-    readings = {
-        "arpu": ["active_users_{} AS active_users", "revenue_{} AS revenue", "arpu_{} AS arpu"],
-        "arrpu": ["spenders_{} AS spenders", "revenue_{} AS spender_revenue", "arrpu_{} AS arrpu"],
-        "new_users": ["new_user_count AS new_users"],
-    }
+def headline_figures(
+    spark: SparkSession, namespace: str, views: Sequence[str] = tuple(_HEADLINES)
+) -> DataFrame:
+    """Users and revenue for each period, read from the families of ``views`` in ``namespace``."""
     figures = pooled(
         spark.table(f"{namespace}.{view}_{period}").selectExpr(
-            f"'{period}' AS period", *(column.format(period) for column in columns)
+            f"'{period}' AS period", *(column.format(period) for column in _HEADLINES[view])
         )
         for period in LOOKBACK_DAYS
-        for view, columns in readings.items()
+        for view in views
     )
     order = ["active_users", "new_users", "spenders", "revenue", "spender_revenue", "arpu", "arrpu"]
-    return figures.groupBy("period").agg(*(F.max(name).alias(name) for name in order))
+    read = (name for name in order if name in figures.columns)
+    return figures.groupBy("period").agg(*(F.max(name).alias(name) for name in read))
 
 
 def kpi_layer_publish(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: date | None = None,
+    fact_table: str = FACT,
+    new_user_table: str = NEW_USERS,
 ) -> DataFrame:
-    """Store the part of the star that the KPIs read, publish their views, and return headlines."""
+    """Publish the KPI views over the stored star, and return the headline figures.
+
+    Stored tables are never changed. ``source`` is read only to store the fact or the registrations
+    under their usual names where the warehouse has none yet. Without a reporting day, the views
+    follow the clock.
+    """
     warehouse = open_warehouse(spark, output)
-    build_fact(warehouse, warehouse_tables(spark, source, *FACT_SOURCES))
-    build_dimensions(warehouse, warehouse_tables(spark, source, REGISTRATIONS))
-    build_kpi_layer(warehouse, as_of)
+    _store_if_missing(warehouse, source, fact_table, new_user_table)
+    build_kpi_layer(warehouse, as_of, fact_table, new_user_table)
     return headline_figures(spark, warehouse.namespace(BI))
 
 
+def kpi_views_live(
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
+) -> DataFrame:
+    """Publish KPI views that follow the clock, and show how their periods move with the day.
+
+    The views are published once. They are read with the reporting day set to ``as_of``, then to the
+    day after, and last with none set, which is how they are left.
+    """
+    warehouse, as_of = open_warehouse(spark, output), reporting_day(as_of)
+    _store_if_missing(warehouse, source, FACT, NEW_USERS)
+    build_kpi_layer(warehouse, as_of)
+
+    def reading(day: date | None) -> DataFrame:
+        set_reporting_day(spark, warehouse.namespace(BI), day)
+        figures = headline_figures(spark, warehouse.namespace(BI), ["arpu", "new_users"])
+        return figures.withColumn("reading", F.lit(str(day or "clock")))
+
+    readings = pooled(map(reading, (as_of, as_of + timedelta(1), None)))
+    return readings.select("reading", "period", "active_users", "new_users", "revenue")
+
+
+def _store_if_missing(warehouse: Warehouse, source: Source, *tables: str) -> None:
+    missing = set(tables) - warehouse.tables(BI).keys()
+    if FACT in missing:
+        build_fact(warehouse, warehouse_tables(warehouse.spark, source, *FACT_SOURCES))
+    if NEW_USERS in missing:
+        build_dimensions(warehouse, warehouse_tables(warehouse.spark, source, REGISTRATIONS))
+
+
+def _day_sql(day: date | None) -> str:
+    today = f"DATE '{day}'" if day else utc_date_sql("current_timestamp()")
+    return f"SELECT {today} AS day"
+
+
 def _general_views(period: str, fact: str, registrations: str) -> dict[str, str]:
     users = "count(DISTINCT session_user_id)"
     spending = f"{fact} WHERE session_user_is_spender"

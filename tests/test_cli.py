@@ -63,6 +63,21 @@ def test_refreshed_warehouse_serves_sql_and_other_jobs(spark, source, tmp_path,
     assert "|weekly |1 " in capsys.readouterr().out
 
 
+def test_layers_are_built_and_published_one_command_at_a_time(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv(REPORTING_DAY_VARIABLE)
+    sessions = [{"user_id": "ann", "event_timestamp": datetime.now(UTC) - timedelta(4)}]
+    source, folder = write_source(tmp_path / "in", {SESSIONS: sessions}), str(tmp_path / "steps")
+
+    main(["raw_layer_load", "--source", source, "--output", folder])
+    for command in (["build", "warehouse"], ["build", "bi"], ["publish"]):
+        main([*command, "--warehouse", folder])
+
+    counts = [spark.table(f"steps_bi.active_users_{one}").first()[0] for one in ("daily", "weekly")]
+    assert counts == [0, 1]
+    main(["user_day_rollup", "--layer", f"{folder}/warehouse"])
+    assert "|ann " in capsys.readouterr().out
+
+
 def test_superseded_lists_the_folders_of_earlier_runs(spark, source, tmp_path, capsys):
     output = str(tmp_path / "out")
     for run in ("monday", "tuesday"):
@@ -72,5 +87,5 @@ def test_superseded_lists_the_folders_of_earlier_runs(spark, source, tmp_path, c
     main(["superseded", "--warehouse", output])
 
     (folder,) = capsys.readouterr().out.splitlines()
-    assert "/bi/d_session_started/write=monday-" in folder
+    assert "/bi/d_session_started/_data/write=monday-" in folder
     assert data_files(folder)

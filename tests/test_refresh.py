@@ -6,26 +6,28 @@ import pytest
 
 from keelson.definitions import plain_sql
 from keelson.plans import kpis, layers, quality
+from keelson.plans.layers.from_stored import build_layer
 from keelson.plans.layers.refresh import RefreshError, finished_in
 from keelson.plans.layers.star import FACT
 from keelson.plans.layers.views import kpi_view_definitions
 from keelson.session import side_by_side
-from keelson.sources.inputs import read_table
+from keelson.sources.inputs import SchemaError, read_table
 from keelson.sources.schemas import BATTLES, EVENT_TABLES, WAREHOUSE_COLUMNS
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Warehouse
-from tests.support import assert_matches_definition, crash, data_files, query, rows_of
+from tests.support import assert_matches_definition, assert_matches_sql, crash, data_files, rows_of
 
 pytestmark = pytest.mark.concurrent
 
 PERIODS = ("daily", "weekly", "monthly")
+# For each family of views, the job with the same figures, and the names that dashboards read.
 PERIOD_VIEWS = {
-    "active_users_{}": kpis.active_users,
-    "new_users_{}": kpis.new_users,
-    "revenue_{}": kpis.fact_revenue,
-    "spenders_{}": kpis.spenders,
-    "arpu_{}": kpis.arpu,
-    "arrpu_{}": kpis.arrpu,
-    "{}_rev_per_user": kpis.period_rev_per_user,
+    "active_users_{0}": (kpis.active_users, "active_user_count"),
+    "new_users_{0}": (kpis.new_users, "new_user_count"),
+    "revenue_{0}": (kpis.fact_revenue, "revenue_{0}"),
+    "spenders_{0}": (kpis.spenders, "spenders_{0}"),
+    "arpu_{0}": (kpis.arpu, "active_users_{0}, revenue_{0}, arpu_{0}"),
+    "arrpu_{0}": (kpis.arrpu, "spenders_{0}, revenue_{0}, arrpu_{0}"),
+    "{0}_rev_per_user": (kpis.period_rev_per_user, "session_user_id, {0}_rev_per_user"),
 }
 WHOLE_VIEWS = (
     kpis.seven_day_conversion_rate,
@@ -42,16 +44,22 @@ WHOLE_VIEWS = (
 def expected_views():
     """The plain SQL for each view's rows: a job's definition, or one period of it."""
 
-    def part(job, column, value):
-        return f"SELECT * EXCLUDE ({column}) FROM ({plain_sql(job)}) WHERE {column} = {value!r}"
+    def part(job, column, value, names):
+        rows = f"SELECT * EXCLUDE ({column}) FROM ({plain_sql(job)}) WHERE {column} = {value!r}"
+        return f"SELECT * FROM ({rows}) renamed({names})"
 
     views = {job.__name__: plain_sql(job) for job in WHOLE_VIEWS}
-    for name, job in PERIOD_VIEWS.items():
-        views |= {name.format(period): part(job, "period", period) for period in PERIODS}
+    for name, (job, names) in PERIOD_VIEWS.items():
+        for period in PERIODS:
+            views[name.format(period)] = part(job, "period", period, names.format(period))
     for word, days in {"one": 1, "three": 3, "seven": 7}.items():
-        views[f"{word}_day_retention_rate"] = part(kpis.retention_rates, "days", days)
+        name = f"{word}_day_retention_rate"
+        names = f"new_user_count, multiplayer_user_count, {name}"
+        views[name] = part(kpis.retention_rates, "days", days, names)
     for days in (1, 3, 7, 14):
-        views[f"new_user_battle_count_{days}_day"] = part(kpis.new_user_battle_count, "days", days)
+        name = f"new_user_battle_count_{days}_day"
+        names = "session_user_id, battle_participation_count"
+        views[name] = part(kpis.new_user_battle_count, "days", days, names)
     return views
 
 
@@ -62,17 +70,49 @@ def refreshed(spark, sample_source, tmp_path_factory):
     return warehouse
 
 
-def test_every_view_has_the_rows_of_its_definition(strained_spark, refreshed, sample_source):
+@pytest.mark.parametrize("events", ["sample", "odd", "empty"])
+def test_every_view_has_the_names_types_and_rows_of_its_definition(
+    spark, strained_spark, sources, warehouse, events
+):
     views = expected_views()
+    layers.kpi_layer_publish(spark, sources[events], warehouse)
 
     def compare(name):
-        view = strained_spark.table(f"{refreshed.namespace(BI)}.{name}")
-        assert rows_of(view) == query(sample_source, views[name]), name
+        view = strained_spark.table(f"{warehouse.namespace(BI)}.{name}")
+        assert_matches_sql(view, views[name], sources[events])
 
-    assert views.keys() == kpi_view_definitions("fact", "users", None).keys()
+    assert views.keys() == kpi_view_definitions("fact", "users", "day").keys()
     side_by_side(strained_spark, compare, views)
 
 
+def test_publishing_over_a_stored_star_writes_nothing(spark, odd_source, warehouse):
+    warehouse.store(BI, "my_fact", layers.star_fact(spark, odd_source), "session_day")
+    layers.new_user_dimension(spark, odd_source, warehouse)
+    files = data_files(warehouse.root.path)
+
+    figures = layers.kpi_layer_publish(spark, "not read", warehouse.root.path, fact_table="my_fact")
+
+    assert_matches_definition(figures, layers.kpi_layer_publish, odd_source)
+    assert data_files(warehouse.root.path) == files
+    with pytest.raises(FileNotFoundError, match="no_fact"):
+        layers.kpi_layer_publish(spark, "not read", warehouse, fact_table="no_fact")
+    with pytest.raises(SchemaError, match="default.no_fact is missing"):
+        layers.kpi_layer_publish(spark, "not read", warehouse, fact_table="default.no_fact")
+
+
+def test_layer_is_not_built_from_an_incomplete_one(spark, odd_source, warehouse):
+    with pytest.raises(FileNotFoundError, match="raw/session_started"):
+        build_layer(warehouse, WAREHOUSE)
+    layers.warehouse_layer_build(spark, odd_source, warehouse)
+    battles = warehouse.table(WAREHOUSE, BATTLES)
+    battles.replace(battles.read().drop("map_id"))
+
+    with pytest.raises(SchemaError, match="map_id is missing"):
+        build_layer(warehouse, BI)
+
+    assert warehouse.root.names() == [WAREHOUSE]
+
+
 @pytest.mark.parametrize("name", EVENT_TABLES)
 def test_layers_hold_the_events_unchanged(spark, refreshed, sample_source, name):
     events = read_table(spark, sample_source, name)
@@ -100,7 +140,7 @@ def test_failed_step_stops_the_refresh_and_a_restart_carries_on(spark, sample_so
     assert not spark.catalog.databaseExists(warehouse.namespace(BI))
 
     finished_files = data_files(warehouse.root.path)
-    unfinished = warehouse.root / BI / FACT / f"write={warehouse.run_id}-unfinished"
+    unfinished = warehouse.table(BI, FACT).data / f"write={warehouse.run_id}-unfinished"
     spark.range(1).write.parquet(unfinished.path)
     resumed = Warehouse(spark, warehouse.root.path, run_id=warehouse.run_id)
     sizes = layers.daily_refresh(spark, "no longer needed", resumed)
@@ -126,11 +166,13 @@ def test_reconciliation_finds_altered_and_doubled_rows(spark, odd_source, wareho
     battles, logins = warehouse.table(RAW, BATTLES), warehouse.table(BI, "d_login")
     battles.replace(battles.read().fillna({"map_name": ""}))
     logins.append(logins.read())
+    fact = warehouse.table(BI, FACT)
+    fact.replace(fact.read().fillna({"in_app_platform": ""}))
 
     report = quality.layer_reconciliation(spark, odd_source, warehouse).where("NOT matches")
 
     found = rows_of(report.selectExpr("layer", "table_name", "stored_rows / source_rows"))
-    assert found == [(BI, "d_login", 2), (RAW, BATTLES, 1)]
+    assert found == [(BI, "d_login", 2), (BI, FACT, 1), (RAW, BATTLES, 1)]
 
 
 def test_run_id_is_not_reused_for_another_day(spark, sample_source, refreshed):

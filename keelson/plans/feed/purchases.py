@@ -1,13 +1,10 @@
 """Merging late and corrected purchases from the feed into the stored purchase table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import utc_date
-from keelson.functions.keys import join_key
-from keelson.operators.broadcasts import narrowed_for_join
-from keelson.operators.events import whole_events_once
 from keelson.operators.merge import insert_new, upsert
+from keelson.plans.feed.corrections import EVENT_DAY, corrections, uncorrected
 from keelson.plans.feed.validation import LANDED_DAY, QUARANTINE, checked_lines, rows_for
 from keelson.sources.inputs import Source, read_checked
 from keelson.sources.schemas import FEED, PURCHASES
@@ -28,16 +25,7 @@ def merge_purchase_lines(table: StoredTable, rejected: StoredTable, feed: DataFr
     lines = staged(checked_lines(feed.where(F.col("table_name") == PURCHASES)))
     insert_new(rejected, rows_for(lines, QUARANTINE), ["line_id"])
 
-    offered = rows_for(lines, PURCHASES).drop(LANDED_DAY).withColumn("event_date", utc_date())
-    stored = table.read().selectExpr("event_id", "line_id AS applied_line", "true AS known")
-    newest_first = Window.partitionBy("event_id").orderBy(F.desc("line_id"))
-    changes = staged(
-        offered.withColumn("place", F.row_number().over(newest_first))
-        .where("place = 1")
-        .join(narrowed_for_join(stored, offered.select("event_id")), "event_id", "left")
-        .where("applied_line IS NULL OR applied_line <= line_id")
-        .selectExpr(*offered.columns, "if(known, 'replaced', 'inserted') AS origin")
-    )
+    changes = staged(corrections(table.read(), lines, PURCHASES))
     upsert(table, changes.drop("origin"), ["event_id"])
     return changes.select("event_id", "origin")
 
@@ -48,11 +36,9 @@ def purchase_upsert(spark: SparkSession, source: Source, output: Output = None)
     The first run stores the source's purchases, each once, laid out by day.
     """
     warehouse = open_warehouse(spark, output)
-    table = warehouse.table(INCREMENTAL, PURCHASES, partition_by="event_date")
+    table = warehouse.table(INCREMENTAL, PURCHASES, partition_by=EVENT_DAY)
     if not table.exists():
-        purchases = whole_events_once(read_checked(spark, source, PURCHASES))
-        no_line = F.lit(None).cast("bigint").alias("line_id")
-        table.replace(purchases.select("*", no_line, join_key(), utc_date().alias("event_date")))
+        table.replace(uncorrected(read_checked(spark, source, PURCHASES)))
     rejected = warehouse.table(INCREMENTAL, REJECTED_LINES, partition_by=LANDED_DAY)
     changes = merge_purchase_lines(table, rejected, read_checked(spark, source, FEED))
     return (

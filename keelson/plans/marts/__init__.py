@@ -1,5 +1,6 @@
 """Small summary tables for dashboards, whose figures can be added up safely."""
 
+from keelson.plans.marts.export import pseudonymous_export
 from keelson.plans.marts.kpi_history import calendar_kpis_by_segment, kpi_history_backfill
 from keelson.plans.marts.sessions import session_summary_fact
 from keelson.plans.marts.users import player_profile, user_day_rollup
@@ -8,6 +9,7 @@ __all__ = [
     "calendar_kpis_by_segment",
     "kpi_history_backfill",
     "player_profile",
+    "pseudonymous_export",
     "session_summary_fact",
     "user_day_rollup",
 ]

@@ -10,6 +10,7 @@ import pytest
 from keelson.functions.dates import REPORTING_DAY_VARIABLE
 from keelson.operators.broadcasts import BROADCAST_SETTING
 from keelson.operators.skew import SLICE_SETTING
+from keelson.plans.marts.export import SECRET_VARIABLE
 from keelson.session import build_session
 from keelson.sources.warehouse import Warehouse
 from tests.odd_events import odd_tables
@@ -20,6 +21,9 @@ TESTS_AT_ONCE = 6
 # The day on which the sample events end.
 os.environ[REPORTING_DAY_VARIABLE] = "2024-01-30"
 
+# The secret is made up for the tests.
+os.environ[SECRET_VARIABLE] = "test-secret"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -122,6 +122,23 @@ def versions(rows: DataFrame, key: str, time: str, tie: str, state: Sequence[str
     )
 
 
+def with_neighbours(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Place each row in its key's history. Rows are unique by ``key`` and ``time``, never null.
+
+    This adds ``previous``, a struct of the ``time`` and ``value`` of the row before; ``next_time``;
+    and the key's ``first_time``. The first two are null at the ends of a history.
+    """
+
+    def placed(rows: DataFrame, by_minute: bool) -> DataFrame:
+        timeline = _Timeline(key, time, by_minute)
+        rows = timeline.preceding(rows, "previous", F.max, F.struct(time, value))
+        rows = timeline.preceding(rows, "first_time", F.min, time)
+        rows = timeline.preceding(rows, "next_time", F.min, time, F.desc)
+        return rows.withColumn("first_time", F.coalesce("first_time", time))
+
+    return _by_heat(rows, key, lambda rows: placed(rows, False), lambda rows: placed(rows, True))
+
+
 def merged_intervals(
     intervals: DataFrame, key: str, start: str, end: str, gap_seconds: int, *measures: Column
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from keelson.plans.analysis.fleet import (
 )
 from keelson.plans.analysis.lifecycle import level_dropoff, weekly_user_lifecycle
 from keelson.plans.analysis.networks import linked_accounts, teammate_influence
+from keelson.plans.analysis.play import matchmaking_balance, session_event_flow
 from keelson.plans.analysis.service import login_health, peak_concurrent_sessions
 from keelson.plans.analysis.spending import (
     last_battle_before_purchase,
@@ -36,9 +37,11 @@ __all__ = [
     "level_dropoff",
     "linked_accounts",
     "login_health",
+    "matchmaking_balance",
     "onboarding_funnel",
     "peak_concurrent_sessions",
     "product_sales",
+    "session_event_flow",
     "ship_holdings_daily",
     "ship_usage_by_mode",
     "ships_bought_together",

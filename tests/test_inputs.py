@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from keelson import streaming
 from keelson.jobs import JOBS
 from keelson.plans import kpis, layers
+from keelson.plans.layers.refresh import RefreshError
 from keelson.sources.inputs import SchemaError, read_checked, read_table
 from keelson.sources.schemas import EVENT_SCHEMAS, PURCHASES, SCHEMAS, SESSIONS, WAREHOUSE_COLUMNS
 from tests.support import assert_matches_definition, data_files, write_source
@@ -83,7 +84,9 @@ def source_without_times(tmp_path_factory):
 @pytest.mark.concurrent
 @pytest.mark.parametrize("job", STORING_JOBS)
 def test_storing_job_fails_on_a_missing_column(spark, source_without_times, warehouse, job):
-    with pytest.raises((SchemaError, AnalysisException), match="event_timestamp|landed_at"):
+    errors = SchemaError, AnalysisException, RefreshError
+
+    with pytest.raises(errors, match="event_timestamp|landed_at"):
         job(spark, source_without_times, warehouse)
 
     assert not data_files(warehouse.root.path)

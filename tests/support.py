@@ -1,8 +1,6 @@
 """Building small inputs, and comparing results."""
 
-import io
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -66,10 +64,8 @@ def data_files(folder: str | Path) -> set[Path]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The formatted physical plan of ``rows``."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The formatted physical plan of ``rows``. Unlike printing it, this is safe in any thread."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

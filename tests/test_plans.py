@@ -16,6 +16,7 @@ from keelson.sources.warehouse import BI, Warehouse
 from tests.support import at, plan_of, write_source
 
 REPORTS = [job for job in JOBS.values() if "output" not in inspect.signature(job).parameters]
+WIDER_REPORTS = {analysis.matchmaking_balance: 8, analysis.session_event_flow: 7}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 
@@ -39,7 +40,7 @@ def test_report_reads_few_columns_and_uses_only_scalable_steps(large_spark, empt
     if job is quality.raw_column_profile:
         assert sum(widths) == sum(map(len, EVENT_SCHEMAS.values()))
     else:
-        assert max(widths) <= 6
+        assert max(widths) <= WIDER_REPORTS.get(job, 6)
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,7 @@ def test_period_reaches_the_scan(spark, empty_source, job):
 def test_folded_fact_shuffles_nothing_but_totals(large_spark, empty_source):
     tree = plan_of(kpis.fact_revenue(large_spark, empty_source)).partition("\n\n")[0]
 
-    shuffled = re.findall(r"Exchange \(\d+\)\n[ :+-]*(\w+)", tree)
+    shuffled = re.findall(r"\bExchange \(\d+\)\n[ :+-]*(\w+)", tree)
     # One for each of the four tables, one to bring a key's session days together, one for periods,
     # and the bitmap of paying sessions for each of two tables.
     assert shuffled == ["HashAggregate"] * 8

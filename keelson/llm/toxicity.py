@@ -9,11 +9,14 @@ probability.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.corpus import ids_and_texts
@@ -25,6 +28,7 @@ from keelson.llm.toxicity_features import (
     feature_lists,
     features_by_fold,
 )
+from keelson.sources.files import Folder
 
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_LEXICON_ENTRIES = 20_000
@@ -72,6 +76,30 @@ class ToxicityModel:
         scored = self.score(docs.select("text", F.struct("*").alias("document")))
         return scored.where(F.col("toxicity") < threshold).select("document.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Its record is written last, so it is whole or absent."""
+        folder, lexicon = Folder(spark, path), None
+        if self.trees is not None:
+            self.trees.save((folder / "trees").path)
+            self.calibration.save((folder / "calibration").path)
+            lexicon = self.lexicon.entries.to_pylist(), self.lexicon.weights.tolist()
+        folder.add_record("model.json", {"base_rate": self.base_rate, "lexicon": lexicon})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` stored."""
+        folder = Folder(spark, path)
+        record = folder.read_record("model.json")
+        if record["lexicon"] is None:
+            return cls(record["base_rate"])
+        entries, weights = record["lexicon"]
+        return cls(
+            record["base_rate"],
+            Lexicon(pa.array(entries, pa.string()), np.array(weights)),
+            GBTClassificationModel.load((folder / "trees").path),
+            IsotonicRegressionModel.load((folder / "calibration").path),
+        )
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS

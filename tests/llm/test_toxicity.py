@@ -8,7 +8,7 @@ import pytest
 
 from keelson.llm.corpus import read_labels
 from keelson.llm.queries import toxicity_scores
-from keelson.llm.toxicity import fit_toxicity
+from keelson.llm.toxicity import ToxicityModel, fit_toxicity
 from keelson.llm.toxicity_features import FEATURES, Lexicon, features
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 from tests.support import frame
@@ -58,6 +58,16 @@ def test_filter_keeps_clean_rows_unchanged(spark, model):
     assert model.without_toxic(docs.limit(0)).collect() == []
 
 
+def test_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [(1, "kalo mine"), (2, "kalo xuggaaab mine xuggbbba")])
+
+    for name, fitted in {"trees": model, "constant": ToxicityModel(1.0)}.items():
+        fitted.save(spark, tmp_path / name)
+        loaded = ToxicityModel.load(spark, tmp_path / name)
+
+        assert loaded.score(docs).collect() == fitted.score(docs).collect()
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "text"), (2, None)])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -72,6 +73,22 @@ def test_instructions_stay_whole_where_they_fit_and_only_replies_bear_loss(spark
         assert (len(found[n]) > 1) == (n == 82)
 
 
+def test_sample_conversations_come_near_the_fewest_sequences_possible(spark, sample_source):
+    turn = F.struct("turn", part("text", F.col("role") == "assistant").alias("part"))
+    conversations = (
+        spark.read.parquet(f"{sample_source}/conversations.parquet")
+        .groupBy(F.col("conv_id").alias("doc_id"))
+        .agg(F.sort_array(F.collect_list(turn)).part.alias("parts"))
+    )
+    limits = Limits(4096, 8, 2048)
+
+    sequences = pack(conversations, tokenizer_file(), END, limits, F.col("parts")).collect()
+
+    used = np.sum([(len(ids), 1, sum(mask)) for _, ids, mask in pieces_in(sequences, limits)], 0)
+    assert 0 < used[2] < used[0]
+    assert len(sequences) <= 1.1 * max(used / astuple(limits))
+
+
 def test_piece_that_complements_the_room_is_preferred():
     tokens, losses = np.array([50, 50, 50, 50]), np.array([45, 45, 5, 5])
 

@@ -66,8 +66,8 @@ class KeyRuns:
 class KeyMatching(ABC):
     """One use of the two shuffles.
 
-    A ``record`` has a 64-bit hash ``key``, the ``item`` that holds it, and a ``detail`` of the
-    user's choosing. A ``match`` has at least an ``item``. ``columns`` are those of the result.
+    A ``record`` has a 64-bit hash ``key``, the ``item`` that holds it, an integer ``detail`` and
+    any other fields. A ``match`` has at least an ``item``. ``columns`` are those of the result.
     """
 
     record: np.dtype
@@ -119,7 +119,8 @@ class KeyMatching(ABC):
 
     def _as_rows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         found = self.records(batch)
-        return pa.record_batch({name: found[name].astype(np.int64) for name in self.record.names})
+        fields = ("key", "item", "detail")
+        return pa.record_batch({name: found[name].astype(np.int64) for name in fields})
 
     def _by_key(self, buckets: int, hot_keys: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
         found = self.records(batch)

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.functions.dates import named_day
 from keelson.jobs import JOBS
 from keelson.plans.layers.from_stored import BUILT_LAYERS, build_layer
 from keelson.plans.layers.star import FACT
@@ -84,7 +85,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the star and the KPI views of a refreshed warehouse."""
-    create_temporary_views(Warehouse(spark, options.warehouse), options.as_of)
+    create_temporary_views(Warehouse(spark, options.warehouse), named_day(options.as_of))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -96,7 +97,7 @@ def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
 def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the KPI views over a stored star, without reading or writing any data."""
     warehouse = Warehouse(spark, options.warehouse, options.name)
-    build_kpi_layer(warehouse, options.as_of, options.fact_table, options.new_user_table)
+    build_kpi_layer(warehouse, named_day(options.as_of), options.fact_table, options.new_user_table)
 
 
 def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import on_or_after, reporting_day
+from keelson.functions.dates import named_day, on_or_after, reporting_day
 from keelson.operators.arrivals import delivery_name
 from keelson.operators.broadcasts import TouchedKeys
 from keelson.operators.events import pooled
@@ -55,7 +55,7 @@ def daily_append(
     for part, belongs in parts.items():
         tables = {table: rows.where(belongs) for table, rows in events.items()}
         _append(warehouse.as_run(f"{part}_{name}"), tables)
-    publish_to_catalog(warehouse, as_of)
+    publish_to_catalog(warehouse, named_day(as_of))
     return table_sizes(warehouse)
 
 

@@ -120,7 +120,7 @@ def build_kpi_layer(
     fact_table: str = FACT,
     new_user_table: str = NEW_USERS,
 ) -> list[str]:
-    """Publish the KPI views in a warehouse, for the ``named_day`` or else following the clock.
+    """Publish the KPI views in a warehouse, for ``as_of``, or with None following the clock.
 
     A table is named as in the warehouse's star, or with its database if it lies elsewhere.
     """
@@ -128,14 +128,14 @@ def build_kpi_layer(
         name if "." in name else warehouse.register(BI, name)
         for name in (fact_table, new_user_table)
     ]
-    return publish_kpi_views(warehouse.spark, warehouse.database(BI), *tables, named_day(as_of))
+    return publish_kpi_views(warehouse.spark, warehouse.database(BI), *tables, as_of)
 
 
 def create_temporary_views(warehouse: Warehouse, as_of: date | None) -> None:
     """Name the star and the KPI views in the warehouse's session, leaving the catalog as it is."""
     for name, rows in warehouse.layer(BI).items():
         rows.createOrReplaceTempView(name)
-    views = {DAY_VIEW: _day_sql(named_day(as_of))} | kpi_view_definitions(FACT, NEW_USERS, DAY_VIEW)
+    views = {DAY_VIEW: _day_sql(as_of)} | kpi_view_definitions(FACT, NEW_USERS, DAY_VIEW)
     for name, sql in views.items():
         warehouse.spark.sql(sql).createOrReplaceTempView(name)
 
@@ -172,7 +172,7 @@ def kpi_layer_publish(
     """
     warehouse = open_warehouse(spark, output)
     _store_if_missing(warehouse, source, fact_table, new_user_table)
-    build_kpi_layer(warehouse, as_of, fact_table, new_user_table)
+    build_kpi_layer(warehouse, named_day(as_of), fact_table, new_user_table)
     return headline_figures(spark, warehouse.namespace(BI))
 
 

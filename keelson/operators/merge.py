@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from keelson.operators.broadcasts import KeySet, TouchedKeys, narrowed_for_join
+from keelson.operators.events import pooled
 from keelson.sources.tables import StoredTable
 
 
@@ -50,16 +51,18 @@ def fold_into(
 ) -> StoredTable:
     """Combine ``rows`` with the stored rows of the same keys; the others are not shuffled.
 
-    ``rows`` have the table's columns, and ``fold`` reduces any number of them to one for each key,
-    so a stored total is never recomputed from its events.
+    ``fold`` reduces any number of rows to one stored row for each key, so a total is never
+    recomputed from its events. It may move a key to another partition, so the keys' old partitions
+    are located first, by a scan of the key columns alone. Only those are rewritten.
     """
     if table.holds(batch):
         return table
     if not table.exists():
         return table.append(fold(rows), batch)
-    partitions = table.partitions_of(rows)
-    stored, touched = table.read(partitions), TouchedKeys(rows, key)
-    folded = fold(touched.matching(stored).unionByName(rows))
+    touched = TouchedKeys(rows, key)
+    partitions = table.partitions_of(touched.matching(table.read()))
+    stored = table.read(partitions)
+    folded = fold(pooled([touched.matching(stored), rows]))
     return table.replace(folded, partitions, batch, unmoved=touched.others(stored))
 
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.dates import before, on_or_after, reporting_day
+from keelson.functions.dates import before, on_or_after, reporting_day, utc_date
 from keelson.operators.events import attributable
 from keelson.operators.merge import fold_into
 from keelson.sources.inputs import Source, read_present
@@ -35,15 +35,19 @@ def merge_player_state(table: StoredTable, sessions: DataFrame) -> StoredTable:
 def player_state_upsert(
     spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
-    """Merge the backlog of sessions, then those that arrived in the last week; return the table."""
+    """Merge the backlog of sessions, then those that arrived in the last week; return the table.
+
+    Users are filed under the day that they were last seen. A delivery rewrites only the days that
+    its own users leave, so those who have long gone are not written again.
+    """
     as_of = reporting_day(as_of)
     sessions = read_present(spark, source, SESSIONS)
-    table = open_warehouse(spark, output).table(INCREMENTAL, "player_state")
+    table = open_warehouse(spark, output).table(INCREMENTAL, "player_state", "last_day")
     week_start = as_of - timedelta(6)
     backlog = before(week_start, COLLECTED_AT) | F.isnull(COLLECTED_AT)
     for arrived in (backlog, on_or_after(week_start, COLLECTED_AT)):
         merge_player_state(table, sessions.where(arrived))
-    return table.read().drop("last_event_id")
+    return table.read().drop("last_event_id", "last_day")
 
 
 def _one_per_user(sightings: DataFrame) -> DataFrame:
@@ -54,4 +58,5 @@ def _one_per_user(sightings: DataFrame) -> DataFrame:
             F.max(F.struct("last_seen", "last_event_id", *STATE)).alias("latest"),
         )
         .select("user_id", "first_seen", "latest.*")
+        .withColumn("last_day", utc_date("last_seen"))
     )

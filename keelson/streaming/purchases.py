@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import DAY, HOUR, seconds_between, shifted_days, slot, utc_date
 from keelson.functions.money import total
-from keelson.operators.broadcasts import TouchedKeys, narrowed_for_join
+from keelson.operators.broadcasts import narrowed_for_join
 from keelson.operators.events import attributable, in_session, pooled
 from keelson.operators.fan_out import Side, fan_out_join
 from keelson.operators.merge import fold_into, insert_new
@@ -62,13 +62,7 @@ def stream_payer_totals(
             "1L AS purchase_count",
             "usd_cost AS revenue",
         )
-        days, others = set(), None
-        if payers.exists():
-            buyers = TouchedKeys(new, ["user_id"])
-            days = payers.partitions_of(buyers.matching(payers.read()))
-            entries = pooled([entries, buyers.matching(payers.read(days))])
-            others = buyers.others(payers.read(days))
-        payers.replace(_one_per_payer(entries), days, batch, unmoved=others)
+        fold_into(payers, entries, ["user_id"], _one_per_payer, batch)
 
     purchases = attributable(stream_table(spark, source, PURCHASES))
     stream.run(_dated(purchases, "user_id", "product_name", "usd_cost"), store, every)

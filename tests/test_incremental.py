@@ -154,12 +154,12 @@ def test_appended_delivery_gives_the_tables_of_a_full_refresh(spark, sample_sour
 
 def test_player_state_is_the_same_in_any_order_of_deliveries(spark, odd_source, warehouse):
     sessions = read_table(spark, odd_source, SESSIONS)
-    table = warehouse.table(INCREMENTAL, "player_state")
+    table = warehouse.table(INCREMENTAL, "player_state", "last_day")
 
     for part in (2, 0, 1, 0):
         merge_player_state(table, sessions.where(f"pmod(event_id, 3) = {part}"))
 
-    state = table.read().drop("last_event_id")
+    state = table.read().drop("last_event_id", "last_day")
     assert_matches_definition(state, incremental.player_state_upsert, odd_source)
 
 

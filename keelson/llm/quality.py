@@ -186,8 +186,8 @@ def apply_quality_rules(
     """
     in_order = {step.rule: rules[step.rule] for step in cascade or plan_cascade(docs, rules)}
     fields = ", ".join(["rejected_by string", *(f"{name} long" for name in measures)])
-    judge = text_function(docs.sparkSession, partial(_verdicts, in_order, measures), fields)
-    return docs.withColumn("quality", judge("text"))
+    verdict = text_function(docs.sparkSession, partial(_verdicts, in_order, measures), fields)
+    return docs.withColumn("quality", verdict("text"))
 
 
 def _step(name: str, number: int, outcomes: np.ndarray) -> Step:

@@ -9,13 +9,32 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from keelson.llm.arrays import between, cut, flat, offsets_of, ranges
+from keelson.llm.arrays import (
+    GOLDEN,
+    between,
+    cut,
+    eights,
+    flat,
+    offsets_of,
+    ranges,
+    records,
+    scrambled,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-MAX_REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 100
 
+# A process remembers words in 48 MB of slots, and forgets them all when their ids pass 48 MB.
+SLOT_BITS = 21
+IDS_PER_SLOT = 6
+
+# Its first and last eight bytes and its size spell out a word of up to this many bytes.
+MAX_WORD_BYTES = 16
+_SLOT = np.dtype(
+    [("head", "u8"), ("tail", "u8"), ("size", "u2"), ("start", "u4"), ("length", "u2")]
+)
+
 
 def tokenizer_file(folder: str | None = None, name: str = DEFAULT_TOKENIZER) -> str:
     """The path of a tokenizer on every executor; the folder defaults to ``TOKENIZER_DIR``."""
@@ -43,60 +62,61 @@ class RememberingEncoder(Encoder):
     """Gives the same ids as ``Encoder`` for a byte-level tokenizer, several times faster.
 
     Such a tokenizer never merges across a word's edge, so a word has the same ids wherever it
-    stands. Only words that this process does not remember go through the tokenizer.
+    stands. Each short word is remembered in the slot that its hash names, until another takes it,
+    and only the other words go through the tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int = MAX_REMEMBERED_WORDS):
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = SLOT_BITS):
         super().__init__(tokenizer)
         names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(name or "") for name in names])
-        self._max_words = max_words
-        self._words = pa.array([], pa.string())
-        self._uses = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._slot_bits = slot_bits
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > self._max_words:
-            self._forget_rare_words()
+        if len(self._ids) > IDS_PER_SLOT * len(self._slots):
+            self._forget()
         data, offsets = flat(texts)
         edges = _before_words(data) | _after_words(data)
         edges[offsets] = True
         edges = np.flatnonzero(edges)
-        words = self._numbered(cut(data, edges))
-        starts = self._offsets[words]
-        lengths = self._offsets[words + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[edges.searchsorted(offsets)]
-
-    def _numbered(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, to which new words are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        places = numbered.indices.to_numpy()[known:]
-        uses = np.bincount(places, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return places
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode ``words``. Those that start with a space are safely run together for speed."""
+        starts, lengths = self._places_of_ids(data, edges)
+        ids = self._ids.take(ranges(starts, lengths))
+        return ids, offsets_of(lengths)[edges.searchsorted(offsets)]
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros(2**self._slot_bits, _SLOT), np.zeros(0, np.uint32)
+
+    def _places_of_ids(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start among the remembered ones, and how many they are."""
+        size, bytes_at = np.diff(edges), eights(data)
+        head = bytes_at[edges[:-1]] << (64 - 8 * np.minimum(size, 8)).view(np.uint64)
+        tail = bytes_at[np.maximum(edges[1:] - 8, 0)] * (size > 8)
+        slot = (scrambled(head + tail * GOLDEN) >> 64 - self._slot_bits).view(np.int64)
+        held = self._slots.take(slot)
+        starts, lengths = held["start"].astype(np.int64), held["length"].astype(np.int64)
+
+        known = (held["head"] == head) & (held["tail"] == tail) & (held["size"] == size)
+        new = np.flatnonzero(~known)
+        words = cut(data, edges).take(new).dictionary_encode()
+        ids, offsets = self._encode_words(words.dictionary)
+        starts[new] = len(self._ids) + offsets[words.indices.to_numpy()]
+        lengths[new] = np.diff(offsets)[words.indices.to_numpy()]
+        self._ids = np.concatenate([self._ids, ids])
+
+        new = new[size[new] <= MAX_WORD_BYTES]
+        fields = zip(_SLOT.names, (head, tail, size, starts, lengths))
+        self._slots[slot[new]] = records(_SLOT, **{name: field[new] for name, field in fields})
+        return starts, lengths
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``Encoder.encode``. Words that start with a space are run together for speed."""
         data, offsets = flat(words)
         apart = ~_before_words(data)[offsets]
         apart[:-1] |= np.diff(offsets) < 2
         apart[::WORDS_PER_CALL] = True
         ids, _ = super().encode(cut(data, offsets[apart]))
-        ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets[1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-
-    def _forget_rare_words(self) -> None:
-        common = np.argsort(-self._uses, kind="stable")[: self._max_words * 2 // 3]
-        lengths = np.diff(self._offsets)[common]
-        self._ids = self._ids[ranges(self._offsets[common], lengths)]
-        self._offsets = offsets_of(lengths)
-        self._words, self._uses = self._words.take(common), self._uses[common] // 2
+        return ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets)
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,7 @@ def test_ids_are_the_tokenizers_own_even_when_words_are_forgotten():
     chance = random.Random(1)
     texts = ["".join(chance.choices(AWKWARD, k=chance.randrange(30))) for _ in range(6000)]
     texts += [*ODD_TEXTS, prose(chance, 300), " " * 500, "a" * 5000]
-    encoder = RememberingEncoder(Tokenizer.from_file(tokenizer_file()), max_words=300)
+    encoder = RememberingEncoder(Tokenizer.from_file(tokenizer_file()), slot_bits=9)
 
     found = [ids for at in range(0, len(texts), 97) for ids in ids_by(encoder, texts[at : at + 97])]
 

@@ -42,8 +42,11 @@ def likely_among(rows: DataFrame, key: Column, *key_sets: DataFrame) -> DataFram
 
     Each set has one column of the key's type. The sets are hashed into one bitmap of bounded size,
     which is broadcast. Put before a shuffle, this keeps out most rows that would find no partner;
-    the more keys there are beyond some millions, the more it lets through.
+    the more keys there are beyond some millions, the more it lets through. Rows so few that Spark
+    would broadcast them itself are not worth filtering.
     """
+    if _is_tiny(rows):
+        return rows
 
     def word(hashed: Column) -> Column:
         return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
@@ -118,3 +121,9 @@ class TouchedKeys:
 
     def others(self, rows: DataFrame) -> DataFrame:
         return self._hashes.others(rows.select("*", self._hash)).drop("_touched")
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()

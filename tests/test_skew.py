@@ -87,7 +87,8 @@ def test_table_is_narrowed_only_by_keys_within_the_limit(spark, strained_spark):
     assert (narrowed(spark), narrowed(strained_spark)) == (2, 100)
 
 
-def test_bitmap_keeps_every_row_whose_key_is_in_all_sets_and_few_others(spark):
+def test_bitmap_keeps_every_row_whose_key_is_in_all_sets_and_few_others(strained_spark):
+    spark = strained_spark
     sets = spark.range(0, 30_000, 2), spark.range(0, 30_000, 3)
 
     kept = {row.id for row in likely_among(spark.range(100_000), F.col("id"), *sets).collect()}

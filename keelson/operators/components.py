@@ -16,6 +16,9 @@ from keelson.sources.scratch import Scratch, staged
 
 ORDERED_PASSES = 4
 
+# A node follows its leader's leader this many times more, which saves whole passes over the edges.
+FURTHER_STEPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the lowest node of its component as ``root``.
@@ -37,7 +40,11 @@ def _roots(edges: DataFrame, passes: int, scratch: Scratch) -> DataFrame:
     def relabel_and_turn(edges: DataFrame) -> DataFrame:
         return join(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
 
-    leaders = scratch.stage(_leaders(edges, passes))
+    leaders = nearest = scratch.stage(_leaders(edges, passes))
+    for _ in range(FURTHER_STEPS):
+        followed = join(leaders, nearest.toDF("leader", "next"), ["leader"])
+        leaders = followed.selectExpr("node", "next AS leader")
+    leaders = scratch.stage(leaders)
     left = scratch.stage(_simplified(relabel_and_turn(relabel_and_turn(edges))))
     later = _roots(left, passes + 1, scratch).withColumnRenamed("node", "leader")
     roots = join(leaders, later, ["leader"], "left")

@@ -9,7 +9,6 @@ records need not meet and are spread over all buckets. The sample only places wo
 misses is matched in the ordinary way.
 """
 
-import math
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -20,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.arrays import changes, cut, flat, offsets_of, ranges, records, runs, scrambled
-from keelson.llm.tasks import map_batches, map_groups
+from keelson.llm.tasks import bucket_count, map_batches, map_buckets, slices
 from keelson.operators.skew import rows_per_slice, sampled_share
-from keelson.session import shuffle_partitions
 
 RECORDS_PER_BUCKET = 400_000
 
@@ -30,7 +28,7 @@ RECORDS_PER_BUCKET = 400_000
 # millionth of all records.
 MAX_HOT_KEYS = 1_000_000
 
-_PARCELS = "bucket long, records binary"
+_PARCELS = "bucket int, records binary"
 _HOT_KEY = np.dtype([("key", "u8"), ("item", "i8"), ("detail", "i8"), ("count", "i8")])
 
 
@@ -94,12 +92,11 @@ class KeyMatching(ABC):
         """Match the keys of all ``rows``, which are also read for their size and for a sample."""
         spark = rows.sparkSession
         (total,) = rows.agg(F.zeroifnull(F.sum(self.expected_records()))).first()
-        buckets = max(math.ceil(total / RECORDS_PER_BUCKET), shuffle_partitions(spark))
+        buckets = bucket_count(spark, total / RECORDS_PER_BUCKET)
         hot_keys = spark.sparkContext.broadcast(self._hot_keys(rows))
         by_key = map_batches(rows, partial(self._by_key, buckets, hot_keys), _PARCELS)
-        back = partial(self._by_item, buckets, hot_keys)
-        by_item = map_groups(by_key, ["bucket"], back, _PARCELS)
-        return map_groups(by_item, ["bucket"], self._finish, self.columns)
+        by_item = map_buckets(by_key, partial(self._by_item, buckets, hot_keys), _PARCELS)
+        return map_buckets(by_item, self._finish, self.columns)
 
     def _hot_keys(self, rows: DataFrame) -> np.ndarray:
         limit, share = rows_per_slice(rows.sparkSession), sampled_share(rows.sparkSession)
@@ -123,7 +120,7 @@ class KeyMatching(ABC):
         return pa.record_batch({name: found[name].astype(np.int64) for name in fields})
 
     def _by_key(self, buckets: int, hot_keys: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = self.records(batch)
+        found = np.concatenate([self.records(rows) for rows in slices(batch)])
         route = found["key"].copy()
         hot, _ = _look_up(route, hot_keys.value)
         route[hot] = scrambled(route[hot] + scrambled(found["item"][hot]) + found["detail"][hot])
@@ -164,7 +161,7 @@ def _parcels(found: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBat
         data[places] = plane
         places += strides
     return pa.record_batch(
-        {"bucket": bucket[starts].astype(np.int64), "records": cut(data, offsets, pa.binary())}
+        {"bucket": bucket[starts].astype(np.int32), "records": cut(data, offsets, pa.binary())}
     )
 
 

@@ -14,25 +14,28 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of ``data`` sorted by at least ``depth`` bytes from each, and their ranks.
 
     This is the prefix doubling of Larsson and Sadakane, "Faster suffix sorting". A suffix's rank is
-    the place of its group of ties. Each round sorts only the groups that are still tied, by the
+    the place of its group of ties. Each pass sorts only the groups that are still tied, by the
     rank of the suffix that starts as many bytes later as are sorted already.
     """
     keys = eights(data).byteswap()
     order = np.argsort(keys)
-    keys, suffixes, places = keys[order], order.copy(), np.arange(len(data))
+    keys, suffixes, places = keys.take(order), order.copy(), np.arange(len(data))
     rank = np.zeros(len(data) + depth, np.int32)
     sorted_bytes = 8
     while True:
         heads = changes(keys)
-        rank[suffixes] = np.maximum.accumulate(places * heads) + 1
-        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        if sorted_bytes >= depth or not len(tied):
+        ranks = np.maximum.accumulate(places * heads) + 1
+        rank[suffixes] = ranks.astype(np.int32)
+        if sorted_bytes >= depth or heads.all():
             return order, rank[: len(data)]
-        places, suffixes = places[tied], suffixes[tied]
-        keys = rank[suffixes].astype(np.int64) << 32 | rank[suffixes + sorted_bytes]
+        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        places, suffixes, keys = places.take(tied), suffixes.take(tied), ranks.take(tied)
+        keys <<= 32
+        keys |= rank[sorted_bytes:].take(suffixes)
         refined = np.argsort(keys, kind="stable")
-        keys, suffixes = keys[refined], suffixes[refined]
-        order[places] = suffixes
+        moved = np.flatnonzero(refined != np.arange(len(refined)))
+        keys[moved], suffixes[moved] = keys[refined[moved]], suffixes[refined[moved]]
+        order[places[moved]] = suffixes[moved]
         sorted_bytes *= 2
 
 

@@ -13,7 +13,6 @@ would grow with the square of the corpus, so shards are made by content instead:
    strings that survived there, and these runs are merged by binary search, in a tree.
 """
 
-import math
 from collections import deque
 from functools import partial
 
@@ -27,9 +26,8 @@ from keelson.llm.corpus import distinct_documents, ids_and_texts
 from keelson.llm.shared_keys import KeyMatching, KeyRuns
 from keelson.llm.spans import merged_spans, remaining_bytes, with_removed
 from keelson.llm.suffix_arrays import END_MARK, common_prefixes, suffix_array
-from keelson.llm.tasks import Workspace, kept, map_groups
+from keelson.llm.tasks import Workspace, bucket_count, kept, map_groups
 from keelson.operators.skew import spread_join
-from keelson.session import shuffle_partitions
 
 MATCH_BYTES = 50
 MIN_MATCH_BYTES = 14
@@ -97,7 +95,7 @@ class _SharedAnchors(KeyMatching):
         data, offsets = flat(batch["text"])
         if len(data) < self.length:
             return np.zeros(0, self.record)
-        words = eights(data)
+        words = eights(data).copy()
         hashes = np.zeros(len(data) - self.anchor_bytes + 1, np.uint64)
         for skip in [*range(0, self.anchor_bytes - 8, 8), self.anchor_bytes - 8]:
             hashes ^= hashes >> 32
@@ -164,7 +162,7 @@ def _dealt_into_shards(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     """Give each piece a ``shard``, by its label and its ``slice`` of that label's ``slices``."""
     size = F.sum(F.col("end") - F.col("start"))
     (total,) = pieces.agg(F.zeroifnull(size)).first()
-    shards = max(math.ceil(total / shard_bytes), shuffle_partitions(pieces.sparkSession))
+    shards = bucket_count(pieces.sparkSession, total / shard_bytes)
     sliced = pieces.groupBy("label").agg(F.ceil(2 * size / shard_bytes).alias("slices"))
     return (
         spread_join(pieces, sliced.where("slices > 1"), ["label"], "left")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.session import shuffle_partitions
 from keelson.sources.scratch import Scratch
 
 # A step needs up to some tens of bytes for each byte of text, so Spark's 64 MB are too many.
@@ -82,17 +83,17 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A few rows of ``batch`` at a time, so that many passes over them stay in the CPU's cache."""
+    count = math.ceil(len(batch) * SLICE_BYTES / batch.nbytes)
+    return (batch.slice(start, count) for start in range(0, len(batch), count))
+
+
 def map_slices(
     rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``step`` to a few rows at a time, so that its passes stay in the CPU's cache."""
-
-    def in_slices(batch: pa.RecordBatch) -> pa.RecordBatch:
-        count = math.ceil(len(batch) * SLICE_BYTES / batch.nbytes)
-        starts = range(0, len(batch), count)
-        return pa.concat_batches([step(batch.slice(start, count)) for start in starts])
-
-    return map_batches(rows, in_slices, schema)
+    """Apply ``step`` to each of the ``slices`` of each batch."""
+    return map_batches(rows, lambda batch: pa.concat_batches(map(step, slices(batch))), schema)
 
 
 def map_groups(
@@ -108,6 +109,18 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(on_group, schema)
 
 
+def map_buckets(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``map_groups`` by the integer ``bucket``. Buckets are dealt to the tasks in turn, evenly."""
+    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
+    return map_groups(dealt, ["bucket"], step, schema)
+
+
+def bucket_count(spark: SparkSession, needed: float) -> int:
+    """At least ``needed`` buckets, and as many for every task."""
+    tasks = shuffle_partitions(spark)
+    return max(math.ceil(needed / tasks), 1) * tasks
+
+
 def text_function(
     spark: SparkSession, step: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[str], Column]:

@@ -26,7 +26,7 @@ from keelson.llm.tasks import map_partitions
 from keelson.llm.tokens import load_encoder
 
 POOL_EXAMPLES = 4096
-POOL_TOKENS = 4 * 2**20
+POOL_TOKENS = 2 * 2**20
 TOKENS_PER_BATCH = 2**19
 
 SEQUENCE_COLUMNS = (

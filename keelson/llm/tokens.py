@@ -25,8 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 WORDS_PER_CALL = 100
 
-# A process remembers words in 48 MB of slots, and forgets them all when their ids pass 48 MB.
-SLOT_BITS = 21
+# A process remembers words in 24 MB of slots, and forgets them all when their ids pass 24 MB.
+SLOT_BITS = 20
 IDS_PER_SLOT = 6
 
 # Its first and last eight bytes and its size spell out a word of up to this many bytes.

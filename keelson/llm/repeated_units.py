@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.arrays import GOLDEN, changes, flat, offsets_of, ranges, scrambled
 from keelson.llm.corpus import distinct_documents
 from keelson.llm.spans import merged_spans, without_spans
 from keelson.llm.tasks import Workspace, kept, map_batches
@@ -19,7 +20,7 @@ from keelson.operators.skew import spread_join
 
 MIN_BYTES = 50
 
-_UNITS = "doc_id long, rank double, start int, end int, digest long, is_sentence boolean"
+_UNITS = "doc_id long, rank double, start int, end int, digest long, reach int, is_sentence boolean"
 
 
 def remove_repeated_units(
@@ -33,12 +34,13 @@ def remove_repeated_units(
 
     ``unit`` is ``units.lines`` or ``units.paragraphs``. Units are equal if they differ only in
     case, punctuation and spacing. The occurrence with the lowest ``rank`` stays, a number for each
-    document; nulls come last, and ties go by ``doc_id`` and then by position. Units of fewer than
-    ``min_bytes`` repeat by chance and always stay. ``removed`` has the ``start`` and ``end`` of
-    each removed run in the UTF-8 bytes of the original text.
+    document; nulls come last, and ties go by ``doc_id`` and then by position. Every other goes,
+    however short, if it has a word. ``removed`` has the ``start`` and ``end`` of each removed run
+    in the UTF-8 bytes of the original text.
 
     A passage that was pasted into a line leaves that line unique. So with ``inside_units`` the
-    sentences are hashed as well, and a run of repeated ones goes if one of them has ``min_bytes``.
+    sentences are hashed as well. A run of repeated ones, which may cross line breaks, goes if
+    ``min_bytes`` of it occurred before in that order. Less than that repeats by chance.
 
     Null and empty texts stay as they are, and a document that loses everything stays with an empty
     text. Null and repeated ids are as in ``distinct_documents``. A column named ``removed`` is
@@ -47,20 +49,48 @@ def remove_repeated_units(
     docs = distinct_documents(docs)
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     texts = docs.select(F.col("doc_id").cast("long"), rank.alias("rank"), "text")
-    splitters = [unit, sentences] if inside_units else [unit]
+    digests = partial(_digests, unit, inside_units, min_bytes)
     with Workspace(docs.sparkSession) as workspace:
-        units = workspace.stage(map_batches(texts, partial(_digests, splitters), _UNITS))
+        units = workspace.stage(map_batches(texts, digests, _UNITS))
         repeats = workspace.stage(_later_occurrences(units))
+        whole = repeats.where(~F.col("is_sentence")).select("doc_id", "start", "end")
         is_long = F.col("end") - F.col("start") >= min_bytes
-        whole = repeats.where(~F.col("is_sentence") & is_long).select("doc_id", "start", "end")
         passages = _runs_with(repeats.where("is_sentence"), is_long)
         return without_spans(docs, kept(merged_spans(whole.union(passages))))
 
 
-def _digests(splitters: list[Splitter], batch: pa.RecordBatch) -> pa.RecordBatch:
-    levels = [split_units(batch, splitter).drop_columns("text") for splitter in splitters]
+def _digests(
+    unit: Splitter, inside_units: bool, min_bytes: int, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    levels = [_with_reach(split_units(batch, unit))]
+    if inside_units:
+        single = _with_reach(split_units(batch, sentences))
+        levels += [single, _stretches(single, min_bytes)]
     is_sentence = np.repeat(np.arange(len(levels)) > 0, [len(units) for units in levels])
-    return pa.concat_batches(levels).append_column("is_sentence", pa.array(is_sentence))
+    found = pa.concat_batches([units.drop_columns("text") for units in levels])
+    return found.append_column("is_sentence", pa.array(is_sentence))
+
+
+def _with_reach(units: pa.RecordBatch) -> pa.RecordBatch:
+    """A unit's ``reach`` is where the next of its text starts, past anything without a word."""
+    is_last = np.roll(changes(units["doc_id"].to_numpy()), -1)
+    reach = np.where(is_last, units["end"].to_numpy(), np.roll(units["start"].to_numpy(), -1))
+    return units.append_column("reach", pa.array(reach))
+
+
+def _stretches(units: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Each short unit joined with the following ones, until their normal form has ``min_bytes``."""
+    offsets = offsets_of(np.diff(flat(units["text"])[1]) + 1)
+    lasts = offsets.searchsorted(offsets[:-1] + min_bytes, "right") - 1
+    firsts = np.flatnonzero((lasts > np.arange(len(units))) & (lasts < len(units)))
+    doc_ids = units["doc_id"].to_numpy()
+    firsts = firsts[doc_ids[firsts] == doc_ids[lasts[firsts]]]
+    counts = lasts[firsts] - firsts + 1
+    parts = units["digest"].to_numpy().view(np.uint64)[ranges(firsts, counts)]
+    parts = scrambled(parts + ranges(0, counts).view(np.uint64) * GOLDEN)
+    digests = np.add.reduceat(parts, offsets_of(counts)[:-1]).view(np.int64)
+    ends = dict(zip(units.column_names, units.take(lasts[firsts]).columns))
+    return pa.record_batch({**ends, "start": units["start"].take(firsts), "digest": digests})
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
@@ -72,14 +102,15 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         .where("occurrences > 1")
     )
     later = spread_join(units, earliest, key).where(place != F.col("earliest"))
-    return later.select("doc_id", "start", "end", "is_sentence")
+    return later.select("doc_id", "start", "end", "reach", "is_sentence")
 
 
 def _runs_with(units: DataFrame, condition: Column) -> DataFrame:
-    """The runs of touching units in which any meets ``condition``."""
+    """The runs of successive units in which any meets ``condition``."""
     in_text = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("reach").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        units.withColumn("apart", ~F.lag("end").over(in_text).eqNullSafe(F.col("start")))
+        units.withColumn("apart", F.col("start") > reached)
         .withColumn("run", F.count_if("apart").over(in_text))
         .groupBy("doc_id", "run")
         .agg(

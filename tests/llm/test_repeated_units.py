@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,26 +29,46 @@ PARAGRAPH = rb"(?<=\n\n)(?=[^\n])"
 SENTENCE = rb"(?<=\n)|(?=\n)|(?<=[.!?] )|(?<= )(?=[A-Z]|\xc3[\x80-\x9e])"
 
 
-def later_units(text, pattern, seen):
-    """The spans of the units whose normal form is in ``seen``, to which all are added."""
+def worded_units(text, pattern):
+    """The span and normal form of each unit that has a word."""
     start = 0
     for unit in re.split(pattern, (text or "").encode()):
-        form = tuple(re.findall(r"[a-z0-9\x80-\U0010ffff]+", unit.decode().lower()))
-        if form and form in seen:
-            yield range(start, start + len(unit))
-        seen.add(form)
+        if form := " ".join(re.findall(r"[a-z0-9\x80-\U0010ffff]+", unit.decode().lower())):
+            yield range(start, start + len(unit)), form
         start += len(unit)
 
 
+def is_repeat(form, seen):
+    """Whether ``form`` is in ``seen``, to which it is added."""
+    found = form in seen
+    seen.add(form)
+    return found
+
+
+def marked_sentences(text, seen):
+    """Each sentence's span, whether it repeats, and whether 50 bytes from its start do."""
+    found = list(worded_units(text, SENTENCE))
+    for first, (span, form) in enumerate(found):
+        repeats, stretch = is_repeat(form, seen), ()
+        is_long = repeats and len(span) >= 50
+        for _, following in found[first : first + 50]:
+            stretch += (following,)
+            if len(" ".join(stretch).encode()) >= 50:
+                is_long |= is_repeat(stretch, seen)
+                break
+        yield span, repeats, is_long
+
+
 def plain_removal(rows, pattern, inside):
     seen_units, seen_sentences = set(), set()
     for doc_id, text in rows:
-        whole = [span for span in later_units(text, pattern, seen_units) if len(span) >= 50]
+        whole = [span for span, form in worded_units(text, pattern) if is_repeat(form, seen_units)]
         covered = {at for span in whole for at in span}
-        repeats = list(later_units(text, SENTENCE, seen_sentences)) if inside else []
-        for start, end in runs_of({at for span in repeats for at in span}):
-            if any(len(span) >= 50 and start <= span.start < end for span in repeats):
-                covered.update(range(start, end))
+        marked = marked_sentences(text, seen_sentences) if inside else []
+        for _, run in groupby(marked, lambda one: one[1]):
+            spans, _, long = zip(*run)
+            if any(long):
+                covered.update(range(spans[0].start, spans[-1].stop))
         yield doc_id, text and outside(text, covered).decode(), runs_of(covered)
 
 
@@ -85,6 +106,27 @@ def test_passage_pasted_into_a_sentence_is_cut_out_of_it(spark):
     assert (first.text, second.text) == (f"{a} {passage} {b}.", f"{c} {d}.")
 
 
+def test_repeats_made_only_of_short_lines_and_sentences_go(spark):
+    chance = random.Random(18)
+    verse = "\n".join(sentence(chance, 3) for _ in range(20))
+    title = [word.title() for word in words(chance, 60)]
+    other_title = " ".join(title[::-1])
+    cases = [
+        (f"Home\n\n{verse}", f"Home\n\n{verse}"),
+        (f"Home\n\n{verse}", ""),
+        (f"Before. {verse} After.", "Before. After."),
+        ("New\nHome\nNewer", "New\nNewer"),
+        (" ".join(title), " ".join(title)),
+        (f"see {' '.join(title)}", "see "),
+        (other_title, other_title),
+    ]
+    docs = documents(spark, list(enumerate(text for text, _ in cases)))
+
+    found = sorted(remove_repeated_units(docs).collect())
+
+    assert [row.text for row in found] == [left for _, left in cases]
+
+
 def test_lowest_rank_keeps_the_line_and_nulls_come_last(spark):
     line = sentence(random.Random(16))
     rows = [(1, line, None), (2, line, 7), (3, line, -1), (4, line, -1)]

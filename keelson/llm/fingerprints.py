@@ -7,7 +7,9 @@ tells how much of the texts differs. See Kornblum, "Identifying almost identical
 triggered piecewise hashing".
 
 A fingerprint is ``block size:signature:signature at twice the block size``. The block size follows
-the text's length, so texts of which one is up to twice as long can always be compared.
+the text's length, so texts of which one is up to twice as long can be compared. Only for a text
+that repeats itself so much that a signature would exceed ``MAX_PIECES`` is it doubled until that
+fits.
 """
 
 import string
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.arrays import cut, eights, flat, owners, ranges, scrambled
+from keelson.llm.arrays import cut, eights, flat, offsets_of, ranges, scrambled
 from keelson.llm.tasks import text_function
 
 WINDOW_BYTES = 7
@@ -76,7 +78,7 @@ def fingerprints(texts: pa.Array) -> pa.Array:
     data, offsets = flat(texts)
     hashes = _rolling_hashes(data, offsets)
     sizes = MIN_BLOCK_BYTES << np.arange(32)
-    blocks = sizes[(sizes * PIECES).searchsorted(np.diff(offsets))]
+    blocks = _fitting(hashes, offsets, sizes[(sizes * PIECES).searchsorted(np.diff(offsets))])
     signatures = (_signatures(hashes, offsets, size) for size in (blocks, 2 * blocks))
     return pc.binary_join_element_wise(pa.array(blocks).cast(pa.string()), *signatures, ":")
 
@@ -91,13 +93,25 @@ def _rolling_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return scrambled(windows).astype(np.uint32)
 
 
+def _fitting(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Each text's block size, doubled until it has at most ``MAX_PIECES`` pieces."""
+    crowded = np.diff(_triggers(hashes, offsets, blocks).searchsorted(offsets)) >= MAX_PIECES
+    if crowded.any():
+        lengths, blocks = np.diff(offsets), blocks.copy()
+        theirs = hashes[np.repeat(crowded, lengths)]
+        blocks[crowded] = _fitting(theirs, offsets_of(lengths[crowded]), 2 * blocks[crowded])
+    return blocks
+
+
+def _triggers(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The bytes that end a piece. Zero bytes hash to 0, which would do so at every block size."""
+    limits = (2**32 // blocks).astype(np.uint32)
+    small = np.flatnonzero(hashes < np.repeat(limits, np.diff(offsets)))
+    return small[hashes[small] > 0]
+
+
 def _signatures(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> pa.Array:
     """One character for each piece of each text."""
-    limits = (2**32 // blocks).astype(np.uint32)
-    triggers = np.flatnonzero(hashes < np.repeat(limits, np.diff(offsets)))
-    # A text that repeats itself may trigger far too often; evenly spaced triggers then end pieces.
-    counts = np.diff(triggers.searchsorted(offsets))
-    triggers = triggers[ranges(1, counts) % (counts // MAX_PIECES + 1)[owners(counts)] == 0]
-    bounds = np.union1d(offsets, triggers + 1)
+    bounds = np.union1d(offsets, _triggers(hashes, offsets, blocks) + 1)
     digits = scrambled(np.add.reduceat(hashes, bounds[:-1], dtype=np.uint32)) % len(ALPHABET)
     return cut(np.frombuffer(ALPHABET.encode(), np.uint8)[digits], bounds.searchsorted(offsets))

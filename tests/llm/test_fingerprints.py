@@ -9,7 +9,15 @@ import pytest
 
 from keelson.llm.arrays import scrambled
 from keelson.llm.fingerprints import ALPHABET, MAX_PIECES, fingerprints, likeness, with_fingerprints
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_passed_through,
+    documents,
+    prose,
+    sentence,
+    with_clashes,
+    words,
+)
 from tests.support import frame
 
 pytestmark = pytest.mark.concurrent
@@ -24,13 +32,15 @@ def plain_fingerprint(text):
     for byte in text.encode():
         window = window >> 8 | byte << 48
         hashes.append(hashed(window // 256 ** max(6 - len(hashes), 0)) % 2**32)
-    while 64 * block < len(hashes):
+
+    def ends(size):
+        return [at + 1 for at, value in enumerate(hashes) if 0 < value < 2**32 // size]
+
+    while 64 * block < len(hashes) or len(ends(block)) >= MAX_PIECES:
         block *= 2
 
     def signature(size):
-        ends = [at + 1 for at, value in enumerate(hashes) if value < 2**32 // size]
-        step = len(ends) // MAX_PIECES + 1
-        bounds = sorted({0, *ends[step - 1 :: step], len(hashes)})
+        bounds = sorted({0, *ends(size), len(hashes)})
         return "".join(ALPHABET[hashed(sum(hashes[a:b]) % 2**32) % 64] for a, b in pairwise(bounds))
 
     return f"{block}:{signature(block)}:{signature(2 * block)}"
@@ -46,6 +56,22 @@ def test_batch_gives_each_text_the_fingerprint_that_it_has_alone():
     assert max(len(part) for one in found for part in one.split(":")) <= MAX_PIECES
 
 
+def test_new_start_leaves_the_later_pieces_of_a_repetitive_text_alone():
+    chance = random.Random(31)
+    for _ in range(200):
+        refrain = sentence(chance, 3)
+        text = "".join(f"{refrain} {word} " for word in words(chance, 150))
+        pair = fingerprints(pa.array([text, prose(chance, 5)[:150] + text[150:]])).to_pylist()
+
+        one, other = (
+            {int(block): fine, 2 * int(block): coarse}
+            for block, fine, coarse in (fingerprint.split(":") for fingerprint in pair)
+        )
+
+        block = min(one.keys() & other.keys())
+        assert other[block].endswith(one[block][len(one[block]) // 2 + 2 :])
+
+
 def test_likeness_falls_with_the_share_of_a_text_that_is_changed(spark):
     chance = random.Random(13)
     rows = []

@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 SIDE_BY_SIDE_JOBS = 8
 
+# A task that writes to fewer partitions than this setting does not have to sort its rows first.
+WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
+    WRITERS_SETTING: "10",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
@@ -44,6 +48,15 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the ``WRITERS_SETTING``, unless it has its own.
+
+    The setting stays: taking it back would break a write that another thread has just planned.
+    """
+    if spark.conf.get(WRITERS_SETTING, None) is None:
+        spark.conf.set(WRITERS_SETTING, SETTINGS[WRITERS_SETTING])
+
+
 def is_local(master: str) -> bool:
     """Whether ``master`` runs all of Spark on this machine."""
     return master.startswith("local")

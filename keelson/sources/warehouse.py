@@ -9,7 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keelson.session import side_by_side
+from keelson.session import allow_unsorted_writes, side_by_side
 from keelson.sources.files import Folder
 from keelson.sources.scratch import Scratch
 from keelson.sources.tables import NULL_PARTITION, StoredTable
@@ -47,6 +47,7 @@ class Warehouse:
         name: str | None = None,
         run_id: str | None = None,
     ):
+        allow_unsorted_writes(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = re.sub(r"\W", "_", name or self.root.name, flags=re.ASCII).lower()

@@ -157,3 +157,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_pa
         assert Path(scratch.folder.path).parent == tmp_path
 
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
+def test_partitioned_rows_are_written_unsorted_unless_the_session_decides(spark, tmp_path):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    undecided, decided = spark.newSession(), spark.newSession()
+    undecided.conf.unset(writers)
+    decided.conf.set(writers, "0")
+
+    for session in (undecided, decided):
+        Warehouse(session, tmp_path)
+
+    assert (undecided.conf.get(writers), decided.conf.get(writers)) == ("10", "0")

@@ -1,6 +1,8 @@
 """Proof that the stored layers hold exactly the events of their source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.keys import content_hash
@@ -9,11 +11,14 @@ from keelson.operators.events import pooled
 from keelson.plans.layers.raw import keyed
 from keelson.plans.layers.refresh import run_refresh
 from keelson.plans.layers.slim import USERS, slimmed, unregistered_users
-from keelson.plans.layers.star import FACT, as_dimensions, wide_fact
+from keelson.plans.layers.star import DIMENSIONS, FACT, as_dimensions, wide_fact
 from keelson.sources.inputs import Source, read_all_checked
 from keelson.sources.schemas import REGISTRATIONS, SESSIONS
 from keelson.sources.warehouse import BI, RAW, WAREHOUSE, Output, open_warehouse
 
+# A table's layer and name.
+Place = tuple[str, str]
+
 
 def layer_reconciliation(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Compare every table of the raw, warehouse and reporting layers with ``source``.
@@ -29,19 +34,39 @@ def layer_reconciliation(spark: SparkSession, source: Source, output: Output = N
     raw = {name: keyed(events) for name, events in read_all_checked(spark, source).items()}
     slim = {name: slimmed(events, name) for name, events in raw.items()}
     slim[USERS] = unregistered_users(slim[SESSIONS], slim[REGISTRATIONS])
-    layers = {RAW: raw, WAREHOUSE: slim, BI: as_dimensions(slim) | {FACT: wide_fact(slim)}}
+    layers = {RAW: raw, BI: as_dimensions(slim) | {FACT: wide_fact(slim)}}
     expected = {(layer, name): rows for layer in layers for name, rows in layers[layer].items()}
-    hashes = {
-        place: pooled([_hashes(rows, "source"), _hashes(warehouse.table(*place).read(), "stored")])
-        for place, rows in expected.items()
-    }
-    return totals_by_layer(
-        hashes,
-        ["source", "stored"],
-        F.count("source").alias("source_rows"),
-        F.count("stored").alias("stored_rows"),
-        F.equal_null(F.sum("source"), F.sum("stored")).alias("matches"),
-    ).drop("row_count")
+    # A dimension should hold the values of its warehouse table, so one sum stands for both.
+    same_values = {(WAREHOUSE, name): (BI, DIMENSIONS[name].name) for name in slim}
+    stored = {place: warehouse.table(*place).read() for place in [*expected, *same_values]}
+    sources = _totals(expected, "source").withColumn("place", F.explode(_places(same_values)))
+    sources = sources.select("place.*", "source_rows", "source")
+    return (
+        pooled([sources, _totals(stored, "stored")])
+        .groupBy("layer", "table_name")
+        .agg(
+            *(F.zeroifnull(F.max(rows)).alias(rows) for rows in ("source_rows", "stored_rows")),
+            F.equal_null(F.max("source"), F.max("stored")).alias("matches"),
+        )
+    )
+
+
+def _totals(tables: Mapping[Place, DataFrame], side: str) -> DataFrame:
+    """Each table's number of rows, and as ``side`` the sum of their hashes."""
+    hashes = {place: _hashes(rows, side) for place, rows in tables.items()}
+    totals = totals_by_layer(hashes, [side], F.sum(side).alias(side))
+    return totals.withColumnRenamed("row_count", f"{side}_rows")
+
+
+def _places(same_values: Mapping[Place, Place]) -> Column:
+    """A row's ``layer`` and ``table_name``, and those of the table with the same values, if any."""
+
+    def named(layer: str, name: str) -> Column:
+        return F.struct(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"))
+
+    own = F.struct("layer", "table_name")
+    others = (F.when(own == named(*first), named(*other)) for other, first in same_values.items())
+    return F.array_compact(F.array(own, *others))
 
 
 def _hashes(rows: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The Spark session, and running jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +35,13 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Spark counts a file as at least 4 MB, so such a split has at most eight files.
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SMALL_SPLIT = "32m"
+
+_small_split_users = Counter()
+_changing_splits = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,6 +67,25 @@ def allow_unsorted_writes(spark: SparkSession) -> None:
         spark.conf.set(WRITERS_SETTING, SETTINGS[WRITERS_SETTING])
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give tasks few files each while any thread is in such a block, unless the session decides."""
+    with _changing_splits:
+        applies = spark in _small_split_users or spark.conf.get(SPLIT_SETTING, None) is None
+        if applies:
+            spark.conf.set(SPLIT_SETTING, SMALL_SPLIT)
+            _small_split_users[spark] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _changing_splits:
+                _small_split_users[spark] -= 1
+                if not _small_split_users[spark]:
+                    del _small_split_users[spark]
+                    spark.conf.unset(SPLIT_SETTING)
+
+
 def is_local(master: str) -> bool:
     """Whether ``master`` runs all of Spark on this machine."""
     return master.startswith("local")

@@ -15,12 +15,14 @@ hidden from it, and it fails on the one file that it does see.
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelson.session import small_splits
 from keelson.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -209,7 +211,9 @@ class StoredTable:
             rows = rows.hint("rebalance", self.partition_by)
         if unmoved is not None:
             rows = rows.unionByName(unmoved)
-        rows.write.parquet(target.path, partitionBy=self.partition_by)
+        # A task with the files of many partitions would sort their rows, at many times their size.
+        with nullcontext() if unmoved is None else small_splits(unmoved.sparkSession):
+            rows.write.parquet(target.path, partitionBy=self.partition_by)
         return [f"{name}/{part}" for part in target.names()] if self.partition_by else [name]
 
     def _read(self, folders: list[str]) -> DataFrame:

@@ -169,3 +169,17 @@ def test_partitioned_rows_are_written_unsorted_unless_the_session_decides(spark,
         Warehouse(session, tmp_path)
 
     assert (undecided.conf.get(writers), decided.conf.get(writers)) == ("10", "0")
+
+
+def test_task_writes_back_too_few_partitions_to_need_a_sort(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = session.range(30).selectExpr("int(id) AS day", "0 AS task")
+    table = Warehouse(session, tmp_path).table("layer", "days", "day").replace(rows)
+
+    table.replace(rows.limit(0), unmoved=table.read().withColumn("task", F.spark_partition_id()))
+
+    days = [count for _, count in table.read().groupBy("task").count().collect()]
+    assert sum(days) == 30
+    assert max(days) < int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None

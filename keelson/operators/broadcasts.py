@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.keys import content_hash
-from keelson.operators.events import pooled
+from keelson.operators.events import pooled, whole_events_once
 from keelson.operators.skew import spread_join
 
 # Keys that measure no more than this setting are broadcast.
@@ -45,9 +45,25 @@ def likely_among(rows: DataFrame, key: Column, *key_sets: DataFrame) -> DataFram
     the more keys there are beyond some millions, the more it lets through. Rows so few that Spark
     would broadcast them itself are not worth filtering.
     """
-    if _is_tiny(rows):
-        return rows
+    return rows if _is_tiny(rows) else _by_bitmap(rows, key, key_sets, "semi")
 
+
+def stored_events_once(events: DataFrame) -> DataFrame:
+    """``whole_events_once`` for events that are cheap to read again.
+
+    The ids alone show which events have copies. Only those, and a few others that the bitmap lets
+    through, are sorted and shuffled as whole rows.
+    """
+    if _is_tiny(events):
+        return whole_events_once(events)
+    repeated = events.groupBy("event_id").count().where("count > 1").drop("count")
+    single, others = (
+        _by_bitmap(events, F.col("event_id"), [repeated], how) for how in ("anti", "semi")
+    )
+    return single.unionByName(whole_events_once(others))
+
+
+def _by_bitmap(rows: DataFrame, key: Column, key_sets: Sequence[DataFrame], how: str) -> DataFrame:
     def word(hashed: Column) -> Column:
         return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
 
@@ -67,7 +83,7 @@ def likely_among(rows: DataFrame, key: Column, *key_sets: DataFrame) -> DataFram
     )
     hashed = F.xxhash64(key)
     is_set = (word(hashed) == F.col("_word")) & (F.getbit("_bits", bit(hashed)) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def narrowed_for_join(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import utc_date
 from keelson.functions.keys import join_key
-from keelson.operators.broadcasts import narrowed_for_join
-from keelson.operators.events import whole_events_once
+from keelson.operators.broadcasts import narrowed_for_join, stored_events_once
 from keelson.plans.feed.validation import LANDED_DAY, rows_for
 
 EVENT_DAY = "event_date"
@@ -15,7 +14,7 @@ EVENT_DAY = "event_date"
 def uncorrected(events: DataFrame) -> DataFrame:
     """The first rows of such a table: each of the source's events once, from no line."""
     no_line = F.lit(None).cast("bigint").alias("line_id")
-    return whole_events_once(events).select("*", no_line, join_key(), utc_date().alias(EVENT_DAY))
+    return stored_events_once(events).select("*", no_line, join_key(), utc_date().alias(EVENT_DAY))
 
 
 def corrections(stored: DataFrame, lines: DataFrame, name: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """A delivery restates its days once, whatever stops or repeats on the way."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from keelson.plans.feed import kpi_restatement
+from keelson.plans.feed.corrections import uncorrected
 from keelson.plans.feed.restatement import FIGURES, LOG
+from keelson.sources.inputs import read_table
 from keelson.sources.schemas import FEED, PURCHASES
 from keelson.sources.warehouse import RESTATED
-from tests.support import at, crash, rows_of, write_source
+from tests.support import at, crash, plan_of, rows_of, write_source
 
 pytestmark = pytest.mark.concurrent
 
@@ -51,3 +54,13 @@ def test_stopped_and_repeated_deliveries_are_logged_once(spark, tmp_path, wareho
     days = figures.read().where("measure = 'purchases' AND value > 0").select("event_date")
     assert rows_of(days) == [(date(2024, 1, 3),), (date(2024, 1, 9),)]
     assert figures.read(["2024-01-09"]).inputFiles() == untouched
+
+
+def test_only_events_with_copies_are_sorted_to_store_each_once(strained_spark, tmp_path):
+    purchases = [{"event_id": str(number)} for number in [*range(50), 3, 3, 7]]
+    source = write_source(tmp_path, {PURCHASES: purchases})
+
+    once = uncorrected(read_table(strained_spark, source, PURCHASES))
+
+    assert sorted(int(row.event_id) for row in once.select("event_id").collect()) == [*range(50)]
+    assert re.search(r"Sort \(\d+\)\n[ :+-]*BroadcastHashJoin LeftSemi", plan_of(once))

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.logger import PySparkLogger
 
 from keelson.functions.dates import REPORTING_DAY_VARIABLE
 from keelson.operators.broadcasts import BROADCAST_SETTING
@@ -24,6 +25,10 @@ os.environ[REPORTING_DAY_VARIABLE] = "2024-01-30"
 # The secret is made up for the tests.
 os.environ[SECRET_VARIABLE] = "test-secret"
 
+# PySpark makes these at the first error, and with the wrong class if two threads fail at once.
+PySparkLogger.getLogger("DataFrameQueryContextLogger")
+PySparkLogger.getLogger("SQLQueryContextLogger")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
